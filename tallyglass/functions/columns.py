@@ -1,6 +1,7 @@
 """Referring to columns, and turning columns into rows."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array of any length, sent to Spark in one call and parsed once when planning."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def parse_or_fail(name: str, data_type: DataType) -> Column:
     """Convert a text column, failing the job on a value that does not fit. Empty text is null."""
     text = named(name)

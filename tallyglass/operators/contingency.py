@@ -58,7 +58,8 @@ def chi_square_test(rows: DataFrame, row: str, column: str) -> DataFrame:
     uncorrected = F.sum(gap * gap / expected) if dof else F.lit(0.0)
     if filled < row_levels * column_levels:
         uncorrected += total - F.sum(expected)
-    with_yates = F.sum(F.pow(F.greatest(gap - 0.5, F.lit(0.0)), 2) / expected)
+    # All four cells of a 2x2 table, empty ones too, miss their expected count by the same gap.
+    with_yates = uncorrected * F.pow(1 - 0.5 / F.greatest(F.max(gap), F.lit(0.5)), 2)
     least_expected = F.try_divide(
         F.min("_row_total").cast("double") * F.min("_column_total"), F.lit(total)
     )

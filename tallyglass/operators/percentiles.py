@@ -27,7 +27,7 @@ def percentiles(
         if not found.count:
             return None
         position = fraction * (found.count - 1)
-        low, high = found.values[math.floor(position)], found.values[math.ceil(position)]
+        low, high = found.value_at(math.floor(position)), found.value_at(math.ceil(position))
         return low if low == high else low + position % 1 * (high - low)
 
     return {

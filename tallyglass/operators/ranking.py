@@ -4,13 +4,14 @@ The results equal those of Spark's ``row_number``, ``rank``, ``percent_rank`` an
 nulls last, but no task ever holds a whole group.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyglass.functions.numbers import as_flag, row_sum
+from tallyglass.functions.columns import array_literal
 from tallyglass.operators.running import RunningSum, with_running_sums
 from tallyglass.operators.selection import order_statistics
 
@@ -69,36 +70,32 @@ def with_tiles(
 ) -> DataFrame:
     """Cut a whole table into equal tiles by ``value`` and add each row's ``tile``, from 1.
 
-    Equal to :func:`with_ranks` and :func:`tile`, but the table is not sorted. The values at which
-    tiles end divide it into zones; a zone between two such values lies within one tile. Only the
-    rows that have such a value, or none, need their exact position.
+    Equal to :func:`with_ranks` and :func:`tile`, but the table is not sorted: a row's tile follows
+    from comparing it with the values at which tiles end. Only where equal values straddle such an
+    end are those rows put in order.
     """
-    number = F.col(value).cast("double")
-    key = F.coalesce(-number if descending else number, F.lit(float("inf")))
-    keyed = rows.withColumn("_key", key)
+    number = F.nanvl(F.col(value).cast("double"), F.lit(None))
+    keyed = rows.withColumn("_key", F.coalesce(-number if descending else number, F.lit(math.inf)))
 
-    def tile_ends(count: int) -> list[int]:
+    def last_positions(count: int) -> list[int]:
         size, extra = divmod(count, tiles)
-        return [index * size + min(index, extra) - 1 for index in range(1, tiles)]
-
-    found = order_statistics(keyed, ["_key"], tile_ends)["_key"]
-    ends = sorted(set(found.values.values()))
-    steps = (as_flag(F.col("_key") >= end) + as_flag(F.col("_key") > end) for end in ends)
-    zoned = keyed.withColumn("_zone", row_sum([F.lit(0), *steps]))
-    sizes = dict(zoned.groupBy("_zone").count().collect())
-    starts = [sum(sizes.get(each, 0) for each in range(zone)) for zone in range(2 * len(ends) + 1)]
-    zone_start = F.array(*(F.lit(start).cast("bigint") for start in starts))[F.col("_zone")]
-
-    def placed(part: DataFrame, index: Column) -> DataFrame:
-        return part.select(*rows.columns, _tile_at(index, F.lit(found.count), tiles).alias("tile"))
-
-    at_an_end = F.col("_zone") % 2 == 1
-    in_zone = RunningSum("_in_zone", F.lit(1), 1)
-    order = ["_zone", *_nulls_last(rows, value, descending), *tiebreak]
-    tied = with_running_sums(zoned.where(at_an_end), order, [in_zone])
-    return placed(zoned.where(~at_an_end), zone_start).unionByName(
-        placed(tied, zone_start + F.col(in_zone.before))
-    )
+        return [index * size + min(index, extra) - 1 for index in range(1, tiles + 1)]
+
+    found = order_statistics(keyed, ["_key"], last_positions)["_key"]
+    ends = sorted(found.runs.items())
+    fitting = (F.when(F.col("_key") <= run.high, n) for n, (_, run) in enumerate(ends, start=1))
+    by_value = F.coalesce(*fitting, F.lit(tiles)).alias("tile")
+    straddling = {run.low: run.start for last, run in ends if run.start + run.size > last + 1}
+    if not straddling:
+        return keyed.select(*rows.columns, by_value)
+
+    in_run = RunningSum("_in_run", F.lit(1), 1)
+    order = ["_key", *_nulls_last(rows, value, descending), *tiebreak]
+    run = F.array_position(array_literal(list(straddling), "double"), F.col("_key")).cast("int")
+    index = array_literal(list(straddling.values()), "bigint")[run - 1] + F.col(in_run.before)
+    by_position = _tile_at(index, F.lit(found.count), tiles).alias("tile")
+    tied = with_running_sums(keyed.where(run > 0), order, [in_run]).select(*rows.columns, by_position)
+    return keyed.where(run == 0).select(*rows.columns, by_value).unionByName(tied)
 
 
 def _nulls_last(rows: DataFrame, value: str, descending: bool) -> list[Column]:

@@ -3,22 +3,25 @@
 A window function sorts each group in one task, and the whole table if there are no groups. Here
 the sort order is cut into slices of similar size, regardless of where groups end, and each slice
 is summed by itself. Only a group that touches a cut can continue in another slice, so a broadcast
-table of three rows per slice at most holds all that is needed to correct those sums. The rows are
+table of two rows per slice holds all that is needed to correct those sums. The rows are
 shuffled once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tallyglass.functions.columns import ColumnOrName, as_column
 from tallyglass.functions.numbers import or_zero, sum_or_zero
 from tallyglass.session import shuffle_partitions
 from tallyglass.sources.tables import stage
 
+# A table this small fits any task, so it is not cut.
+SMALL_TABLE_ROWS = 100_000
+
 SLICES_PER_TASK = 4
 MAX_SLICES = 2**16
 SAMPLES_PER_SLICE = 32
@@ -61,19 +64,25 @@ def with_running_sums(
     sort_keys = [F.lit(0), *map(as_column, order), F.spark_partition_id()]
     keys = [f"_key_{index}" for index in range(len(sort_keys))]
     stored = stage(rows.withColumns(dict(zip(keys, sort_keys))))
+    row_count = stored.count()
+    if row_count <= SMALL_TABLE_ROWS:
+        return _sum_within(stored, [], keys, sums).drop(*keys)
 
     tasks = shuffle_partitions(rows.sparkSession)
-    cuts, cut_count = _sample_cuts(stored.select(keys), min(SLICES_PER_TASK * tasks, MAX_SLICES))
-    sliced = _with_slice(stored, F.struct(*keys), cuts, cut_count)
+    cuts = _Cuts.sample(stored.select(keys), row_count, min(SLICES_PER_TASK * tasks, MAX_SLICES))
+    pieces = {depth: f"_piece_{depth}" for depth in sorted({each.group_keys for each in sums})}
+    sliced = cuts.with_slice(stored).withColumns(
+        {name: cuts.piece(depth) for depth, name in pieces.items()}
+    )
+    totals = F.struct(*(F.sum(each.amount).alias(each.name) for each in sums))
+    piece_totals = sliced.groupBy(*pieces.values()).agg(totals.alias("_totals"))
 
-    groupings = {depth: keys[: depth + 1] for depth in sorted({each.group_keys for each in sums})}
-    pieces = _sum_at_cuts(sliced, cuts, groupings, sums)
-    result = sliced.repartitionById(tasks, _SLICE)
-    for depth, group in groupings.items():
+    summed = _sum_within(sliced.repartitionById(tasks, _SLICE), [_SLICE], keys, sums)
+    for depth, piece in pieces.items():
         own = [each for each in sums if each.group_keys == depth]
-        other_slices = _sums_in_other_slices(pieces, depth, own)
-        result = _sum_each_slice(result, other_slices, group, keys[len(group) :], own)
-    return result.drop(_SLICE, *keys)
+        grouped = piece_totals.withColumn("_group", cuts.group_of(piece, depth))
+        summed = _add_other_pieces(summed, grouped, piece, own)
+    return summed.drop(_SLICE, *keys)
 
 
 def with_row_total(
@@ -102,84 +111,93 @@ def with_range_total(
     return with_running_sums(rows, [*by, *order], sums).select(*rows.columns, total.alias(name))
 
 
-def _sample_cuts(keys: DataFrame, slices: int) -> tuple[Column, int]:
-    """A sorted array literal of about ``slices`` evenly spaced rows of ``keys``, and its length.
-
-    The sample's size depends on ``slices`` only. It decides the balance, never the result.
-    """
-    wanted = SAMPLES_PER_SLICE * slices
-    count = keys.count()
-    step = max(min(count, wanted) // slices, 1)
-    sample = keys.sample(min(wanted / max(count, 1), 1.0), seed=0)
-    in_order = F.sort_array(F.collect_list(F.struct(*keys.columns)))
-    cuts = F.filter(in_order, lambda _, index: index % step == step - 1)
-    as_json, cut_count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-    return F.sort_array(F.from_json(F.lit(as_json), ArrayType(keys.schema))), cut_count
-
-
-def _with_slice(rows: DataFrame, key: Column, cuts: Column, cut_count: int) -> DataFrame:
-    """Add the number of cuts below ``key``, by a binary search with one projection per step."""
-    rows = rows.withColumn(_SLICE, F.lit(0))
-    for bit in reversed(range(cut_count.bit_length())):
-        further = F.col(_SLICE) + 2**bit
-        passed = F.get(cuts, further - 1) < key
-        rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
+@dataclass(frozen=True)
+class _Cuts:
+    """Sorted keys that divide the order: slice ``s`` lies above cut ``s - 1``, up to cut ``s``."""
+
+    schema: StructType
+    as_json: str
+    count: int
+
+    @classmethod
+    def sample(cls, keys: DataFrame, row_count: int, slices: int) -> "_Cuts":
+        """Pick cuts from a sample whose size depends on ``slices`` only.
+
+        The sample decides the balance, never the result.
+        """
+        wanted = min(SAMPLES_PER_SLICE * slices, row_count)
+        step = max(wanted // slices, 1)
+        in_order = F.sort_array(F.collect_list(F.struct("*")))
+        cuts = F.filter(in_order, lambda _, index: index % step == step - 1)
+        sample = keys.sample(wanted / row_count, seed=0)
+        return cls(keys.schema, *sample.agg(F.to_json(cuts), F.size(cuts)).first())
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts below each row, by a binary search with one projection per step.
+
+        Do not filter on it: Spark would push the filter down by inlining every step into the next.
+        """
+        start = {"_cuts": self._array(), "_sought": F.struct(*self.schema.names), _SLICE: F.lit(0)}
+        searched = rows.withColumns(start)
+        for bit in reversed(range(self.count.bit_length())):
+            step = f"if(get(_cuts, {_SLICE} + {2**bit - 1}) < _sought, {2**bit}, 0)"
+            searched = searched.withColumn(_SLICE, F.expr(f"{_SLICE} + {step}"))
+        return searched.drop("_cuts", "_sought")
+
+    def piece(self, depth: int) -> Column:
+        """A number for the row's slice and group, if that group touches one of the slice's cuts.
+
+        It is ``2 s - 1`` at the lower cut of slice ``s`` and ``2 s`` at the upper one, so pieces
+        are numbered in sort order and half the number is the cut. Other rows get -1.
+        """
+        group, at_cuts = F.struct(*self.schema.names[: depth + 1]), self._array(depth + 1)
+        own = F.col(_SLICE)
+        at_lower, at_upper = group == F.get(at_cuts, own - 1), group == F.get(at_cuts, own)
+        return F.when(at_lower, 2 * own - 1).when(at_upper, 2 * own).otherwise(-1)
+
+    def group_of(self, piece: str, depth: int) -> Column:
+        """The keys of the group that a piece belongs to."""
+        return F.get(self._array(depth + 1), F.shiftright(piece, 1))
+
+    def _array(self, keys: int | None = None) -> Column:
+        """The cuts, or only their first so many keys, as a constant array."""
+        return F.sort_array(F.from_json(F.lit(self.as_json), ArrayType(self.schema[:keys])))
+
+
+def _sum_within(
+    rows: DataFrame, partition: Sequence[str], keys: Sequence[str], sums: Sequence[RunningSum]
+) -> DataFrame:
+    """Sum with window functions. Widest groups come first, so all share one shuffle and one sort."""
+    for depth in sorted({each.group_keys for each in sums}):
+        window = Window.partitionBy(*partition, *keys[: depth + 1]).orderBy(*keys[depth + 1 :])
+        columns = {}
+        for each in sums:
+            if each.group_keys == depth:
+                columns[each.before], columns[each.total] = _before_and_total(each.amount, window)
+        rows = rows.withColumns(columns)
     return rows
 
 
-def _sum_at_cuts(
-    sliced: DataFrame, cuts: Column, groupings: Mapping[int, list[str]], sums: Sequence[RunningSum]
+def _add_other_pieces(
+    summed: DataFrame, piece_totals: DataFrame, piece: str, sums: Sequence[RunningSum]
 ) -> DataFrame:
-    """Per slice, the sums of the groups at its two cuts; all other groups share a null key.
-
-    Filtering those out would cost more: Spark would inline the whole binary search to do it early.
-    """
-
-    def group_at_a_cut(keys: Sequence[str]) -> Column:
-        ends = (F.get(cuts, F.col(_SLICE) + offset) for offset in (-1, 0))
-        lower, upper = (F.struct(*(end[key].alias(key) for key in keys)) for end in ends)
-        return F.when((F.struct(*keys) == lower) | (F.struct(*keys) == upper), F.struct(*keys))
-
-    groups = (group_at_a_cut(keys).alias(f"_group_{depth}") for depth, keys in groupings.items())
-    totals = F.struct(*(F.sum(each.amount).alias(each.name) for each in sums))
-    return sliced.groupBy(_SLICE, *groups).agg(totals.alias("_totals"))
-
-
-def _sums_in_other_slices(pieces: DataFrame, depth: int, sums: Sequence[RunningSum]) -> DataFrame:
-    """For the groups at a slice's cuts: their sums over earlier slices and over all other ones."""
+    """Add to each piece's sums what its group holds in earlier slices, and in all other slices."""
     totals = (
-        pieces.withColumnRenamed(f"_group_{depth}", "_group")
-        .repartition("_group")
-        .groupBy(_SLICE, "_group")
-        .agg(*(sum_or_zero(F.col("_totals")[each.name]).alias(each.total) for each in sums))
+        piece_totals.repartition("_group")
+        .groupBy("_group", piece)
+        .agg(*(sum_or_zero(f"_totals.{each.name}").alias(each.name) for each in sums))
     )
-    across_slices = Window.partitionBy("_group").orderBy(_SLICE)
-    elsewhere = []
-    for each in sums:
-        before, total = _before_and_total(F.col(each.total), across_slices)
-        elsewhere += [before.alias(each.before), (total - F.col(each.total)).alias(each.total)]
-    return totals.select(
-        F.struct(_SLICE, "_group").alias("_piece"), F.struct(*elsewhere).alias("_elsewhere")
-    )
-
-
-def _sum_each_slice(
-    rows: DataFrame,
-    other_slices: DataFrame,
-    group: Sequence[str],
-    rest: Sequence[str],
-    sums: Sequence[RunningSum],
-) -> DataFrame:
-    in_slice = Window.partitionBy(_SLICE, *group).orderBy(*rest)
-    local = {}
+    across_slices = Window.partitionBy("_group").orderBy(piece)
+    elsewhere = {}
     for each in sums:
-        local[each.before], local[each.total] = _before_and_total(each.amount, in_slice)
-    piece = F.struct(_SLICE, F.struct(*group).alias("_group"))
+        before, total = _before_and_total(F.col(each.name), across_slices)
+        elsewhere[each.before], elsewhere[each.total] = before, total - F.col(each.name)
+    additions = F.struct(*(addition.alias(name) for name, addition in elsewhere.items()))
+    corrections = totals.select(piece, F.when(F.col(piece) >= 0, additions).alias("_add"))
     return (
-        rows.withColumns(local)
-        .join(F.broadcast(other_slices), piece == F.col("_piece"), "left")
-        .withColumns({name: F.col(name) + or_zero(F.col("_elsewhere")[name]) for name in local})
-        .drop("_piece", "_elsewhere")
+        summed.join(F.broadcast(corrections), piece, "left")
+        .withColumns({name: F.expr(f"{name} + coalesce(_add.{name}, 0)") for name in elsewhere})
+        .drop(piece, "_add")
     )
 
 

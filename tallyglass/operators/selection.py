@@ -1,55 +1,46 @@
 """Exact order statistics of whole columns, without sorting or shuffling their rows.
 
 The first pass counts values in logarithmic bins. Each further pass counts, in finer bins, only the
-values of the bins that hold a wanted position, until such a bin has one distinct value left. A
-pass narrows the range several thousand times, so counts usually take two passes and a trillion
-distinct doubles four. Only bin counts leave the executors, and their number is fixed.
+values of the bins that hold a wanted position, until such a bin has one distinct value left. Counts
+usually take two passes, and a trillion distinct doubles four. Only bin counts leave the executors,
+and their number does not depend on the number of rows.
 """
 
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BINS_PER_LOG_UNIT = 64
-FINE_BINS = 8192
+from tallyglass.functions.columns import array_literal
 
+BINS_PER_LOG_UNIT = 32
+FINE_BINS = 2**16
 
-@dataclass(frozen=True)
-class OrderStatistics:
-    """A column's number of values, and the values at some zero-based sorted positions."""
 
-    count: int
-    values: dict[int, float]
+class Bin(NamedTuple):
+    """The ``size`` values of a column from sorted position ``start``, between two extremes."""
 
-
-@dataclass(frozen=True)
-class _Bin:
-    """The ``count`` values of a column from sorted position ``start``, between two extremes."""
-
-    column: str
+    column: int
     start: int
-    count: int
+    size: int
     low: float
     high: float
 
-    def value_at(self, position: int) -> float | None:
-        """The value at a position in this bin, if its extremes reveal it."""
-        if position == self.start or self.low == self.high:
-            return self.low
-        return self.high if position == self.start + self.count - 1 else None
 
+@dataclass(frozen=True)
+class OrderStatistics:
+    """A column's number of values, and the run of equal values at some zero-based positions."""
 
-@dataclass(frozen=True, eq=False)
-class _Histogram:
-    """A request to count a column by ``bin_number``, with ``start`` values below the first bin."""
+    count: int
+    runs: dict[int, Bin]
 
-    column: str
-    start: int
-    bin_number: Column
+    def value_at(self, position: int) -> float:
+        """The value at one of the positions."""
+        return self.runs[position].low
 
 
 def order_statistics(
@@ -59,61 +50,64 @@ def order_statistics(
 
     ``positions`` is given a column's number of values, if it has any, and names the positions.
     """
-    found: dict[str, OrderStatistics] = {}
-    searches = []
-    for column, bins in zip(columns, _count(rows, [_coarse(column) for column in columns])):
-        count = sum(each.count for each in bins)
-        found[column] = OrderStatistics(count, {})
-        searches.append((bins, positions(count) if count else ()))
+    numbers = F.array(*columns).cast("array<double>")
+    values = rows.select(F.posexplode(numbers).alias("column", "value")).dropna()
+    bins = _coarse_bins(values)
+    counts = [sum(each.size for each in bins if each.column == i) for i in range(len(columns))]
+    found = [OrderStatistics(count, {}) for count in counts]
+    wanted = [(i, each) for i, count in enumerate(counts) if count for each in positions(count)]
 
     while True:
-        unsettled = defaultdict(list)
-        for bins, wanted in searches:
-            for position in wanted:
-                holder = bins[bisect_right(bins, position, key=lambda each: each.start) - 1]
-                value = holder.value_at(position)
-                if value is None:
-                    unsettled[holder].append(position)
-                else:
-                    found[holder.column].values[position] = value
-        if not unsettled:
-            return found
-        searches = zip(_count(rows, [_finer(each) for each in unsettled]), unsettled.values())
-
-
-def _coarse(column: str) -> _Histogram:
-    value = F.col(column).cast("double")
-    magnitude = F.signum(value) * F.log(1 + F.abs(value))
-    return _Histogram(column, 0, F.when(~F.isnan(value), F.floor(magnitude * BINS_PER_LOG_UNIT)))
-
-
-def _finer(parent: _Bin) -> _Histogram:
-    value = F.col(parent.column).cast("double")
-    share = (value - parent.low) / (parent.high - parent.low)
-    inside = value.between(parent.low, parent.high)
-    return _Histogram(parent.column, parent.start, F.when(inside, F.floor(share * FINE_BINS)))
-
-
-def _count(rows: DataFrame, histograms: Sequence[_Histogram]) -> list[list[_Bin]]:
-    """Compute all histograms in one pass, giving each one's non-empty bins in order."""
-    entries = (
-        F.struct(
-            F.lit(index).alias("histogram"),
-            each.bin_number.alias("bin"),
-            F.col(each.column).cast("double").alias("value"),
-        )
-        for index, each in enumerate(histograms)
+        mixed = defaultdict(list)
+        for column, position in wanted:
+            holder = bins[bisect_right(bins, (column, position), key=lambda each: each[:2]) - 1]
+            if holder.low == holder.high:
+                found[column].runs[position] = holder
+            else:
+                mixed[holder].append(position)
+        if not mixed:
+            return dict(zip(columns, found))
+        bins = _finer_bins(values, mixed)
+        wanted = [(each.column, position) for each, inside in mixed.items() for position in inside]
+
+
+def _coarse_bins(values: DataFrame) -> list[Bin]:
+    """All non-empty logarithmic bins, in order."""
+    number = F.expr(f"floor(signum(value) * ln(1 + abs(value)) * {BINS_PER_LOG_UNIT})")
+    counted = _count_bins(values.withColumnRenamed("column", "parent"), number)
+    return sorted(Bin(*row) for row in counted.collect())
+
+
+def _finer_bins(values: DataFrame, wanted: Mapping[Bin, Sequence[int]]) -> list[Bin]:
+    """Divide bins evenly, and return in order the parts that hold their wanted positions."""
+    parents = list(wanted)
+    cases = " ".join(
+        f"WHEN column = {column} AND value >= {low!r}D AND value <= {high!r}D THEN {index}"
+        for index, (column, _, _, low, high) in enumerate(parents)
+    )
+    inside = values.withColumn("parent", F.expr(f"CASE {cases} END")).dropna()
+
+    parent = F.col("parent")
+    low = array_literal([each.low for each in parents], "double")[parent]
+    high = array_literal([each.high for each in parents], "double")[parent]
+    counted = _count_bins(inside, F.floor((F.col("value") - low) / (high - low) * FINE_BINS))
+
+    offsets = [[position - each.start for position in wanted[each]] for each in parents]
+    is_wanted = F.exists(
+        array_literal(offsets, "array<bigint>")[parent],
+        lambda offset: (offset - F.col("start")).between(0, F.col("size") - 1),
+    )
+    return sorted(
+        Bin(parents[index].column, parents[index].start + start, *extent)
+        for index, start, *extent in counted.where(is_wanted).collect()
     )
-    counted = (
-        rows.where(F.coalesce(*(each.bin_number for each in histograms)).isNotNull())
-        .select(F.inline(F.array(*entries)))
-        .where(F.col("bin").isNotNull())
-        .groupBy("histogram", "bin")
-        .agg(F.count("*"), F.min("value"), F.max("value"))
+
+
+def _count_bins(values: DataFrame, number: Column) -> DataFrame:
+    """Each ``parent``'s bins, with their start within it. No parent has over 100,000 bins."""
+    through_bin = F.sum("size").over(Window.partitionBy("parent").orderBy("number"))
+    return (
+        values.groupBy("parent", number.alias("number"))
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .select("parent", (through_bin - F.col("size")).alias("start"), "size", "low", "high")
     )
-    bins: list[list[_Bin]] = [[] for _ in histograms]
-    starts = [each.start for each in histograms]
-    for index, _, count, low, high in sorted(counted.collect()):
-        bins[index].append(_Bin(histograms[index].column, starts[index], count, low, high))
-        starts[index] += count
-    return bins

@@ -22,8 +22,8 @@ FLIGHT_TABLES = ("flights", "ticket_flights", "boarding_passes", "seats")
 TABLES = ("bookings", "tickets", *FLIGHT_TABLES, "airports_data")
 
 
-def ingest_database(spark: SparkSession, files: Sequence[str], output_dir: str) -> DataFrame:
-    """Turn SQLite files into a data folder, and give each loaded column's rows, nulls and values."""
+def ingest_database(spark: SparkSession, files: str | Sequence[str], output_dir: str) -> DataFrame:
+    """Turn SQLite files into a data folder, and count each column's rows, nulls and values."""
     loaded = sqlite.ingest_database(spark, files, output_dir)
     return profile_tables(loaded, count_distinct=True).drop("column_position", "data_type")
 

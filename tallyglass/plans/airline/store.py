@@ -48,8 +48,8 @@ def write_flight_mart(mart: DataFrame, output_dir: str, month: str | None = None
 
 
 def daily_totals_table(spark: SparkSession, output_dir: str) -> MergedTable:
-    """The stored totals. With one row per day, a year is a small partition."""
-    return MergedTable(spark, f"{output_dir}/daily_totals", DAILY_TOTALS_SCHEMA, F.year("date"))
+    """The stored totals, one row per booking day."""
+    return MergedTable(spark, f"{output_dir}/daily_totals", DAILY_TOTALS_SCHEMA)
 
 
 def merge_bookings(batch: str, bookings: DataFrame, output_dir: str) -> None:

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyglass.functions.dates import month_text
 from tallyglass.plans.epidemic.cases import current_reports, with_integer_counts
 from tallyglass.sources.batches import quarterly_batches
-from tallyglass.sources.merged import MergedTable
+from tallyglass.sources.merged import MergedTable, by_month
 
 CURRENT_REPORTS_SCHEMA = """
     location string, date date, report_id bigint, continent string, population bigint,
@@ -14,9 +13,9 @@ CURRENT_REPORTS_SCHEMA = """
 
 
 def current_reports_table(spark: SparkSession, output_dir: str) -> MergedTable:
-    """The table, partitioned by month because most of a batch is on recent days."""
+    """The table in ``output_dir``, which is empty until the first merge."""
     path = f"{output_dir}/current_reports"
-    return MergedTable(spark, path, CURRENT_REPORTS_SCHEMA, month_text("date"))
+    return MergedTable(spark, path, CURRENT_REPORTS_SCHEMA, by_month("date"))
 
 
 def merge_reports(table: MergedTable, batch: str, cases: DataFrame) -> set[str]:

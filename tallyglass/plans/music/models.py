@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.operators.regression import least_squares
 from tallyglass.operators.scaling import measure_scales
+from tallyglass.operators.sketches import approx_distinct
 from tallyglass.plans.music.features import SOUND_FEATURES
 from tallyglass.sources.tables import inline_table, stage
 
@@ -30,13 +31,16 @@ def segment_tracks(tracks: DataFrame, segments: int = 6, seed: int = 1) -> DataF
 
     Segments are k-means clusters of the standardised features; streams play no part.
     """
-    songs = stage(tracks.select("track_id", "streams", *FEATURES).dropna(subset=FEATURES).distinct())
-    scales = measure_scales(songs, FEATURES).values()
-    if all(scale.population_deviation is None for scale in scales):
+    complete = tracks.select("track_id", "streams", *FEATURES).dropna(subset=FEATURES)
+    songs = stage(complete.distinct())
+    # MLlib fails when it is asked for more clusters than there are different points.
+    k = min(segments, songs.agg(approx_distinct(F.xxhash64(*FEATURES))).first()[0])
+    if k < 2:
         return songs.withColumn("segment", F.lit(1))
+    scales = measure_scales(songs, FEATURES).values()
     standardized = F.array(*(scale.standardized() for scale in scales))
     points = songs.withColumn("features", array_to_vector(standardized))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3).fit(points)
     segment = (F.col("prediction") + 1).alias("segment")
     return model.transform(points).select(*songs.columns, segment)
 

@@ -13,24 +13,35 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.functions.numbers import or_zero
 from tallyglass.sources.files import Folder
 from tallyglass.sources.tables import inline_table
 
 PARTITION = "part"
+WHOLE = "all"
+MONTH_PARTITIONS = 24
+
+
+def by_month(day: str) -> Column:
+    """Partition by month, since most of a batch is on recent days.
+
+    Months two years apart share a partition, so that stray dates cannot multiply the folders.
+    """
+    return or_zero(F.pmod(12 * F.year(day) + F.month(day), F.lit(MONTH_PARTITIONS)))
 
 
 @dataclass(frozen=True, eq=False)
 class MergedTable:
     """A table at ``path`` with the given schema.
 
-    ``partition`` assigns each row to a partition. It must be non-null, fit in a folder name as it
-    is and take a modest number of values, as a month or a hash bucket does.
+    ``partition`` gives each row a small non-null integer. Without it every batch rewrites the whole
+    table, which suits a summary.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    partition: Column
+    partition: Column | None = None
 
     def batches(self) -> list[str]:
         """The names of the batches that are done, oldest first."""
@@ -49,9 +60,11 @@ class MergedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to."""
-        return {row[0] for row in rows.select(self.partition.cast("string")).distinct().collect()}
+        if self.partition is None:
+            return {WHOLE}
+        return {str(row[0]) for row in rows.select(self.partition).distinct().collect()}
 
-    def replace(self, batch: str, partitions: Collection[str], rows: DataFrame) -> None:
+    def replace(self, batch: str, rows: DataFrame, partitions: Collection[str] = (WHOLE,)) -> None:
         """Make ``rows`` the whole content of ``partitions``, unless the batch is already done."""
         done = self.batches()
         if batch in done:
@@ -74,7 +87,7 @@ class MergedTable:
         rows to keep.
         """
         touched = self.partitions_of(changes)
-        self.replace(batch, touched, combine(self.read(touched).unionByName(changes)))
+        self.replace(batch, combine(self.read(touched).unionByName(changes)), touched)
         return touched
 
     def upsert(self, batch: str, changes: DataFrame, keys: Sequence[str]) -> set[str]:
@@ -83,14 +96,31 @@ class MergedTable:
         stored = self.read(touched)
         same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
         unchanged = stored.join(changes, same_key, "left_anti")
-        self.replace(batch, touched, unchanged.unionByName(changes))
+        self.replace(batch, unchanged.unionByName(changes), touched)
         return touched
 
+    def refresh(
+        self,
+        batch: str,
+        source: "MergedTable",
+        changed: Collection[str],
+        summarise: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Update this undivided summary of ``source``, reading only its ``changed`` partitions.
+
+        Each summary row must come from one partition, and keep the column that tells which.
+        """
+        unchanged = self.read().where(~source.partition.cast("string").isin(*changed))
+        self.replace(batch, unchanged.unionByName(summarise(source.read(changed))).hint("rebalance"))
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = uuid.uuid4().hex
         path = f"{self.path}/data/{folder}"
-        placed = rows.withColumn(PARTITION, self.partition.cast("string"))
-        placed.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(path)
+        if self.partition is None:
+            rows.write.parquet(f"{path}/{PARTITION}={WHOLE}")
+        else:
+            placed = rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)
+            placed.write.partitionBy(PARTITION).parquet(path)
         written = Folder(self.spark, path).names()
         return {name.removeprefix(f"{PARTITION}="): folder for name in written}
 

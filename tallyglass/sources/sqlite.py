@@ -4,6 +4,7 @@ Tasks open the files directly, so the files must lie on a file system that every
 and must not change during the ingest. A table that occurs in several files is their union.
 """
 
+import glob
 import json
 import os
 import re
@@ -85,13 +86,16 @@ def mounted_path(path: str) -> str:
 
 
 def read_catalog(
-    spark: SparkSession, files: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    spark: SparkSession, files: str | Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> dict[str, SqliteTable]:
-    """List the tables in the files, with column types and row counts. Each file takes one task."""
-    paths = pa.table({"path": pa.array(sorted(set(map(mounted_path, files))), pa.string())})
+    """List the tables, with column types and row counts, in files given by name or by a glob."""
+    found = glob.glob(mounted_path(files)) if isinstance(files, str) else map(mounted_path, files)
+    paths = pa.table({"path": sorted(set(found))})
+    if not paths.num_rows:
+        raise FileNotFoundError(f"No SQLite files in {files!r}")
     pieces = cut_lineage(
         spark.createDataFrame(paths)
-        .repartition(max(len(paths), 1))
+        .repartition(paths.num_rows)
         .mapInArrow(
             partial(sqlite_tasks.list_pieces, rows_per_task),
             from_arrow_schema(sqlite_tasks.PIECE_SCHEMA),
@@ -109,7 +113,7 @@ def read_catalog(
 
 
 def ingest_database(
-    spark: SparkSession, files: Sequence[str], output_dir: str
+    spark: SparkSession, files: str | Sequence[str], output_dir: str
 ) -> dict[str, DataFrame]:
     """Copy every table to ``output_dir/<table>.parquet``, check its rows and return the copies.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.session import fresh_folder, run_concurrently
+from tallyglass.sources.files import Folder
 from tallyglass.sources.schemas import TABLE_SCHEMAS, check_schema
 
 
@@ -32,6 +33,14 @@ def discover_tables(
     return dict(zip(tables, run_concurrently(spark, lambda path: spark.read.parquet(path), paths)))
 
 
+def register_folder(spark: SparkSession, data_dir: str) -> None:
+    """Make every table of a data folder a view under its own name, for use in SQL."""
+    files = (name for name in Folder(spark, data_dir).names() if name.endswith(".parquet"))
+    tables = [name.removesuffix(".parquet") for name in files]
+    for table, rows in discover_tables(spark, data_dir, tables).items():
+        rows.createOrReplaceTempView(f"`{table}`")
+
+
 def read_checked_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Like :func:`read_tables`, but refuse files that do not fit their declared schema.
 

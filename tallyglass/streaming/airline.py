@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.dates import month_text
 from tallyglass.functions.numbers import sum_or_zero
 from tallyglass.plans.airline.facts import dated_bookings, seat_counts
 from tallyglass.session import cut_lineage
-from tallyglass.sources.merged import MergedTable
+from tallyglass.sources.merged import MergedTable, by_month
 from tallyglass.streaming.runner import LiveTable, start_merging
 
 BOOKINGS_SCHEMA = "book_ref string, date date, total_amount bigint, ticket_count bigint"
 DAILY_SALES_SCHEMA = "date date, booking_count bigint, ticket_count bigint, total_amount bigint"
 OCCUPANCY_SCHEMA = """
     flight_id bigint, aircraft_code string, boarded bigint, num_seats bigint, occupancy_rate double,
-    departure_month string"""
+    departure_day date"""
 
 
 def track_daily_sales(
@@ -25,9 +24,9 @@ def track_daily_sales(
     The two streams meet in one aggregate by booking. Unlike a stream join, that keeps a count in
     place of the tickets themselves, and a ticket that comes early simply waits in the count.
     """
-    spark, month = bookings.sparkSession, month_text("date")
-    sold = MergedTable(spark, f"{output_dir}/bookings", BOOKINGS_SCHEMA, month)
-    daily = MergedTable(spark, f"{output_dir}/daily_sales", DAILY_SALES_SCHEMA, month)
+    spark = bookings.sparkSession
+    sold = MergedTable(spark, f"{output_dir}/bookings", BOOKINGS_SCHEMA, by_month("date"))
+    daily = MergedTable(spark, f"{output_dir}/daily_sales", DAILY_SALES_SCHEMA)
     ticket_events = tickets.select("book_ref", F.lit(1).alias("ticket")).dropna()
     changed_bookings = (
         dated_bookings(bookings)
@@ -42,16 +41,7 @@ def track_daily_sales(
 
     def merge(batch: str, rows: DataFrame) -> None:
         months = sold.upsert(batch, rows.dropna(subset=["date"]), ["book_ref"])
-        summed = (
-            sold.read(months)
-            .groupBy("date")
-            .agg(
-                F.count("*").alias("booking_count"),
-                F.sum("ticket_count").alias("ticket_count"),
-                sum_or_zero("total_amount").alias("total_amount"),
-            )
-        )
-        daily.replace(batch, months, summed)
+        daily.refresh(batch, sold, months, _daily_sales)
 
     return LiveTable(start_merging(changed_bookings, merge, output_dir, every), daily.read)
 
@@ -67,8 +57,8 @@ def track_flight_occupancy(
 
     Only ``passes`` is a stream. A pass of a flight that is not in ``flights`` shows nowhere.
     """
-    partition = F.coalesce("departure_month", F.lit("undated"))
-    table = MergedTable(passes.sparkSession, f"{output_dir}/occupancy", OCCUPANCY_SCHEMA, partition)
+    path = f"{output_dir}/occupancy"
+    table = MergedTable(passes.sparkSession, path, OCCUPANCY_SCHEMA, by_month("departure_day"))
     travellers = passes.select("flight_id", "ticket_no").dropDuplicates()
     boardings = travellers.groupBy("flight_id").agg(F.count("*").alias("boarded"))
 
@@ -82,10 +72,18 @@ def track_flight_occupancy(
                 "boarded",
                 "num_seats",
                 (F.col("boarded") / F.col("num_seats")).alias("occupancy_rate"),
-                month_text("scheduled_departure").alias("departure_month"),
+                F.col("scheduled_departure").cast("date").alias("departure_day"),
             )
         )
         table.upsert(batch, cut_lineage(changed), ["flight_id"])
 
     query = start_merging(boardings, merge, output_dir, every)
-    return LiveTable(query, lambda: table.read().drop("departure_month"))
+    return LiveTable(query, lambda: table.read().drop("departure_day"))
+
+
+def _daily_sales(bookings: DataFrame) -> DataFrame:
+    return bookings.groupBy("date").agg(
+        F.count("*").alias("booking_count"),
+        F.sum("ticket_count").alias("ticket_count"),
+        sum_or_zero("total_amount").alias("total_amount"),
+    )

@@ -7,10 +7,9 @@ first merges a batch into a table of current reports, and then sums again the mo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.dates import month_text
 from tallyglass.plans.epidemic import store, vaccinations
 from tallyglass.plans.epidemic.cases import is_country
-from tallyglass.sources.merged import MergedTable
+from tallyglass.sources.merged import MergedTable, by_month
 from tallyglass.streaming.runner import LiveTable, start_merging
 
 DAILY_TOTALS_SCHEMA = """
@@ -29,21 +28,11 @@ def track_daily_totals(cases: DataFrame, output_dir: str, every: str | None = No
     """Keep each continent's daily cases and deaths, from the current report of each country."""
     spark = cases.sparkSession
     reports = store.current_reports_table(spark, output_dir)
-    totals = MergedTable(spark, f"{output_dir}/daily_totals", DAILY_TOTALS_SCHEMA, reports.partition)
+    totals = MergedTable(spark, f"{output_dir}/daily_totals", DAILY_TOTALS_SCHEMA)
 
     def merge(batch: str, rows: DataFrame) -> None:
         months = store.merge_reports(reports, batch, rows)
-        summed = (
-            reports.read(months)
-            .where(is_country())
-            .groupBy("continent", "date")
-            .agg(
-                F.count("*").alias("countries"),
-                F.sum("new_cases").alias("new_cases"),
-                F.sum("new_deaths").alias("new_deaths"),
-            )
-        )
-        totals.replace(batch, months, summed)
+        totals.refresh(batch, reports, months, _daily_totals)
 
     return LiveTable(start_merging(cases, merge, output_dir, every), totals.read)
 
@@ -55,16 +44,31 @@ def track_vaccination_coverage(
 
     Coverage spans all of history, so it is summed from stored monthly subtotals, not from days.
     """
-    spark, month = cases.sparkSession, month_text("date")
-    days = MergedTable(spark, f"{output_dir}/days", DAYS_SCHEMA, month)
-    subtotals = MergedTable(spark, f"{output_dir}/months", MONTHS_SCHEMA, month)
-    coverage = MergedTable(spark, f"{output_dir}/coverage", COVERAGE_SCHEMA, F.lit("all"))
+    spark = cases.sparkSession
+    days = MergedTable(spark, f"{output_dir}/days", DAYS_SCHEMA, by_month("date"))
+    subtotals = MergedTable(spark, f"{output_dir}/months", MONTHS_SCHEMA)
+    coverage = MergedTable(spark, f"{output_dir}/coverage", COVERAGE_SCHEMA)
 
     def merge(batch: str, rows: DataFrame) -> None:
         months = days.merge(batch, rows, vaccinations.current_days)
-        paired = vaccinations.paired_days(days.read(months))
-        subtotals.replace(batch, months, vaccinations.add_up_days(paired, month))
-        coverage.replace(batch, {"all"}, vaccinations.latest_coverage(subtotals.read()))
+        subtotals.refresh(batch, days, months, _monthly_doses)
+        coverage.replace(batch, vaccinations.latest_coverage(subtotals.read()))
 
     both_feeds = vaccinations.stack_feeds(cases, vaccination_reports)
     return LiveTable(start_merging(both_feeds, merge, output_dir, every), coverage.read)
+
+
+def _daily_totals(current_reports: DataFrame) -> DataFrame:
+    return (
+        current_reports.where(is_country())
+        .groupBy("continent", "date")
+        .agg(
+            F.count("*").alias("countries"),
+            F.sum("new_cases").alias("new_cases"),
+            F.sum("new_deaths").alias("new_deaths"),
+        )
+    )
+
+
+def _monthly_doses(days: DataFrame) -> DataFrame:
+    return vaccinations.add_up_days(vaccinations.paired_days(days), F.trunc("date", "month"))

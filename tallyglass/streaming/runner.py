@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyglass.sources.schemas import TABLE_SCHEMAS
+from tallyglass.sources.tables import table_path
 
 # Used for a query unless the session has its own value.
 STATE_SETTINGS = {
@@ -33,11 +34,11 @@ class LiveTable:
 
 
 def read_stream(
-    spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that arrive in ``landing_dir/table``, with the table's declared schema."""
+    """The Parquet files that land in a table's folder, with the table's declared schema."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing_dir}/{table}")
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(table_path(data_dir, table))
 
 
 def start(
@@ -61,6 +62,8 @@ def start_merging(
     def apply(rows: DataFrame, batch_id: int) -> None:
         rows.persist()
         try:
+            # Only computing a batch commits its state, and a merge skips one that it already has.
+            rows.count()
             merge(f"batch-{batch_id}", rows)
         finally:
             rows.unpersist()

@@ -25,11 +25,12 @@ def track_daily_engagement(
     videos: DataFrame, output_dir: str, every: str | None = None
 ) -> LiveTable:
     """Keep the distinct videos and their summed counts per posting day and length category."""
-    path, keys = f"{output_dir}/daily_engagement", ["date", LENGTH_CATEGORY]
-    table = MergedTable(videos.sparkSession, path, DAILY_ENGAGEMENT_SCHEMA, F.year("date"))
+    spark, keys = videos.sparkSession, ["date", LENGTH_CATEGORY]
+    table = MergedTable(spark, f"{output_dir}/daily_engagement", DAILY_ENGAGEMENT_SCHEMA)
+    posted_on = F.col("posted_at").cast("date").alias("date")
     totals = (
         videos.where(F.col("posted_at").isNotNull())
-        .select("video_id", F.col("posted_at").cast("date").alias("date"), length_category(), *COUNTS)
+        .select("video_id", posted_on, length_category(), *COUNTS)
         .dropDuplicates(["video_id"])
         .groupBy(keys)
         .agg(
@@ -64,7 +65,7 @@ def score_new_videos(
     every: str | None = None,
     baseline_end: date = BASELINE_END,
 ) -> LiveTable:
-    """Append each video posted from ``baseline_end`` on, once, scored against the frozen baseline."""
+    """Append each video posted from ``baseline_end`` on, once, scored against the baseline."""
     spark, path = videos.sparkSession, f"{output_dir}/scores"
     new = videos.where(F.col("posted_at") >= midnight(baseline_end))
     scores = (
@@ -72,5 +73,6 @@ def score_new_videos(
         .score(new.select("video_id", *COUNTS).dropDuplicates(["video_id"]))
         .select("video_id", "composite_score", "high_performing")
     )
-    query = start(spark, scores.writeStream.format("parquet").option("path", path), output_dir, every)
+    writer = scores.writeStream.format("parquet").option("path", path)
+    query = start(spark, writer, output_dir, every)
     return LiveTable(query, lambda: spark.read.schema(scores.schema).parquet(path))

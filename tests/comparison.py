@@ -1,7 +1,10 @@
 """Comparing Spark results with DuckDB's, or with rows written out in a test."""
 
+import io
 import math
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,6 +58,20 @@ def assert_sorted(actual: DataFrame, *columns: str, descending: bool = False):
     assert keys == sorted(keys, reverse=descending)
 
 
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def assert_scalable_plan(rows: DataFrame):
+    """Assert that a plan has no cross join, Python UDF or window over a single partition."""
+    plan = physical_plan(rows)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan), plan
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
+
+
 def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, (int, float)):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
