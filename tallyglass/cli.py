@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +20,25 @@ from tallyglass.sources.csv import write_csv
 from tallyglass.sources.tables import register_folder, write_table
 from tallyglass.streaming import jobs as stream_jobs
 
-QUERY_MODULES = {"epidemic": epidemic, "music": music, "video": video, "airline": airline}
-JOB_MODULES = {
-    "epidemic": epidemic_jobs,
-    "music": music_jobs,
-    "video": video_jobs,
-    "airline": airline_jobs,
-    "stream": stream_jobs,
-}
+
+def _public_functions(**modules: ModuleType) -> dict[str, Callable]:
+    """The modules' own public functions, as '<study>.<function>'."""
+    return {
+        f"{study}.{name}": function
+        for study, module in modules.items()
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = _public_functions(epidemic=epidemic, music=music, video=video, airline=airline)
+JOBS = _public_functions(
+    epidemic=epidemic_jobs,
+    music=music_jobs,
+    video=video_jobs,
+    airline=airline_jobs,
+    stream=stream_jobs,
+)
 WRITERS = {"parquet": write_table, "csv": write_csv}
 JOB_OPTIONS = ("titles", "month", "every")
 
@@ -35,8 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default the one this process was started with."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        _print_index("Queries", _functions(QUERY_MODULES))
-        _print_index("Jobs", _functions(JOB_MODULES))
+        _print_index("Queries", QUERIES)
+        _print_index("Jobs", JOBS)
         return
     spark = SparkSession.getActiveSession() or build_session()
     result = arguments.run(spark, arguments)
@@ -47,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return _functions(QUERY_MODULES)[arguments.name](spark, arguments.data_dir)
+    return QUERIES[arguments.name](spark, arguments.data_dir)
 
 
 def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -56,23 +68,13 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    job = _functions(JOB_MODULES)[arguments.name]
+    job = JOBS[arguments.name]
     options = {name: value for name in JOB_OPTIONS if (value := getattr(arguments, name))}
     if unknown := options.keys() - inspect.signature(job).parameters:
         raise SystemExit(f"{arguments.name} does not take --{min(unknown)}")
     return job(spark, arguments.source, arguments.output_dir, **options)
 
 
-def _functions(modules: dict) -> dict[str, Callable]:
-    """The modules' own public functions, as '<study>.<function>'."""
-    return {
-        f"{study}.{name}": function
-        for study, module in modules.items()
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _print_index(title: str, functions: dict[str, Callable]) -> None:
     print(title)
     for name, function in functions.items():
@@ -85,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the queries and jobs")
 
     query = commands.add_parser("query", help="compute one result, and show or write it")
-    query.add_argument("name", choices=_functions(QUERY_MODULES), metavar="name")
+    query.add_argument("name", choices=QUERIES, metavar="name")
     query.set_defaults(run=_run_query)
 
     sql = commands.add_parser("sql", help="run Spark SQL on the tables of a data folder")
@@ -98,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--format", choices=WRITERS, default="parquet")
 
     job = commands.add_parser("job", help="run a job that writes to an output folder")
-    job.add_argument("name", choices=_functions(JOB_MODULES), metavar="name")
+    job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("source", help="a data folder, or the CSV or SQLite files to ingest")
     job.add_argument("output_dir")
     job.add_argument("--titles", nargs="+", help="the songs that the music study picks out")

@@ -8,20 +8,17 @@ from pyspark.sql import functions as F
 from tallyglass.functions.columns import ColumnOrName, as_column
 
 # 'YYYY-MM-DD HH:MM:SS' with an optional offset of the form +HH or +HH:MM. There is no year 0.
-TIMESTAMP_TEXT = r"\A(?!0000)\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d([+-]\d{2}(:\d{2})?)?\z"
-WALL_CLOCK_LENGTH = len("YYYY-MM-DD HH:MM:SS")
+TIMESTAMP_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d([+-]\d\d(:\d\d)?)?\z"
 
 
 def parse_local_time(text: ColumnOrName) -> Column:
     """Read a timestamp as written, ignoring its offset; malformed or impossible text is null."""
-    text = as_column(text)
-    wall_clock = F.substring(text, 1, WALL_CLOCK_LENGTH)
-    return F.when(text.rlike(TIMESTAMP_TEXT), wall_clock.try_cast("timestamp_ntz"))
+    return _leading_part(text, "YYYY-MM-DD HH:MM:SS").try_cast("timestamp_ntz")
 
 
 def parse_local_day(text: ColumnOrName) -> Column:
     """The calendar date of :func:`parse_local_time`."""
-    return parse_local_time(text).cast("date")
+    return _leading_part(text, "YYYY-MM-DD").try_cast("date")
 
 
 def midnight(day: date) -> Column:
@@ -32,3 +29,7 @@ def midnight(day: date) -> Column:
 def month_text(moment: ColumnOrName) -> Column:
     """The month of a date or timestamp as 'YYYY-MM'."""
     return F.substring_index(as_column(moment).cast("date").cast("string"), "-", 2)
+
+
+def _leading_part(text: ColumnOrName, layout: str) -> Column:
+    return F.when(as_column(text).rlike(TIMESTAMP_TEXT), F.substring(text, 1, len(layout)))

@@ -94,8 +94,9 @@ def with_tiles(
     run = F.array_position(array_literal(list(straddling), "double"), F.col("_key")).cast("int")
     index = array_literal(list(straddling.values()), "bigint")[run - 1] + F.col(in_run.before)
     by_position = _tile_at(index, F.lit(found.count), tiles).alias("tile")
-    tied = with_running_sums(keyed.where(run > 0), order, [in_run]).select(*rows.columns, by_position)
-    return keyed.where(run == 0).select(*rows.columns, by_value).unionByName(tied)
+    tied = with_running_sums(keyed.where(run > 0), order, [in_run])
+    untied = keyed.where(run == 0).select(*rows.columns, by_value)
+    return untied.unionByName(tied.select(*rows.columns, by_position))
 
 
 def _nulls_last(rows: DataFrame, value: str, descending: bool) -> list[Column]:

@@ -90,8 +90,8 @@ def with_row_total(
 ) -> DataFrame:
     """Add each group's sum up to and including the row, as a ``ROWS`` frame does, from zero."""
     running = RunningSum("_running", amount, len(by))
-    total = F.col(running.before) + or_zero(amount)
-    return with_running_sums(rows, [*by, *order], [running]).select(*rows.columns, total.alias(name))
+    total = (F.col(running.before) + or_zero(amount)).alias(name)
+    return with_running_sums(rows, [*by, *order], [running]).select(*rows.columns, total)
 
 
 def with_range_total(
@@ -167,7 +167,7 @@ class _Cuts:
 def _sum_within(
     rows: DataFrame, partition: Sequence[str], keys: Sequence[str], sums: Sequence[RunningSum]
 ) -> DataFrame:
-    """Sum with window functions. Widest groups come first, so all share one shuffle and one sort."""
+    """Sum with windows. The widest groups come first, so all share one shuffle and one sort."""
     for depth in sorted({each.group_keys for each in sums}):
         window = Window.partitionBy(*partition, *keys[: depth + 1]).orderBy(*keys[depth + 1 :])
         columns = {}

@@ -11,8 +11,9 @@ from tallyglass.functions.columns import ColumnOrName
 from tallyglass.functions.numbers import or_zero, sum_or_zero
 from tallyglass.operators.skew import Lookup
 
-# A token is a maximal run of letters, in any script, and apostrophes.
-TOKEN = r"[\p{L}']+"
+# A token is a maximal run of letters, in any script, and apostrophes. Naming a-z as well spares
+# most characters the slower Unicode lookup.
+TOKEN = r"[a-z\p{L}']++"
 LOWER_CASE_LETTER = r"\p{Ll}"
 
 # The weights of the scoring rules.

@@ -36,14 +36,25 @@ def with_approx_tiles(rows: DataFrame, value: str, tiles: int) -> DataFrame:
     return rows.withColumn("_cuts", cuts).select(*rows.columns, tile.alias("tile"))
 
 
+def may_be_frequent(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
+    """A condition that holds for every key with more than ``share`` of the rows, null included.
+
+    It holds for at most ``1 / share`` keys, however large the table is, and comes from one pass of
+    a frequent-items sketch (Karp, Shenker and Papadimitriou, 2003). It can be applied to any table
+    that has the key columns.
+    """
+    typed = (f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    fingerprint = f"xxhash64({', '.join(typed)})"
+    frequent = rows.selectExpr(f"{fingerprint} AS key").stat.freqItems(["key"], share).first()[0]
+    listed = ", ".join(f"{key}L" for key in frequent)
+    return F.expr(f"{fingerprint} IN ({listed})") if frequent else F.lit(False)
+
+
 def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     """The keys that hold at least ``share`` of the rows with a key, and their ``count``.
 
-    A frequent-items sketch proposes at most ``2 / share`` candidates and misses no such key (Karp,
-    Shenker and Papadimitriou, 2003). A second pass counts only those, so the shuffle does not grow
-    with the number of keys.
+    Only a sketch's candidates are counted, so the shuffle does not grow with the number of keys.
     """
     keys = rows.select(key).dropna()
-    candidates = keys.stat.freqItems([key], share / 2).first()[0]
-    counts = keys.where(F.col(key).isin(candidates)).groupBy(key).count()
+    counts = keys.where(may_be_frequent(keys, [key], share / 2)).groupBy(key).count()
     return counts.where(F.col("count") >= share * keys.agg(F.count("*")).scalar())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import ColumnOrName
 from tallyglass.functions.numbers import row_sum, sum_or_zero
+from tallyglass.operators.sketches import may_be_frequent
 from tallyglass.session import cut_lineage, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -43,12 +44,17 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies that salting makes")
-    hot = _hot_key_condition(rows if skew_source is None else skew_source, keys)
-    salts = _salt_count(rows)
-    dealt = rows.withColumn(_SALT, F.when(hot, _salt(rows, salts)).otherwise(0))
-    last_salt = F.when(hot, salts - 1).otherwise(0)
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+    hot = _is_hot(rows if skew_source is None else skew_source, keys)
+    return _deal(rows, hot, _SALT).join(_copy(table, hot, _SALT), [*keys, _SALT], how).drop(_SALT)
+
+
+def salted_pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`salted_join` for two tables of which either, or both, may have hot keys."""
+    left_hot, right_hot = _is_hot(left, keys), _is_hot(right, keys)
+    salts = left_salt, right_salt = "_left_salt", "_right_salt"
+    left = _copy(_deal(left, left_hot, left_salt), right_hot, right_salt)
+    right = _copy(_deal(right, right_hot, right_salt), left_hot, left_salt)
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
 @dataclass(frozen=True)
@@ -86,7 +92,7 @@ def surplus_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_share = Window.partitionBy(*keys, _SALT).orderBy(*order)
     among_winners = Window.partitionBy(*keys, "_lost_in").orderBy(*order)
     return (
-        rows.withColumn(_SALT, _salt(rows, _salt_count(rows)))
+        _deal(rows, F.lit(True), _SALT)
         .withColumn("_lost_in", F.when(F.row_number().over(in_share) > 1, F.col(_SALT)))
         .withColumn("_place", F.row_number().over(among_winners))
         .where(F.col("_lost_in").isNotNull() | (F.col("_place") > 1))
@@ -98,18 +104,17 @@ def _salt_count(rows: DataFrame) -> int:
     return min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
 
 
-def _salt(rows: DataFrame, salts: int) -> Column:
-    """A salt that also separates identical rows and, unlike a random one, survives a retry."""
-    return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return may_be_frequent(rows, keys, max(1 / _salt_count(rows), SMALLEST_HOT_SHARE))
 
 
-def _hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for every key with more than a small share of the rows.
+def _deal(rows: DataFrame, hot: Column, name: str) -> DataFrame:
+    """Give each hot row one salt. It separates even identical rows, and a retry repeats it."""
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(_salt_count(rows)))
+    return rows.withColumn(name, F.when(hot, salt).otherwise(0))
 
-    The frequent-items sketch returns at most ``1 / share`` keys, however large the table is.
-    """
-    types = dict(rows.dtypes)
-    fingerprint = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
-    share = max(1 / _salt_count(rows), SMALLEST_HOT_SHARE)
-    frequent = rows.select(fingerprint.alias("key")).stat.freqItems(["key"], share).first()[0]
-    return fingerprint.isin(frequent)
+
+def _copy(rows: DataFrame, hot: Column, name: str) -> DataFrame:
+    """Give each hot row every salt."""
+    last = F.when(hot, _salt_count(rows) - 1).otherwise(0)
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last)))

@@ -101,6 +101,12 @@ FROM ticket_flights JOIN flights USING (flight_id) GROUP BY ALL"""
 
 TOTAL_REVENUE = f"SELECT aircraft_code, total_revenue FROM ({REVENUE_PER_TICKET})"
 
+YEARLY_REVENUE = """
+SELECT aircraft_code, year(scheduled_departure)::INTEGER AS departure_year,
+    count(*) AS ticket_count, sum(amount)::BIGINT AS total_revenue,
+    sum(amount) / count(*) AS avg_revenue_per_ticket
+FROM ticket_flights JOIN flights USING (flight_id) GROUP BY ALL"""
+
 FARE_BY_LEAD_TIME = f"""
 SELECT fare_conditions, floor((scheduled_departure::DATE - date) / 7)::BIGINT AS weeks_ahead,
     count(*) AS ticket_count, avg(amount) AS avg_amount
@@ -142,7 +148,8 @@ SELECT aircraft_code, fare_conditions, seats_offered, count(ticket_no) AS seats_
     coalesce(sum(amount), 0)::BIGINT AS revenue, seats_sold / seats_offered AS sold_share,
     revenue / seats_offered AS revenue_per_seat
 FROM offered
-LEFT JOIN (FROM ticket_flights JOIN arrived USING (flight_id)) USING (aircraft_code, fare_conditions)
+LEFT JOIN (FROM ticket_flights JOIN arrived USING (flight_id))
+    USING (aircraft_code, fare_conditions)
 GROUP BY 1, 2, 3"""
 
 FLIGHT_MART = f"""

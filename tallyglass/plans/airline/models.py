@@ -60,7 +60,7 @@ def forecast_occupancy(
 def paid_legs(
     legs: DataFrame, tickets: DataFrame, bookings: DataFrame, flights: DataFrame
 ) -> DataFrame:
-    """The distinct paid legs with a class and a dated flight, with route, status and ``lead_days``."""
+    """The distinct paid legs that have a class and a dated flight, with route and ``lead_days``."""
     paid = legs.where(F.col("amount") > 0).dropna(subset=["fare_conditions"])
     dated = flights.dropna(subset=["scheduled_departure"])
     return salted_join(

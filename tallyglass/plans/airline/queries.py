@@ -71,6 +71,11 @@ def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.total_revenue(*read_tables(spark, data_dir, "ticket_flights", "flights"))
 
 
+def yearly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs sold, revenue and revenue per leg for each aircraft type and year."""
+    return sales.yearly_revenue(*read_tables(spark, data_dir, "ticket_flights", "flights"))
+
+
 def fare_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fares and sales change with the weeks left until departure."""
     return sales.fare_by_lead_time(*read_tables(spark, data_dir, *SALES_TABLES))

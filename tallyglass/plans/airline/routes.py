@@ -91,8 +91,9 @@ def approx_route_passengers(legs: DataFrame, tickets: DataFrame, flights: DataFr
     """Each route's exact number of legs and an estimate of the different people who fly them."""
     sold = legs.select("ticket_no", "flight_id")
     travellers = salted_join(sold, tickets.select("ticket_no", "passenger_id"), ["ticket_no"])
+    routed = flights.select("flight_id", *ROUTE)
     return (
-        salted_join(travellers, flights.select("flight_id", *ROUTE), ["flight_id"], skew_source=legs)
+        salted_join(travellers, routed, ["flight_id"], skew_source=legs)
         .groupBy(ROUTE)
         .agg(F.count("*").alias("leg_count"), approx_distinct("passenger_id").alias("passengers"))
     )

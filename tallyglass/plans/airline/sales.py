@@ -36,15 +36,18 @@ def average_fare(legs: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
-def revenue_per_ticket(legs: DataFrame, flights: DataFrame) -> DataFrame:
-    """Legs sold, revenue and their ratio per aircraft type, over all years together."""
-    return (
-        sales_per_flight(legs)
-        .join(flights, "flight_id")
-        .groupBy("aircraft_code")
-        .agg(F.sum("ticket_count").alias("ticket_count"), F.sum("revenue").alias("total_revenue"))
-        .withColumn("avg_revenue_per_ticket", F.col("total_revenue") / F.col("ticket_count"))
-    )
+def revenue_per_ticket(legs: DataFrame, flights: DataFrame, whole_units: bool = False) -> DataFrame:
+    """Legs sold, revenue and their ratio per aircraft type, over all years together.
+
+    With ``whole_units`` the ratio is cut toward zero, as a database's integer division would.
+    """
+    return _sales_by(legs, flights, ["aircraft_code"], whole_units)
+
+
+def yearly_revenue(legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """:func:`revenue_per_ticket` for each year of departure; undated flights have a null year."""
+    dated = flights.withColumn("departure_year", F.year("scheduled_departure"))
+    return _sales_by(legs, dated, ["aircraft_code", "departure_year"])
 
 
 def total_revenue(legs: DataFrame, flights: DataFrame) -> DataFrame:
@@ -63,3 +66,17 @@ def fare_by_lead_time(
         .groupBy("fare_conditions", F.floor(lead_days() / 7).alias("weeks_ahead"))
         .agg(F.count("*").alias("ticket_count"), F.avg("amount").alias("avg_amount"))
     )
+
+
+def _sales_by(
+    legs: DataFrame, flights: DataFrame, keys: list[str], whole_units: bool = False
+) -> DataFrame:
+    revenue, count = F.col("total_revenue"), F.col("ticket_count")
+    per_ticket = F.call_function("div", revenue, count) if whole_units else revenue / count
+    return (
+        sales_per_flight(legs)
+        .join(flights, "flight_id")
+        .groupBy(keys)
+        .agg(F.sum("ticket_count").alias("ticket_count"), F.sum("revenue").alias("total_revenue"))
+        .withColumn("avg_revenue_per_ticket", per_ticket)
+    )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyglass.functions.dates import month_text
 from tallyglass.functions.numbers import sum_or_zero
 from tallyglass.plans.airline.facts import booking_day, dated_bookings, with_occupancy, with_sales
-from tallyglass.session import cut_lineage
 from tallyglass.sources.batches import quarterly_batches
 from tallyglass.sources.merged import MergedTable
 from tallyglass.sources.tables import write_partitioned_table, write_table
@@ -67,7 +66,7 @@ def merge_bookings(batch: str, bookings: DataFrame, output_dir: str) -> None:
         "total_amount",
         F.col("recorded_at").alias("last_recorded_at"),
     )
-    table.merge(batch, cut_lineage(_add_up_days(singly)), _add_up_days)
+    table.merge(batch, singly, _add_up_days)
 
 
 def load_bookings(bookings: DataFrame, output_dir: str) -> DataFrame:

@@ -76,6 +76,23 @@ def deaths_by_country(cases: DataFrame) -> DataFrame:
     return _highest_toll(cases, "location")
 
 
+def deaths_per_population(cases: DataFrame) -> DataFrame:
+    """Each country's latest death toll per million people, worst first.
+
+    The toll is that of the last day whose current report has a readable one and a positive
+    population, so a figure that was later corrected does not count.
+    """
+    needed = cases.select(*DAY, *REPORT_VERSION, "continent", "population", "total_deaths")
+    current = current_reports(with_integer_counts(needed))
+    usable = current.where(is_country() & (F.col("population") > 0))
+    tolls = usable.select(*DAY, "population", "total_deaths").dropna()
+    return (
+        latest_per_key(tolls, ["location"], ["date"])
+        .withColumn("deaths_per_million", F.col("total_deaths") / F.col("population") * 1e6)
+        .orderBy(F.desc("deaths_per_million"), "location")
+    )
+
+
 def continent_peak_deaths(cases: DataFrame) -> DataFrame:
     """The toll of each continent's worst-hit country. For totals see :func:`continent_deaths`."""
     return _highest_toll(cases, "continent")

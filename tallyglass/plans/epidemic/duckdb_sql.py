@@ -55,6 +55,13 @@ DEATHS_BY_COUNTRY = f"""
 SELECT location, max({count_of("total_deaths")}) AS total_death_count
 FROM case_reports WHERE continent IS NOT NULL GROUP BY ALL ORDER BY total_death_count DESC"""
 
+DEATHS_PER_POPULATION = f"""
+SELECT location, date, population, toll AS total_deaths,
+    1e6 * toll / population AS deaths_per_million
+FROM (SELECT *, {count_of("total_deaths")} AS toll FROM {current("case_reports")})
+WHERE continent IS NOT NULL AND population > 0 AND toll IS NOT NULL
+QUALIFY date = max(date) OVER (PARTITION BY location) ORDER BY deaths_per_million DESC"""
+
 CONTINENT_PEAK_DEATHS = f"""
 SELECT continent, max({count_of("total_deaths")}) AS total_death_count
 FROM case_reports WHERE continent IS NOT NULL GROUP BY ALL ORDER BY total_death_count DESC"""
@@ -157,6 +164,15 @@ SELECT location, date, report_id, continent, population, total_cases, new_cases,
     {count_of("total_deaths")} AS total_deaths, {count_of("new_deaths")} AS new_deaths, reported_at
 FROM {current("case_reports")}"""
 
+LOCATION_SPELLINGS = r"""
+SELECT location, first(location) OVER commonest_first AS usual_location, count(*) AS report_count
+FROM (SELECT location FROM case_reports UNION ALL SELECT location FROM vaccination_reports)
+GROUP BY location
+WINDOW commonest_first AS (
+    PARTITION BY lower(trim(regexp_replace(location, '[\s\pZ]+', ' ', 'g')))
+    ORDER BY count(*) DESC, location)
+QUALIFY location <> usual_location"""
+
 ROLLUP_RECONCILIATION = f"""
 WITH reports AS {current("case_reports")},
 summed AS (

@@ -44,8 +44,12 @@ def run_exploration(spark: SparkSession, data_dir: str, output_dir: str) -> Data
         "continent_peak_deaths": partial(cases.continent_peak_deaths, case_reports),
         "global_totals": partial(cases.global_totals, case_reports),
     }
-    write_reports(spark, output_dir, reports)
-    return publish_coverage(case_reports, vaccination_reports, output_dir)
+    steps = [
+        partial(publish_coverage, case_reports, vaccination_reports, output_dir),
+        partial(write_reports, spark, output_dir, reports),
+    ]
+    coverage, _ = run_concurrently(spark, lambda step: step(), steps)
+    return coverage
 
 
 def publish_coverage(

@@ -1,4 +1,4 @@
-"""Checks on the feeds: which reports can be used, and whether roll-ups agree with countries."""
+"""Checks on the feeds: unusable reports, stray spellings, and roll-ups that miss their sum."""
 
 import operator
 from functools import reduce
@@ -15,6 +15,7 @@ from tallyglass.plans.epidemic.cases import (
     current_reports,
     is_country,
 )
+from tallyglass.session import cut_lineage
 
 ACCEPTED = "accepted"
 
@@ -34,6 +35,23 @@ def with_verdicts(reports: DataFrame) -> DataFrame:
     return distinct.withColumn("verdict", verdict.otherwise(ACCEPTED))
 
 
+def location_spellings(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """The location names that differ from a commoner one only in case or spaces, with that one.
+
+    Reports compare names exactly, so each of these shows up as a country of its own.
+    """
+    names = cases.select("location").union(vaccinations.select("location"))
+    spellings = names.groupBy("location").agg(F.count("*").alias("report_count"))
+    plain = F.lower(F.trim(F.regexp_replace("location", r"[\s\p{Z}]+", " ")))
+    keyed = cut_lineage(spellings.withColumn("plain", plain))
+    commonest = F.min_by("location", F.struct(-F.col("report_count"), "location"))
+    return (
+        keyed.join(keyed.groupBy("plain").agg(commonest.alias("usual_location")), "plain")
+        .where(F.col("location") != F.col("usual_location"))
+        .select("location", "usual_location", "report_count")
+    )
+
+
 def rollup_reconciliation(cases: DataFrame) -> DataFrame:
     """The daily cases that each continent and the world report, beside their countries' sum.
 

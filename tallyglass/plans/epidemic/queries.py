@@ -49,6 +49,11 @@ def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rollup_reconciliation(_cases(spark, data_dir))
 
 
+def location_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location names that are only another way of writing a commoner one."""
+    return quality.location_spellings(*read_tables(spark, data_dir, *jobs.FEEDS))
+
+
 def country_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All country reports with all their columns, by location and date."""
     return cases.country_rows(_cases(spark, data_dir))
@@ -84,6 +89,11 @@ def deaths_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.deaths_by_country(_cases(spark, data_dir))
 
 
+def deaths_per_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries by their latest death toll per million people."""
+    return cases.deaths_per_population(_cases(spark, data_dir))
+
+
 def continent_peak_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each continent's highest death toll in a single country."""
     return cases.continent_peak_deaths(_cases(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.aggregates import pearson
 from tallyglass.functions.numbers import parse_count, percent_of, sum_or_zero
 from tallyglass.operators.running import with_range_total, with_row_total
-from tallyglass.operators.skew import spread_sort
+from tallyglass.operators.skew import salted_pair_join, spread_sort
 from tallyglass.plans.epidemic.cases import DAY, REPORT_VERSION, is_country
 
 PAIR_COLUMNS = ("continent", "location", "date", "population", "new_vaccinations")
@@ -96,18 +96,11 @@ def population_vs_coverage(cases: DataFrame, vaccinations: DataFrame) -> DataFra
 
 
 def _pair_reports(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Every case report with every vaccination report of its day.
-
-    Both sides come straight from their scans, the shape in which adaptive execution splits a day
-    that is hot on either side.
-    """
+    """Every case report with every vaccination report of its day."""
     report_id = F.col("report_id")
-    return cases.select(*DAY, "continent", "population", report_id.alias("case_report_id")).join(
-        vaccinations.select(
-            *DAY,
-            "new_vaccinations",
-            parse_count("new_vaccinations").alias("doses"),
-            report_id.alias("vaccination_report_id"),
-        ),
-        list(DAY),
+    doses = "new_vaccinations", parse_count("new_vaccinations").alias("doses")
+    return salted_pair_join(
+        cases.select(*DAY, "continent", "population", report_id.alias("case_report_id")),
+        vaccinations.select(*DAY, *doses, report_id.alias("vaccination_report_id")),
+        DAY,
     )

@@ -21,7 +21,9 @@ def publish_country_reports(cases: DataFrame) -> None:
     with_integer_counts(cases.where(is_country())).createOrReplaceTempView(COUNTRY_REPORTS_VIEW)
 
 
-def query_country_reports(cases: DataFrame, sql: str, parameters: Mapping[str, object]) -> DataFrame:
+def query_country_reports(
+    cases: DataFrame, sql: str, parameters: Mapping[str, object]
+) -> DataFrame:
     """Publish the view and run SQL against it. ``:name`` markers are bound, never spliced in."""
     publish_country_reports(cases)
     return cases.sparkSession.sql(sql, args=dict(parameters))

@@ -15,9 +15,10 @@ FEATURES = list(SOUND_FEATURES.values())
 
 
 def streams_regression(tracks: DataFrame) -> DataFrame:
-    """Each sound feature's effect on ln(1 + streams) with the others held fixed, one row per term."""
+    """Each sound feature's effect on ln(1 + streams) with the others held fixed."""
     songs = tracks.where(F.col("streams") >= 0).select("track_id", "streams", *FEATURES).dropna()
-    fit = least_squares(songs.distinct().withColumn("target", F.log1p("streams")), FEATURES, "target")
+    examples = songs.distinct().withColumn("log_streams", F.log1p("streams"))
+    fit = least_squares(examples, FEATURES, "log_streams")
     terms = {"intercept": fit.intercept, **fit.coefficients}
     return inline_table(
         tracks.sparkSession,

@@ -43,7 +43,7 @@ def stream_spread(tracks: DataFrame) -> DataFrame:
     The bands are few and fixed, so each becomes a column and its quartiles need no sort.
     """
     streams, band = F.col("streams"), F.col("band")
-    banded = tracks.dropna(subset=["streams"]).withColumn("band", band_number("bpm", TEMPO_BANDS, 0))
+    banded = tracks.select(streams, band_number("bpm", TEMPO_BANDS, 0).alias("band")).dropna()
     in_band = {f"band_{number}": F.when(band == number, streams) for number in (0, *BAND_LABELS)}
     found = percentiles(banded.withColumns(in_band), ["streams", *in_band], [*QUARTILES.values()])
 

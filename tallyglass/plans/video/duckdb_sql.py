@@ -254,7 +254,8 @@ summed AS (
     FROM weighted WHERE kind = 'word' GROUP BY ALL),
 stressed AS (
     SELECT video_id, coalesce(words, 0) AS matched_words,
-        coalesce(plain + sign(plain) * 0.292 * least(len(string_split(caption, '!')) - 1, 4), 0) AS s
+        coalesce(plain + sign(plain) * 0.292 * least(len(string_split(caption, '!')) - 1, 4), 0)
+            AS s
     FROM split LEFT JOIN summed USING (video_id))
 SELECT video_id, matched_words, s / sqrt(s * s + 15) AS score,
     CASE WHEN score >= 0.05 THEN 'positive' WHEN score <= -0.05 THEN 'negative' ELSE 'neutral' END

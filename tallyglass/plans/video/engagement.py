@@ -2,7 +2,6 @@
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyglass.functions.columns import one_row_each
 from tallyglass.functions.numbers import row_sum
 from tallyglass.operators import correlation
-from tallyglass.operators.percentiles import percentiles, percentiles_by_group
+from tallyglass.operators.percentiles import percentiles_by_group
 from tallyglass.operators.profiling import value_histograms
 from tallyglass.operators.ranking import with_tiles
+from tallyglass.operators.scoring import Thresholds
 from tallyglass.operators.sketches import approx_percentiles
 from tallyglass.operators.skew import spread_sort
 from tallyglass.plans.video.metrics import (
@@ -30,29 +30,15 @@ from tallyglass.plans.video.metrics import (
 from tallyglass.sources.tables import inline_table
 
 
-@dataclass(frozen=True)
-class Thresholds:
-    """For each metric, the count that a video must exceed to be high on it."""
+def high_thresholds(videos: DataFrame, counts: Sequence[str] = COUNTS) -> Thresholds:
+    """For each count, the value above which the videos' top quarter lies."""
+    return Thresholds.fit(videos, counts, HIGH_PERCENTILE)
 
-    values: dict[str, float | None]
 
-    @classmethod
-    def measure(cls, videos: DataFrame, metrics: Sequence[str] = tuple(METRICS)) -> "Thresholds":
-        """The exact high percentile of each of the named metrics."""
-        found = percentiles(videos, [METRICS[metric] for metric in metrics], [HIGH_PERCENTILE])
-        return cls({metric: found[METRICS[metric]][0] for metric in metrics})
-
-    def is_high(self, metric: str) -> Column:
-        """Whether the count is strictly above its threshold; null for a missing count."""
-        return F.col(METRICS[metric]) > self.values[metric]
-
-    def label(self, metric: str) -> Column:
-        """'High' or 'Low', as ``<metric>_engagement``. A missing count is low."""
-        return F.when(self.is_high(metric), "High").otherwise("Low").alias(f"{metric}_engagement")
-
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        """One row per metric."""
-        return inline_table(spark, list(self.values.items()), "metric string, threshold double")
+def threshold_table(spark: SparkSession, thresholds: Thresholds) -> DataFrame:
+    """The four thresholds, one row per metric."""
+    rows = [(metric, thresholds.values[column]) for metric, column in METRICS.items()]
+    return inline_table(spark, rows, "metric string, threshold double")
 
 
 def metric_histograms(videos: DataFrame) -> DataFrame:
@@ -69,19 +55,21 @@ def length_segments(videos: DataFrame) -> DataFrame:
 
 def engagement_labels(videos: DataFrame) -> DataFrame:
     """Every video labelled 'High' or 'Low' on each count."""
-    return videos.select("video_id", *map(Thresholds.measure(videos).label, METRICS))
+    thresholds = high_thresholds(videos)
+    labels = {f"{metric}_engagement": thresholds.label(count) for metric, count in METRICS.items()}
+    return videos.withColumns(labels).select("video_id", *labels)
 
 
 def verified_engagement(videos: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
     """The number of videos with high and with low views, by verification status."""
-    thresholds = thresholds or Thresholds.measure(videos, ["view"])
-    by_status = videos.groupBy("verified_status", thresholds.label("view"))
+    thresholds = thresholds or high_thresholds(videos, [VIEWS])
+    by_status = videos.groupBy("verified_status", thresholds.label(VIEWS).alias("view_engagement"))
     return by_status.agg(F.count("*").alias("video_count"))
 
 
 def high_on_any_metric(videos: DataFrame) -> DataFrame:
     """By verification status: how many videos are high on at least one count."""
-    is_high = reduce(operator.or_, map(Thresholds.measure(videos).is_high, METRICS))
+    is_high = reduce(operator.or_, map(high_thresholds(videos).is_high, COUNTS))
     return (
         videos.groupBy("verified_status")
         .agg(F.count("*").alias("video_count"), F.count_if(is_high).alias("high_count"))
@@ -92,15 +80,17 @@ def high_on_any_metric(videos: DataFrame) -> DataFrame:
 def approx_thresholds(videos: DataFrame, levels: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Estimated percentiles of each count, from a single pass."""
     fractions = [level / 100 for level in levels]
-    sketches = {
-        metric: F.struct(F.count(column).alias("n"), approx_percentiles(column, fractions).alias("at"))
-        for metric, column in METRICS.items()
-    }
-    estimates = {level: F.col("sketch.at")[index].cast("double") for index, level in enumerate(levels)}
+
+    def sketch(column: str) -> Column:
+        estimates = approx_percentiles(column, fractions).cast("array<double>")
+        return F.struct(F.count(column).alias("value_count"), estimates.alias("estimates"))
+
+    sketches = {metric: sketch(column) for metric, column in METRICS.items()}
+    by_level = {level: F.col("sketch.estimates")[index] for index, level in enumerate(levels)}
     return (
         videos.agg(one_row_each(sketches, "metric", "sketch"))
-        .select("*", one_row_each(estimates, "percentile_level", "threshold"))
-        .select("metric", "percentile_level", F.col("sketch.n").alias("value_count"), "threshold")
+        .select("*", one_row_each(by_level, "percentile_level", "threshold"))
+        .select("metric", "percentile_level", "sketch.value_count", "threshold")
     )
 
 

@@ -18,20 +18,20 @@ from tallyglass.sources.tables import (
 def run_engagement_study(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write every engagement report and return high and low views by verification status."""
     (videos,) = read_checked_tables(spark, data_dir, "videos")
-    thresholds = engagement.Thresholds.measure(videos)
+    thresholds = engagement.high_thresholds(videos)
     reports = {
         "metric_histograms": partial(engagement.metric_histograms, videos),
         "length_segments": partial(engagement.length_segments, videos),
         "length_rank_sums": partial(significance.length_rank_sums, videos),
         "length_kruskal": partial(significance.length_kruskal, videos),
-        "thresholds": partial(thresholds.as_table, spark),
+        "thresholds": partial(engagement.threshold_table, spark, thresholds),
         "verified_engagement": partial(engagement.verified_engagement, videos, thresholds),
     }
     return write_reports(spark, output_dir, reports)["verified_engagement"]
 
 
 def ingest_csv(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
-    """Load CSV exports into a table of videos, refusing files with another header, and return it."""
+    """Load CSV exports into a table of videos and return it. Another header is refused."""
     videos = read_csv(spark, csv_path, TABLE_SCHEMAS["videos"])
     return write_table(videos, output_dir, "videos.parquet")
 

@@ -12,7 +12,7 @@ METRICS = {
     "share": "video_share_count",
     "comment": "video_comment_count",
 }
-COUNTS = list(METRICS.values())
+COUNTS = tuple(METRICS.values())
 VIEWS = METRICS["view"]
 REACTIONS = {name: column for name, column in METRICS.items() if column != VIEWS}
 

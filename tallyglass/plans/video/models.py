@@ -42,32 +42,10 @@ def predict_high_views(videos: DataFrame, training_end: date = TRAINING_END) ->
     labelled = distinct.withColumn("high_views", F.col(VIEWS) > threshold)
     later = labelled.where(~F.col("is_earlier"))
     if threshold is None:
-        return later.select("video_id", "high_views", F.lit(1 - HIGH_PERCENTILE).alias("probability"))
-
-    label = F.col("high_views").cast("int")
-    training = labelled.where("is_earlier").dropna(subset=[VIEWS]).withColumn("label", label)
-    records = Lookup.of(
-        training.groupBy("creator_id").agg(F.count("*").alias("posted"), F.sum(label).alias("hits")),
-        ["creator_id"],
-    )
-    inputs = [*POSTING_ATTRIBUTES, "creator_odds"]
-    # Equal examples become one weighted row, so the solver's passes do not grow with the videos.
-    examples = cut_lineage(
-        records.join_to(training, "left")
-        .withColumn("creator_odds", _creator_log_odds(F.col("hits") - label, F.col("posted") - 1))
-        .groupBy(*inputs, "label")
-        .count()
-    )
-    steps = [
-        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1024),
-        LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4, family="binomial"),
-    ]
-    upcoming = records.join_to(later, "left").withColumn(
-        "creator_odds", _creator_log_odds(F.col("hits"), F.col("posted"))
-    )
-    predicted = Pipeline(stages=steps).fit(examples).transform(upcoming)
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return predicted.select("video_id", "high_views", probability)
+        predicted = later.withColumn("probability", F.lit(1 - HIGH_PERCENTILE))
+    else:
+        predicted = _with_probability(later, labelled.where("is_earlier").dropna(subset=[VIEWS]))
+    return predicted.select("video_id", "high_views", "probability")
 
 
 def classify_sentiment(videos: DataFrame, training_end: date = TRAINING_END) -> DataFrame:
@@ -75,7 +53,8 @@ def classify_sentiment(videos: DataFrame, training_end: date = TRAINING_END) ->
 
     The model is naive Bayes over a caption's words. Without any examples it answers 'neutral'.
     """
-    is_example = F.col("sentiment").isin(*SENTIMENTS) & (F.col("posted_at") < midnight(training_end))
+    is_earlier = F.col("posted_at") < midnight(training_end)
+    is_example = is_earlier & F.col("sentiment").isin(*SENTIMENTS)
     distinct = stage(
         videos.withColumn("is_example", F.coalesce(is_example, F.lit(False)))
         .select("video_id", "caption", "sentiment", "is_example")
@@ -96,6 +75,29 @@ def classify_sentiment(videos: DataFrame, training_end: date = TRAINING_END) ->
     return model.transform(others).select("video_id", "sentiment", predicted)
 
 
+def _with_probability(videos: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the chance of ``high_views``, learned from the training videos alone."""
+    label, hits, posted = F.col("high_views").cast("int"), F.col("hits"), F.col("posted")
+    per_creator = F.sum(label).alias("hits"), F.count("*").alias("posted")
+    records = Lookup.of(training.groupBy("creator_id").agg(*per_creator), ["creator_id"])
+    inputs = [*POSTING_ATTRIBUTES, "creator_odds"]
+    # Equal examples become one weighted row, so the solver's passes do not grow with the videos.
+    examples = cut_lineage(
+        records.join_to(training, "left")
+        .withColumn("creator_odds", _creator_log_odds(hits - label, posted - 1))
+        .groupBy(*inputs, label.alias("label"))
+        .count()
+    )
+    steps = [
+        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1024),
+        LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4, family="binomial"),
+    ]
+    described = records.join_to(videos, "left")
+    described = described.withColumn("creator_odds", _creator_log_odds(hits, posted))
+    predicted = Pipeline(stages=steps).fit(examples).transform(described)
+    return predicted.withColumn("probability", vector_to_array(F.col("probability"))[1])
+
+
 def _creator_log_odds(hits: Column, posted: Column) -> Column:
     """The smoothed log-odds of a hit. In training, the counts leave the video itself out."""
     usual_hits = CREATOR_PRIOR_VIDEOS * (1 - HIGH_PERCENTILE)

@@ -1,66 +1,31 @@
 """A composite performance score, and how high performance goes with sentiment and tone."""
 
-from dataclasses import asdict, dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.numbers import as_flag, sum_or_zero
+from tallyglass.functions.numbers import sum_or_zero
 from tallyglass.operators.contingency import chi_square_test, expected_counts
-from tallyglass.operators.percentiles import percentile
-from tallyglass.operators.scaling import Scale, composite_score, measure_scales
+from tallyglass.operators.scoring import Scorer
 from tallyglass.operators.sentiment import with_sentiment
 from tallyglass.plans.video.metrics import COUNTS, HIGH_PERCENTILE, METRICS, VIEWS
 from tallyglass.sources.tables import stage
 
 
-@dataclass(frozen=True)
-class Scorer:
-    """The statistics of a set of videos, against which any video can be scored."""
-
-    scales: dict[str, Scale]
-    threshold: float | None
-
-    @classmethod
-    def fit(cls, videos: DataFrame) -> "Scorer":
-        """Measure the four counts, and the score at which these videos' top quarter starts."""
-        scales = measure_scales(videos, COUNTS)
-        scores = videos.select(composite_score(scales).alias("score"))
-        return cls(scales, percentile(scores, "score", HIGH_PERCENTILE))
-
-    @classmethod
-    def fit_distinct(cls, videos: DataFrame) -> "Scorer":
-        """Like :meth:`fit`, counting each video once however often it was delivered."""
-        return cls.fit(stage(videos.select("video_id", *COUNTS).distinct().drop("video_id")))
-
-    @classmethod
-    def from_dict(cls, stored: dict) -> "Scorer":
-        """The inverse of :meth:`as_dict`."""
-        scales = {column: Scale(**scale) for column, scale in stored["scales"].items()}
-        return cls({column: scales[column] for column in COUNTS}, stored["threshold"])
-
-    def as_dict(self) -> dict:
-        """The statistics as plain values, for storing."""
-        return asdict(self)
-
-    def score(self, videos: DataFrame) -> DataFrame:
-        """Add each count standardised, their sum ``composite_score`` and ``high_performing``.
+def fit_distinct_videos(videos: DataFrame) -> Scorer:
+    """A scorer that counts each video once, however often it was delivered."""
+    counts = stage(videos.select("video_id", *COUNTS).distinct().drop("video_id"))
+    return Scorer.fit(counts, COUNTS, HIGH_PERCENTILE)
 
-        The flag is 1 at or above the threshold and otherwise 0.
-        """
-        standardized = {
-            f"{metric}_z": self.scales[column].standardized() for metric, column in METRICS.items()
-        }
-        return (
-            videos.withColumns(standardized)
-            .withColumn("composite_score", composite_score(self.scales))
-            .withColumn("high_performing", as_flag(F.col("composite_score") >= self.threshold))
-        )
 
+def score_videos(videos: DataFrame, scorer: Scorer | None = None) -> DataFrame:
+    """Add each count standardised, their sum ``composite_score`` and the flag ``high_performing``.
 
-def score_videos(videos: DataFrame) -> DataFrame:
-    """The videos with all their columns, scored against their own statistics."""
-    return Scorer.fit(videos).score(videos)
+    Without a ``scorer`` the videos are scored against each other, and their top quarter is flagged.
+    """
+    scorer = scorer or Scorer.fit(videos, COUNTS, HIGH_PERCENTILE)
+    added = {f"{name}_z": scorer.scales[count].standardized() for name, count in METRICS.items()}
+    added |= {"composite_score": scorer.score(), "high_performing": scorer.flag()}
+    return videos.withColumns(added)
 
 
 def performance_scores(videos: DataFrame) -> DataFrame:
@@ -98,7 +63,8 @@ def caption_sentiment(videos: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def with_tone_and_performance(videos: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The distinct videos with their caption's tone, scored against each other."""
-    return Scorer.fit_distinct(videos).score(with_sentiment(videos, "video_id", "caption", lexicon))
+    toned = with_sentiment(videos, "video_id", "caption", lexicon)
+    return score_videos(toned, fit_distinct_videos(videos))
 
 
 def tone_summary(toned: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def list_tables(spark: SparkSession, prefix: str = "") -> dict[str, DataFrame]:
@@ -52,8 +53,7 @@ class StagingTable:
     def create(self, parent_dir: str) -> None:
         """Create the table, empty, in a new folder under ``parent_dir``."""
         path = f"{parent_dir}/{self.name}-{uuid.uuid4().hex}"
-        empty = self.spark.range(0).select(F.lit(None).cast(f"struct<{self.schema}>").alias("row"))
-        empty.select("row.*").write.format("parquet").option("path", path).saveAsTable(self.name)
+        self.spark.catalog.createTable(self.name, path, "parquet", StructType.fromDDL(self.schema))
 
     def append(self, rows: DataFrame) -> None:
         """Append rows by column position, converting each column to the table's type."""

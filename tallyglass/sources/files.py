@@ -40,5 +40,9 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was published by another writer")
 
+    def discard_on_exit(self) -> None:
+        """Have a scratch folder that this run made removed when the application ends."""
+        self._files.deleteOnExit(self._path)
+
     def _child(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self._path, name)

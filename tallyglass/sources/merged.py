@@ -7,7 +7,7 @@ the table as it was and can simply be repeated. There must be one writer at a ti
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,8 @@ PARTITION = "part"
 WHOLE = "all"
 MONTH_PARTITIONS = 24
 
+Reduce = Callable[[DataFrame], DataFrame]
+
 
 def by_month(day: str) -> Column:
     """Partition by month, since most of a batch is on recent days.
@@ -34,7 +36,7 @@ def by_month(day: str) -> Column:
 class MergedTable:
     """A table at ``path`` with the given schema.
 
-    ``partition`` gives each row a small non-null integer. Without it every batch rewrites the whole
+    ``partition`` gives each row a small non-null integer. Without it a merge rewrites the whole
     table, which suits a summary.
     """
 
@@ -58,66 +60,54 @@ class MergedTable:
             return inline_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong to."""
-        if self.partition is None:
-            return {WHOLE}
-        return {str(row[0]) for row in rows.select(self.partition).distinct().collect()}
-
-    def replace(self, batch: str, rows: DataFrame, partitions: Collection[str] = (WHOLE,)) -> None:
-        """Make ``rows`` the whole content of ``partitions``, unless the batch is already done."""
-        done = self.batches()
-        if batch in done:
-            return
-        folders = {
-            partition: folder
-            for partition, folder in self._current_folders().items()
-            if partition not in partitions
-        }
-        if partitions:
-            folders |= self._write(rows)
-        self._log().publish_json(f"{len(done):010d}_{batch}.json", folders)
-
-    def merge(
-        self, batch: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> set[str]:
+    def merge(self, batch: str, changes: DataFrame, combine: Reduce) -> set[str]:
         """Fold ``changes`` into the table, and return the partitions they belong to.
 
-        ``combine`` gets those partitions' rows together with the changes and reduces them to the
-        rows to keep.
+        ``combine`` gets those partitions' rows together with the changes, whose missing columns
+        are null, and reduces them to the rows to keep.
         """
-        touched = self.partitions_of(changes)
-        self.replace(batch, combine(self.read(touched).unionByName(changes)), touched)
+        touched = {WHOLE}
+        if self.partition is not None:
+            touched = {str(row[0]) for row in changes.select(self.partition).distinct().collect()}
+        together = self.read(touched).unionByName(changes, allowMissingColumns=True)
+        self._commit(batch, combine(together), touched)
         return touched
 
-    def upsert(self, batch: str, changes: DataFrame, keys: Sequence[str]) -> set[str]:
-        """Insert ``changes`` in place of rows with equal keys, and return their partitions."""
-        touched = self.partitions_of(changes)
-        stored = self.read(touched)
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
-        unchanged = stored.join(changes, same_key, "left_anti")
-        self.replace(batch, unchanged.unionByName(changes), touched)
-        return touched
+    def append(self, batch: str, rows: DataFrame) -> None:
+        """Add ``rows`` to an undivided table that is never merged, leaving the others in place."""
+        self._commit(batch, rows, {batch})
+
+    def replace(self, batch: str, rows: DataFrame) -> None:
+        """Make ``rows`` the content of an undivided table."""
+        self._commit(batch, rows.hint("rebalance"), {WHOLE})
 
     def refresh(
-        self,
-        batch: str,
-        source: "MergedTable",
-        changed: Collection[str],
-        summarise: Callable[[DataFrame], DataFrame],
+        self, batch: str, source: "MergedTable", changed: Collection[str], summarise: Reduce
     ) -> None:
-        """Update this undivided summary of ``source``, reading only its ``changed`` partitions.
+        """Update an undivided summary of ``source``, reading only its ``changed`` partitions.
 
         Each summary row must come from one partition, and keep the column that tells which.
         """
         unchanged = self.read().where(~source.partition.cast("string").isin(*changed))
-        self.replace(batch, unchanged.unionByName(summarise(source.read(changed))).hint("rebalance"))
+        self.replace(batch, unchanged.unionByName(summarise(source.read(changed))))
+
+    def _commit(self, batch: str, rows: DataFrame, partitions: set[str]) -> None:
+        """Make ``rows`` the whole content of ``partitions``, unless the batch is already done."""
+        done = self.batches()
+        if batch in done:
+            return
+        current = self._current_folders()
+        folders = {name: folder for name, folder in current.items() if name not in partitions}
+        if partitions:
+            folders |= self._write(rows, partitions)
+        self._log().publish_json(f"{len(done):010d}_{batch}.json", folders)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, partitions: set[str]) -> dict[str, str]:
         folder = uuid.uuid4().hex
         path = f"{self.path}/data/{folder}"
         if self.partition is None:
-            rows.write.parquet(f"{path}/{PARTITION}={WHOLE}")
+            (only,) = partitions
+            rows.write.parquet(f"{path}/{PARTITION}={only}")
         else:
             placed = rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)
             placed.write.partitionBy(PARTITION).parquet(path)

@@ -54,7 +54,8 @@ def read_checked_tables(spark: SparkSession, data_dir: str, *tables: str) -> lis
 def inline_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A small table of literals that, unlike ``createDataFrame``, needs no Python worker."""
     records = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(records.cast(f"array<struct<{schema}>>")))
+    typed = records.cast(f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
 def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -67,9 +68,14 @@ def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a large result that several passes read.
 
-    Unlike a checkpoint, the copy is compressed and each pass reads only the columns it needs.
+    Unlike a checkpoint, the copy is compressed and each pass reads only the columns it needs. It
+    lies in a new folder and lasts until the application ends.
     """
-    return write_table(rows, fresh_folder(rows.sparkSession, "staged"), "rows")
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "staged")
+    rows.write.parquet(path)
+    Folder(spark, path).discard_on_exit()
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_partitioned_table(rows: DataFrame, output_dir: str, name: str, by: str) -> DataFrame:

@@ -7,13 +7,17 @@ from tallyglass.functions.numbers import sum_or_zero
 from tallyglass.plans.airline.facts import dated_bookings, seat_counts
 from tallyglass.session import cut_lineage
 from tallyglass.sources.merged import MergedTable, by_month
-from tallyglass.streaming.runner import LiveTable, start_merging
+from tallyglass.streaming.runner import LiveTable, first_sightings, start_merging
 
 BOOKINGS_SCHEMA = "book_ref string, date date, total_amount bigint, ticket_count bigint"
 DAILY_SALES_SCHEMA = "date date, booking_count bigint, ticket_count bigint, total_amount bigint"
 OCCUPANCY_SCHEMA = """
-    flight_id bigint, aircraft_code string, boarded bigint, num_seats bigint, occupancy_rate double,
-    departure_day date"""
+    flight_id bigint, aircraft_code string, boarded bigint, num_seats bigint,
+    occupancy_rate double"""
+
+# Flights that board around the same time have nearby ids, and so share few partitions.
+FLIGHT_IDS_PER_RUN = 2**16
+FLIGHT_PARTITIONS = 64
 
 
 def track_daily_sales(
@@ -37,10 +41,11 @@ def track_daily_sales(
             F.max("total_amount").alias("total_amount"),
             F.count("ticket").alias("ticket_count"),
         )
+        .dropna(subset=["date"])
     )
 
-    def merge(batch: str, rows: DataFrame) -> None:
-        months = sold.upsert(batch, rows.dropna(subset=["date"]), ["book_ref"])
+    def merge(batch: str, changed: DataFrame) -> None:
+        months = sold.merge(batch, cut_lineage(changed), _with_most_tickets)
         daily.refresh(batch, sold, months, _daily_sales)
 
     return LiveTable(start_merging(changed_bookings, merge, output_dir, every), daily.read)
@@ -55,30 +60,32 @@ def track_flight_occupancy(
 ) -> LiveTable:
     """Keep each boarded flight's occupancy. A ticket counts once, however often its pass comes.
 
-    Only ``passes`` is a stream. A pass of a flight that is not in ``flights`` shows nowhere.
+    Only ``passes`` is a stream. A pass of a flight that is not in ``flights`` is not counted.
     """
-    path = f"{output_dir}/occupancy"
-    table = MergedTable(passes.sparkSession, path, OCCUPANCY_SCHEMA, by_month("departure_day"))
-    travellers = passes.select("flight_id", "ticket_no").dropDuplicates()
-    boardings = travellers.groupBy("flight_id").agg(F.count("*").alias("boarded"))
-
-    def merge(batch: str, rows: DataFrame) -> None:
-        changed = (
-            rows.join(flights, "flight_id")
+    partition = F.pmod(F.floor(F.col("flight_id") / FLIGHT_IDS_PER_RUN), F.lit(FLIGHT_PARTITIONS))
+    table = MergedTable(passes.sparkSession, f"{output_dir}/occupancy", OCCUPANCY_SCHEMA, partition)
+
+    def occupancy(counts: DataFrame) -> DataFrame:
+        return (
+            counts.groupBy("flight_id")
+            .agg(F.sum("boarded").alias("boarded"))
+            .join(flights.select("flight_id", "aircraft_code"), "flight_id")
             .join(seat_counts(seats), "aircraft_code", "left")
-            .select(
-                "flight_id",
-                "aircraft_code",
-                "boarded",
-                "num_seats",
-                (F.col("boarded") / F.col("num_seats")).alias("occupancy_rate"),
-                F.col("scheduled_departure").cast("date").alias("departure_day"),
-            )
+            .withColumn("occupancy_rate", F.col("boarded") / F.col("num_seats"))
         )
-        table.upsert(batch, cut_lineage(changed), ["flight_id"])
 
-    query = start_merging(boardings, merge, output_dir, every)
-    return LiveTable(query, lambda: table.read().drop("departure_day"))
+    def merge(batch: str, new: DataFrame) -> None:
+        boardings = new.groupBy("flight_id").agg(F.count("*").alias("boarded"))
+        table.merge(batch, cut_lineage(boardings), occupancy)
+
+    travellers = first_sightings(passes.select("flight_id", "ticket_no"))
+    return LiveTable(start_merging(travellers, merge, output_dir, every), table.read)
+
+
+def _with_most_tickets(versions: DataFrame) -> DataFrame:
+    """Each booking's latest version. Its tickets only grow, and nothing else about it changes."""
+    bookings = versions.groupBy("book_ref", "date", "total_amount")
+    return bookings.agg(F.max("ticket_count").alias("ticket_count"))
 
 
 def _daily_sales(bookings: DataFrame) -> DataFrame:

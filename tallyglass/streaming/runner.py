@@ -5,8 +5,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyglass.functions.aggregates import varies
 from tallyglass.sources.schemas import TABLE_SCHEMAS
 from tallyglass.sources.tables import table_path
 
@@ -41,14 +43,19 @@ def read_stream(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(table_path(data_dir, table))
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None
-) -> StreamingQuery:
-    """Start a query that looks for files ``every`` so often, or by default ends once caught up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
-    with _defaults(spark, STATE_SETTINGS):
-        return writer.start()
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it, however late its copies come.
+
+    A streaming ``dropDuplicates`` shuffles every copy to one task, whereas an aggregate merges them
+    beforehand. A row is new as long as all its copies bear the same batch's timestamp.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg(varies("_batch_time").alias("_seen_before"))
+        .where(~F.col("_seen_before"))
+        .select(stream.columns)
+    )
 
 
 def start_merging(
@@ -56,20 +63,18 @@ def start_merging(
 ) -> StreamingQuery:
     """Pass each batch's name and its new or changed rows to ``merge``.
 
-    After a stop, the unfinished batch comes again with the same name and rows.
-    """
+    The query looks for files ``every`` so often, such as '1 minute', or else ends once caught up.
 
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            # Only computing a batch commits its state, and a merge skips one that it already has.
-            rows.count()
-            merge(f"batch-{batch_id}", rows)
-        finally:
-            rows.unpersist()
-
-    writer = changes.writeStream.outputMode("update").foreachBatch(apply)
-    return start(changes.sparkSession, writer, output_dir, every)
+    After a stop, the unfinished batch comes again with the same name and rows. Computing the rows
+    of a stateful stream is what commits its state, so ``merge`` must do that exactly once, even
+    for a batch that it already has: it should begin with ``cut_lineage``.
+    """
+    writer = changes.writeStream.outputMode("update").foreachBatch(
+        lambda rows, batch_id: merge(f"batch-{batch_id}", rows)
+    )
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with _defaults(changes.sparkSession, STATE_SETTINGS):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
 
 
 @contextmanager

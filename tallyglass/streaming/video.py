@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.dates import midnight
 from tallyglass.functions.numbers import sum_or_zero
+from tallyglass.operators.scoring import Scorer
 from tallyglass.plans.video.metrics import COUNTS, LENGTH_CATEGORY, METRICS, length_category
-from tallyglass.plans.video.performance import Scorer
+from tallyglass.plans.video.performance import fit_distinct_videos, score_videos
+from tallyglass.session import cut_lineage
 from tallyglass.sources.files import Folder
 from tallyglass.sources.merged import MergedTable
-from tallyglass.streaming.runner import LiveTable, start, start_merging
+from tallyglass.streaming.runner import LiveTable, first_sightings, start_merging
 
 BASELINE_END = date(2023, 7, 1)
 BASELINE_FILE = "baseline.json"
@@ -19,30 +21,27 @@ BASELINE_FILE = "baseline.json"
 DAILY_ENGAGEMENT_SCHEMA = """
     date date, video_length_category string, video_count bigint, views bigint, likes bigint,
     shares bigint, comments bigint"""
+SCORES_SCHEMA = "video_id bigint, composite_score double, high_performing int"
 
 
 def track_daily_engagement(
     videos: DataFrame, output_dir: str, every: str | None = None
 ) -> LiveTable:
     """Keep the distinct videos and their summed counts per posting day and length category."""
-    spark, keys = videos.sparkSession, ["date", LENGTH_CATEGORY]
-    table = MergedTable(spark, f"{output_dir}/daily_engagement", DAILY_ENGAGEMENT_SCHEMA)
-    posted_on = F.col("posted_at").cast("date").alias("date")
-    totals = (
-        videos.where(F.col("posted_at").isNotNull())
-        .select("video_id", posted_on, length_category(), *COUNTS)
-        .dropDuplicates(["video_id"])
-        .groupBy(keys)
-        .agg(
-            F.count("*").alias("video_count"),
-            *(sum_or_zero(column).alias(f"{metric}s") for metric, column in METRICS.items()),
-        )
+    path = f"{output_dir}/daily_engagement"
+    table = MergedTable(videos.sparkSession, path, DAILY_ENGAGEMENT_SCHEMA)
+    dated = videos.dropna(subset=["posted_at"]).select(
+        "video_id",
+        F.col("posted_at").cast("date").alias("date"),
+        length_category(),
+        *(F.col(column).alias(f"{metric}s") for metric, column in METRICS.items()),
     )
 
-    def merge(batch: str, rows: DataFrame) -> None:
-        table.upsert(batch, rows, keys)
+    def merge(batch: str, new: DataFrame) -> None:
+        added = _add_up_days(new.withColumn("video_count", F.lit(1)))
+        table.merge(batch, cut_lineage(added), _add_up_days)
 
-    return LiveTable(start_merging(totals, merge, output_dir, every), table.read)
+    return LiveTable(start_merging(first_sightings(dated), merge, output_dir, every), table.read)
 
 
 def frozen_baseline(history: DataFrame, output_dir: str, baseline_end: date) -> Scorer:
@@ -54,7 +53,7 @@ def frozen_baseline(history: DataFrame, output_dir: str, baseline_end: date) ->
     folder = Folder(history.sparkSession, output_dir)
     if BASELINE_FILE not in folder.names():
         earlier = history.where(F.col("posted_at") < midnight(baseline_end))
-        folder.publish_json(BASELINE_FILE, Scorer.fit_distinct(earlier).as_dict())
+        folder.publish_json(BASELINE_FILE, fit_distinct_videos(earlier).as_dict())
     return Scorer.from_dict(folder.read_json(BASELINE_FILE))
 
 
@@ -66,13 +65,18 @@ def score_new_videos(
     baseline_end: date = BASELINE_END,
 ) -> LiveTable:
     """Append each video posted from ``baseline_end`` on, once, scored against the baseline."""
-    spark, path = videos.sparkSession, f"{output_dir}/scores"
-    new = videos.where(F.col("posted_at") >= midnight(baseline_end))
-    scores = (
-        frozen_baseline(history, output_dir, baseline_end)
-        .score(new.select("video_id", *COUNTS).dropDuplicates(["video_id"]))
-        .select("video_id", "composite_score", "high_performing")
-    )
-    writer = scores.writeStream.format("parquet").option("path", path)
-    query = start(spark, writer, output_dir, every)
-    return LiveTable(query, lambda: spark.read.schema(scores.schema).parquet(path))
+    table = MergedTable(videos.sparkSession, f"{output_dir}/scores", SCORES_SCHEMA)
+    baseline = frozen_baseline(history, output_dir, baseline_end)
+    later = videos.where(F.col("posted_at") >= midnight(baseline_end)).select("video_id", *COUNTS)
+
+    def append(batch: str, new: DataFrame) -> None:
+        scores = score_videos(new, baseline).select(table.read().columns)
+        table.append(batch, cut_lineage(scores))
+
+    return LiveTable(start_merging(first_sightings(later), append, output_dir, every), table.read)
+
+
+def _add_up_days(totals: DataFrame) -> DataFrame:
+    measures = ["video_count", *(f"{metric}s" for metric in METRICS)]
+    days = totals.groupBy("date", LENGTH_CATEGORY)
+    return days.agg(*(sum_or_zero(name).alias(name) for name in measures))

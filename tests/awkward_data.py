@@ -6,7 +6,8 @@ Every value is made up for the tests, including the deliberately corrupted text.
 import random
 from datetime import date, datetime, timedelta
 
-COUNTS = ["7", "10", "9", "12.7", "-3.9", " 12 ", "+4", "1,234", "1e3", "n/a", "", "  ", "5\n", "9" * 20]
+COUNTS = ["7", "10", "9", "12.7", "-3.9", " 12 ", "+4"]
+COUNTS += ["1,234", "1e3", "n/a", "", "  ", "5\n", "9" * 20]
 BOOK_DATES = [
     "2023-03-12 02:30:00",
     "2023-07-05 00:12:00+03",
@@ -42,7 +43,8 @@ LEXICON = [
 ]
 CAPTION_PARTS = [
     *(token for token, _, _ in LEXICON),
-    *("GOOD", "Bad", "ÜBEL", "but", "BUT", "the", "!", "!!!", '"', ",", "\\", "\r\n", "NULL", "🔥", "夜"),
+    *("GOOD", "Bad", "ÜBEL", "but", "BUT", "the", "NULL"),
+    *("!", "!!!", '"', ",", "\\", "\r\n", "🔥", "夜"),
 ]
 
 

@@ -1,10 +1,8 @@
 """Comparing Spark results with DuckDB's, or with rows written out in a test."""
 
-import io
 import math
 import re
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -21,7 +19,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for table in TABLE_SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(table)
     return database
 
 
@@ -51,18 +50,15 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str):
 
 def assert_sorted(actual: DataFrame, *columns: str, descending: bool = False):
     """Assert that the rows come in the order of ``columns``, with nulls last."""
-    keys = [
-        [((row[name] is None) != descending, row[name] is not None and row[name]) for name in columns]
-        for row in actual.collect()
-    ]
+    rows = ([row[name] for name in columns] for row in actual.collect())
+    keys = [[((value is None) != descending, value) for value in row] for row in rows]
     assert keys == sorted(keys, reverse=descending)
 
 
 def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
-    """What ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` prints, without going through the output that threads share."""
+    utilities = rows.sparkSession.sparkContext._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), mode)
 
 
 def assert_scalable_plan(rows: DataFrame):
@@ -82,4 +78,5 @@ def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in a double cannot reorder rows that differ otherwise."""
     keys = [(value is None, 0 if value is None else value) for value in row]
     exact = [(False, 0) if isinstance(value, float) else key for value, key in zip(row, keys)]
-    return exact, [(missing, float(f"{v:.7g}") if isinstance(v, float) else v) for missing, v in keys]
+    coarse = [(missing, float(f"{v:.7g}") if isinstance(v, float) else v) for missing, v in keys]
+    return exact, coarse

@@ -78,7 +78,8 @@ def test_times_are_read_as_written(spark):
 
 def test_impossible_and_malformed_times_have_no_day(spark):
     broken = ["2023-02-29 10:00:00", "2023-01-01 24:00:00", "0000-01-01 00:00:00", "2023-01-01"]
-    broken += ["2023-01-01 10:00:00Z", "2023-01-01 10:00:00\n", "2023-1-1 10:00:00", "\\N", "", None]
+    broken += ["2023-01-01 10:00:00Z", "2023-01-01 10:00:00\n", "2023-1-1 10:00:00"]
+    broken += ["\\N", "", None]
     cases = {"2024-02-29 00:00:00+14": date(2024, 2, 29), **dict.fromkeys(broken)}
     assert_maps(spark, "string", dates.parse_local_day("x"), cases)
 

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from itertools import zip_longest
 
 import numpy as np
 import pytest
@@ -104,7 +105,7 @@ def test_trimming_equals_removing_values_step_by_step(spark, monkeypatch, small_
         "constant": [4] * 5,
         "single": [9],
     }
-    rows = [[*(values[i] if i < len(values) else None for values in columns.values())] for i in range(43)]
+    rows = list(zip_longest(*columns.values()))
     table = frame(spark, ", ".join(f"{name} bigint" for name in [*columns, "empty"]), rows)
     expected = [(name, *trimmed_directly(values)) for name, values in columns.items()]
     assert [steps for _, steps, *_ in expected] == [3, 0, 0, 0]

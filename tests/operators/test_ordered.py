@@ -64,7 +64,8 @@ def test_row_and_range_totals_differ_on_ties_and_leading_nulls(spark, either_siz
 def test_sums_are_right_for_keys_that_cuts_can_only_approximate(spark, monkeypatch):
     monkeypatch.setattr(running, "SMALL_TABLE_ROWS", 0)
     groups = [math.nan, math.inf, -0.0, 0.0, 0.1]
-    rows = [(groups[n % 5], datetime(2023, 1, 1) + timedelta(microseconds=37 * n), n) for n in range(300)]
+    times = [datetime(2023, 1, 1) + timedelta(microseconds=37 * n) for n in range(300)]
+    rows = [(groups[n % 5], time, n) for n, time in enumerate(times)]
     events = frame(spark, "g double, at timestamp_ntz, x int", rows)
     expected = events.select("x", F.sum("x").over(Window.partitionBy("g").orderBy("at")))
     summed = running.with_row_total(events, "total", F.col("x"), ["g"], ["at"])

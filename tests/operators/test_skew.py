@@ -30,7 +30,7 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="module")
 def hot_rows(spark):
-    """A third of the rows are copies with key 1, a third have no key and the rest are all different."""
+    """A third of the rows are copies with key 1, a third have no key and the rest all differ."""
     number = F.col("id")
     key = F.when(number % 3 == 0, 1).when(number % 3 == 1, number)
     return spark.range(0, 6000, numPartitions=48).select(key.alias("k"))
@@ -43,7 +43,7 @@ def largest_task_share(rows) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, hot_rows, how):
-    table = frame(spark, "k int, name string", [(1, "a"), (1, "b"), (4, "c"), (None, "d"), (-1, "e")])
+    table = frame(spark, "k int, name string", list(zip([1, 1, 4, None, -1], "abcde")))
     assert_rows(salted_join(hot_rows, table, ["k"], how), hot_rows.join(table, "k", how).collect())
 
 
@@ -53,6 +53,15 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, as_if_large, hot_rows):
     assert largest_task_share(salted_join(hot_rows, table, ["k"], "left")) < 1 / 4
 
 
+def test_a_pair_join_spreads_keys_that_are_hot_on_either_side(spark, as_if_large, hot_rows):
+    other = frame(spark, "k bigint, n int", [(1, 0), (1, 1), *((4, n) for n in range(4000))])
+    joined = skew.salted_pair_join(hot_rows, other, ["k"])
+    assert_rows(joined, hot_rows.join(other, "k").collect())
+    assert largest_task_share(joined) < 1 / 4
+    both = frame(spark, "k int, n int", [(1, n) for n in range(50)])
+    assert skew.salted_pair_join(both, both.toDF("k", "m"), ["k"]).count() == 50 * 50
+
+
 def test_joins_that_would_return_salted_copies_are_refused(hot_rows):
     with pytest.raises(ValueError, match="full join"):
         salted_join(hot_rows, hot_rows, ["k"], "full")
@@ -110,5 +119,5 @@ def test_concordance_equals_comparing_every_pair(spark, either_size):
         expected.append((name, len(points), sum(s > 0 for s in signs), sum(s < 0 for s in signs)))
     rows = [(name, *point) for name, points in groups.items() for point in points]
     incomplete = [("small", None, 1), ("small", 1, None)]
-    found = pairs.concordance(frame(spark, "g string, x int, y int", rows + incomplete), ["g"], "x", "y")
-    assert_rows(found, expected)
+    table = frame(spark, "g string, x int, y int", rows + incomplete)
+    assert_rows(pairs.concordance(table, ["g"], "x", "y"), expected)

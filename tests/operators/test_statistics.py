@@ -30,10 +30,11 @@ def test_zscores_use_the_sample_deviation_and_standardising_the_population_one(s
     rows = frame(spark, "x int, flat double", [(1, 0.1), (2, 0.1), (3, 0.1), (None, None)])
     scales = measure_scales(rows.repartition(3), ["x", "flat"])
     x, flat = scales.values()
-    scores = x.zscore(), x.standardized(), flat.zscore(), flat.standardized(), composite_score(scales)
+    scores = x.zscore(), x.standardized(), flat.zscore(), flat.standardized()
+    scored = rows.select(*scores, composite_score(scales))
     far = math.sqrt(1.5)
     expected = [(sign, sign * far, None, 0.0, sign * far) for sign in (-1.0, 0.0, 1.0)]
-    assert_rows(rows.select(*scores), [*expected, (None, None, None, None, 0.0)])
+    assert_rows(scored, [*expected, (None, None, None, None, 0.0)])
     assert rows.where(x.is_outlier(1)).count() == 0
     assert rows.where(x.is_outlier(0.99)).count() == 2
 

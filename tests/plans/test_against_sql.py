@@ -1,40 +1,48 @@
 """Every result that SQL can state equals DuckDB's, and has a plan that can scale."""
 
-import inspect
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
+from tallyglass.cli import QUERIES
 from tests.comparison import assert_matches_sql, assert_scalable_plan
 
-STUDIES = ("epidemic", "music", "video", "airline")
+USING_THE_STAGING_TABLE = ("epidemic.exploration_job", "epidemic.staged_coverage")
 
 
-def study_queries(with_sql: bool) -> list:
-    found = []
-    for study in STUDIES:
-        queries = import_module(f"tallyglass.plans.{study}.queries")
-        statements = import_module(f"tallyglass.plans.{study}.duckdb_sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            sql = getattr(statements, name.upper(), None)
-            is_query = query.__module__ == queries.__name__ and not name.startswith("_")
-            if is_query and bool(sql) == with_sql:
-                found.append(pytest.param(query, sql, id=f"{study}.{name}"))
-    return found
+def sql_of(name: str) -> str | None:
+    study, query = name.split(".")
+    return getattr(import_module(f"tallyglass.plans.{study}.duckdb_sql"), query.upper(), None)
 
 
-@pytest.mark.parametrize("folder", ["medium_data", "awkward_data", "empty_data"])
-@pytest.mark.parametrize(("query", "sql"), study_queries(with_sql=True))
-def test_result_equals_sql(spark, request, query, sql, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = query(spark, data_dir)
-    assert_scalable_plan(result)
-    assert_matches_sql(result, sql, data_dir)
+@pytest.fixture(scope="module", params=["medium_data", "awkward_data", "empty_data"])
+def comparisons(request, spark):
+    """The selected comparisons on one folder, run side by side because each is so small."""
+    data_dir, staging = request.getfixturevalue(request.param), threading.Lock()
 
+    def compare(name: str) -> None:
+        with staging if name in USING_THE_STAGING_TABLE else nullcontext():
+            result = QUERIES[name](spark, data_dir)
+        assert_scalable_plan(result)
+        assert_matches_sql(result, sql_of(name), data_dir)
 
-@pytest.mark.parametrize(("query", "sql"), study_queries(with_sql=False))
-def test_result_without_sql_keeps_its_columns_on_any_input(spark, query, sql, awkward_data, empty_data):
-    on_awkward, on_empty = query(spark, awkward_data), query(spark, empty_data)
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_result_equals_sql(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
+def test_result_without_sql_keeps_its_columns_on_any_input(spark, name, awkward_data, empty_data):
+    on_awkward, on_empty = QUERIES[name](spark, awkward_data), QUERIES[name](spark, empty_data)
     assert_scalable_plan(on_awkward)
     assert on_awkward.dtypes == on_empty.dtypes
     assert len(on_awkward.collect()) >= max(len(on_empty.collect()), 1)

@@ -8,7 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyglass.functions.dates import midnight
-from tallyglass.plans.airline import duckdb_sql, facts, jobs, models, occupancy, queries, store
+from tallyglass.plans.airline import (
+    duckdb_sql,
+    facts,
+    jobs,
+    models,
+    occupancy,
+    queries,
+    sales,
+    store,
+)
 from tallyglass.plans.airline.pricing import PricingPolicy, recommend_fares
 from tallyglass.sources.batches import quarterly_batches
 from tallyglass.sources.tables import read_table, read_tables
@@ -28,13 +37,20 @@ def two_types(spark):
     legs = [{"flight_id": n, "amount": amount} for n, amount in enumerate([50, 600, 300, 100])]
     passes = [{"flight_id": n} for n in (1, 1, 1, 2, 99)]
     seats = [{"aircraft_code": code} for code in "ABBBB"]
-    return [table(spark, *named) for named in zip(jobs.FLIGHT_TABLES, (flights, legs, passes, seats))]
+    named = zip(jobs.FLIGHT_TABLES, (flights, legs, passes, seats))
+    return [table(spark, name, rows) for name, rows in named]
 
 
 def test_turnover_belongs_to_its_own_type_and_empty_flights_leave_the_mean(two_types):
     assert_rows(occupancy.turnover_uplift(*two_types), [("B", 2.0, 4, 0.5, 0.55, 1000, 1100.0)])
 
 
+def test_revenue_per_ticket_is_cut_to_whole_units_on_request(two_types):
+    flights, legs, *_ = two_types
+    cut = sales.revenue_per_ticket(legs, flights, whole_units=True)
+    assert_rows(cut, [("A", 1, 50, 50), ("B", 3, 1000, 333)])
+
+
 def test_scenarios_stop_each_flight_at_its_seats(spark, two_types):
     found = occupancy.occupancy_scenarios(*two_types, occupancy.scenario_table(spark, [0, 100]))
     assert_rows(found, [("B", 0, 2, 0, 900, 900.0), ("B", 100, 2, 1, 900, 800.0 + 600.0)])
@@ -56,13 +72,15 @@ def test_the_quarantine_holds_the_failing_rows_under_their_rule(spark, awkward_d
     tables = awkward_tables()
     booked = {booking["book_ref"] for booking in tables["bookings"]}
     orphans = [ticket.values() for ticket in tables["tickets"] if ticket["book_ref"] not in booked]
-    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine/ticket_booking").drop("rule_name"), orphans)
+    held = spark.read.parquet(f"{tmp_path}/quarantine/ticket_booking")
+    assert_rows(held.drop("rule_name"), orphans)
 
 
 def test_rebuilding_a_month_of_the_mart_leaves_the_others(spark, tmp_path):
     def build(name: str, months: dict, month: str | None = None):
         flights = [
-            {"flight_id": n, "scheduled_departure": m and datetime(2023, m, 1)} for n, m in months.items()
+            {"flight_id": n, "scheduled_departure": m and datetime(2023, m, 1)}
+            for n, m in months.items()
         ]
         tables = {**dict.fromkeys(jobs.FLIGHT_TABLES, []), "flights": flights}
         data_dir = write_data_folder(tmp_path / name, **tables)
@@ -89,7 +107,8 @@ def test_the_daily_load_resumes_without_counting_a_batch_twice(spark, awkward_da
 
 @pytest.mark.parametrize("folder", ["large_data", "awkward_data"])
 def test_route_and_aircraft_effects_add_up_to_the_best_fit(spark, request, folder, tmp_path):
-    fitted = jobs.explain_occupancy(spark, request.getfixturevalue(folder), str(tmp_path)).toPandas()
+    data_dir = request.getfixturevalue(folder)
+    fitted = jobs.explain_occupancy(spark, data_dir, str(tmp_path)).toPandas()
     route = fitted.departure_airport + ">" + fitted.arrival_airport
     design = np.hstack([pd.get_dummies(route), pd.get_dummies(fitted.aircraft_code)]).astype(float)
     weights = np.sqrt(fitted.flight_count.to_numpy())
@@ -123,7 +142,8 @@ def test_occupancy_is_forecast_from_earlier_flights_alone(spark, large_data):
     assert error <= 0.85 * (later.occupancy_rate - usual).abs().mean()
 
     earlier_passes = passes.join(flights.where(is_later()), "flight_id", "left_anti")
-    blind = models.forecast_occupancy(flights.drop("status", "service_score"), earlier_passes, seats)
+    timetable = flights.drop("status", "service_score")
+    blind = models.forecast_occupancy(timetable, earlier_passes, seats)
     assert_rows(blind.drop("occupancy_rate"), forecast.drop("occupancy_rate").collect())
 
 
@@ -178,7 +198,12 @@ def test_fares_rise_as_seats_get_scarce_and_never_lose_revenue(spark):
     clearing = 100 * (5 / 4) ** 0.5
     assert_rows(
         recommended.select("flight_id", "seats_left", "recommended_fare", "expected_revenue_gain"),
-        [(1, 10, 80.0, 125.0), (2, 5, 100.0, 0.0), (3, 4, clearing, 4 * clearing - 400), (4, 0, 150.0, 0.0)],
+        [
+            (1, 10, 80.0, 125.0),
+            (2, 5, 100.0, 0.0),
+            (3, 4, clearing, 4 * clearing - 400),
+            (4, 0, 150.0, 0.0),
+        ],
     )
 
 

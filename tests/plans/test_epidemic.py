@@ -14,8 +14,8 @@ DAY = date(2021, 1, 1)
 
 
 def report(report_id: int, **values) -> dict:
-    filed = {"location": "A", "continent": "North", "date": DAY, "reported_at": datetime(2021, 1, 2)}
-    return {"report_id": report_id, **filed, **values}
+    subject = {"location": "A", "continent": "North", "date": DAY}
+    return {"report_id": report_id, "reported_at": datetime(2021, 1, 2), **subject, **values}
 
 
 @pytest.mark.parametrize(
@@ -39,6 +39,7 @@ def test_series_come_by_location_and_date(spark, awkward_data, query):
         queries.peak_infection,
         queries.infection_timeline,
         queries.deaths_by_country,
+        queries.deaths_per_population,
         queries.continent_peak_deaths,
         queries.continent_deaths,
     ],

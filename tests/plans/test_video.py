@@ -35,7 +35,7 @@ def test_sorted_reports(spark, awkward_data):
     "name",
     ["rank_within_creator", "engagement_by_segment", "segment_kruskal_screen", "length_rank_sums"],
 )
-def test_results_are_the_same_when_groups_are_cut_into_slices(spark, awkward_data, either_size, name):
+def test_results_are_the_same_when_groups_are_sliced(spark, awkward_data, either_size, name):
     result = getattr(queries, name)(spark, awkward_data)
     assert_matches_sql(result, getattr(duckdb_sql, name.upper()), awkward_data)
 
@@ -49,7 +49,7 @@ def test_a_rerun_of_the_study_replaces_its_reports(spark, small_data, awkward_da
     for data_dir in (awkward_data, small_data):
         jobs.run_engagement_study(spark, data_dir, str(tmp_path))
     written = {folder.name: spark.read.parquet(str(folder)) for folder in tmp_path.iterdir()}
-    quartiles = read_table(spark, small_data, "videos").toPandas()[COUNTS].quantile(0.75)
+    quartiles = read_table(spark, small_data, "videos").select(*COUNTS).toPandas().quantile(0.75)
     assert_rows(written.pop("thresholds"), zip(METRICS, quartiles))
     assert len(written) == 5
     for name, rows in written.items():
@@ -127,7 +127,10 @@ def test_learned_sentiment_beats_the_commonest_label_on_later_videos(spark, medi
     [
         ([], ["neutral"] * 3),
         ([(None, "positive")], ["positive"] * 3),
-        ([("yay", "positive")] * 3 + [("ugh", "negative")] * 2, ["positive", "negative", "positive"]),
+        (
+            [("yay", "positive")] * 3 + [("ugh", "negative")] * 2,
+            ["positive", "negative", "positive"],
+        ),
     ],
 )
 def test_only_earlier_labels_teach_the_classifier(spark, examples, expected):

@@ -58,7 +58,8 @@ def test_a_value_of_another_type_fails_the_read(spark, tmp_path, value):
 
 
 def test_a_repeated_ingest_leaves_each_table_complete_once(spark, tmp_path):
-    file = database(tmp_path / "a", "CREATE TABLE t (n INT); INSERT INTO t VALUES (1), (1), (NULL);")
+    script = "CREATE TABLE t (n INT); INSERT INTO t VALUES (1), (1), (NULL);"
+    file = database(tmp_path / "a", script)
     sqlite.ingest_database(spark, [file], str(tmp_path / "out"))
     (tmp_path / "out/t.parquet/left-by-a-stopped-run.parquet").write_bytes(b"")
     loaded = sqlite.ingest_database(spark, [file], str(tmp_path / "out"))

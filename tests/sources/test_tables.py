@@ -71,7 +71,8 @@ def test_staging_appends_by_position_and_starts_empty_again(spark, tmp_path):
 
 
 def test_quarters_divide_rows_exactly_at_midnight(spark):
-    moments = [datetime(2022, 12, 31, 23, 59, 59, 999999), datetime(2023, 1, 1), datetime(2023, 9, 1)]
+    new_year = datetime(2023, 1, 1)
+    moments = [new_year - datetime.resolution, new_year, datetime(2023, 9, 1)]
     rows = frame(spark, "at timestamp_ntz", [(moment,) for moment in moments])
     batches = quarterly_batches(rows, "at", skip=["2023Q3"])
     found = [(name, [row.at for row in batch.collect()]) for name, batch in batches]
@@ -86,10 +87,11 @@ def test_a_batch_counts_once(spark, merged):
     assert_rows(merged.read(), [(JANUARY, 5), (None, 2)])
 
 
-def test_an_upsert_replaces_rows_by_key_even_a_null_one(spark, merged):
-    merged.upsert("a", frame(spark, SCHEMA, [(JANUARY, 1), (None, 2)]), ["day"])
-    merged.upsert("b", frame(spark, SCHEMA, [(FEBRUARY, 3), (None, 4)]), ["day"])
-    assert_rows(merged.read(), [(JANUARY, 1), (FEBRUARY, 3), (None, 4)])
+def test_an_appended_batch_counts_once(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), SCHEMA)
+    for batch in "aba":
+        table.append(batch, frame(spark, SCHEMA, [(JANUARY, 1)]))
+    assert_rows(table.read(), [(JANUARY, 1)] * 2)
 
 
 def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, merged, monkeypatch):

@@ -11,8 +11,8 @@ from tallyglass.functions.numbers import sum_or_zero
 from tallyglass.plans.airline import facts, sales
 from tallyglass.plans.epidemic import cases, duckdb_sql
 from tallyglass.plans.video.metrics import COUNTS, VIEWS, length_category
-from tallyglass.plans.video.performance import Scorer
-from tallyglass.sources.merged import MergedTable
+from tallyglass.plans.video.performance import fit_distinct_videos, score_videos
+from tallyglass.sources.files import Folder
 from tallyglass.sources.tables import read_table, read_tables
 from tallyglass.streaming import jobs, runner, video
 from tests.awkward_data import awkward_tables
@@ -42,7 +42,8 @@ def flight_occupancy(spark, data_dir):
     flights, passes, seats = read_tables(spark, data_dir, "flights", "boarding_passes", "seats")
     once = passes.select("flight_id", "ticket_no").distinct()
     columns = "flight_id", "aircraft_code", "boarded", "num_seats", "occupancy_rate"
-    return facts.with_occupancy(flights, once, seats).where("boarded > 0").select(*columns).collect()
+    boarded = facts.with_occupancy(flights, once, seats).where("boarded > 0")
+    return boarded.select(*columns).collect()
 
 
 def video_daily_engagement(spark, data_dir):
@@ -54,7 +55,7 @@ def video_daily_engagement(spark, data_dir):
 def video_scoring(spark, data_dir):
     videos = read_table(spark, data_dir, "videos").distinct()
     is_new = F.col("posted_at") >= midnight(video.BASELINE_END)
-    scored = Scorer.fit(videos.where(~is_new)).score(videos.where(is_new))
+    scored = score_videos(videos.where(is_new), fit_distinct_videos(videos.where(~is_new)))
     return scored.select("video_id", "composite_score", "high_performing").collect()
 
 
@@ -70,13 +71,13 @@ STREAMED_TABLES = {
 
 def stop_after_one_commit(monkeypatch):
     """Fail once a batch is in the job's first table, before Spark knows that it is."""
-    replace = MergedTable.replace
+    publish = Folder.publish_json
 
-    def replace_and_stop(*arguments):
-        replace(*arguments)
+    def publish_and_stop(*arguments):
+        publish(*arguments)
         raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(MergedTable, "replace", replace_and_stop)
+    monkeypatch.setattr(Folder, "publish_json", publish_and_stop)
 
 
 @pytest.mark.parametrize("in_one_pass", STREAMED_TABLES, ids=lambda function: function.__name__)
@@ -90,7 +91,7 @@ def test_restarts_and_arrival_order_change_nothing(spark, tmp_path, monkeypatch,
     for half in range(2):
         arriving = {name: tables[name][half::2] for name in STREAMED_TABLES[in_one_pass]}
         write_data_folder(data_dir, **arriving)
-        if half and in_one_pass is not video_scoring:
+        if half:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 stop_after_one_commit(patch)
                 job(spark, data_dir, output_dir)
@@ -99,7 +100,8 @@ def test_restarts_and_arrival_order_change_nothing(spark, tmp_path, monkeypatch,
 
 @pytest.mark.parametrize("job", [jobs.epidemic_daily_totals, jobs.vaccination_coverage])
 def test_a_revision_into_a_rollup_withdraws_the_country(spark, tmp_path, job):
-    report = {"report_id": 1, "location": "A", "date": date(2021, 1, 1), "reported_at": datetime(2021, 1, 2)}
+    filed = datetime(2021, 1, 2)
+    report = {"report_id": 1, "location": "A", "date": date(2021, 1, 1), "reported_at": filed}
     first = {"case_reports": [{**report, "continent": "North"}], "vaccination_reports": [report]}
     assert job(spark, write_data_folder(tmp_path, **first), f"{tmp_path}/output").count() == 1
     data_dir = write_data_folder(tmp_path, case_reports=[{**report, "report_id": 2}])
@@ -108,8 +110,9 @@ def test_a_revision_into_a_rollup_withdraws_the_country(spark, tmp_path, job):
 
 def test_the_baseline_stays_frozen_when_earlier_videos_arrive_late(spark, tmp_path):
     def run(*videos):
-        rows = [{"video_id": n, "posted_at": datetime(2023, month, 1), VIEWS: n} for n, month in videos]
-        return jobs.video_scoring(spark, write_data_folder(tmp_path, videos=rows), f"{tmp_path}/out")
+        rows = [{"video_id": n, "posted_at": datetime(2023, m, 1), VIEWS: n} for n, m in videos]
+        data_dir = write_data_folder(tmp_path, videos=rows)
+        return jobs.video_scoring(spark, data_dir, f"{tmp_path}/output")
 
     assert_rows(run((0, 1), (2, 6)), [])
     assert_rows(run((1000, 1), (1, 7), (3, 7)), [(1, 0.0, 0), (3, 2.0, 1)])

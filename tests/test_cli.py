@@ -13,7 +13,8 @@ def test_list_describes_queries_and_jobs(capsys):
 
 
 def test_a_query_can_be_written_as_csv(spark, awkward_data, tmp_path):
-    main(["query", "airline.large_aircraft", awkward_data, "--output", str(tmp_path), "--format", "csv"])
+    options = ["--output", str(tmp_path), "--format", "csv"]
+    main(["query", "airline.large_aircraft", awkward_data, *options])
     files = (tmp_path / "airline.large_aircraft").glob("*.csv")
     lines = {line for file in files for line in file.read_text().splitlines()}
     assert lines == {"aircraft_code,num_seats", "BIG,101", "IDLE,120"}
@@ -27,6 +28,6 @@ def test_sql_sees_the_tables_of_the_folder(spark, awkward_data, capsys):
 def test_a_job_takes_its_own_options_only(spark, awkward_data, tmp_path):
     command = ["job", "airline.build_flight_mart", awkward_data, str(tmp_path)]
     main([*command, "--month", "2023-07"])
-    assert [path.name for path in (tmp_path / "flight_mart").iterdir()] == ["departure_month=2023-07"]
+    assert [path.name for path in tmp_path.glob("flight_mart/*")] == ["departure_month=2023-07"]
     with pytest.raises(SystemExit, match="does not take --titles"):
         main([*command, "--titles", "A"])
