@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.functions.aggregates import varies
 from tallyglass.functions.numbers import row_sum, sum_or_zero
 from tallyglass.operators.running import RunningSum, with_running_sums
 from tallyglass.operators.skew import Lookup
@@ -23,11 +24,11 @@ def pairs_by_key(rows: DataFrame, keys: Sequence[str], identifier: str) -> DataF
     joined by itself, so its pairs come from many tasks.
     """
     keyed = rows.dropna(subset=keys)
-    shared = keyed.groupBy(*keys).count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / BLOCK_ROWS).alias("_blocks")
+    blocks = F.ceil(F.approx_count_distinct(identifier, rsd=0.25) / BLOCK_ROWS).alias("_blocks")
+    sized = keyed.groupBy(*keys).agg(blocks, varies(identifier).alias("_has_pairs"))
     others = [name for name in rows.columns if name not in keys]
     members = (
-        Lookup.of(shared.select(*keys, blocks), keys)
+        Lookup.of(sized.where("_has_pairs").drop("_has_pairs"), keys)
         .join_to(keyed)
         .distinct()
         .withColumn("_own", F.pmod(F.xxhash64(identifier), F.col("_blocks")))

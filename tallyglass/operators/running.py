@@ -2,9 +2,10 @@
 
 A window function sorts each group in one task, and the whole table if there are no groups. Here
 the sort order is cut into slices of similar size, regardless of where groups end, and each slice
-is summed by itself. Only a group that touches a cut can continue in another slice, so a broadcast
-table of two rows per slice holds all that is needed to correct those sums. The rows are
-shuffled once.
+is summed by itself. Only a group that touches a cut can continue in another slice. A slice has two
+such pieces of groups at most, so the totals that correct their sums are few enough to broadcast.
+
+The rows are stored once, because three passes read them, and shuffled once.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyglass.functions.columns import ColumnOrName, as_column
+from tallyglass.functions.columns import ColumnOrName, array_literal, as_column
 from tallyglass.functions.numbers import or_zero, sum_or_zero
 from tallyglass.session import shuffle_partitions
 from tallyglass.sources.tables import stage
@@ -22,9 +23,11 @@ from tallyglass.sources.tables import stage
 # A table this small fits any task, so it is not cut.
 SMALL_TABLE_ROWS = 100_000
 
-SLICES_PER_TASK = 4
-MAX_SLICES = 2**16
-SAMPLES_PER_SLICE = 32
+# There is one slice per shuffle partition, or more if a slice would exceed this many rows.
+ROWS_PER_SLICE = 10_000_000
+MAX_SLICES = 2**15
+SAMPLES_PER_SLICE = 1000
+MAX_SAMPLES = 1_000_000
 
 _SLICE = "_slice"
 
@@ -59,30 +62,30 @@ def with_running_sums(
 
     Rows that tie on all keys follow each other in some order and take successive sums.
     """
-    # The constant first key makes the whole table a group like any other. The last key lets a cut
-    # fall between identical rows.
-    sort_keys = [F.lit(0), *map(as_column, order), F.spark_partition_id()]
-    keys = [f"_key_{index}" for index in range(len(sort_keys))]
-    stored = stage(rows.withColumns(dict(zip(keys, sort_keys))))
+    # A last key numbers the rows in blocks as they are stored, so a cut can part identical rows.
+    block = F.shiftright(F.monotonically_increasing_id(), 10)
+    keyed, keys = _with_named_keys(rows, [*order, block])
+    stored = stage(keyed.withColumn(_SLICE, F.lit(0)))
+    added = [name for each in sums for name in (each.before, each.total)]
     row_count = stored.count()
     if row_count <= SMALL_TABLE_ROWS:
-        return _sum_within(stored, [], keys, sums).drop(*keys)
+        return _sum_each_slice(stored, keys, sums).select(*rows.columns, *added)
 
-    tasks = shuffle_partitions(rows.sparkSession)
-    cuts = _Cuts.sample(stored.select(keys), row_count, min(SLICES_PER_TASK * tasks, MAX_SLICES))
+    slices = max(shuffle_partitions(rows.sparkSession), row_count // ROWS_PER_SLICE)
+    cuts = _Cuts.sample(stored.select(keys), row_count, min(slices, MAX_SLICES))
     pieces = {depth: f"_piece_{depth}" for depth in sorted({each.group_keys for each in sums})}
-    sliced = cuts.with_slice(stored).withColumns(
+    sliced = stored.withColumn(_SLICE, cuts.slice()).withColumns(
         {name: cuts.piece(depth) for depth, name in pieces.items()}
     )
     totals = F.struct(*(F.sum(each.amount).alias(each.name) for each in sums))
     piece_totals = sliced.groupBy(*pieces.values()).agg(totals.alias("_totals"))
 
-    summed = _sum_within(sliced.repartitionById(tasks, _SLICE), [_SLICE], keys, sums)
+    summed = _sum_each_slice(sliced.repartitionById(cuts.count + 1, _SLICE), keys, sums)
     for depth, piece in pieces.items():
         own = [each for each in sums if each.group_keys == depth]
         grouped = piece_totals.withColumn("_group", cuts.group_of(piece, depth))
         summed = _add_other_pieces(summed, grouped, piece, own)
-    return summed.drop(_SLICE, *keys)
+    return summed.select(*rows.columns, *added)
 
 
 def with_row_total(
@@ -121,28 +124,23 @@ class _Cuts:
 
     @classmethod
     def sample(cls, keys: DataFrame, row_count: int, slices: int) -> "_Cuts":
-        """Pick cuts from a sample whose size depends on ``slices`` only.
+        """Pick cuts from a sample of bounded size. It decides the balance, never the result."""
+        wanted = min(SAMPLES_PER_SLICE * slices, MAX_SAMPLES, row_count)
+        in_order = F.sort_array(F.collect_list(F.struct("*"))).alias("keys")
+        step = F.ceil(F.size("keys") / slices)
+        cuts = F.filter("keys", lambda _, index: (index > 0) & (index % step == 0))
+        sample = keys.sample(wanted / row_count, seed=0).agg(in_order)
+        return cls(keys.schema, *sample.select(F.to_json(cuts), F.size(cuts)).first())
 
-        The sample decides the balance, never the result.
-        """
-        wanted = min(SAMPLES_PER_SLICE * slices, row_count)
-        step = max(wanted // slices, 1)
-        in_order = F.sort_array(F.collect_list(F.struct("*")))
-        cuts = F.filter(in_order, lambda _, index: index % step == step - 1)
-        sample = keys.sample(wanted / row_count, seed=0)
-        return cls(keys.schema, *sample.agg(F.to_json(cuts), F.size(cuts)).first())
+    def slice(self) -> Column:
+        """The number of cuts below the row, by binary search."""
+        cuts, key = self._array(), F.struct(self.schema.names)
+        steps = [2**bit for bit in reversed(range(self.count.bit_length()))]
 
-    def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add the number of cuts below each row, by a binary search with one projection per step.
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) < key, passed + step).otherwise(passed)
 
-        Do not filter on it: Spark would push the filter down by inlining every step into the next.
-        """
-        start = {"_cuts": self._array(), "_sought": F.struct(*self.schema.names), _SLICE: F.lit(0)}
-        searched = rows.withColumns(start)
-        for bit in reversed(range(self.count.bit_length())):
-            step = f"if(get(_cuts, {_SLICE} + {2**bit - 1}) < _sought, {2**bit}, 0)"
-            searched = searched.withColumn(_SLICE, F.expr(f"{_SLICE} + {step}"))
-        return searched.drop("_cuts", "_sought")
+        return F.aggregate(array_literal(steps, "int"), F.lit(0), advance)
 
     def piece(self, depth: int) -> Column:
         """A number for the row's slice and group, if that group touches one of the slice's cuts.
@@ -150,26 +148,36 @@ class _Cuts:
         It is ``2 s - 1`` at the lower cut of slice ``s`` and ``2 s`` at the upper one, so pieces
         are numbered in sort order and half the number is the cut. Other rows get -1.
         """
-        group, at_cuts = F.struct(*self.schema.names[: depth + 1]), self._array(depth + 1)
         own = F.col(_SLICE)
+        if depth == 0:
+            return 2 * own
+        group, at_cuts = F.struct(self.schema.names[:depth]), self._array(depth)
         at_lower, at_upper = group == F.get(at_cuts, own - 1), group == F.get(at_cuts, own)
         return F.when(at_lower, 2 * own - 1).when(at_upper, 2 * own).otherwise(-1)
 
     def group_of(self, piece: str, depth: int) -> Column:
-        """The keys of the group that a piece belongs to."""
-        return F.get(self._array(depth + 1), F.shiftright(piece, 1))
+        """A value that the pieces of one group share."""
+        return F.get(self._array(depth), F.shiftright(piece, 1)) if depth else F.col(piece) >= 0
 
     def _array(self, keys: int | None = None) -> Column:
         """The cuts, or only their first so many keys, as a constant array."""
         return F.sort_array(F.from_json(F.lit(self.as_json), ArrayType(self.schema[:keys])))
 
 
-def _sum_within(
-    rows: DataFrame, partition: Sequence[str], keys: Sequence[str], sums: Sequence[RunningSum]
-) -> DataFrame:
+def _with_named_keys(rows: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[DataFrame, list[str]]:
+    """Give every sort key a column of its own, and return their names."""
+    names = []
+    for key in keys:
+        is_own_column = isinstance(key, str) and key not in names
+        names.append(key if is_own_column else f"_key_{len(names)}")
+    computed = {name: as_column(key) for name, key in zip(names, keys) if name is not key}
+    return rows.withColumns(computed), names
+
+
+def _sum_each_slice(rows: DataFrame, keys: Sequence[str], sums: Sequence[RunningSum]) -> DataFrame:
     """Sum with windows. The widest groups come first, so all share one shuffle and one sort."""
     for depth in sorted({each.group_keys for each in sums}):
-        window = Window.partitionBy(*partition, *keys[: depth + 1]).orderBy(*keys[depth + 1 :])
+        window = Window.partitionBy(_SLICE, *keys[:depth]).orderBy(*keys[depth:])
         columns = {}
         for each in sums:
             if each.group_keys == depth:

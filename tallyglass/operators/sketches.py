@@ -13,6 +13,13 @@ RANK_ERROR = 0.0002
 # A distinct count keeps 2^15 registers, for a standard error of 0.6 percent.
 REGISTER_BITS = 15
 
+MAX_PARTIAL_SKETCHES = 4096
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Limit the tasks that each build a sketch of a whole table, since one task merges them all."""
+    return rows.coalesce(MAX_PARTIAL_SKETCHES)
+
 
 def approx_distinct(value: ColumnOrName) -> Column:
     """An aggregate HyperLogLog estimate of the distinct non-null values; exact for a few."""
@@ -30,31 +37,21 @@ def with_approx_tiles(rows: DataFrame, value: str, tiles: int) -> DataFrame:
     Equal values share a tile, so heavy ties make the tiles unequal.
     """
     fractions = [index / tiles for index in range(1, tiles)]
-    cuts = rows.agg(approx_percentiles(value, fractions)).scalar()
+    cuts = for_sketching(rows).agg(approx_percentiles(value, fractions)).scalar()
     cuts_above = F.size(F.filter("_cuts", lambda cut: cut > F.col(value)))
     tile = F.when(F.col(value).isNotNull(), cuts_above + 1)
     return rows.withColumn("_cuts", cuts).select(*rows.columns, tile.alias("tile"))
 
 
-def may_be_frequent(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
-    """A condition that holds for every key with more than ``share`` of the rows, null included.
-
-    It holds for at most ``1 / share`` keys, however large the table is, and comes from one pass of
-    a frequent-items sketch (Karp, Shenker and Papadimitriou, 2003). It can be applied to any table
-    that has the key columns.
-    """
-    typed = (f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
-    fingerprint = f"xxhash64({', '.join(typed)})"
-    frequent = rows.selectExpr(f"{fingerprint} AS key").stat.freqItems(["key"], share).first()[0]
-    listed = ", ".join(f"{key}L" for key in frequent)
-    return F.expr(f"{fingerprint} IN ({listed})") if frequent else F.lit(False)
-
-
 def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     """The keys that hold at least ``share`` of the rows with a key, and their ``count``.
 
-    Only a sketch's candidates are counted, so the shuffle does not grow with the number of keys.
+    A frequent-items sketch proposes at most ``2 / share`` candidates and misses no such key (Karp,
+    Shenker and Papadimitriou, 2003). Only those are counted, so the shuffle does not grow with the
+    number of keys.
     """
-    keys = rows.select(key).dropna()
-    counts = keys.where(may_be_frequent(keys, [key], share / 2)).groupBy(key).count()
+    keys = rows.dropna(subset=[key]).select(key, F.xxhash64(key).alias("_hash"))
+    candidates = for_sketching(keys).stat.freqItems(["_hash"], share / 2).first()[0]
+    is_candidate = f"_hash IN ({', '.join(map(str, candidates)) or 'NULL'})"
+    counts = keys.where(is_candidate).groupBy(key).count()
     return counts.where(F.col("count") >= share * keys.agg(F.count("*")).scalar())

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import ColumnOrName
 from tallyglass.functions.numbers import row_sum, sum_or_zero
-from tallyglass.operators.sketches import may_be_frequent
 from tallyglass.session import cut_lineage, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-MAX_SALTS = 1024
-SMALLEST_HOT_SHARE = 0.001
+MAX_SALTS = 8192
+
+# Hot keys are looked for in a sample, and must be seen there often enough to rule out chance.
+MAX_HOT_KEYS = 1000
+SAMPLED_SHARE = 0.01
+MIN_SIGHTINGS = 5
 
 _SALT = "_salt"
 
@@ -105,7 +108,17 @@ def _salt_count(rows: DataFrame) -> int:
 
 
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return may_be_frequent(rows, keys, max(1 / _salt_count(rows), SMALLEST_HOT_SHARE))
+    """A condition for the keys, null included, that would fill a quarter of an even partition.
+
+    It compares hashes, so it suits keys of any type and any table that has the key columns.
+    """
+    typed = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    fingerprint = F.xxhash64(*typed)
+    sightings = rows.select(fingerprint.alias("key")).sample(SAMPLED_SHARE, seed=0).rollup("key")
+    commonest = dict(sightings.count().orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
+    salts = _salt_count(rows)
+    needed = max(commonest.pop(None, 0) / salts, SAMPLED_SHARE * salts, MIN_SIGHTINGS)
+    return fingerprint.isin([key for key, count in commonest.items() if count >= needed])
 
 
 def _deal(rows: DataFrame, hot: Column, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.operators.skew import spread_sort
 from tallyglass.plans.epidemic import cases, quality, store, vaccinations
-from tallyglass.session import run_concurrently
+from tallyglass.session import run_concurrently, run_together
 from tallyglass.sources.catalog import StagingTable
 from tallyglass.sources.tables import read_checked_tables, write_reports, write_table
 
@@ -44,11 +44,11 @@ def run_exploration(spark: SparkSession, data_dir: str, output_dir: str) -> Data
         "continent_peak_deaths": partial(cases.continent_peak_deaths, case_reports),
         "global_totals": partial(cases.global_totals, case_reports),
     }
-    steps = [
+    coverage, _ = run_together(
+        spark,
         partial(publish_coverage, case_reports, vaccination_reports, output_dir),
         partial(write_reports, spark, output_dir, reports),
-    ]
-    coverage, _ = run_concurrently(spark, lambda step: step(), steps)
+    )
     return coverage
 
 

@@ -14,7 +14,7 @@ from tallyglass.operators.percentiles import percentiles_by_group
 from tallyglass.operators.profiling import value_histograms
 from tallyglass.operators.ranking import with_tiles
 from tallyglass.operators.scoring import Thresholds
-from tallyglass.operators.sketches import approx_percentiles
+from tallyglass.operators.sketches import approx_percentiles, for_sketching
 from tallyglass.operators.skew import spread_sort
 from tallyglass.plans.video.metrics import (
     ATTRIBUTES,
@@ -88,7 +88,8 @@ def approx_thresholds(videos: DataFrame, levels: Sequence[int] = (25, 50, 75, 90
     sketches = {metric: sketch(column) for metric, column in METRICS.items()}
     by_level = {level: F.col("sketch.estimates")[index] for index, level in enumerate(levels)}
     return (
-        videos.agg(one_row_each(sketches, "metric", "sketch"))
+        for_sketching(videos)
+        .agg(one_row_each(sketches, "metric", "sketch"))
         .select("*", one_row_each(by_level, "percentile_level", "threshold"))
         .select("metric", "percentile_level", "sketch.value_count", "threshold")
     )

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.plans.video import engagement, performance, significance
+from tallyglass.session import run_together
 from tallyglass.sources.csv import read_csv, write_csv
 from tallyglass.sources.schemas import TABLE_SCHEMAS
 from tallyglass.sources.tables import (
@@ -30,24 +31,36 @@ def run_engagement_study(spark: SparkSession, data_dir: str, output_dir: str) ->
     return write_reports(spark, output_dir, reports)["verified_engagement"]
 
 
-def ingest_csv(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
-    """Load CSV exports into a table of videos and return it. Another header is refused."""
-    videos = read_csv(spark, csv_path, TABLE_SCHEMAS["videos"])
+def ingest_csv(
+    spark: SparkSession, csv_path: str, output_dir: str, infer: bool = False
+) -> DataFrame:
+    """Load CSV exports into a table of videos and return it.
+
+    Files must have the declared header, unless columns and types are to be inferred.
+    """
+    videos = read_csv(spark, csv_path, None if infer else TABLE_SCHEMAS["videos"])
     return write_table(videos, output_dir, "videos.parquet")
 
 
-def run_sentiment_study(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+def run_sentiment_study(
+    spark: SparkSession, csv_path: str, output_dir: str, infer: bool = False
+) -> DataFrame:
     """Score labelled videos from CSV, export them and test sentiment against high performance.
 
-    The CSV is parsed once, into a table whose count columns the later passes can read alone.
+    The CSV is parsed once, into a table whose count columns the later passes can read alone. With
+    ``infer`` it may have any columns besides the four counts and the sentiment.
     """
-    scored = performance.score_videos(ingest_csv(spark, csv_path, output_dir))
-    write_csv(scored, output_dir, "scored_videos")
+    scored = performance.score_videos(ingest_csv(spark, csv_path, output_dir, infer))
     reports = {
         "expected_counts": partial(performance.sentiment_expected_counts, scored),
         "independence_test": partial(performance.sentiment_independence, scored),
     }
-    return write_reports(spark, output_dir, reports)["independence_test"]
+    written, _ = run_together(
+        spark,
+        partial(write_reports, spark, output_dir, reports),
+        partial(write_csv, scored, output_dir, "scored_videos"),
+    )
+    return written["independence_test"]
 
 
 def export_scores(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

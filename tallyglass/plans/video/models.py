@@ -3,24 +3,24 @@
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, FeatureHasher
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.bands import label_codes
 from tallyglass.functions.dates import midnight
 from tallyglass.functions.numbers import or_zero
+from tallyglass.operators.classification import fit_text_classifier
 from tallyglass.operators.percentiles import percentile
-from tallyglass.operators.sentiment import tokens
 from tallyglass.operators.skew import Lookup
 from tallyglass.plans.video.metrics import HIGH_PERCENTILE, LENGTH_CATEGORY, VIEWS, length_category
 from tallyglass.session import cut_lineage
 from tallyglass.sources.tables import stage
 
 TRAINING_END = date(2023, 10, 1)
-SENTIMENTS = ("negative", "neutral", "positive")
+SENTIMENTS = ("neutral", "positive", "negative")
+PREDICTED = "predicted_sentiment"
 
 POSTING_ATTRIBUTES = ("content_type", "verified_status", LENGTH_CATEGORY)
 # A creator's record is blended with this many videos that reach the top quarter at the usual rate.
@@ -54,25 +54,14 @@ def classify_sentiment(videos: DataFrame, training_end: date = TRAINING_END) ->
     The model is naive Bayes over a caption's words. Without any examples it answers 'neutral'.
     """
     is_earlier = F.col("posted_at") < midnight(training_end)
-    is_example = is_earlier & F.col("sentiment").isin(*SENTIMENTS)
-    distinct = stage(
-        videos.withColumn("is_example", F.coalesce(is_example, F.lit(False)))
-        .select("video_id", "caption", "sentiment", "is_example")
-        .distinct()
+    is_example = (is_earlier & F.col("sentiment").isin(*SENTIMENTS)).eqNullSafe(True)
+    columns = ["video_id", "caption", "sentiment"]
+    examples = videos.where(is_example).select(columns).distinct()
+    return (
+        fit_text_classifier(examples, "caption", "sentiment", SENTIMENTS)
+        .predict(videos.where(~is_example).select(columns), "video_id", "caption", PREDICTED)
+        .fillna("neutral", [PREDICTED])
     )
-    # Every caption gets one empty word, so that even wordless examples leave a vocabulary.
-    words = F.array_append(tokens(F.lower(F.coalesce("caption", F.lit("")))), "")
-    examples = distinct.where("is_example").withColumn("words", words)
-    others = distinct.where(~F.col("is_example")).withColumn("words", words)
-
-    labels = sorted(row.sentiment for row in examples.select("sentiment").distinct().collect())
-    if not labels:
-        return others.select("video_id", "sentiment", F.lit("neutral").alias("predicted_sentiment"))
-    steps = [CountVectorizer(inputCol="words", outputCol="features"), NaiveBayes()]
-    label = F.array_position(F.lit(labels), F.col("sentiment")) - 1
-    model = Pipeline(stages=steps).fit(examples.withColumn("label", label))
-    predicted = label_codes("prediction", dict(enumerate(labels))).alias("predicted_sentiment")
-    return model.transform(others).select("video_id", "sentiment", predicted)
 
 
 def _with_probability(videos: DataFrame, training: DataFrame) -> DataFrame:

@@ -83,3 +83,8 @@ def run_concurrently(
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Like :func:`run_concurrently`, for different steps without arguments."""
+    return run_concurrently(spark, lambda step: step(), steps)

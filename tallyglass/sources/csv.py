@@ -6,6 +6,7 @@ reading is parallel across files and the writer keeps each file moderate.
 """
 
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,35 +43,33 @@ def write_csv(rows: DataFrame, output_dir: str, name: str) -> str:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, line_separator: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    line_separator: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files with a declared ``schema``, or with types inferred from every value.
 
     Reading fails on a file whose header differs, a row with the wrong number of fields or a value
     that does not fit its type. The line separator is detected unless it is given; give it for
-    files that end lines with CR LF and must keep CR LF inside values too.
+    files that end lines with CR LF and must keep CR LF inside values too. If no value spans lines,
+    turn ``multi_line`` off so that Spark can split large files.
     """
+    # Only with a null marker that never occurs does Spark keep "" as empty text.
+    reader = spark.read.options(
+        **DIALECT, enforceSchema=False, mode="FAILFAST", nullValue=uuid.uuid4().hex
+    )
+    read_text = partial(reader.csv, path, lineSep=line_separator, multiLine=multi_line)
     if schema is None:
-        text = _read_text(spark, path, None, line_separator)
+        text = read_text()
         types = _infer_types(text)
     else:
         types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-        text = _read_text(spark, path, list(types), line_separator)
+        text = read_text(schema=StructType([StructField(name, StringType()) for name in types]))
     return text.select(*(parse_or_fail(name, data_type) for name, data_type in types.items()))
 
 
-def _read_text(
-    spark: SparkSession, path: str, names: list[str] | None, line_separator: str | None
-) -> DataFrame:
-    """Read every field as text. Only with an unused null marker does Spark keep ``""`` as text."""
-    reader = spark.read.options(
-        **DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=uuid.uuid4().hex
-    )
-    if names:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in names]))
-    return reader.csv(path, lineSep=line_separator)
-
-
 def _infer_types(text: DataFrame) -> dict[str, DataType]:
     """The narrowest type that holds all of each column's values; text if it has none."""
 

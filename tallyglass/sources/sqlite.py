@@ -66,7 +66,7 @@ class SqliteTable:
         fetched = pa.schema(
             {name: NATIVE_TYPES.get(kind, pa.string()) for name, kind in self.column_types.items()}
         )
-        rows = self.pieces.repartition(self.piece_count).mapInArrow(
+        rows = self.pieces.repartitionByRange(self.piece_count, "path", "first_rowid").mapInArrow(
             partial(sqlite_tasks.read_pieces, fetched), from_arrow_schema(fetched)
         )
         return rows.select(
@@ -95,7 +95,7 @@ def read_catalog(
         raise FileNotFoundError(f"No SQLite files in {files!r}")
     pieces = cut_lineage(
         spark.createDataFrame(paths)
-        .repartition(paths.num_rows)
+        .repartitionByRange(paths.num_rows, "path")
         .mapInArrow(
             partial(sqlite_tasks.list_pieces, rows_per_task),
             from_arrow_schema(sqlite_tasks.PIECE_SCHEMA),

@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+import time
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -65,7 +67,7 @@ def test_sums_are_right_for_keys_that_cuts_can_only_approximate(spark, monkeypat
     monkeypatch.setattr(running, "SMALL_TABLE_ROWS", 0)
     groups = [math.nan, math.inf, -0.0, 0.0, 0.1]
     times = [datetime(2023, 1, 1) + timedelta(microseconds=37 * n) for n in range(300)]
-    rows = [(groups[n % 5], time, n) for n, time in enumerate(times)]
+    rows = [(groups[n % 5], moment, n) for n, moment in enumerate(times)]
     events = frame(spark, "g double, at timestamp_ntz, x int", rows)
     expected = events.select("x", F.sum("x").over(Window.partitionBy("g").orderBy("at")))
     summed = running.with_row_total(events, "total", F.col("x"), ["g"], ["at"])
@@ -73,7 +75,7 @@ def test_sums_are_right_for_keys_that_cuts_can_only_approximate(spark, monkeypat
 
 
 def test_a_group_of_identical_rows_is_spread_over_the_tasks_by_one_shuffle(spark):
-    copies = spark.range(0, 200_000, numPartitions=40).select(F.lit("same").alias("g"))
+    copies = spark.range(0, 200_000, numPartitions=1).select(F.lit("same").alias("g"))
     summed = with_running_sums(copies, ["g"], [RunningSum("rows", F.lit(1), 1)])
     assert physical_plan(summed).count("REPARTITION_BY_NUM") == 1
     tasks = summed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("rows_before")).collect()
@@ -81,6 +83,14 @@ def test_a_group_of_identical_rows_is_spread_over_the_tasks_by_one_shuffle(spark
     assert sum(total for _, _, total in tasks) == sum(range(200_000))
 
 
+def test_the_plan_stays_manageable_with_thousands_of_slices(spark, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_SLICE", 25)
+    ranked = with_ranks(spark.range(200_000), "id")
+    started = time.monotonic()
+    assert re.search(r"shufflepartitionidpassthrough\(.*, 8000\)", physical_plan(ranked))
+    assert time.monotonic() - started < 60
+
+
 @pytest.mark.parametrize(("tiles", "descending"), [(4, True), (10, False)])
 def test_tiles_equal_ntile_when_ties_straddle_their_ends(tied_rows, either_size, tiles, descending):
     order = Window.orderBy(F.desc_nulls_last("v") if descending else F.asc_nulls_last("v"), "id")

@@ -69,6 +69,13 @@ def test_the_sentiment_study_goes_from_csv_to_csv(spark, awkward_data, tmp_path)
     assert_matches_sql(export, duckdb_sql.SCORES_EXPORT, awkward_data)
 
 
+def test_the_sentiment_study_takes_any_export_with_the_counts_and_a_label(spark, tmp_path):
+    lines = [f"{n},{n}.0,{n}.0,7,{n}.0,{'positive' if n > 5 else 'neutral'}" for n in range(8)]
+    (tmp_path / "in.csv").write_text("\n".join([",".join(["#", *COUNTS, "Sentiment"]), *lines]))
+    result = jobs.run_sentiment_study(spark, f"{tmp_path}/in.csv", str(tmp_path), infer=True)
+    assert_rows(result.drop("p_value"), [(8, 32 / 9, 1, True)])
+
+
 def test_each_cohort_has_its_own_folder_with_all_columns(spark, small_data, tmp_path):
     videos = read_table(spark, small_data, "videos")
     for cohort in jobs.build_cohorts(spark, small_data, str(tmp_path)).collect():

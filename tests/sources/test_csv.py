@@ -64,6 +64,12 @@ def test_files_that_quote_everything_and_end_lines_with_cr_lf(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path), SCHEMA, "\r\n"), [("x\r\ny", None, "z")])
 
 
+def test_a_file_without_line_breaks_in_values_can_be_read_by_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('first,n,last\n"a,b",1,""\n,,\n')
+    by_line = read_csv(spark, str(tmp_path), SCHEMA, multi_line=False)
+    assert_rows(by_line, [("a,b", 1, ""), (None, None, None)])
+
+
 def test_a_single_late_value_decides_an_inferred_type(spark, tmp_path):
     header = "whole,fraction,huge,word,day,blank\n"
     (tmp_path / "a.csv").write_text(header + "1,1,1,1,2023-01-01,\n" * 3000)
