@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyglass.functions.columns import ColumnOrName, array_literal, as_column
+from tallyglass.functions.columns import ColumnOrName, as_column
 from tallyglass.functions.numbers import or_zero, sum_or_zero
 from tallyglass.session import shuffle_partitions
 from tallyglass.sources.tables import stage
@@ -74,7 +74,7 @@ def with_running_sums(
     slices = max(shuffle_partitions(rows.sparkSession), row_count // ROWS_PER_SLICE)
     cuts = _Cuts.sample(stored.select(keys), row_count, min(slices, MAX_SLICES))
     pieces = {depth: f"_piece_{depth}" for depth in sorted({each.group_keys for each in sums})}
-    sliced = stored.withColumn(_SLICE, cuts.slice()).withColumns(
+    sliced = cuts.with_slice(stored).withColumns(
         {name: cuts.piece(depth) for depth, name in pieces.items()}
     )
     totals = F.struct(*(F.sum(each.amount).alias(each.name) for each in sums))
@@ -132,15 +132,17 @@ class _Cuts:
         sample = keys.sample(wanted / row_count, seed=0).agg(in_order)
         return cls(keys.schema, *sample.select(F.to_json(cuts), F.size(cuts)).first())
 
-    def slice(self) -> Column:
-        """The number of cuts below the row, by binary search."""
-        cuts, key = self._array(), F.struct(self.schema.names)
-        steps = [2**bit for bit in reversed(range(self.count.bit_length()))]
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Raise each row's slice to the number of cuts below it, by binary search.
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) < key, passed + step).otherwise(passed)
-
-        return F.aggregate(array_literal(steps, "int"), F.lit(0), advance)
+        One projection per step compiles to fast code. The closing one-element ``explode`` keeps
+        the optimizer from inlining each step into the next, which would double the plan each time.
+        """
+        searched = rows.withColumns({"_cuts": self._array(), "_key": F.struct(self.schema.names)})
+        for bit in reversed(range(self.count.bit_length())):
+            step = f"if(get(_cuts, {_SLICE} + {2**bit - 1}) < _key, {2**bit}, 0)"
+            searched = searched.withColumn(_SLICE, F.expr(f"{_SLICE} + {step}"))
+        return searched.select(rows.columns).withColumn(_SLICE, F.explode_outer(F.array(_SLICE)))
 
     def piece(self, depth: int) -> Column:
         """A number for the row's slice and group, if that group touches one of the slice's cuts.
