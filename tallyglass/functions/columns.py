@@ -1,4 +1,4 @@
-"""Referring to columns, and turning columns into rows."""
+"""Naming, converting and reshaping columns."""
 
 import json
 from collections.abc import Mapping, Sequence

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import or_zero, row_sum, sum_or_zero
 from tallyglass.operators.skew import Lookup
-from tallyglass.session import cut_lineage, run_concurrently
+from tallyglass.session import cut_lineage
 from tallyglass.sources.tables import inline_table
 
 # Up to this many levels in the narrow factors, the fit is solved directly; beyond it, iteratively.
@@ -100,9 +100,9 @@ def _solve_narrow(
         found = [(term[1], float(each)) for term, each in zip(terms, solution) if term[0] == factor]
         table = inline_table(cells.sparkSession, found, "level string, effect double")
         level = F.col("level").cast(cells.schema[column].dataType).alias(column)
-        return Lookup.of(table.select(level, "effect"), [column])
+        return Lookup(table.select(level, "effect"), [column], size_in_bytes=len(ascii(found)))
 
-    return run_concurrently(cells.sparkSession, effect_table, range(len(narrow)))
+    return [effect_table(factor) for factor in range(len(narrow))]
 
 
 def _normal_equations(

@@ -191,7 +191,10 @@ def _sum_each_slice(rows: DataFrame, keys: Sequence[str], sums: Sequence[Running
 def _add_other_pieces(
     summed: DataFrame, piece_totals: DataFrame, piece: str, sums: Sequence[RunningSum]
 ) -> DataFrame:
-    """Add to each piece's sums what its group holds in earlier slices, and in all other slices."""
+    """Add to each piece's sums what its group holds in earlier slices, and in all other slices.
+
+    The broadcast has at most ``2 * MAX_SLICES`` rows of numbers.
+    """
     totals = (
         piece_totals.repartition("_group")
         .groupBy("_group", piece)

@@ -6,7 +6,6 @@ usually take two passes, and a trillion distinct doubles four. Only bin counts l
 and their number does not depend on the number of rows.
 """
 
-from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -60,7 +59,7 @@ def order_statistics(
     while True:
         mixed = defaultdict(list)
         for column, position in wanted:
-            holder = bins[bisect_right(bins, (column, position), key=lambda each: each[:2]) - 1]
+            holder = _holder(bins, column, position)
             if holder.low == holder.high:
                 found[column].runs[position] = holder
             else:
@@ -71,6 +70,13 @@ def order_statistics(
         wanted = [(each.column, position) for each, inside in mixed.items() for position in inside]
 
 
+def _holder(bins: Sequence[Bin], column: int, position: int) -> Bin:
+    for each in bins:
+        if each.column == column and each.start <= position < each.start + each.size:
+            return each
+    raise RuntimeError(f"No value at position {position}: the rows changed between two passes")
+
+
 def _coarse_bins(values: DataFrame) -> list[Bin]:
     """All non-empty logarithmic bins, in order."""
     number = F.expr(f"floor(signum(value) * ln(1 + abs(value)) * {BINS_PER_LOG_UNIT})")
@@ -82,7 +88,7 @@ def _finer_bins(values: DataFrame, wanted: Mapping[Bin, Sequence[int]]) -> list[
     """Divide bins evenly, and return in order the parts that hold their wanted positions."""
     parents = list(wanted)
     cases = " ".join(
-        f"WHEN column = {column} AND value >= {low!r}D AND value <= {high!r}D THEN {index}"
+        f"WHEN `column` = {column} AND value >= {low!r}D AND value <= {high!r}D THEN {index}"
         for index, (column, _, _, low, high) in enumerate(parents)
     )
     inside = values.withColumn("parent", F.expr(f"CASE {cases} END")).dropna()

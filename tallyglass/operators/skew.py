@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import ColumnOrName
 from tallyglass.functions.numbers import row_sum, sum_or_zero
-from tallyglass.session import cut_lineage, shuffle_partitions
+from tallyglass.session import cut_lineage, run_concurrently, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_SALTS = 8192
@@ -53,7 +54,8 @@ def salted_join(
 
 def salted_pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner :func:`salted_join` for two tables of which either, or both, may have hot keys."""
-    left_hot, right_hot = _is_hot(left, keys), _is_hot(right, keys)
+    find_hot = partial(_is_hot, keys=keys)
+    left_hot, right_hot = run_concurrently(left.sparkSession, find_hot, [left, right])
     salts = left_salt, right_salt = "_left_salt", "_right_salt"
     left = _copy(_deal(left, left_hot, left_salt), right_hot, right_salt)
     right = _copy(_deal(right, right_hot, right_salt), left_hot, left_salt)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.dates import month_text
 from tallyglass.functions.numbers import sum_or_zero
 from tallyglass.plans.airline.facts import booking_day, dated_bookings, with_occupancy, with_sales
-from tallyglass.sources.batches import quarterly_batches
+from tallyglass.sources.batches import quarterly_batches, write_batch
 from tallyglass.sources.merged import MergedTable
 from tallyglass.sources.tables import write_partitioned_table, write_table
 
@@ -59,7 +59,7 @@ def merge_bookings(batch: str, bookings: DataFrame, output_dir: str) -> None:
     table = daily_totals_table(bookings.sparkSession, output_dir)
     if batch in table.batches():
         return
-    write_table(bookings.where(booking_day().isNull()), f"{output_dir}/undated", f"batch={batch}")
+    write_batch(bookings.where(booking_day().isNull()), f"{output_dir}/undated", batch)
     singly = dated_bookings(bookings).select(
         "date",
         F.lit(1).alias("booking_count"),

@@ -5,20 +5,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.operators.skew import spread_sort
-from tallyglass.plans.epidemic import cases, quality, store, vaccinations
+from tallyglass.plans.epidemic import cases, quality, store, vaccinations, views
 from tallyglass.session import run_concurrently, run_together
-from tallyglass.sources.catalog import StagingTable
 from tallyglass.sources.tables import read_checked_tables, write_reports, write_table
 
 FEEDS = ("case_reports", "vaccination_reports")
 
-COVERAGE_VIEW = "vaccination_coverage"
-STAGING_TABLE = "vaccination_staging"
-STAGING_SCHEMA = """
-    continent string, location string, date timestamp_ntz, population decimal(18,0),
-    new_vaccinations decimal(18,0), rolling_people_vaccinated decimal(18,0)"""
-
 # The common names that the dashboard extracts' measures take when they are stacked.
 STACKED_MEASURES = {
     "highest_infection_count": "case_count",
@@ -46,26 +38,12 @@ def run_exploration(spark: SparkSession, data_dir: str, output_dir: str) -> Data
     }
     coverage, _ = run_together(
         spark,
-        partial(publish_coverage, case_reports, vaccination_reports, output_dir),
+        partial(views.publish_coverage, case_reports, vaccination_reports, output_dir),
         partial(write_reports, spark, output_dir, reports),
     )
     return coverage
 
 
-def publish_coverage(
-    case_reports: DataFrame, vaccination_reports: DataFrame, output_dir: str
-) -> DataFrame:
-    """Rebuild the typed staging table, publish a view over it and return the view's rows."""
-    spark = case_reports.sparkSession
-    staging = StagingTable(spark, STAGING_TABLE, STAGING_SCHEMA)
-    staging.drop()
-    staging.create(f"{output_dir}/staging")
-    staging.append(vaccinations.end_of_day_vaccinations(case_reports, vaccination_reports))
-    coverage = staging.read().select("*", vaccinations.percent_vaccinated())
-    coverage.createOrReplaceTempView(COVERAGE_VIEW)
-    return spread_sort(spark.table(COVERAGE_VIEW), *cases.DAY)
-
-
 def refresh_dashboard(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write the dashboard's four extracts and return them stacked under ``extract_name``."""
     (case_reports,) = read_checked_tables(spark, data_dir, "case_reports")

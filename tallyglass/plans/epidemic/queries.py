@@ -34,7 +34,7 @@ def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location's end-of-day vaccination coverage, through the typed staging table."""
     feeds = read_tables(spark, data_dir, *jobs.FEEDS)
-    return jobs.publish_coverage(*feeds, fresh_folder(spark, "epidemic-coverage"))
+    return views.publish_coverage(*feeds, fresh_folder(spark, "epidemic-coverage"))
 
 
 def view_query(spark: SparkSession, data_dir: str, from_date: date = DASHBOARD_START) -> DataFrame:

@@ -1,12 +1,20 @@
-"""A typed view of the country reports, for dashboards that speak SQL."""
+"""Typed views of the country reports and of vaccination coverage, for dashboards that speak SQL."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tallyglass.plans.epidemic.cases import is_country, with_integer_counts
+from tallyglass.operators.skew import spread_sort
+from tallyglass.plans.epidemic.cases import DAY, is_country, with_integer_counts
+from tallyglass.plans.epidemic.vaccinations import end_of_day_vaccinations, percent_vaccinated
+from tallyglass.sources.catalog import StagingTable
 
 COUNTRY_REPORTS_VIEW = "country_reports"
+COVERAGE_VIEW = "vaccination_coverage"
+STAGING_TABLE = "vaccination_staging"
+STAGING_SCHEMA = """
+    continent string, location string, date timestamp_ntz, population decimal(18,0),
+    new_vaccinations decimal(18,0), rolling_people_vaccinated decimal(18,0)"""
 
 MONTHLY_CONTINENT_TOTALS = f"""
     SELECT continent, trunc(date, 'month') AS month_start, count(DISTINCT location) AS countries,
@@ -27,3 +35,15 @@ def query_country_reports(
     """Publish the view and run SQL against it. ``:name`` markers are bound, never spliced in."""
     publish_country_reports(cases)
     return cases.sparkSession.sql(sql, args=dict(parameters))
+
+
+def publish_coverage(cases: DataFrame, vaccinations: DataFrame, output_dir: str) -> DataFrame:
+    """Rebuild the typed staging table, publish a view over it and return the view's rows."""
+    spark = cases.sparkSession
+    staging = StagingTable(spark, STAGING_TABLE, STAGING_SCHEMA)
+    staging.drop()
+    staging.create(f"{output_dir}/staging")
+    staging.append(end_of_day_vaccinations(cases, vaccinations))
+    coverage = staging.read().select("*", percent_vaccinated())
+    coverage.createOrReplaceTempView(COVERAGE_VIEW)
+    return spread_sort(spark.table(COVERAGE_VIEW), *DAY)

@@ -3,6 +3,7 @@
 from tallyglass.plans.music.features import ALL_FEATURES, SCORED_FEATURES, SOUND_FEATURES
 from tallyglass.plans.music.jobs import PICKED_TITLES
 from tallyglass.plans.music.performance import QUARTILE_LABELS
+from tallyglass.plans.music.tempo import TEMPO_BANDS
 
 
 def _zscore(column: str, rows: str = "tracks") -> str:
@@ -11,7 +12,7 @@ def _zscore(column: str, rows: str = "tracks") -> str:
 
 
 _BAND = "CASE WHEN bpm >= 60 THEN least(greatest(ceil((bpm - 60) / 20), 1), 6)::INTEGER END"
-_BAND_LABEL = "if(band = 6, '160+', (40 + 20 * band) || '-' || (60 + 20 * band)) || ' bpm'"
+_BAND_LABEL = f"{[band.label for band in TEMPO_BANDS]}[band]"
 _ARTIST_BANDS = f"""(
     SELECT artist_name, count(DISTINCT {_BAND}) AS bpm_bucket_count, avg(streams) AS artist_streams
     FROM tracks GROUP BY ALL)"""

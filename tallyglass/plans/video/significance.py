@@ -25,7 +25,8 @@ def length_rank_sums(videos: DataFrame) -> DataFrame:
     """Sums of view ranks per length category, with ties at their lowest rank.
 
     All videos are ranked and those without a category form a row of their own, but
-    ``total_videos`` counts only those that have one.
+    ``total_videos`` counts only those that have one. ``sum_of_ranks`` is null where it outgrows 64
+    bits; the last column stays right.
     """
     sums = rank_sums(videos.select(length_category(), VIEWS), LENGTH_CATEGORY, VIEWS)
     categorised = F.when(F.col(LENGTH_CATEGORY).isNotNull(), F.col("group_size"))

@@ -1,12 +1,14 @@
-"""Cutting a table into batches by time of arrival."""
+"""Cutting a table into batches by time of arrival, and tables that only ever gain batches."""
 
 from collections.abc import Collection, Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.functions.dates import midnight
+from tallyglass.sources.files import Folder
+from tallyglass.sources.tables import inline_table, write_table
 
 
 def quarterly_batches(
@@ -26,3 +28,15 @@ def quarterly_batches(
         end = date(start.year + quarter // 4, quarter % 4 * 3 + 1, 1)
         if (name := f"{start.year}Q{quarter}") not in skip:
             yield name, rows.where((arrival >= midnight(start)) & (arrival < midnight(end)))
+
+
+def write_batch(rows: DataFrame, path: str, batch: str) -> None:
+    """Add a batch to the table at ``path``, in a folder of its own that a retry replaces."""
+    write_table(rows, path, f"batch={batch}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches from :func:`write_batch`; empty before the first."""
+    if not Folder(spark, path).names():
+        return inline_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path).drop("batch")

@@ -18,7 +18,13 @@ class Folder:
         """The sorted names in the folder, without hidden ones; empty if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        statuses = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        if not len(paths):
+            return []
+        # Fetched as one text, '{path,path}', since thousands of single calls would take seconds.
+        listed = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        _, *names = f",{listed[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_json(self, name: str) -> dict:

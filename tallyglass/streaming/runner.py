@@ -38,9 +38,12 @@ class LiveTable:
 def read_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that land in a table's folder, with the table's declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(table_path(data_dir, table))
+    """The Parquet files that land in a table's folder, with the table's declared schema.
+
+    No file is too old, whereas Spark would by default skip one dated a week before the newest.
+    """
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -67,10 +70,10 @@ def start_merging(
 
     After a stop, the unfinished batch comes again with the same name and rows. Computing the rows
     of a stateful stream is what commits its state, so ``merge`` must do that exactly once, even
-    for a batch that it already has: it should begin with ``cut_lineage``.
+    for a batch that it already has. Writing them does, and so does ``cut_lineage``.
     """
     writer = changes.writeStream.outputMode("update").foreachBatch(
-        lambda rows, batch_id: merge(f"batch-{batch_id}", rows)
+        lambda rows, batch_id: merge(str(batch_id), rows)
     )
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _defaults(changes.sparkSession, STATE_SETTINGS):

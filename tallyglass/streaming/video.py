@@ -1,6 +1,7 @@
 """Engagement totals and performance flags over a stream of videos."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tallyglass.operators.scoring import Scorer
 from tallyglass.plans.video.metrics import COUNTS, LENGTH_CATEGORY, METRICS, length_category
 from tallyglass.plans.video.performance import fit_distinct_videos, score_videos
 from tallyglass.session import cut_lineage
+from tallyglass.sources.batches import read_batches, write_batch
 from tallyglass.sources.files import Folder
 from tallyglass.sources.merged import MergedTable
 from tallyglass.streaming.runner import LiveTable, first_sightings, start_merging
@@ -65,15 +67,17 @@ def score_new_videos(
     baseline_end: date = BASELINE_END,
 ) -> LiveTable:
     """Append each video posted from ``baseline_end`` on, once, scored against the baseline."""
-    table = MergedTable(videos.sparkSession, f"{output_dir}/scores", SCORES_SCHEMA)
+    path = f"{output_dir}/scores"
     baseline = frozen_baseline(history, output_dir, baseline_end)
     later = videos.where(F.col("posted_at") >= midnight(baseline_end)).select("video_id", *COUNTS)
+    scored = score_videos(first_sightings(later), baseline)
+    scores = scored.select("video_id", "composite_score", "high_performing")
 
     def append(batch: str, new: DataFrame) -> None:
-        scores = score_videos(new, baseline).select(table.read().columns)
-        table.append(batch, cut_lineage(scores))
+        write_batch(new, path, batch)
 
-    return LiveTable(start_merging(first_sightings(later), append, output_dir, every), table.read)
+    query = start_merging(scores, append, output_dir, every)
+    return LiveTable(query, partial(read_batches, videos.sparkSession, path, SCORES_SCHEMA))
 
 
 def _add_up_days(totals: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory):
     """A session far from UTC and with daylight saving, since no result may depend on the zone."""
     settings = {
+        # The tests run thousands of tiny jobs, which the quick compiler alone serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",

@@ -74,7 +74,7 @@ def test_identical_pairs_take_successive_totals(spark):
 def test_a_second_exploration_leaves_the_same_reports_and_view(spark, small_data, tmp_path):
     for _ in range(2):
         jobs.run_exploration(spark, small_data, str(tmp_path))
-    assert_matches_sql(spark.table(jobs.COVERAGE_VIEW), duckdb_sql.STAGED_COVERAGE, small_data)
+    assert_matches_sql(spark.table(views.COVERAGE_VIEW), duckdb_sql.STAGED_COVERAGE, small_data)
     folders = [folder for folder in tmp_path.iterdir() if folder.name != "staging"]
     assert len(folders) == 9
     for folder in folders:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyglass.sources import catalog, tables
-from tallyglass.sources.batches import quarterly_batches
+from tallyglass.sources.batches import quarterly_batches, read_batches, write_batch
 from tallyglass.sources.files import Folder
 from tallyglass.sources.merged import MergedTable, by_month
 from tallyglass.sources.schemas import SchemaMismatch
@@ -87,11 +87,12 @@ def test_a_batch_counts_once(spark, merged):
     assert_rows(merged.read(), [(JANUARY, 5), (None, 2)])
 
 
-def test_an_appended_batch_counts_once(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), SCHEMA)
+def test_a_batch_that_is_written_again_replaces_itself(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert read_batches(spark, path, SCHEMA).isEmpty()
     for batch in "aba":
-        table.append(batch, frame(spark, SCHEMA, [(JANUARY, 1)]))
-    assert_rows(table.read(), [(JANUARY, 1)] * 2)
+        write_batch(frame(spark, SCHEMA, [(JANUARY, 1)]), path, batch)
+    assert_rows(read_batches(spark, path, SCHEMA), [(JANUARY, 1)] * 2)
 
 
 def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, merged, monkeypatch):
@@ -117,7 +118,7 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path / "new"))
+    folder = Folder(spark, str(tmp_path / "new, {odd}"))
     assert folder.names() == []
     folder.publish_json("a.json", {"é": 0.1})
     with pytest.raises(FileExistsError):

@@ -1,5 +1,6 @@
 """Each streaming job, stopped and restarted, ends with what one pass over all the rows gives."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -71,13 +72,16 @@ STREAMED_TABLES = {
 
 def stop_after_one_commit(monkeypatch):
     """Fail once a batch is in the job's first table, before Spark knows that it is."""
-    publish = Folder.publish_json
 
-    def publish_and_stop(*arguments):
-        publish(*arguments)
-        raise RuntimeError("stopped for the test")
+    def then_stop(store):
+        def store_and_stop(*arguments):
+            store(*arguments)
+            raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(Folder, "publish_json", publish_and_stop)
+        return store_and_stop
+
+    monkeypatch.setattr(Folder, "publish_json", then_stop(Folder.publish_json))
+    monkeypatch.setattr(video, "write_batch", then_stop(video.write_batch))
 
 
 @pytest.mark.parametrize("in_one_pass", STREAMED_TABLES, ids=lambda function: function.__name__)
@@ -118,6 +122,18 @@ def test_the_baseline_stays_frozen_when_earlier_videos_arrive_late(spark, tmp_pa
     assert_rows(run((1000, 1), (1, 7), (3, 7)), [(1, 0.0, 0), (3, 2.0, 1)])
 
 
+def test_a_file_counts_however_old_it_is(spark, tmp_path):
+    posted = {"posted_at": datetime(2023, 1, 1)}
+    for video_id in (1, 2):
+        known = set(tmp_path.glob("videos.parquet/*"))
+        write_data_folder(tmp_path, videos=[{**posted, "video_id": video_id}])
+        (landed,) = set(tmp_path.glob("videos.parquet/*")) - known
+        if known:
+            os.utime(landed, (1, 1))
+        totals = jobs.video_daily_engagement(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_rows(totals.select("video_count"), [(2,)])
+
+
 def test_a_job_without_files_gives_an_empty_result_and_restores_the_settings(spark, tmp_path):
     (tmp_path / "videos.parquet").mkdir()
     for job in (jobs.video_daily_engagement, jobs.video_scoring):

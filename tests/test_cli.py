@@ -1,8 +1,10 @@
 """The command line."""
 
+import inspect
+
 import pytest
 
-from tallyglass.cli import main
+from tallyglass.cli import JOB_OPTIONS, JOBS, main
 
 
 def test_list_describes_queries_and_jobs(capsys):
@@ -12,6 +14,13 @@ def test_list_describes_queries_and_jobs(capsys):
     assert any(line.startswith("stream.flight_occupancy") for line in lines)
 
 
+def test_every_listed_job_takes_a_source_and_an_output_folder():
+    for name, job in JOBS.items():
+        first, _, third, *options = inspect.signature(job).parameters
+        assert (first, third) == ("spark", "output_dir"), name
+        assert set(options) <= set(JOB_OPTIONS), name
+
+
 def test_a_query_can_be_written_as_csv(spark, awkward_data, tmp_path):
     options = ["--output", str(tmp_path), "--format", "csv"]
     main(["query", "airline.large_aircraft", awkward_data, *options])
