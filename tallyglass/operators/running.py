@@ -138,9 +138,10 @@ class _Cuts:
         One projection per step compiles to fast code. The closing one-element ``explode`` keeps
         the optimizer from inlining each step into the next, which would double the plan each time.
         """
-        searched = rows.withColumns({"_cuts": self._array(), "_key": F.struct(self.schema.names)})
+        sought = F.struct(self.schema.names)
+        searched = rows.withColumns({"_cuts": self._array(), "_sought": sought})
         for bit in reversed(range(self.count.bit_length())):
-            step = f"if(get(_cuts, {_SLICE} + {2**bit - 1}) < _key, {2**bit}, 0)"
+            step = f"if(get(_cuts, {_SLICE} + {2**bit - 1}) < _sought, {2**bit}, 0)"
             searched = searched.withColumn(_SLICE, F.expr(f"{_SLICE} + {step}"))
         return searched.select(rows.columns).withColumn(_SLICE, F.explode_outer(F.array(_SLICE)))
 

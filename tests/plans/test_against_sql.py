@@ -8,7 +8,8 @@ from importlib import import_module
 import pytest
 
 from tallyglass.cli import QUERIES
-from tests.comparison import assert_matches_sql, assert_scalable_plan
+from tallyglass.operators import running, skew, trimming
+from tests.comparison import assert_matches_sql, assert_rows, assert_scalable_plan
 
 USING_THE_STAGING_TABLE = ("epidemic.exploration_job", "epidemic.staged_coverage")
 
@@ -18,10 +19,19 @@ def sql_of(name: str) -> str | None:
     return getattr(import_module(f"tallyglass.plans.{study}.duckdb_sql"), query.upper(), None)
 
 
-@pytest.fixture(scope="module", params=["medium_data", "awkward_data", "empty_data"])
+def treat_tables_as_large(patch: pytest.MonkeyPatch) -> None:
+    """Slice every sort, broadcast no lookup and let even a few rows make a key hot."""
+    patch.setattr(running, "SMALL_TABLE_ROWS", 0)
+    patch.setattr(skew, "BROADCAST_BYTES", 0)
+    patch.setattr(skew, "SAMPLED_SHARE", 1.0)
+    patch.setattr(trimming, "SMALL_HISTOGRAM_ROWS", 0)
+
+
+@pytest.fixture(scope="module", params=["medium", "awkward", "awkward as if large", "empty"])
 def comparisons(request, spark):
     """The selected comparisons on one folder, run side by side because each is so small."""
-    data_dir, staging = request.getfixturevalue(request.param), threading.Lock()
+    folder, _, as_if_large = request.param.partition(" ")
+    data_dir, staging = request.getfixturevalue(f"{folder}_data"), threading.Lock()
 
     def compare(name: str) -> None:
         with staging if name in USING_THE_STAGING_TABLE else nullcontext():
@@ -31,7 +41,9 @@ def comparisons(request, spark):
 
     tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
     selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    with ThreadPoolExecutor(6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        if as_if_large:
+            treat_tables_as_large(patch)
         return {name: pool.submit(compare, name) for name in selected}
 
 
@@ -46,3 +58,10 @@ def test_result_without_sql_keeps_its_columns_on_any_input(spark, name, awkward_
     assert_scalable_plan(on_awkward)
     assert on_awkward.dtypes == on_empty.dtypes
     assert len(on_awkward.collect()) >= max(len(on_empty.collect()), 1)
+
+
+@pytest.mark.parametrize("name", ["video.high_views_model", "airline.dynamic_pricing"])
+def test_models_predict_the_same_when_tables_are_large(spark, monkeypatch, name, awkward_data):
+    expected = QUERIES[name](spark, awkward_data).collect()
+    treat_tables_as_large(monkeypatch)
+    assert_rows(QUERIES[name](spark, awkward_data), expected)

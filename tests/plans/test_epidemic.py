@@ -57,13 +57,6 @@ def test_tolls_compare_as_numbers_and_a_continent_gets_its_worst_country(spark):
     assert_rows(cases.continent_peak_deaths(reports), [("North", 10)])
 
 
-def test_coverage_is_the_same_when_locations_are_cut_into_slices(spark, awkward_data, either_size):
-    coverage = queries.vaccination_coverage(spark, awkward_data)
-    assert_matches_sql(coverage, duckdb_sql.VACCINATION_COVERAGE, awkward_data)
-    staged = queries.staged_coverage(spark, awkward_data)
-    assert_matches_sql(staged, duckdb_sql.STAGED_COVERAGE, awkward_data)
-
-
 def test_identical_pairs_take_successive_totals(spark):
     twice = table(spark, "case_reports", [report(1, population=10)] * 2)
     doses = table(spark, "vaccination_reports", [report(1, new_vaccinations="6")])

@@ -30,16 +30,6 @@ def test_sorted_reports(spark, awkward_data):
     assert_sorted(queries.length_segments(spark, awkward_data), "video_length_category")
 
 
-@pytest.mark.parametrize("either_size", ["sliced"], indirect=True)
-@pytest.mark.parametrize(
-    "name",
-    ["rank_within_creator", "engagement_by_segment", "segment_kruskal_screen", "length_rank_sums"],
-)
-def test_results_are_the_same_when_groups_are_sliced(spark, awkward_data, either_size, name):
-    result = getattr(queries, name)(spark, awkward_data)
-    assert_matches_sql(result, getattr(duckdb_sql, name.upper()), awkward_data)
-
-
 def test_reports_on_counts_never_read_the_captions(spark, small_data):
     for query in (queries.performance_scores, queries.metric_histograms, queries.creator_breakouts):
         assert "caption" not in physical_plan(query(spark, small_data), "formatted")
