@@ -37,10 +37,14 @@ class Folder:
 
     def publish_json(self, name: str, content: dict) -> None:
         """Add a JSON file in one step: readers see all of it or nothing."""
+        self.publish(name, json.dumps(content, indent=1, sort_keys=True).encode())
+
+    def publish(self, name: str, content: bytes) -> None:
+        """Add a file in one step, unless one of that name exists."""
         draft, final = self._child(f"_{uuid.uuid4().hex}"), self._child(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1, sort_keys=True).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
