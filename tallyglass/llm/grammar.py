@@ -74,6 +74,7 @@ class Grammar:
         last = np.searchsorted(self._starts, stop)
         symbols, places = self.sequence[first:last], self._starts[first:last] - start
         symbols, places = self._split_first(symbols, places)
+        symbols, places = symbols[places < len(ids)], places[places < len(ids)]
         lefts, rights = self.rules.T.astype(np.int32, order="C")
         left_sizes = _sizes(lefts, self.terminals, self.lengths)
         while len(symbols):
