@@ -43,7 +43,7 @@ IMPLIED_ENDS = {
 }
 
 # Words in a class, id or role.
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+CONTENT_WORDS = frozenset("article body content entry lead main post standfirst story text".split())
 ADVERT_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
 )

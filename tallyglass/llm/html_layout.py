@@ -1,21 +1,20 @@
 """What a page's structure says about each of its blocks."""
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
-from tallyglass.llm.html_blocks import HEADINGS, Cue, Element, Page
+from tallyglass.llm.html_blocks import HEADINGS, Block, Cue, Element, Page
 
 # The inputs of the block classifier, with their weights before any training.
 STARTING_WEIGHTS = {
-    "constant": -3.5,
-    "length": 1.5,
+    "constant": -9.0,
+    "length": 2.5,
     "link share": -8.0,
     "ends a sentence": 0.5,
-    "is running text": 1.0,
-    "is the headline": 10.0,
-    "is in the core": 3.5,
+    "is running text": 4.5,
+    "is the headline": 14.0,
+    "is in the core": 5.5,
     "precedes the headline": -4.0,
 }
 
@@ -24,17 +23,25 @@ SIBLING_TIE, COUSIN_TIE, NEIGHBOUR_TIE = 1.0, 0.4, 0.1
 
 TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 GROUPING_TAGS = frozenset("blockquote dl figure hgroup ol p table tbody thead tr ul".split())
+SECTION_HEADINGS = frozenset(["h1", "h2", "h3"])
 SENTENCE_ENDS = tuple('.!?…。！？"”»')
 
+# The lengths below which a block may be a mere label, and from which it counts as fully long.
+LABEL_LENGTH, FULL_LENGTH = 60, 400
+
 # A headline lies within so many blocks of the first prose of its article.
 HEADLINE_REACH = 4
 
+# Each sign that a container holds the article multiplies the weight of its prose by this.
+SIGN_FACTOR = 4
+
 
 class Layout:
     """A page's boilerplate regions, its headline, and its *core*: the element around the article.
 
     A block's *container* is the nearest element around it that holds other blocks too and is more
-    than a list, table or quotation.
+    than a list, table or quotation. The core grows from the container that looks most like the
+    article, and leaves out runs of *records* within it, such as unmarked comments or teasers.
     """
 
     def __init__(self, page: Page):
@@ -44,19 +51,25 @@ class Layout:
         self._article, self._container = {None: None}, {}
         self._read_markup(page)
         self.is_boilerplate = [block.element in self._boilerplate for block in page.blocks]
-        self._headline, self._core = self._find_core(page.elements[0])
+
+        self._top_headings = self._find_top_headings()
+        records = self._find_records(page)
+        seed, self._headline = self._find_seed(page, records)
+        self._core = self._article[seed] or self._with_sections(seed)
+        self._in_core = self._find_core_blocks(page, seed, records)
+        self._is_running = self._find_running_text(seed)
 
     def features(self) -> list[tuple[float, ...]]:
         """The classifier's inputs for each block, in the order of ``STARTING_WEIGHTS``."""
         return [
             (
                 1.0,
-                min(math.log(len(block.text), 200), 1.0),
+                min(len(block.text) / FULL_LENGTH, 1.0),
                 (block.linked / len(block.text)) ** 2,
                 block.text.endswith(SENTENCE_ENDS),
-                block.element.tag in TEXT_TAGS,
+                self._is_running[number],
                 number == self._headline,
-                self._core.first <= number < self._core.end,
+                self._in_core[number],
                 number < self._headline,
             )
             for number, block in enumerate(self.blocks)
@@ -69,16 +82,16 @@ class Layout:
         for number, block in enumerate(self.blocks):
             if not self._core.first <= number < self._core.end:
                 yield number, number == self._headline
-            elif not self.is_boilerplate[number] and 2 * block.linked < len(block.text):
+            elif self._in_core[number] and self._is_running[number] and not _is_link(block):
                 yield number, True
 
     def ties(self) -> Iterator[tuple[int, int, float]]:
-        """Edges from each block to the one before it, and to its last sibling across any insert."""
+        """Edges from each block to the one before it, and to its last sibling of the same kind."""
         last_sibling = {}
         for number, block in enumerate(self.blocks):
             container = self._container[block.element]
-            sibling = last_sibling.get((container, self.is_boilerplate[number]))
-            last_sibling[container, self.is_boilerplate[number]] = number
+            kind = container, self.is_boilerplate[number], self._is_running[number]
+            sibling, last_sibling[kind] = last_sibling.get(kind), number
             if sibling is not None:
                 yield sibling, number, SIBLING_TIE
             if number and sibling != number - 1:
@@ -89,7 +102,10 @@ class Layout:
 
     def _read_markup(self, page: Page) -> None:
         """Hand cues down the tree. Parents come before their children."""
-        holds = {tag: _holders(page, tag) for tag in ("main", "article", "h1")}
+        holds = {
+            tag: _holders(element for element in page.elements if element.tag == tag)
+            for tag in ("main", "article", "h1")
+        }
         for element in page.elements:
             parent, cue = element.parent, element.cue
             self._article[element] = element if element.tag == "article" else self._article[parent]
@@ -100,8 +116,10 @@ class Layout:
             if cue is Cue.CONTENT or parent in self._content:
                 self._content.add(element)
             is_part = element.end - element.first <= 1 or element.tag in GROUPING_TAGS
-            is_part = parent and (is_part or cue is Cue.HEADER) and element.tag != "article"
-            self._container[element] = self._container[parent] if is_part else element
+            is_part = is_part and parent and element.tag not in ("article", "main")
+            is_region = element.tag in ("div", "section") and not parent.parent
+            is_merged = is_part and not is_region
+            self._container[element] = self._container[parent] if is_merged else element
 
     def _wraps(self, element: Element, holds: dict[str, set[Element]]) -> bool:
         """Whether a cue is void: sites wrap whole pages in a form or a 'content-sidebar' div."""
@@ -109,58 +127,108 @@ class Layout:
             return True
         prose = self._prose_before[element.end] - self._prose_before[element.first]
         share = prose / max(self._prose_before[-1], 1)
-        if element.tag == "form" and share > 0.9 and prose > 500:
+        if element.tag == "form" and share > 0.9 and prose > FULL_LENGTH:
             return True
         return element.tag in ("div", "form", "section") and share > 0.5 and element in holds["h1"]
 
-    def _find_core(self, root: Element) -> tuple[int, Element]:
-        """The number of the headline, or -1, and the core.
-
-        The core grows from the container with the most prose of its own. Content cues and a top
-        heading just before that prose each count threefold in a container's favour.
-        """
-        headings, prose, opening = defaultdict(set), defaultdict(int), {}
+    def _find_top_headings(self) -> set[int]:
+        """The numbers of the headings of the highest level outside boilerplate."""
+        levels = defaultdict(set)
         for number, block in enumerate(self.blocks):
-            if self.is_boilerplate[number]:
+            if block.element.tag in SECTION_HEADINGS and not self.is_boilerplate[number]:
+                levels[block.element.tag].add(number)
+        return levels[min(levels, default=None)]
+
+    def _find_records(self, page: Page) -> set[Element]:
+        """Containers that open with a label, such as an author, next to others of their kind."""
+        headed = _holders(self.blocks[number].element for number in self._top_headings)
+        runs = defaultdict(list)
+        for element in page.elements[1:]:
+            if self._container[element] is element and element.end - element.first > 1:
+                first = self.blocks[element.first]
+                is_section = first.element.tag in SECTION_HEADINGS or element.tag == "section"
+                if _is_label(first) and not is_section and element not in headed:
+                    runs[element.parent, element.tag, first.element.tag].append(element)
+        return {element for run in runs.values() if len(run) > 1 for element in run}
+
+    def _find_seed(self, page: Page, records: set[Element]) -> tuple[Element, int]:
+        """The container whose own prose weighs most, and the number of its headline or -1."""
+        prose, opening, headed, is_headed = Counter(), {}, set(), False
+        for number, block in enumerate(self.blocks):
+            is_headed = is_headed or number in self._top_headings
+            if self.is_boilerplate[number] or block.element.tag in HEADINGS or _is_link(block):
                 continue
-            if block.element.tag in HEADINGS:
-                headings[block.element.tag].add(number)
-            elif 2 * block.linked < len(block.text):
-                prose[self._container[block.element]] += len(block.text) - block.linked
-                opening.setdefault(self._container[block.element], number)
-        top_level = min(headings, default=None)
-
-        def headline_of(container: Element) -> int:
-            start = opening[container]
-            nearby = [*range(start - 1, start - 1 - HEADLINE_REACH, -1)]
-            if top_level == "h1":
-                nearby += range(start, min(start + 1 + HEADLINE_REACH, container.end))
-            return next((number for number in nearby if number in headings[top_level]), -1)
-
-        def merit(container: Element) -> int:
-            cues = headline_of(container) >= 0, container in self._content, self._article[container]
-            return prose[container] * 3 ** sum(map(bool, cues))
+            container = self._container[block.element]
+            prose[container] += len(block.text) - block.linked
+            opening.setdefault(container, number)
+            if is_headed:
+                headed.add(container)
+                is_headed = _is_label(block)
+
+        def weight(container: Element) -> float:
+            signs = (container in headed) + (container in self._content)
+            signs += bool(self._article[container]) + (container.first in self._top_headings)
+            return prose[container] * SIGN_FACTOR ** (signs - (container in records))
 
         if not prose:
-            return min(headings[top_level], default=-1), root
-        seed = max(prose, key=merit)
-        headline = headline_of(seed)
-        return headline, self._article[seed] or self._with_sections(seed, headline)
+            return page.elements[0], min(self._top_headings, default=-1)
+        seed = max(prose, key=weight)
+        return seed, self._find_headline(seed, opening[seed])
+
+    def _find_headline(self, seed: Element, opening: int) -> int:
+        """The top heading just before the seed's first prose, or an ``h1`` of its own just after.
 
-    def _with_sections(self, seed: Element, headline: int) -> Element:
+        A seed that has a heading of its own takes no other from a different part of the page.
+        """
+        has_own = self.blocks[seed.first].element.tag in HEADINGS
+        for number in range(opening - 1, opening - 1 - HEADLINE_REACH, -1):
+            if number in self._top_headings:
+                container = self._container[self.blocks[number].element]
+                if number >= seed.first or not has_own or container is seed.parent:
+                    return number
+        later = range(opening, min(opening + HEADLINE_REACH, seed.end))
+        tops = (number for number in later if number in self._top_headings)
+        return next((number for number in tops if self.blocks[number].element.tag == "h1"), -1)
+
+    def _with_sections(self, seed: Element) -> Element:
         """Widen a seed that is one of several sections under the headline."""
-        if not seed.parent or seed.first <= headline < seed.end:
+        if not seed.parent or not seed.parent.first <= self._headline < seed.first:
             return seed
-        is_headed = self.blocks[seed.first].element.tag in HEADINGS
-        return seed.parent if seed.tag == "section" or (is_headed and seed.parent.parent) else seed
+        is_section = seed.tag == "section" or self.blocks[seed.first].element.tag in HEADINGS
+        return seed.parent if is_section else seed
+
+    def _find_core_blocks(self, page: Page, seed: Element, records: set[Element]) -> list[bool]:
+        apart = (records | {record.parent for record in records}) - _holders([seed])
+        inside = {self._core}
+        for element in page.elements:
+            if element.parent in inside and not (element in apart or element in self._boilerplate):
+                inside.add(element)
+        return [block.element in inside for block in self.blocks]
+
+    def _find_running_text(self, seed: Element) -> list[bool]:
+        """Whether each block has a tag meant for text, or the one that most of the seed uses."""
+        sizes = Counter()
+        for number in range(seed.first, seed.end):
+            block = self.blocks[number]
+            sizes[block.element.tag] += len(block.text) * self._in_core[number]
+        tags = TEXT_TAGS | {max(sizes, key=sizes.get, default="p")}
+        elements = (block.element for block in self.blocks)
+        return [each.tag in tags or each is seed or each.cue is Cue.CONTENT for each in elements]
+
+
+def _is_link(block: Block) -> bool:
+    return 2 * block.linked >= len(block.text)
+
+
+def _is_label(block: Block) -> bool:
+    return len(block.text) < LABEL_LENGTH and not block.text.endswith(SENTENCE_ENDS)
 
 
-def _holders(page: Page, tag: str) -> set[Element]:
-    """The elements that are or hold an element with this tag."""
+def _holders(elements: Iterable[Element]) -> set[Element]:
+    """The elements and all that are around them."""
     found = set()
-    for element in page.elements:
-        if element.tag == tag:
-            while element and element not in found:
-                found.add(element)
-                element = element.parent
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
     return found
