@@ -75,28 +75,30 @@ def fit(
     labels: DataFrame,
     *,
     prior: float | None = None,
-    max_labelled: int = 30_000,
+    max_confirmed: int = 5000,
     max_unlabelled: int = 30_000,
     max_terms: int = 4096,
 ) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    The model is fitted on at most ``max_labelled`` labelled documents and ``max_unlabelled`` ones
-    drawn from the whole corpus. A label of 1 confirms a document. Labels of 0 serve only to
-    estimate ``prior``, the toxic share of the corpus; without any it is ``DEFAULT_PRIOR``. Copies
-    of a text count once, with the label that most of them have, and a tie confirms. Null labels,
-    null ids and labels of unknown documents are ignored. With no confirmed text, all scores are 0.
+    A label of 1 confirms a document. Labels of 0 serve only to measure ``prior``, the toxic share
+    of all labelled texts; without any it is ``DEFAULT_PRIOR``. The model is fitted on at most
+    ``max_confirmed`` confirmed texts and ``max_unlabelled`` ones drawn from the whole corpus.
+
+    Copies of a text count once, with the label that most of them have, and a tie confirms. Null
+    labels, null ids and labels of unknown documents are ignored. With no confirmed text, all scores
+    are 0.
     """
-    sample = _sample(docs, labels, max_labelled, max_unlabelled)
-    is_example = F.col("toxic") | F.col("is_drawn")
-    counts = F.count("toxic"), F.count_if("toxic"), F.count_if("is_drawn"), F.count_if(is_example)
-    labelled, confirmed, drawn, example_count = sample.agg(*counts).first()
-    if not confirmed or not drawn:
+    docs = docs.select("doc_id", tasks.text_or_empty("text").alias("text")).dropna()
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
+    texts = _distinct_texts(docs, labels)
+    labelled, toxic = texts.agg(F.count("toxic"), F.count_if("toxic")).first()
+    if not toxic:
         return ToxicityModel()
-    prior = prior or (confirmed / labelled if confirmed < labelled else DEFAULT_PRIOR)
+    prior = prior or (toxic / labelled if toxic < labelled else DEFAULT_PRIOR)
 
-    examples = sample.where(is_example).fillna({"toxic": False})
-    terms = _telling_terms(examples, confirmed / example_count, max_terms)
+    examples = _sample(docs, texts, max_confirmed, max_unlabelled)
+    terms = _telling_terms(examples, max_terms)
     rows = tasks.with_computed(examples, "inputs", partial(_inputs, terms), F.col("text"), _INPUTS)
     table = rows.drop("text").toArrow().sort_by("text_hash")
     flags = (table[name].to_numpy() for name in ("toxic", "is_drawn"))
@@ -110,31 +112,26 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_labelled: int, max_drawn: int) -> DataFrame:
-    """Distinct texts with their label, if any, and whether they were drawn from the corpus.
+def _distinct_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The hash of each distinct text, and whether it is toxic if that is known."""
+    votes = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("toxic"))
+    voted = docs.select("doc_id", "text_hash").distinct().join(votes, "doc_id", "left")
+    return stage(voted.groupBy("text_hash").agg((F.avg("toxic") >= 0.5).alias("toxic")))
 
-    A clean text that was not drawn is only counted, so its content is left behind.
-    """
-    known = docs.select("doc_id").dropna()
-    judged = labels.select("doc_id", F.col("toxic").cast("int")).dropna().distinct()
-    labelled = bounded_sample(judged.join(known.distinct(), "doc_id"), "doc_id", max_labelled)
-    drawn = bounded_sample(known, "doc_id", max_drawn).withColumn("is_drawn", F.lit(True))
-    chosen = labelled.unionByName(drawn, allowMissingColumns=True)
-    texts = docs.select("doc_id", tasks.text_or_empty("text").alias("text"))
-    needed_text = F.when(F.col("is_drawn") | (F.col("toxic") > 0), F.col("text"))
-    return stage(
-        texts.join(F.broadcast(chosen), "doc_id")
-        .groupBy(F.xxhash64("text").alias("text_hash"))
-        .agg(
-            F.min(needed_text).alias("text"),
-            (F.avg("toxic") >= 0.5).alias("toxic"),
-            (F.count("is_drawn") > 0).alias("is_drawn"),
-        )
-    )
-
-
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> tuple[str, ...]:
+
+def _sample(docs: DataFrame, texts: DataFrame, max_confirmed: int, max_drawn: int) -> DataFrame:
+    """Distinct texts, marked as taken from the confirmed ones, from all, or both."""
+    confirmed = bounded_sample(texts.where("toxic"), "text_hash", max_confirmed)
+    drawn = bounded_sample(texts.withColumn("toxic", F.lit(False)), "text_hash", max_drawn)
+    roles = F.max("toxic").alias("toxic"), F.max(~F.col("toxic")).alias("is_drawn")
+    chosen = confirmed.union(drawn).groupBy("text_hash").agg(*roles)
+    sample = docs.drop("doc_id").join(F.broadcast(chosen), "text_hash")
+    return stage(sample.dropDuplicates(["text_hash"]))
+
+
+def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
     """The terms that lean most clearly towards the confirmed texts."""
+    (toxic_share,) = examples.agg(F.avg(F.col("toxic").cast("int"))).first()
     counts = tasks.map_batches(examples, _count_texts, "term string, toxic long, texts long")
     seen, expected = F.sum("toxic"), F.sum("texts") * toxic_share
     leans = (seen >= 2) & (seen > F.least(2 * expected, (expected + F.sum("texts")) / 2))

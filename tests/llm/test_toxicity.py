@@ -31,7 +31,7 @@ def corpus(spark):
 @pytest.fixture(scope="module")
 def confirmed(spark):
     """A fifth of the toxic documents, one of them twice, and labels that say nothing."""
-    return labels(spark, [(n, 1) for n in range(0, 200, 5)] + [(0, 1), (1, None), (None, 1), (-7, 1)])
+    return labels(spark, [(n, 1) for n in [*range(0, 200, 5), 0, None, -7]] + [(1, None)])
 
 
 def rejected(model, docs):
@@ -46,7 +46,7 @@ def test_the_prior_uncovers_the_toxic_documents_among_the_unlabelled(corpus, con
 
 def test_a_bounded_sample_suffices_and_a_crowd_of_copies_counts_once(spark, corpus, confirmed):
     crowded = corpus.union(documents(spark, [(n, text_of(0)) for n in range(1000, 1500)]))
-    model = toxicity.fit(crowded, confirmed, prior=0.2, max_labelled=30, max_unlabelled=600)
+    model = toxicity.fit(crowded, confirmed, prior=0.2, max_confirmed=30, max_unlabelled=600)
     assert len(rejected(model, corpus) ^ set(range(0, 1000, 5))) <= 10
 
 
