@@ -24,7 +24,8 @@ def prose(seed: int, words: int) -> str:
     """Invented words that differ from seed to seed."""
     chance = random.Random(seed)
     syllables = "ka lo mi ren tu sa vel or in the".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    sizes = (chance.randint(1, 3) for _ in range(words))
+    return " ".join("".join(chance.choices(syllables, k=size)) for size in sizes)
 
 
 # Made up for the tests, and awkward on purpose.

@@ -51,7 +51,7 @@ def test_odd_vectors_link_with_nothing(spark):
     alone = [(n, vector, 1) for n, vector in enumerate([*UNUSABLE, [], [0.0, 0.0]] * 2)]
     alone += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1)]
     alone += [(None, [1.0, 0.0], 1)]
-    linked = [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [1e300, 0.0], 1), (32, [1e-300, 0.0], 1)]
+    linked = [(n, [x, 0.0], 1) for n, x in ((30, 1.0), (30, 1.0), (31, 1e300), (32, 1e-300))]
     assert_rows(
         embedding_dedup.near_duplicates(embeddings(spark, alone + linked)),
         [(n, 0, n, True) for n, _, _ in alone] + [(n, 3, 30, n == 30) for n, _, _ in linked],
@@ -85,8 +85,8 @@ def test_bitmap_arithmetic_finds_the_top_rows(rows, attributes, spread, seed):
 
 def plain_search(rows, k):
     codes = {n: [math.floor(256 * x) for x in vector] for n, vector, _ in rows}
-    for query in codes:
-        scores = {n: sum(a * b for a, b in zip(codes[query], codes[n])) for n in codes if n != query}
+    for query, own in codes.items():
+        scores = {n: sum(a * b for a, b in zip(own, codes[n])) for n in codes if n != query}
         best = sorted(scores, key=lambda n: (-scores[n], n))[:k]
         yield from ((query, rank, n, scores[n]) for rank, n in enumerate(best, start=1))
 
@@ -94,7 +94,7 @@ def plain_search(rows, k):
 @pytest.mark.parametrize("k", [3, 500])
 def test_search_across_blocks_with_ties_and_odd_vectors(spark, k):
     odd = [[], [0.0], [-0.001], [1e7, -1e6], [-1e7, 3e6], [2.5] * 40]
-    rows = clusters((60, 0), (90, 1)) + [(-n, vector, None) for n, vector in enumerate(odd, start=1)]
+    rows = clusters((60, 0), (90, 1)) + [(-n, vector, None) for n, vector in enumerate(odd, 1)]
     left_out = [(900 + n, vector, 1) for n, vector in enumerate([*UNUSABLE, [1e30]])]
     vectors = top_k.quantise(embeddings(spark, [*rows, *rows[:9], *left_out, (None, [1.0], 1)]))
     found = top_k.search(top_k.build_index(vectors, block_rows=40), vectors, k, block_rows=70)

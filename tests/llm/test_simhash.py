@@ -43,7 +43,7 @@ def test_words_within_two_bits_share_an_index():
         assert (own[:, :, None] == other[:, None, :]).any(axis=(1, 2)).all()
 
 
-@pytest.mark.parametrize("value", [0, 2**64 - 1, *(random.Random(n).getrandbits(64) for n in "abc")])
+@pytest.mark.parametrize("value", [0, 2**64 - 1, *map(random.Random(0).getrandbits, [64] * 3)])
 def test_every_fingerprint_within_three_bits_shares_a_key(value):
     flips = [sum(1 << b for b in bits) for n in range(4) for bits in combinations(range(64), n)]
     keys = simhash.fuzzy_keys(pa.array([signed(value ^ flip) for flip in flips]))
@@ -54,7 +54,7 @@ def test_every_fingerprint_within_three_bits_shares_a_key(value):
 @pytest.mark.parametrize("distance", [1, 3])
 def test_a_crowd_of_close_fingerprints_is_linked_exactly(spark, distance):
     chance = random.Random(1)
-    crowd = {sum(1 << b for b in chance.sample(range(64), chance.randint(1, 5))) for _ in range(400)}
+    crowd = {sum(1 << bit for bit in chance.sample(range(64), 1 + n % 5)) for n in range(400)}
     prints = dict(enumerate(map(signed, crowd)))
     rows = frame(spark, "id long, fingerprint long", list(prints.items()))
     links = simhash.link_fingerprints(rows, distance, block_rows=32).collect()
