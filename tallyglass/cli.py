@@ -40,7 +40,7 @@ JOBS = _public_functions(
     stream=stream_jobs,
 )
 WRITERS = {"parquet": write_table, "csv": write_csv}
-JOB_OPTIONS = ("titles", "month", "infer", "every")
+JOB_OPTIONS = ("titles", "month", "infer", "history", "every")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -70,8 +70,12 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = JOBS[arguments.name]
     options = {name: value for name in JOB_OPTIONS if (value := getattr(arguments, name))}
-    if unknown := options.keys() - inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if unknown := options.keys() - parameters:
         raise SystemExit(f"{arguments.name} does not take --{min(unknown)}")
+    required = {name for name, each in parameters.items() if each.default is each.empty}
+    if missing := required.intersection(JOB_OPTIONS) - options.keys():
+        raise SystemExit(f"{arguments.name} needs --{min(missing)}")
     return job(spark, arguments.source, arguments.output_dir, **options)
 
 
@@ -106,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--titles", nargs="+", help="the songs that the music study picks out")
     job.add_argument("--month", help="the one month of the flight mart to rebuild, as YYYY-MM")
     job.add_argument("--infer", action="store_true", help="infer the columns of a video CSV")
+    job.add_argument("--history", help="the data folder whose videos are the scoring baseline")
     job.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
     job.set_defaults(run=_run_job)
     return parser

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.functions.dates import month_text
@@ -15,8 +15,9 @@ from tallyglass.sources.tables import write_partitioned_table, write_table
 MART = "flight_mart"
 MONTH = "departure_month"
 
-DAILY_TOTALS_SCHEMA = """
-    date date, booking_count bigint, total_amount bigint, last_recorded_at timestamp_ntz"""
+# A day keeps what each quarter of arrival added to it, so that a quarter can be counted anew.
+TOTALS = "booking_count bigint, total_amount bigint, last_recorded_at timestamp_ntz"
+DAILY_TOTALS_SCHEMA = f"date date, {TOTALS}, by_quarter array<struct<quarter string, {TOTALS}>>"
 
 
 def flight_mart(
@@ -51,35 +52,35 @@ def daily_totals_table(spark: SparkSession, output_dir: str) -> MergedTable:
     return MergedTable(spark, f"{output_dir}/daily_totals", DAILY_TOTALS_SCHEMA)
 
 
-def merge_bookings(batch: str, bookings: DataFrame, output_dir: str) -> None:
-    """Add a batch of bookings to their own days, however old, unless the batch is already done.
+def load_bookings(bookings: DataFrame, output_dir: str) -> DataFrame:
+    """Merge the quarters of arrival that are new or have changed, and return the daily totals.
 
-    Bookings without a readable day are set aside first, in a folder that a retry replaces.
+    A quarter replaces whatever it added before, so the load may run at any time, and as often as
+    wanted. One that the source no longer has stays counted. Bookings without a readable day are set
+    aside first, in a folder per quarter.
     """
     table = daily_totals_table(bookings.sparkSession, output_dir)
-    if batch in table.batches():
-        return
-    write_batch(bookings.where(booking_day().isNull()), f"{output_dir}/undated", batch)
-    singly = dated_bookings(bookings).select(
-        "date",
-        F.lit(1).alias("booking_count"),
-        "total_amount",
-        F.col("recorded_at").alias("last_recorded_at"),
-    )
-    table.merge(batch, singly, _add_up_days)
+    for batch, rows in quarterly_batches(bookings, "recorded_at"):
+        if not table.has(batch):
+            write_batch(rows.where(booking_day().isNull()), f"{output_dir}/undated", batch.name)
+            table.replace(batch, _with_quarter(table.read(), batch.name, rows))
+    return table.read().drop("by_quarter")
 
 
-def load_bookings(bookings: DataFrame, output_dir: str) -> DataFrame:
-    """Merge the quarters of arrival that are not done yet, and return the daily totals."""
-    table = daily_totals_table(bookings.sparkSession, output_dir)
-    for batch, rows in quarterly_batches(bookings, "recorded_at", skip=table.batches()):
-        merge_bookings(batch, rows, output_dir)
-    return table.read()
+def _with_quarter(daily: DataFrame, quarter: str, bookings: DataFrame) -> DataFrame:
+    """The daily totals, with these bookings as all that arrived in the quarter."""
+    singly = dated_bookings(bookings).withColumns(
+        {"booking_count": F.lit(1), "last_recorded_at": F.col("recorded_at")}
+    )
+    own = singly.groupBy("date", F.lit(quarter).alias("quarter")).agg(*_totals())
+    others = daily.select("date", F.inline("by_quarter")).where(F.col("quarter") != quarter)
+    shares = F.collect_list(F.struct(own.drop("date").columns)).alias("by_quarter")
+    return others.unionByName(own).groupBy("date").agg(*_totals(), shares)
 
 
-def _add_up_days(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("date").agg(
+def _totals() -> list[Column]:
+    return [
         F.sum("booking_count").alias("booking_count"),
         sum_or_zero("total_amount").alias("total_amount"),
         F.max("last_recorded_at").alias("last_recorded_at"),
-    )
+    ]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.plans.epidemic.cases import current_reports, with_integer_counts
-from tallyglass.sources.batches import quarterly_batches
+from tallyglass.sources.batches import Batch, quarterly_batches
 from tallyglass.sources.merged import MergedTable, by_month
 
 CURRENT_REPORTS_SCHEMA = """
@@ -18,14 +18,15 @@ def current_reports_table(spark: SparkSession, output_dir: str) -> MergedTable:
     return MergedTable(spark, path, CURRENT_REPORTS_SCHEMA, by_month("date"))
 
 
-def merge_reports(table: MergedTable, batch: str, cases: DataFrame) -> set[str]:
+def merge_reports(table: MergedTable, batch: Batch, cases: DataFrame) -> set[str]:
     """Merge one batch and return the months it is on. An older report never replaces a newer."""
     return table.merge(batch, with_integer_counts(cases), current_reports)
 
 
 def upsert_reports(cases: DataFrame, output_dir: str) -> DataFrame:
-    """Merge the quarters of filing that are not done yet, and return the table."""
+    """Merge the quarters of filing that are new or have changed, and return the table."""
     table = current_reports_table(cases.sparkSession, output_dir)
-    for batch, rows in quarterly_batches(cases, "reported_at", skip=table.batches()):
-        merge_reports(table, batch, rows)
+    for batch, rows in quarterly_batches(cases, "reported_at"):
+        if not table.has(batch):
+            merge_reports(table, batch, rows)
     return table.read()

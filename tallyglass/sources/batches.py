@@ -1,7 +1,8 @@
 """Cutting a table into batches by time of arrival, and tables that only ever gain batches."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +12,30 @@ from tallyglass.sources.files import Folder
 from tallyglass.sources.tables import inline_table, write_table
 
 
-def quarterly_batches(
-    rows: DataFrame, arrived_at: str, skip: Collection[str] = ()
-) -> Iterator[tuple[str, DataFrame]]:
-    """Yield a name such as '2023Q1' and the rows of each calendar quarter, oldest first.
+class Batch(NamedTuple):
+    """A part of a table's input, such as a quarter or a stream, and the state that it is in."""
 
-    Quarters named in ``skip`` are left out. Each batch is a range filter on ``arrived_at``, so the
-    Parquet reader passes over the other quarters' data.
+    name: str
+    version: str
+
+
+def quarterly_batches(rows: DataFrame, arrived_at: str) -> Iterator[tuple[Batch, DataFrame]]:
+    """Yield each calendar quarter, named like '2023Q1', and its rows, oldest first.
+
+    A quarter's version is its row count and a checksum of its rows, so any change gives it a new
+    one. Its rows are a range filter on ``arrived_at``, which lets Parquet pass over the others.
     """
     arrival = F.col(arrived_at)
-    starts = [row[0] for row in rows.select(F.trunc(arrival, "quarter")).distinct().collect()]
-    if None in starts:
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(19,0)")
+    quarters = rows.groupBy(F.trunc(arrival, "quarter")).agg(F.count("*"), F.sum(row_hash))
+    versions = {start: f"{count} rows, {checksum}" for start, count, checksum in quarters.collect()}
+    if None in versions:
         raise ValueError(f"Rows without {arrived_at} belong to no batch")
-    for start in sorted(starts):
+    for start, version in sorted(versions.items()):
         quarter = (start.month + 2) // 3
         end = date(start.year + quarter // 4, quarter % 4 * 3 + 1, 1)
-        if (name := f"{start.year}Q{quarter}") not in skip:
-            yield name, rows.where((arrival >= midnight(start)) & (arrival < midnight(end)))
+        within = (arrival >= midnight(start)) & (arrival < midnight(end))
+        yield Batch(f"{start.year}Q{quarter}", version), rows.where(within)
 
 
 def write_batch(rows: DataFrame, path: str, batch: str) -> None:

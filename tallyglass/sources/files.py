@@ -27,6 +27,10 @@ class Folder:
         _, *names = f",{listed[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._child(name))
+
     def read_json(self, name: str) -> dict:
         """The content of a JSON file in the folder."""
         stream = self._files.open(self._child(name))
@@ -50,6 +54,10 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was published by another writer")
 
+    def discard(self) -> None:
+        """Remove a folder that this run made."""
+        self._files.delete(self._path, True)
+
     def discard_on_exit(self) -> None:
         """Have a scratch folder that this run made removed when the application ends."""
         self._files.deleteOnExit(self._path)

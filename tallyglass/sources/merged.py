@@ -1,25 +1,32 @@
-"""A Parquet table that takes in named batches, each exactly once and all or nothing.
+"""Parquet tables that take in batches, each exactly once and all or nothing.
 
-A batch rewrites only the partitions it touches, into a new folder under ``data/``. It then
-publishes one file under ``batches/`` that says which folder holds each partition from now on.
-That file both commits the batch and records that it is done, so a run that stops earlier leaves
-the table as it was and can simply be repeated. There must be one writer at a time.
+A batch writes a new folder under ``data/``. It then publishes one file under ``batches/`` that says
+which folders make up the table from now on. That file both commits the batch and records that it
+is done, so a run that stops earlier leaves the table as it was and can simply be repeated. There
+must be one writer at a time.
+
+A writer removes the folders that it wrote itself once ``KEPT_VERSIONS`` commits in a row have done
+without them, so a reader has that many batches to finish. Folders of earlier runs always stay.
 """
 
+import threading
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import or_zero
+from tallyglass.sources.batches import Batch
 from tallyglass.sources.files import Folder
 from tallyglass.sources.tables import inline_table
 
 PARTITION = "part"
 WHOLE = "all"
 MONTH_PARTITIONS = 24
+KEPT_VERSIONS = 10
+LAYERS_PER_MERGE = 8
 
 Reduce = Callable[[DataFrame], DataFrame]
 
@@ -32,35 +39,73 @@ def by_month(day: str) -> Column:
     return or_zero(F.pmod(12 * F.year(day) + F.month(day), F.lit(MONTH_PARTITIONS)))
 
 
-@dataclass(frozen=True, eq=False)
-class MergedTable:
-    """A table at ``path`` with the given schema.
+class _CommittedTable:
+    """The commits of a table at ``path``. Each maps the names of the table's parts to folders."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._log = Folder(spark, f"{path}/batches")
+        self._next_commit = max(len(self._log.names()) - 1, 0)
+        self._last = {"folders": {}, "versions": {}}
+        self._catching_up = threading.Lock()
+        self._own_folders: set[str] = set()
+        self._recently_used: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
+
+    def has(self, batch: Batch) -> bool:
+        """Whether this is the version of the batch that the table took in last."""
+        return self._latest()["versions"].get(batch.name) == batch.version
+
+    def _latest(self) -> dict:
+        """The last commit. The log is listed once; later commits are found by their numbers."""
+        with self._catching_up:
+            while self._log.holds(name := self._next_name()):
+                self._last, self._next_commit = self._log.read_json(name), self._next_commit + 1
+            return self._last
+
+    def _next_name(self) -> str:
+        return f"{self._next_commit:010d}.json"
+
+    def _commit(self, batch: Batch, folders: dict[str, str]) -> None:
+        versions = self._last["versions"] | {batch.name: batch.version}
+        self._log.publish_json(self._next_name(), {"folders": folders, "versions": versions})
+        self._recently_used.append(set(folders.values()))
+        for folder in self._own_folders.difference(*self._recently_used):
+            Folder(self.spark, self._data(folder)).discard()
+            self._own_folders.remove(folder)
+
+    def _new_folder(self) -> str:
+        self._own_folders.add(folder := uuid.uuid4().hex)
+        return folder
+
+    def _data(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return inline_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._data, folders))
+
+
+class MergedTable(_CommittedTable):
+    """A table in which a batch rewrites the partitions that it touches.
 
     ``partition`` gives each row a small non-null integer. Without it a merge rewrites the whole
     table, which suits a summary.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    partition: Column | None = None
-
-    def batches(self) -> list[str]:
-        """The names of the batches that are done, oldest first."""
-        return [name.partition("_")[2].removesuffix(".json") for name in self._log().names()]
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
+    ):
+        super().__init__(spark, path, schema)
+        self.partition = partition
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        paths = [
-            f"{self.path}/data/{folder}/{PARTITION}={partition}"
-            for partition, folder in self._current_folders().items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return inline_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        folders = self._latest()["folders"]
+        wanted = (name for name in folders if partitions is None or name in partitions)
+        return self._read([f"{folders[name]}/{PARTITION}={name}" for name in wanted])
 
-    def merge(self, batch: str, changes: DataFrame, combine: Reduce) -> set[str]:
+    def merge(self, batch: Batch, changes: DataFrame, combine: Reduce) -> set[str]:
         """Fold ``changes`` into the table, and return the partitions they belong to.
 
         ``combine`` gets those partitions' rows together with the changes, whose missing columns
@@ -70,15 +115,15 @@ class MergedTable:
         if self.partition is not None:
             touched = {str(row[0]) for row in changes.select(self.partition).distinct().collect()}
         together = self.read(touched).unionByName(changes, allowMissingColumns=True)
-        self._commit(batch, combine(together), touched)
+        self._rewrite(batch, combine(together), touched)
         return touched
 
-    def replace(self, batch: str, rows: DataFrame) -> None:
+    def replace(self, batch: Batch, rows: DataFrame) -> None:
         """Make ``rows`` the content of an undivided table."""
-        self._commit(batch, rows.hint("rebalance"), {WHOLE})
+        self._rewrite(batch, rows.hint("rebalance"), {WHOLE})
 
     def refresh(
-        self, batch: str, source: "MergedTable", changed: Collection[str], summarise: Reduce
+        self, batch: Batch, source: "MergedTable", changed: Collection[str], summarise: Reduce
     ) -> None:
         """Update an undivided summary of ``source``, reading only its ``changed`` partitions.
 
@@ -87,20 +132,16 @@ class MergedTable:
         unchanged = self.read().where(~source.partition.cast("string").isin(*changed))
         self.replace(batch, unchanged.unionByName(summarise(source.read(changed))))
 
-    def _commit(self, batch: str, rows: DataFrame, partitions: set[str]) -> None:
+    def _rewrite(self, batch: Batch, rows: DataFrame, partitions: set[str]) -> None:
         """Make ``rows`` the whole content of ``partitions``, unless the batch is already done."""
-        done = self.batches()
-        if batch in done:
+        if self.has(batch):
             return
-        current = self._current_folders()
+        current = self._latest()["folders"]
         folders = {name: folder for name, folder in current.items() if name not in partitions}
-        if partitions:
-            folders |= self._write(rows)
-        self._log().publish_json(f"{len(done):010d}_{batch}.json", folders)
+        self._commit(batch, folders | self._write(rows) if partitions else folders)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = uuid.uuid4().hex
-        path = f"{self.path}/data/{folder}"
+        path = self._data(folder := self._new_folder())
         if self.partition is None:
             rows.write.parquet(f"{path}/{PARTITION}={WHOLE}")
         else:
@@ -109,10 +150,34 @@ class MergedTable:
         written = Folder(self.spark, path).names()
         return {name.removeprefix(f"{PARTITION}="): folder for name in written}
 
-    def _current_folders(self) -> dict[str, str]:
-        log = self._log()
-        names = log.names()
-        return log.read_json(names[-1]) if names else {}
 
-    def _log(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/batches")
+class LayeredTable(_CommittedTable):
+    """A table in which a batch writes only its changes, which ``combine`` resolves on reading.
+
+    Whenever ``LAYERS_PER_MERGE`` layers of one generation have piled up, they are combined into one
+    of the next. Both the layers and the rewrites of a row thus grow with the log of the batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Reduce):
+        super().__init__(spark, path, schema)
+        self._combine = combine
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._combine(self._read(list(self._latest()["folders"].values())))
+
+    def add(self, batch: Batch, changes: DataFrame) -> None:
+        """Add a batch unless it is done. Either way ``changes`` are computed exactly once."""
+        if self.has(batch):
+            changes.write.format("noop").mode("append").save()
+            return
+        layers, absorbed, generation = dict(self._latest()["folders"]), [], 0
+        while True:
+            peers = [name for name in layers if name.startswith(f"{generation}.")]
+            if len(peers) < LAYERS_PER_MERGE - 1:
+                break
+            absorbed += map(layers.pop, peers)
+            generation += 1
+        layers[f"{generation}.{len(peers)}"] = folder = self._new_folder()
+        self._combine(self._read(absorbed).unionByName(changes)).write.parquet(self._data(folder))
+        self._commit(batch, layers)

@@ -3,21 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.numbers import sum_or_zero
+from tallyglass.functions.numbers import as_flag, sum_or_zero
 from tallyglass.plans.airline.facts import dated_bookings, seat_counts
-from tallyglass.session import cut_lineage
-from tallyglass.sources.merged import MergedTable, by_month
-from tallyglass.streaming.runner import LiveTable, first_sightings, start_merging
+from tallyglass.sources.batches import Batch
+from tallyglass.sources.merged import LayeredTable
+from tallyglass.streaming.runner import LiveTable, first_sightings, reduce_per_batch, start_merging
 
-BOOKINGS_SCHEMA = "book_ref string, date date, total_amount bigint, ticket_count bigint"
 DAILY_SALES_SCHEMA = "date date, booking_count bigint, ticket_count bigint, total_amount bigint"
-OCCUPANCY_SCHEMA = """
-    flight_id bigint, aircraft_code string, boarded bigint, num_seats bigint,
-    occupancy_rate double"""
-
-# Flights that board around the same time have nearby ids, and so share few partitions.
-FLIGHT_IDS_PER_RUN = 2**16
-FLIGHT_PARTITIONS = 64
+BOARDINGS_SCHEMA = "flight_id bigint, boarded bigint"
 
 
 def track_daily_sales(
@@ -25,30 +18,36 @@ def track_daily_sales(
 ) -> LiveTable:
     """Keep each booking day's bookings, tickets and revenue.
 
-    The two streams meet in one aggregate by booking. Unlike a stream join, that keeps a count in
-    place of the tickets themselves, and a ticket that comes early simply waits in the count.
+    The two streams meet in one aggregate by booking. Unlike a stream join, that keeps counts in
+    place of the tickets themselves. A new booking adds itself and the tickets that came early to
+    its day; an older one adds only the tickets of the batch. Only those additions are stored.
     """
-    spark = bookings.sparkSession
-    sold = MergedTable(spark, f"{output_dir}/bookings", BOOKINGS_SCHEMA, by_month("date"))
-    daily = MergedTable(spark, f"{output_dir}/daily_sales", DAILY_SALES_SCHEMA)
-    ticket_events = tickets.select("book_ref", F.lit(1).alias("ticket")).dropna()
-    changed_bookings = (
-        dated_bookings(bookings)
-        .unionByName(ticket_events, allowMissingColumns=True)
+    path = f"{output_dir}/daily_sales"
+    daily = LayeredTable(bookings.sparkSession, path, DAILY_SALES_SCHEMA, _add_up)
+    ticket_events = tickets.select("book_ref", F.lit(1).cast("bigint").alias("tickets"))
+    events = dated_bookings(bookings).unionByName(ticket_events, allowMissingColumns=True)
+    arrivals = reduce_per_batch(events, "book_ref", date="max", total_amount="max", tickets="sum")
+    batch_time, is_new = F.col("batch_time"), F.col("is_new")
+    booked_in = F.min(F.when(F.col("date").isNotNull(), batch_time))
+    additions = (
+        arrivals.withColumn("batch_time", F.current_timestamp())
         .groupBy("book_ref")
         .agg(
             F.max("date").alias("date"),
-            F.max("total_amount").alias("total_amount"),
-            F.count("ticket").alias("ticket_count"),
+            F.max("total_amount").alias("amount"),
+            (booked_in == F.max(batch_time)).alias("is_new"),
+            F.sum("tickets").alias("so_far"),
+            F.max_by("tickets", batch_time).alias("in_batch"),
         )
         .dropna(subset=["date"])
+        .select(
+            "date",
+            as_flag(is_new).alias("booking_count"),
+            F.when(is_new, F.col("so_far")).otherwise(F.col("in_batch")).alias("ticket_count"),
+            F.when(is_new, F.col("amount")).alias("total_amount"),
+        )
     )
-
-    def merge(batch: str, changed: DataFrame) -> None:
-        months = sold.merge(batch, cut_lineage(changed), _with_most_tickets)
-        daily.refresh(batch, sold, months, _daily_sales)
-
-    return LiveTable(start_merging(changed_bookings, merge, output_dir, every), daily.read)
+    return LiveTable(start_merging(additions, daily.add, output_dir, every), daily.read)
 
 
 def track_flight_occupancy(
@@ -60,37 +59,26 @@ def track_flight_occupancy(
 ) -> LiveTable:
     """Keep each boarded flight's occupancy. A ticket counts once, however often its pass comes.
 
-    Only ``passes`` is a stream. A pass of a flight that is not in ``flights`` is not counted.
+    Only ``passes`` is a stream. A batch stores the new boardings of the flights that it changes;
+    flights and seats are joined on reading, which leaves out the passes of unknown flights.
     """
-    partition = F.pmod(F.floor(F.col("flight_id") / FLIGHT_IDS_PER_RUN), F.lit(FLIGHT_PARTITIONS))
-    table = MergedTable(passes.sparkSession, f"{output_dir}/occupancy", OCCUPANCY_SCHEMA, partition)
+    path = f"{output_dir}/boardings"
+    boardings = LayeredTable(passes.sparkSession, path, BOARDINGS_SCHEMA, _add_up)
 
-    def occupancy(counts: DataFrame) -> DataFrame:
-        return (
-            counts.groupBy("flight_id")
-            .agg(F.sum("boarded").alias("boarded"))
-            .join(flights.select("flight_id", "aircraft_code"), "flight_id")
-            .join(seat_counts(seats), "aircraft_code", "left")
-            .withColumn("occupancy_rate", F.col("boarded") / F.col("num_seats"))
-        )
+    def merge(batch: Batch, new: DataFrame) -> None:
+        boardings.add(batch, new.select("flight_id", F.lit(1).alias("boarded")))
 
-    def merge(batch: str, new: DataFrame) -> None:
-        boardings = new.groupBy("flight_id").agg(F.count("*").alias("boarded"))
-        table.merge(batch, cut_lineage(boardings), occupancy)
+    def occupancy() -> DataFrame:
+        seated = flights.join(seat_counts(seats), "aircraft_code", "left")
+        rate = (F.col("boarded") / F.col("num_seats")).alias("occupancy_rate")
+        boarded = boardings.read().join(seated, "flight_id")
+        return boarded.select("flight_id", "aircraft_code", "boarded", "num_seats", rate)
 
     travellers = first_sightings(passes.select("flight_id", "ticket_no"))
-    return LiveTable(start_merging(travellers, merge, output_dir, every), table.read)
-
+    return LiveTable(start_merging(travellers, merge, output_dir, every), occupancy)
 
-def _with_most_tickets(versions: DataFrame) -> DataFrame:
-    """Each booking's latest version. Its tickets only grow, and nothing else about it changes."""
-    bookings = versions.groupBy("book_ref", "date", "total_amount")
-    return bookings.agg(F.max("ticket_count").alias("ticket_count"))
 
-
-def _daily_sales(bookings: DataFrame) -> DataFrame:
-    return bookings.groupBy("date").agg(
-        F.count("*").alias("booking_count"),
-        F.sum("ticket_count").alias("ticket_count"),
-        sum_or_zero("total_amount").alias("total_amount"),
-    )
+def _add_up(additions: DataFrame) -> DataFrame:
+    """Sum all other columns by the first."""
+    key, *measures = additions.columns
+    return additions.groupBy(key).agg(*(sum_or_zero(name).alias(name) for name in measures))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.plans.epidemic import store, vaccinations
 from tallyglass.plans.epidemic.cases import is_country
+from tallyglass.sources.batches import Batch
 from tallyglass.sources.merged import MergedTable, by_month
 from tallyglass.streaming.runner import LiveTable, start_merging
 
@@ -30,7 +31,7 @@ def track_daily_totals(cases: DataFrame, output_dir: str, every: str | None = No
     reports = store.current_reports_table(spark, output_dir)
     totals = MergedTable(spark, f"{output_dir}/daily_totals", DAILY_TOTALS_SCHEMA)
 
-    def merge(batch: str, rows: DataFrame) -> None:
+    def merge(batch: Batch, rows: DataFrame) -> None:
         months = store.merge_reports(reports, batch, rows)
         totals.refresh(batch, reports, months, _daily_totals)
 
@@ -49,7 +50,7 @@ def track_vaccination_coverage(
     subtotals = MergedTable(spark, f"{output_dir}/months", MONTHS_SCHEMA)
     coverage = MergedTable(spark, f"{output_dir}/coverage", COVERAGE_SCHEMA)
 
-    def merge(batch: str, rows: DataFrame) -> None:
+    def merge(batch: Batch, rows: DataFrame) -> None:
         months = days.merge(batch, rows, vaccinations.current_days)
         subtotals.refresh(batch, days, months, _monthly_doses)
         coverage.replace(batch, vaccinations.latest_coverage(subtotals.read()))

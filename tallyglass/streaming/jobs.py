@@ -55,9 +55,11 @@ def video_daily_engagement(
 
 
 def video_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str, history: str, every: str | None = None
 ) -> DataFrame:
-    """Score new videos against a baseline that is frozen on the first run."""
-    videos = read_stream(spark, data_dir, "videos")
-    history = read_table(spark, data_dir, "videos")
-    return video.score_new_videos(videos, history, output_dir, every).wait()
+    """Score new videos against the earlier ones of the data folder ``history``.
+
+    The baseline never depends on what has landed so far. It is measured once, on the first run.
+    """
+    videos, earlier = read_stream(spark, data_dir, "videos"), read_table(spark, history, "videos")
+    return video.score_new_videos(videos, earlier, output_dir, every).wait()

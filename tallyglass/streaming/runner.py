@@ -4,11 +4,13 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyglass.functions.aggregates import varies
+from tallyglass.sources.batches import Batch
 from tallyglass.sources.schemas import TABLE_SCHEMAS
 from tallyglass.sources.tables import table_path
 
@@ -21,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+Merge = Callable[[Batch, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -61,19 +65,36 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     )
 
 
+def reduce_per_batch(stream: DataFrame, key: str, **aggregates: str) -> DataFrame:
+    """One row per non-null key and batch, with the 'sum' or 'max' of each named column.
+
+    A streaming aggregate would span batches, and no second one could follow it. Rows are reduced on
+    both sides of the shuffle, so a hot key does not fill a task.
+    """
+
+    def reduce(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(chunks):
+            groups = pa.Table.from_batches(held).group_by(key, use_threads=False)
+            reduced = groups.aggregate(list(aggregates.items()))
+            yield from reduced.rename_columns([key, *aggregates]).to_batches()
+
+    rows = stream.select(key, *aggregates).dropna(subset=key)
+    return rows.mapInArrow(reduce, rows.schema).repartition(key).mapInArrow(reduce, rows.schema)
+
+
 def start_merging(
-    changes: DataFrame, merge: Callable[[str, DataFrame], None], output_dir: str, every: str | None
+    changes: DataFrame, merge: Merge, output_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Pass each batch's name and its new or changed rows to ``merge``.
+    """Pass each batch and its new or changed rows to ``merge``.
 
     The query looks for files ``every`` so often, such as '1 minute', or else ends once caught up.
 
-    After a stop, the unfinished batch comes again with the same name and rows. Computing the rows
-    of a stateful stream is what commits its state, so ``merge`` must do that exactly once, even
-    for a batch that it already has. Writing them does, and so does ``cut_lineage``.
+    After a stop, the unfinished batch comes again with the same version and rows. Computing the
+    rows of a stateful stream is what commits its state, so ``merge`` must do that exactly once,
+    even for a batch that it already has. Writing them does, and so does ``cut_lineage``.
     """
     writer = changes.writeStream.outputMode("update").foreachBatch(
-        lambda rows, batch_id: merge(str(batch_id), rows)
+        lambda rows, batch_id: merge(Batch("stream", str(batch_id)), rows)
     )
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _defaults(changes.sparkSession, STATE_SETTINGS):

@@ -12,7 +12,7 @@ from tallyglass.operators.scoring import Scorer
 from tallyglass.plans.video.metrics import COUNTS, LENGTH_CATEGORY, METRICS, length_category
 from tallyglass.plans.video.performance import fit_distinct_videos, score_videos
 from tallyglass.session import cut_lineage
-from tallyglass.sources.batches import read_batches, write_batch
+from tallyglass.sources.batches import Batch, read_batches, write_batch
 from tallyglass.sources.files import Folder
 from tallyglass.sources.merged import MergedTable
 from tallyglass.streaming.runner import LiveTable, first_sightings, start_merging
@@ -39,7 +39,7 @@ def track_daily_engagement(
         *(F.col(column).alias(f"{metric}s") for metric, column in METRICS.items()),
     )
 
-    def merge(batch: str, new: DataFrame) -> None:
+    def merge(batch: Batch, new: DataFrame) -> None:
         added = _add_up_days(new.withColumn("video_count", F.lit(1)))
         table.merge(batch, cut_lineage(added), _add_up_days)
 
@@ -66,15 +66,18 @@ def score_new_videos(
     every: str | None = None,
     baseline_end: date = BASELINE_END,
 ) -> LiveTable:
-    """Append each video posted from ``baseline_end`` on, once, scored against the baseline."""
+    """Append each video posted from ``baseline_end`` on, once, scored against the baseline.
+
+    ``history`` is a static table that must hold all earlier videos.
+    """
     path = f"{output_dir}/scores"
     baseline = frozen_baseline(history, output_dir, baseline_end)
     later = videos.where(F.col("posted_at") >= midnight(baseline_end)).select("video_id", *COUNTS)
     scored = score_videos(first_sightings(later), baseline)
     scores = scored.select("video_id", "composite_score", "high_performing")
 
-    def append(batch: str, new: DataFrame) -> None:
-        write_batch(new, path, batch)
+    def append(batch: Batch, new: DataFrame) -> None:
+        write_batch(new, path, batch.version)
 
     query = start_merging(scores, append, output_dir, every)
     return LiveTable(query, partial(read_batches, videos.sparkSession, path, SCORES_SCHEMA))

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -53,10 +54,10 @@ def video_daily_engagement(spark, data_dir):
     return days.agg(F.count("*"), *map(sum_or_zero, COUNTS)).collect()
 
 
-def video_scoring(spark, data_dir):
-    videos = read_table(spark, data_dir, "videos").distinct()
+def video_scoring(spark, data_dir, history):
+    videos, earlier = (read_table(spark, path, "videos").distinct() for path in (data_dir, history))
     is_new = F.col("posted_at") >= midnight(video.BASELINE_END)
-    scored = score_videos(videos.where(is_new), fit_distinct_videos(videos.where(~is_new)))
+    scored = score_videos(videos.where(is_new), fit_distinct_videos(earlier.where(~is_new)))
     return scored.select("video_id", "composite_score", "high_performing").collect()
 
 
@@ -87,13 +88,15 @@ def stop_after_one_commit(monkeypatch):
 @pytest.mark.parametrize("in_one_pass", STREAMED_TABLES, ids=lambda function: function.__name__)
 def test_restarts_and_arrival_order_change_nothing(spark, tmp_path, monkeypatch, in_one_pass):
     job, tables = getattr(jobs, in_one_pass.__name__), awkward_tables()
-    # The videos of the baseline are there from the start, because the first run freezes it.
-    history = [row for row in tables["videos"] if row["posted_at"] and row["posted_at"].month < 7]
+    streamed = STREAMED_TABLES[in_one_pass]
     static = {name: tables[name] for name in ("flights", "seats")}
-    data_dir = write_data_folder(tmp_path / "data", videos=history, **static)
+    data_dir = write_data_folder(tmp_path / "data", **static)
+    if job is jobs.video_scoring:
+        history = write_data_folder(tmp_path / "history", videos=tables["videos"])
+        job, in_one_pass = (partial(each, history=history) for each in (job, in_one_pass))
     output_dir = str(tmp_path / "output")
     for half in range(2):
-        arriving = {name: tables[name][half::2] for name in STREAMED_TABLES[in_one_pass]}
+        arriving = {name: tables[name][half::2] for name in streamed}
         write_data_folder(data_dir, **arriving)
         if half:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -112,14 +115,29 @@ def test_a_revision_into_a_rollup_withdraws_the_country(spark, tmp_path, job):
     assert job(spark, data_dir, f"{tmp_path}/output").isEmpty()
 
 
-def test_the_baseline_stays_frozen_when_earlier_videos_arrive_late(spark, tmp_path):
-    def run(*videos):
+def test_the_baseline_is_the_history_as_it_was_on_the_first_run(spark, tmp_path):
+    def add(folder, *videos):
         rows = [{"video_id": n, "posted_at": datetime(2023, m, 1), VIEWS: n} for n, m in videos]
-        data_dir = write_data_folder(tmp_path, videos=rows)
-        return jobs.video_scoring(spark, data_dir, f"{tmp_path}/output")
+        return write_data_folder(tmp_path / folder, videos=rows)
 
-    assert_rows(run((0, 1), (2, 6)), [])
-    assert_rows(run((1000, 1), (1, 7), (3, 7)), [(1, 0.0, 0), (3, 2.0, 1)])
+    history, output_dir = add("history", (0, 1), (2, 6)), f"{tmp_path}/output"
+    assert_rows(jobs.video_scoring(spark, add("data", (3, 7)), output_dir, history), [(3, 2.0, 1)])
+    data_dir, history = add("data", (1000, 1), (1, 7)), add("history", (1000, 1))
+    scores = jobs.video_scoring(spark, data_dir, output_dir, history)
+    assert_rows(scores, [(1, 0.0, 0), (3, 2.0, 1)])
+
+
+@pytest.mark.parametrize("job", [jobs.flight_occupancy, jobs.daily_ticket_sales])
+def test_one_new_row_writes_one_row(spark, tmp_path, job):
+    tables = awkward_tables()
+    tables["bookings"].append({"book_ref": "NEW", "book_date": "2023-07-05 00:12:00"})
+    data_dir, output = write_data_folder(tmp_path / "data", **tables), tmp_path / "output"
+    assert job(spark, data_dir, str(output)).count() > 1
+    before = set(output.glob("*/data/*/*.parquet"))
+    late = [{"ticket_no": 999, "flight_id": 0, "book_ref": "NEW"}]
+    job(spark, write_data_folder(data_dir, boarding_passes=late, tickets=late), str(output))
+    written = set(output.glob("*/data/*/*.parquet")) - before
+    assert spark.read.parquet(*map(str, written)).count() == 1
 
 
 def test_a_file_counts_however_old_it_is(spark, tmp_path):
@@ -136,8 +154,8 @@ def test_a_file_counts_however_old_it_is(spark, tmp_path):
 
 def test_a_job_without_files_gives_an_empty_result_and_restores_the_settings(spark, tmp_path):
     (tmp_path / "videos.parquet").mkdir()
-    for job in (jobs.video_daily_engagement, jobs.video_scoring):
-        assert job(spark, str(tmp_path), f"{tmp_path}/{job.__name__}").isEmpty()
+    assert jobs.video_daily_engagement(spark, str(tmp_path), f"{tmp_path}/daily").isEmpty()
+    assert jobs.video_scoring(spark, str(tmp_path), f"{tmp_path}/scores", str(tmp_path)).isEmpty()
     assert not any(spark.conf.get(key, None) for key in runner.STATE_SETTINGS)
 
 
