@@ -1,20 +1,22 @@
 """Parallel ingest of a database kept in one or more SQLite files.
 
-Tasks open the files directly, so the files must lie on a file system that every executor mounts
-and must not change during the ingest. A table that occurs in several files is their union.
+The files may lie on any file system that Spark reads. A path without a scheme is on the session's
+default one, as everywhere in Spark. Tasks open ``file:`` paths in place, which every executor must
+then mount, and share a large table by rowid ranges. Any other file is delivered whole to one task,
+so it must be under 2 GB: export a larger database as several files, or mount it.
+
+The files must not change during the ingest. A table that occurs in several files is their union.
 """
 
-import glob
 import json
-import os
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -62,13 +64,12 @@ class SqliteTable:
     pieces: DataFrame
 
     def read(self) -> DataFrame:
-        """All rows, one task per piece. A value that does not fit its column fails the read."""
+        """All rows. A value that does not fit its column fails the read."""
         fetched = pa.schema(
             {name: NATIVE_TYPES.get(kind, pa.string()) for name, kind in self.column_types.items()}
         )
-        rows = self.pieces.repartitionByRange(self.piece_count, "path", "first_rowid").mapInArrow(
-            partial(sqlite_tasks.read_pieces, fetched), from_arrow_schema(fetched)
-        )
+        read = partial(sqlite_tasks.read_pieces, fetched)
+        rows = self.pieces.mapInArrow(read, from_arrow_schema(fetched))
         return rows.select(
             [
                 named(name) if kind in NATIVE_TYPES else parse_or_fail(name, DataType.fromDDL(kind))
@@ -77,38 +78,30 @@ class SqliteTable:
         )
 
 
-def mounted_path(path: str) -> str:
-    """A path or ``file:`` URI as an absolute path. SQLite cannot open any other kind."""
-    parts = urlsplit(path)
-    if parts.scheme not in ("", "file"):
-        raise ValueError(f"SQLite files must lie on a mounted file system, unlike {path}")
-    return os.path.abspath(unquote(parts.path) if parts.scheme else path)
-
-
 def read_catalog(
     spark: SparkSession, files: str | Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> dict[str, SqliteTable]:
     """List the tables, with column types and row counts, in files given by name or by a glob."""
-    found = glob.glob(mounted_path(files)) if isinstance(files, str) else map(mounted_path, files)
-    paths = pa.table({"path": sorted(set(found))})
-    if not paths.num_rows:
-        raise FileNotFoundError(f"No SQLite files in {files!r}")
-    pieces = cut_lineage(
-        spark.createDataFrame(paths)
-        .repartitionByRange(paths.num_rows, "path")
-        .mapInArrow(
-            partial(sqlite_tasks.list_pieces, rows_per_task),
-            from_arrow_schema(sqlite_tasks.PIECE_SCHEMA),
-        )
-    )
-    listed = pieces.groupBy("table_name", "columns").agg(F.sum("row_count"), F.count("*"))
+    found = _find_files(spark, files)
+    is_mounted = all(path.startswith("file:") for path in found.inputFiles())
+    listing = partial(sqlite_tasks.list_pieces, rows_per_task if is_mounted else 2**62)
+    uri = F.col("_metadata.file_path").alias("path")
+    sources = found.select([uri] if is_mounted else [uri, "content"])
+    pieces = cut_lineage(sources.mapInArrow(listing, from_arrow_schema(sqlite_tasks.PIECE_SCHEMA)))
+    figures = F.sum("row_count"), F.count("*"), F.collect_set("path")
+    listed = pieces.groupBy("table_name", "columns").agg(*figures)
     tables = {}
-    for name, columns, row_count, piece_count in sorted(listed.collect()):
+    for name, columns, row_count, piece_count, paths in sorted(listed.collect()):
         if name in tables:
             raise ValueError(f"The files disagree on the columns of {name}")
         types = {column: _spark_type(declared) for column, declared in json.loads(columns)}
-        own_pieces = pieces.where(F.col("table_name") == name)
-        tables[name] = SqliteTable(name, types, row_count, piece_count, own_pieces)
+        if is_mounted:
+            own = pieces.where(F.col("table_name") == name)
+            own = own.repartitionByRange(piece_count, "path", "first_rowid")
+        else:
+            whole_table = {"table_name": F.lit(name), "first_rowid": F.lit(None).cast("bigint")}
+            own = sources.where(F.col("path").isin(paths)).withColumns(whole_table)
+        tables[name] = SqliteTable(name, types, row_count, piece_count, own)
     return tables
 
 
@@ -132,6 +125,16 @@ def ingest_database(
     return dict(zip(tables, run_concurrently(spark, ingest, tables.values())))
 
 
+def _find_files(spark: SparkSession, files: str | Sequence[str]) -> DataFrame:
+    try:
+        found = spark.read.format("binaryFile").load(files if isinstance(files, str) else [*files])
+    except AnalysisException as error:
+        raise FileNotFoundError(f"No SQLite files in {files!r}") from error
+    if not found.inputFiles():
+        raise FileNotFoundError(f"No SQLite files in {files!r}")
+    return found
+
+
 def _spark_type(declared: str) -> str:
     declared = declared.upper()
     if sized := re.match(SIZED_DECIMAL, declared):

@@ -7,12 +7,14 @@ import json
 import sqlite3
 from collections.abc import Iterator, Sequence
 from contextlib import closing
-from pathlib import Path
 
 import pyarrow as pa
 
 ROWS_PER_BATCH = 20_000
 
+# A database in memory has no write-ahead log, so these bytes of its header must not ask for one.
+JOURNAL_MODE_BYTES, ROLLBACK_JOURNAL = slice(18, 20), b"\x01\x01"
+
 PIECE_SCHEMA = pa.schema(
     {
         "path": pa.string(),
@@ -32,7 +34,7 @@ USER_TABLES = (
 def list_pieces(rows_per_piece: int, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut every table in the given files into rowid ranges of equal row counts."""
     for file in _rows(files):
-        with closing(_open(file["path"])) as database:
+        with closing(_open(file)) as database:
             for (table,) in database.execute(USER_TABLES).fetchall():
                 described = database.execute(
                     "SELECT name, type FROM pragma_table_xinfo(?) WHERE hidden <> 1", [table]
@@ -55,7 +57,7 @@ def read_pieces(schema: pa.Schema, pieces: Iterator[pa.RecordBatch]) -> Iterator
         query = f"SELECT {columns} FROM {_quoted(piece['table_name'])}"
         if piece["first_rowid"] is not None:
             query += " WHERE _rowid_ BETWEEN :first_rowid AND :last_rowid"
-        with closing(_open(piece["path"])) as database:
+        with closing(_open(piece)) as database:
             cursor = database.execute(query, piece)
             while rows := cursor.fetchmany(ROWS_PER_BATCH):
                 yield pa.record_batch(list(map(_array, zip(*rows), schema.types)), schema)
@@ -86,8 +88,15 @@ def _rowid_ranges(database: sqlite3.Connection, table: str, size: int) -> Iterat
         later = "WHERE _rowid_ > :last"
 
 
-def _open(path: str) -> sqlite3.Connection:
-    return sqlite3.connect(f"{Path(path).as_uri()}?mode=ro", uri=True)
+def _open(file: dict) -> sqlite3.Connection:
+    """Open a file from its ``content`` if Spark has delivered that, else at its mounted path."""
+    if "content" not in file:
+        return sqlite3.connect(f"{file['path']}?mode=ro", uri=True)
+    content = bytearray(file.pop("content"))
+    content[JOURNAL_MODE_BYTES] = ROLLBACK_JOURNAL
+    database = sqlite3.connect(":memory:")
+    database.deserialize(content)
+    return database
 
 
 def _quoted(name: str) -> str:

@@ -74,6 +74,23 @@ def test_a_wrong_row_count_fails_the_ingest(spark, tmp_path, monkeypatch):
         sqlite.ingest_database(spark, [file], str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize("scheme", ["viewfs://{store}", ""])
+def test_files_that_only_spark_can_reach_are_delivered_to_the_tasks(spark, tmp_path, scheme):
+    script = "CREATE TABLE t (n INT); INSERT INTO t VALUES (1), (2), (NULL);"
+    database(tmp_path / "a #1.sqlite", script + "CREATE TABLE other (x TEXT);")
+    database(tmp_path / "b.sqlite", "PRAGMA journal_mode = WAL;" + script)
+    hadoop, store = spark.sparkContext._jsc.hadoopConfiguration(), f"store{len(scheme)}"
+    hadoop.set(f"fs.viewfs.mounttable.{store}.link./exports", tmp_path.as_uri())
+    spark.conf.set("fs.defaultFS", "file:///" if scheme else f"viewfs://{store}")
+    try:
+        tables = sqlite.read_catalog(spark, f"{scheme.format(store=store)}/exports/*.sqlite", 2)
+        assert (tables["t"].row_count, tables["other"].row_count) == (6, 0)
+        assert_rows(tables["t"].read(), [(1,), (2,), (None,)] * 2)
+        assert tables["other"].read().isEmpty()
+    finally:
+        spark.conf.unset("fs.defaultFS")
+
+
 def test_unusable_sources_are_refused(spark, tmp_path):
     escaping = database(tmp_path / "a", 'CREATE TABLE "../t" (n INT);')
     other = database(tmp_path / "b", 'CREATE TABLE "../t" (n TEXT);')
@@ -81,7 +98,5 @@ def test_unusable_sources_are_refused(spark, tmp_path):
         sqlite.ingest_database(spark, [escaping], str(tmp_path / "out"))
     with pytest.raises(ValueError, match="disagree"):
         sqlite.read_catalog(spark, [escaping, other])
-    with pytest.raises(ValueError, match="mounted"):
-        sqlite.read_catalog(spark, ["hdfs:///data/a.sqlite"])
     with pytest.raises(FileNotFoundError):
         sqlite.read_catalog(spark, f"{tmp_path}/*.missing")
