@@ -4,18 +4,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.numbers import or_zero, row_sum, sum_or_zero
+from tallyglass.functions.numbers import or_zero, sum_or_zero
 from tallyglass.operators.skew import Lookup
 from tallyglass.session import cut_lineage
-from tallyglass.sources.tables import inline_table
 
-# Up to this many levels in the narrow factors, the fit is solved directly; beyond it, iteratively.
-MAX_DIRECT_LEVELS = 400
-SETTLED_BELOW = 1e-10
-MAX_SWEEPS = 5000
+# The solver holds one equation entry for each two narrow levels that meet within a wide level.
+MAX_LEVEL_PAIRS = 5_000_000
+
+# The fit is settled once what is left to explain is this share of the target's spread.
+SETTLED_BELOW = 1e-13
+MAX_STEPS_PER_LEVEL = 100
 
 _TARGET = -1
 
@@ -44,28 +47,38 @@ def fit_additive_model(
     *,
     shrinkage: float = 0.0,
     default: float = 0.0,
+    max_level_pairs: int = MAX_LEVEL_PAIRS,
 ) -> AdditiveModel:
     """Fit the effects by least squares; the model lists the wide factor first.
 
     The columns ``wide`` together form one factor with any number of levels, such as a route. Each
     ``narrow`` column is a factor that usually has few. ``shrinkage`` is a ridge penalty: it pulls
     an effect toward zero as that many average rows would. Without rows the baseline is ``default``.
-    The table is read once, into one cell per combination of levels.
+
+    The table is read once, into one cell per combination of levels. Spark takes the wide factor out
+    of the normal equations, and the sparse rest is solved by conjugate gradients; an error is
+    raised if it exceeds ``max_level_pairs``. Of equally good fits, this is the one whose narrow
+    effects have the least sum of squares over the rows.
     """
     observed = rows.dropna(subset=[target]).groupBy(*wide, *narrow)
     cells = cut_lineage(observed.agg(F.count("*").alias("_rows"), F.avg(target).alias("_mean")))
-    count, total, levels = cells.agg(
-        sum_or_zero("_rows"),
-        F.sum(F.col("_rows") * F.col("_mean")),
-        row_sum(map(F.count_distinct, narrow)),
-    ).first()
+    weighted = F.col("_rows") * F.col("_mean")
+    count, total = cells.agg(sum_or_zero("_rows"), F.sum(weighted)).first()
     baseline = total / count if count else default
     cells = cells.withColumn("_residual", F.col("_mean") - baseline)
-    if levels > MAX_DIRECT_LEVELS:
-        factors = [wide, *([column] for column in narrow)]
-        return AdditiveModel(baseline, _backfit(cells, factors, shrinkage))
+    products = _normal_equations(cells, wide, narrow, shrinkage)
+    equations = products.limit(max_level_pairs + 1).toArrow()
+    if len(equations) > max_level_pairs:
+        raise ValueError(f"The levels of {narrow} form more than {max_level_pairs} pairs")
+    solution = _solve(equations, shrinkage)
+
+    def effect_table(factor: int, column: str) -> Lookup:
+        own = solution.filter(solution["factor"].to_numpy() == factor)
+        level = F.col("level").cast(cells.schema[column].dataType).alias(column)
+        table = cells.sparkSession.createDataFrame(own).select(level, "effect")
+        return Lookup(table, [column], size_in_bytes=own.nbytes)
 
-    narrow_effects = _solve_narrow(cells, wide, narrow, shrinkage, count)
+    narrow_effects = [effect_table(factor, column) for factor, column in enumerate(narrow)]
     rest = _subtract(cells, narrow_effects)
     wide_effect = Lookup.of(_mean_residuals(rest, wide, shrinkage), wide)
     return AdditiveModel(baseline, [wide_effect, *narrow_effects])
@@ -82,46 +95,50 @@ def _mean_residuals(cells: DataFrame, factor: Sequence[str], shrinkage: float) -
     return cells.dropna(subset=factor).groupBy(*factor).agg(effect.alias("effect"))
 
 
-def _solve_narrow(
-    cells: DataFrame, wide: Sequence[str], narrow: Sequence[str], shrinkage: float, count: int
-) -> list[Lookup]:
-    """Solve the narrow factors' normal equations; of many equally good answers, the smallest."""
-    products = _normal_equations(cells, wide, narrow, shrinkage)
-    terms = sorted({term for term, _ in products if term[0] != _TARGET})
-    matrix = np.array([[products.get((i, j), 0.0) for j in terms] for i in terms])
-    matrix = matrix.reshape(len(terms), len(terms)) + shrinkage * np.eye(len(terms))
-    with_target = np.array([products[term, (_TARGET, "")] for term in terms])
-    strengths, directions = np.linalg.eigh(matrix)
-    real = strengths > 1e-13 * count
-    solution = directions[:, real] @ (directions[:, real].T @ with_target / strengths[real])
-
-    def effect_table(factor: int) -> Lookup:
-        column = narrow[factor]
-        found = [(term[1], float(each)) for term, each in zip(terms, solution) if term[0] == factor]
-        table = inline_table(cells.sparkSession, found, "level string, effect double")
-        level = F.col("level").cast(cells.schema[column].dataType).alias(column)
-        return Lookup(table.select(level, "effect"), [column], size_in_bytes=len(ascii(found)))
-
-    return [effect_table(factor) for factor in range(len(narrow))]
+def _solve(equations: pa.Table, shrinkage: float) -> pa.Table:
+    """The factor, level and effect of each narrow term, by preconditioned conjugate gradients."""
+    terms = equations["left"].unique().sort()
+    left, right = (pc.index_in(equations[side], terms).to_numpy() for side in ("left", "right"))
+    net, gross = equations["net"].to_numpy(), equations["gross"].to_numpy()
+    names = [term.partition(":") for term in terms.to_pylist()]
+    factors = np.array([int(factor) for factor, _, _ in names], int)
+    is_level = factors != _TARGET
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        return is_level * (np.bincount(left, net * vector[right], len(terms)) + shrinkage * vector)
+
+    squares = np.bincount(left, gross * (left == right), len(terms))
+    sizes = np.where(is_level, squares + shrinkage, 1)
+    effects, rest = np.zeros(len(terms)), times(1.0 * ~is_level)
+    direction, steps = rest / sizes, 0
+    while (unexplained := rest @ (rest / sizes)) > SETTLED_BELOW**2 * squares[~is_level].sum():
+        if (steps := steps + 1) > MAX_STEPS_PER_LEVEL * len(terms):
+            raise ArithmeticError(f"The effects did not settle within {steps} steps")
+        change = times(direction)
+        length = unexplained / (direction @ change)
+        effects, rest = effects + length * direction, rest - length * change
+        direction = rest / sizes + rest @ (rest / sizes) / unexplained * direction
+    levels = pa.array([level for _, _, level in names], pa.string())
+    return pa.table({"factor": factors, "level": levels, "effect": effects})
 
 
 def _normal_equations(
     cells: DataFrame, wide: Sequence[str], narrow: Sequence[str], shrinkage: float
-) -> dict[tuple, float]:
-    """Cross products of the narrow levels and the target, net of what the wide factor explains.
+) -> DataFrame:
+    """Cross products of the narrow levels and the target, gross and net of the wide factor.
 
     Every cell is a sparse vector and so is the sum over each wide level. The equations are the
-    cells' outer products minus the sums' (Frisch and Waugh, 1933). No vector, and no side of the
-    result, is longer than the checked number of levels plus one.
+    cells' outer products minus the sums' (Frisch and Waugh, 1933). A term is written as
+    'factor:level', and no vector is longer than the number of narrow levels plus one.
     """
 
     def entry(factor: int, level: Column, value: Column) -> Column:
-        term = F.struct(F.lit(factor).alias("factor"), level.cast("string").alias("level"))
+        term = F.concat(F.lit(f"{factor}:"), level.cast("string"))
         return F.struct(term.alias("_term"), value.alias("_value"))
 
     entries = [entry(factor, F.col(column), F.lit(1.0)) for factor, column in enumerate(narrow)]
     entries.append(entry(_TARGET, F.lit(""), F.col("_residual")))
-    vector = F.filter(F.array(*entries), lambda each: each["_term"]["level"].isNotNull())
+    vector = F.filter(F.array(*entries), lambda each: each["_term"].isNotNull())
     per_cell = cells.select(vector.alias("_vector"), F.col("_rows").cast("double").alias("_weight"))
     per_wide_level = (
         cells.dropna(subset=wide)
@@ -134,31 +151,12 @@ def _normal_equations(
             (-1 / (F.max("_rows") + shrinkage)).alias("_weight"),
         )
     )
-    products = (
+    product = F.col("_weight") * F.col("_left_value") * F.col("_value")
+    gross = sum_or_zero(F.when(F.col("_weight") > 0, product))
+    return (
         per_cell.unionByName(per_wide_level.drop(*wide))
-        .select("*", F.inline("_vector").alias("_left", "_left_value"))
-        .select("_weight", "_left", "_left_value", F.inline("_vector"))
-        .groupBy("_left", "_term")
-        .agg(F.sum(F.col("_weight") * F.col("_left_value") * F.col("_value")))
+        .select("*", F.inline("_vector").alias("left", "_left_value"))
+        .select("_weight", "left", "_left_value", F.inline("_vector").alias("right", "_value"))
+        .groupBy("left", "right")
+        .agg(F.sum(product).alias("net"), gross.alias("gross"))
     )
-    return {(tuple(left), tuple(right)): value for left, right, value in products.collect()}
-
-
-def _backfit(cells: DataFrame, factors: Sequence[Sequence[str]], shrinkage: float) -> list[Lookup]:
-    """Refit one factor at a time against the others, until no effect moves any more."""
-    effects: dict[int, Lookup] = {}
-    for _ in range(MAX_SWEEPS):
-        moves = []
-        for index, factor in enumerate(factors):
-            previous = effects.pop(index, None)
-            rest = _subtract(cells, list(effects.values()))
-            effects[index] = Lookup.of(_mean_residuals(rest, factor, shrinkage), factor)
-            moves.append(_largest_move(previous, effects[index]) if previous else float("inf"))
-        if max(moves) < SETTLED_BELOW:
-            return list(effects.values())
-    raise ArithmeticError(f"The effects did not settle within {MAX_SWEEPS} sweeps")
-
-
-def _largest_move(old: Lookup, new: Lookup) -> float:
-    both = new.table.join(old.table.withColumnRenamed("effect", "_old"), list(new.keys))
-    return both.agg(or_zero(F.max(F.abs(F.col("effect") - F.col("_old"))))).first()[0]

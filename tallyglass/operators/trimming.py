@@ -1,9 +1,10 @@
 """Removing z-score outliers repeatedly, until the remaining values have none."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,6 @@ from tallyglass.operators.profiling import value_histograms
 from tallyglass.session import cut_lineage
 from tallyglass.sources.tables import inline_table
 
-# A histogram up to this size is fetched once, which saves a Spark job for every step.
-SMALL_HISTOGRAM_ROWS = 20_000
-
 RESULT_SCHEMA = """
     column_name string, steps int, kept_count bigint, removed_count bigint, mean_value double,
     stddev_value double, min_value bigint, max_value bigint"""
@@ -47,9 +45,6 @@ class _Summary:
         return max(low, self.low), min(high, self.high)
 
 
-Summarise = Callable[[Mapping[str, Range]], dict[str, _Summary]]
-
-
 def trim_outliers(rows: DataFrame, columns: Sequence[str], deviations: float = 3) -> DataFrame:
     """Trim each integer column by itself and describe what is left, in one row per column.
 
@@ -60,7 +55,7 @@ def trim_outliers(rows: DataFrame, columns: Sequence[str], deviations: float = 3
     if deviations < 1:
         raise ValueError("Trimming closer than one deviation can remove every value")
     histogram = value_histograms(rows, {column: column for column in columns}).dropna()
-    summarise = _summariser(cut_lineage(histogram))
+    summarise = partial(_summarise, cut_lineage(histogram))
     whole = summarise(dict.fromkeys(columns, (-(2**63), 2**63 - 1)))
     kept, steps = dict(whole), dict.fromkeys(columns, 0)
     while narrower := {
@@ -82,25 +77,22 @@ def trim_outliers(rows: DataFrame, columns: Sequence[str], deviations: float = 3
     return inline_table(rows.sparkSession, [describe(column) for column in columns], RESULT_SCHEMA)
 
 
-def _summariser(histogram: DataFrame) -> Summarise:
-    """A function that summarises each column's values within a range."""
-    bars = histogram.take(SMALL_HISTOGRAM_ROWS + 1)
-
-    def from_fetched(ranges: Mapping[str, Range]) -> dict[str, _Summary]:
-        summaries = {}
-        for column, (low, high) in ranges.items():
-            if inside := {v: n for label, v, n in bars if label == column and low <= v <= high}:
-                sums = (sum(n * v**power for v, n in inside.items()) for power in range(3))
-                summaries[column] = _Summary(*sums, min(inside), max(inside))
-        return summaries
-
-    def from_stored(ranges: Mapping[str, Range]) -> dict[str, _Summary]:
-        value, count = F.col("value").cast("decimal(19,0)"), F.col("count")
-        inside = F.coalesce(
-            *(F.when(F.col("label") == name, value.between(*ends)) for name, ends in ranges.items())
-        )
-        sums = F.sum(count), F.sum(count * value), F.sum(count * value * value)
-        found = histogram.where(inside).groupBy("label").agg(*sums, F.min(value), F.max(value))
-        return {label: _Summary(*map(int, figures)) for label, *figures in found.collect()}
-
-    return from_fetched if len(bars) <= SMALL_HISTOGRAM_ROWS else from_stored
+def _summarise(histogram: DataFrame, ranges: Mapping[str, Range]) -> dict[str, _Summary]:
+    """Summarise each column's values within its range.
+
+    Squares are summed from the values' upper and lower 32 bits, so that no decimal overflows.
+    """
+    value, count = F.col("value").cast("bigint"), F.col("count").cast("decimal(38,0)")
+    upper, lower = F.shiftright(value, 32), value.bitwiseAND(2**32 - 1)
+    inside = F.coalesce(
+        *(F.when(F.col("label") == name, value.between(*ends)) for name, ends in ranges.items())
+    )
+    products = [count * upper * upper, count * upper * lower, count * lower * lower]
+    sums = map(F.sum, [count, count * value, *products])
+    found = histogram.where(inside).groupBy("label").agg(F.min(value), F.max(value), *sums)
+    summaries = {}
+    for label, *figures in found.collect():
+        low, high, number, total, uppers, mixed, lowers = map(int, figures)
+        squares = (uppers << 64) + (mixed << 33) + lowers
+        summaries[label] = _Summary(number, total, squares, low, high)
+    return summaries

@@ -7,7 +7,7 @@ from itertools import zip_longest
 import numpy as np
 import pytest
 
-from tallyglass.operators import effects, trimming
+from tallyglass.operators import trimming
 from tallyglass.operators.effects import fit_additive_model
 from tallyglass.operators.regression import least_squares
 from tests.comparison import assert_rows
@@ -54,10 +54,11 @@ def fitted_by_numpy(rows, shrinkage):
     return [(*row, fit) for row, fit in zip(rows, (y.mean() + design @ solution).tolist())]
 
 
+@pytest.mark.parametrize("kinds", [12, 450])
 @pytest.mark.parametrize("shrinkage", [0.0, 2.0])
-def test_additive_effects_are_the_best_fit_on_a_barely_connected_design(spark, shrinkage):
+def test_additive_effects_are_the_best_fit_on_a_barely_connected_design(spark, shrinkage, kinds):
     chance = random.Random(2)
-    chain = [(n, f"t{n + step}", n % 2) for n in range(12) for step in (0, 0, 0, 1)]
+    chain = [(n, f"t{n + step}", n % 2) for n in range(kinds) for step in (0, 0, 0, 1)]
     levels = [*chain, (99, "island", 7), (None, "t1", 0), (3, None, None)]
     rows = [(*level, chance.random()) for level in levels]
     table = frame(spark, "route int, kind string, day int, y double", rows)
@@ -65,14 +66,17 @@ def test_additive_effects_are_the_best_fit_on_a_barely_connected_design(spark, s
     assert_rows(model.predict(table, "fit"), fitted_by_numpy(rows, shrinkage))
 
 
-def test_factors_with_many_levels_reach_the_same_fit_iteratively(spark, monkeypatch):
-    monkeypatch.setattr(effects, "MAX_DIRECT_LEVELS", 1)
+def test_narrow_effects_average_to_zero_and_their_number_is_limited(spark):
     chance = random.Random(2)
     levels = [(route, kind, None) for route in range(3) for kind in "ab"] * 20 + [(0, "a", None)]
     rows = [(*level, chance.random()) for level in levels]
     table = frame(spark, "route int, kind string, day int, y double", rows)
     model = fit_additive_model(table, "y", ["route"], ["kind"])
     assert_rows(model.predict(table, "fit"), fitted_by_numpy(rows, 0))
+    effect = dict(model.effects[1].table.collect())
+    assert 61 * effect["a"] + 60 * effect["b"] == pytest.approx(0, abs=1e-9)
+    with pytest.raises(ValueError, match="more than 3 pairs"):
+        fit_additive_model(table, "y", ["route"], ["kind"], max_level_pairs=3)
 
 
 def test_unseen_levels_get_the_baseline(spark):
@@ -96,18 +100,17 @@ def trimmed_directly(values):
     return steps, len(kept), len(values) - len(kept), *moments, min(kept), max(kept)
 
 
-@pytest.mark.parametrize("small_histogram_rows", [trimming.SMALL_HISTOGRAM_ROWS, 0])
-def test_trimming_equals_removing_values_step_by_step(spark, monkeypatch, small_histogram_rows):
-    monkeypatch.setattr(trimming, "SMALL_HISTOGRAM_ROWS", small_histogram_rows)
+def test_trimming_equals_removing_values_step_by_step(spark):
     columns = {
         "hidden": [*range(40), 200, -5000, 10**12],
         "exactly_three_away": [0] * 17 + [3, -3],
         "constant": [4] * 5,
         "single": [9],
+        "huge": [9 * 10**18] * 20 + [-(2**63)] * 9 + [1, 2],
     }
     rows = list(zip_longest(*columns.values()))
     table = frame(spark, ", ".join(f"{name} bigint" for name in [*columns, "empty"]), rows)
     expected = [(name, *trimmed_directly(values)) for name, values in columns.items()]
-    assert [steps for _, steps, *_ in expected] == [3, 0, 0, 0]
+    assert [steps for _, steps, *_ in expected] == [3, 0, 0, 0, 0]
     nothing = ("empty", 0, 0, 0, None, None, None, None)
     assert_rows(trimming.trim_outliers(table, table.columns), [*expected, nothing])
