@@ -10,6 +10,7 @@ The rows are stored once, because three passes read them, and shuffled once.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -88,30 +89,40 @@ def with_running_sums(
     return summed.select(*rows.columns, *added)
 
 
-def with_row_total(
-    rows: DataFrame, name: str, amount: Column, by: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Add each group's sum up to and including the row, as a ``ROWS`` frame does, from zero."""
-    running = RunningSum("_running", amount, len(by))
-    total = (F.col(running.before) + or_zero(amount)).alias(name)
-    return with_running_sums(rows, [*by, *order], [running]).select(*rows.columns, total)
+class Total(NamedTuple):
+    """A named column of running totals, and the sums that it is made from."""
 
+    column: Column
+    sums: Sequence[RunningSum]
 
-def with_range_total(
-    rows: DataFrame, name: str, amount: Column, by: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Add each group's sum as a ``RANGE`` frame does: shared by ties, and null until a value."""
+
+def row_total(name: str, amount: Column, group_keys: int) -> Total:
+    """Each group's sum up to and including the row, as a ``ROWS`` frame gives it, from zero."""
+    running = RunningSum(f"_{name}", amount, group_keys)
+    return Total((F.col(running.before) + or_zero(amount)).alias(name), [running])
+
+
+def range_total(name: str, amount: Column, group_keys: int, tie_keys: int) -> Total:
+    """Each group's sum as a ``RANGE`` frame gives it: null until a value, and shared by ties.
+
+    Rows tie if their first ``tie_keys`` sort keys are equal.
+    """
     sums = []
 
     def through_ties(label: str, summand: Column) -> Column:
-        in_group = RunningSum(f"_{label}_in_group", summand, len(by))
-        in_tie = RunningSum(f"_{label}_in_tie", summand, len(by) + len(order))
+        in_group = RunningSum(f"_{name}_{label}_in_group", summand, group_keys)
+        in_tie = RunningSum(f"_{name}_{label}_in_tie", summand, tie_keys)
         sums.extend([in_group, in_tie])
         return F.col(in_group.before) - F.col(in_tie.before) + F.col(in_tie.total)
 
     values_so_far = through_ties("values", amount.isNotNull().cast("int"))
-    total = F.when(values_so_far > 0, through_ties("amount", amount))
-    return with_running_sums(rows, [*by, *order], sums).select(*rows.columns, total.alias(name))
+    return Total(F.when(values_so_far > 0, through_ties("amount", amount)).alias(name), sums)
+
+
+def with_totals(rows: DataFrame, order: Sequence[ColumnOrName], *totals: Total) -> DataFrame:
+    """Add running totals along ``order``. However many they are, they share one sort."""
+    summed = with_running_sums(rows, order, [each for total in totals for each in total.sums])
+    return summed.select(*rows.columns, *(total.column for total in totals))
 
 
 @dataclass(frozen=True)

@@ -22,8 +22,8 @@ MIN_SIGHTINGS = 5
 _SALT = "_salt"
 
 
-def spread_sort(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Sort by ``keys``, leaving the order of ties open.
+def spread_sort(rows: DataFrame, *keys: ColumnOrName | int) -> DataFrame:
+    """Sort by ``keys``, which may be column positions from 1, leaving the order of ties open.
 
     A plain sort sends all tied rows to one task. Breaking ties by input partition lets Spark cut
     between them, and a retried task breaks them in the same way.

@@ -42,7 +42,7 @@ def country_rows(cases: DataFrame) -> DataFrame:
 def base_series(cases: DataFrame) -> DataFrame:
     """The countries' daily cases, deaths and population, by location and date."""
     columns = (*DAY, "total_cases", "new_cases", "total_deaths", "population")
-    return spread_sort(cases.where(is_country()).select(*columns), *DAY)
+    return spread_sort(cases.where(is_country()).select(*columns), 1, 2)
 
 
 def fatality_rate(cases: DataFrame, pattern: str = "%states%") -> DataFrame:

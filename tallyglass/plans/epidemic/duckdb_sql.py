@@ -1,7 +1,6 @@
 """The results of ``queries`` as plain DuckDB SQL, under the same names in capitals."""
 
-from tallyglass.plans.epidemic.cases import NON_CONTINENTS
-
+NON_CONTINENTS = ("World", "European Union", "International")
 NUMBER_TEXT = r"' *[+-]?[0-9]+(\.[0-9]+)? *'"
 
 
@@ -173,6 +172,47 @@ WINDOW commonest_first AS (
     ORDER BY count(*) DESC, location)
 QUALIFY location <> usual_location"""
 
+
+def _under_usual_names(table: str) -> str:
+    return f"""(
+    SELECT r.* REPLACE (coalesce(usual_location, r.location) AS location)
+    FROM {table} r LEFT JOIN ({LOCATION_SPELLINGS}) USING (location))"""
+
+
+CLEAN_SERIES_JOB = f"""
+WITH reports AS (FROM {current(_under_usual_names("case_reports"))} WHERE continent IS NOT NULL),
+doses AS (
+    SELECT location, date,
+        sum({count_of("new_vaccinations")}) OVER (PARTITION BY location ORDER BY date) AS so_far
+    FROM {current(_under_usual_names("vaccination_reports"))}
+), days AS (
+    SELECT location, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    FROM reports GROUP BY location
+)
+SELECT location, date, report_id IS NOT NULL AS reported,
+    last_value(continent IGNORE NULLS) OVER by_day AS continent,
+    last_value(if(population > 0, population, NULL) IGNORE NULLS) OVER by_day AS population,
+    last_value(total_cases IGNORE NULLS) OVER by_day AS total_cases,
+    last_value({count_of("total_deaths")} IGNORE NULLS) OVER by_day AS total_deaths,
+    avg(new_cases) OVER (by_day RANGE INTERVAL 6 DAYS PRECEDING) AS avg_new_cases_7d,
+    coalesce(so_far, 0)::BIGINT AS total_vaccinations
+FROM days LEFT JOIN reports USING (location, date) ASOF LEFT JOIN doses USING (location, date)
+WINDOW by_day AS (PARTITION BY location ORDER BY date)"""
+
+_PLAINLY_NAMED = r"""(
+    SELECT * REPLACE (lower(trim(regexp_replace(location, '[\s\pZ]+', ' ', 'g'))) AS location)
+    FROM case_reports)"""
+
+CONTINENT_DEATHS_PER_POPULATION = f"""
+SELECT continent, count(*) AS countries, sum(toll)::BIGINT AS total_death_count,
+    sum(people)::BIGINT AS population, 1e6 * sum(toll) / sum(people) AS deaths_per_million
+FROM (
+    SELECT max({count_of("total_deaths")}) AS toll,
+        arg_max(continent, date) FILTER (population > 0) AS continent,
+        arg_max(population, date) FILTER (population > 0) AS people
+    FROM {current(_PLAINLY_NAMED)} r WHERE r.continent IS NOT NULL GROUP BY location)
+WHERE toll IS NOT NULL AND people IS NOT NULL GROUP BY continent ORDER BY deaths_per_million DESC"""
+
 ROLLUP_RECONCILIATION = f"""
 WITH reports AS {current("case_reports")},
 summed AS (

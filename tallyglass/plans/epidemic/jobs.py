@@ -5,9 +5,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.plans.epidemic import cases, quality, store, vaccinations, views
+from tallyglass.plans.epidemic import cases, quality, series, store, vaccinations, views
 from tallyglass.session import run_concurrently, run_together
-from tallyglass.sources.tables import read_checked_tables, write_reports, write_table
+from tallyglass.sources.tables import read_checked_tables, stage, write_reports, write_table
 
 FEEDS = ("case_reports", "vaccination_reports")
 
@@ -24,9 +24,19 @@ STACKED_MEASURES = {
 
 def run_exploration(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write every exploratory report, publish the coverage view and return its rows."""
-    case_reports, vaccination_reports = feeds = read_checked_tables(spark, data_dir, *FEEDS)
+    case_reports, vaccination_reports = read_checked_tables(spark, data_dir, *FEEDS)
+
+    def explore_coverage() -> DataFrame:
+        paired = stage(vaccinations.pair_reports(case_reports, vaccination_reports))
+        by_report = vaccinations.vaccination_coverage(paired)
+        published, _ = run_together(
+            spark,
+            partial(views.publish_coverage, paired, output_dir),
+            partial(write_table, by_report, output_dir, "vaccination_coverage"),
+        )
+        return published
+
     reports = {
-        "vaccination_coverage": partial(vaccinations.vaccination_coverage, *feeds),
         "country_rows": partial(cases.country_rows, case_reports),
         "base_series": partial(cases.base_series, case_reports),
         "fatality_rate": partial(cases.fatality_rate, case_reports),
@@ -36,14 +46,17 @@ def run_exploration(spark: SparkSession, data_dir: str, output_dir: str) -> Data
         "continent_peak_deaths": partial(cases.continent_peak_deaths, case_reports),
         "global_totals": partial(cases.global_totals, case_reports),
     }
-    coverage, _ = run_together(
-        spark,
-        partial(views.publish_coverage, case_reports, vaccination_reports, output_dir),
-        partial(write_reports, spark, output_dir, reports),
-    )
+    write_others = partial(write_reports, spark, output_dir, reports)
+    coverage, _ = run_together(spark, explore_coverage, write_others)
     return coverage
 
 
+def build_clean_series(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write one gapless daily series per country from both raw feeds, and return the table."""
+    clean = series.clean_series(*read_checked_tables(spark, data_dir, *FEEDS))
+    return write_table(clean, output_dir, "clean_series")
+
+
 def refresh_dashboard(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write the dashboard's four extracts and return them stacked under ``extract_name``."""
     (case_reports,) = read_checked_tables(spark, data_dir, "case_reports")

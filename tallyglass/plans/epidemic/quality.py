@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import is_unreadable_number, or_zero
@@ -35,6 +35,11 @@ def with_verdicts(reports: DataFrame) -> DataFrame:
     return distinct.withColumn("verdict", verdict.otherwise(ACCEPTED))
 
 
+def plain_location() -> Column:
+    """The location in lower case with single inner spaces, which all its spellings share."""
+    return F.lower(F.trim(F.regexp_replace("location", r"[\s\p{Z}]+", " ")))
+
+
 def location_spellings(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """The location names that differ from a commoner one only in case or spaces, with that one.
 
@@ -42,8 +47,7 @@ def location_spellings(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """
     names = cases.select("location").union(vaccinations.select("location"))
     spellings = names.groupBy("location").agg(F.count("*").alias("report_count"))
-    plain = F.lower(F.trim(F.regexp_replace("location", r"[\s\p{Z}]+", " ")))
-    keyed = cut_lineage(spellings.withColumn("plain", plain))
+    keyed = cut_lineage(spellings.withColumn("plain", plain_location()))
     commonest = F.min_by("location", F.struct(-F.col("report_count"), "location"))
     return (
         keyed.join(keyed.groupBy("plain").agg(commonest.alias("usual_location")), "plain")

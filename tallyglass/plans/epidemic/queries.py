@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyglass.plans.epidemic import cases, jobs, quality, vaccinations, views
+from tallyglass.plans.epidemic import cases, jobs, quality, series, vaccinations, views
 from tallyglass.session import fresh_folder
 from tallyglass.sources.tables import read_table, read_tables
 
@@ -21,6 +21,11 @@ def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_dashboard(spark, data_dir, fresh_folder(spark, "epidemic-dashboard"))
 
 
+def clean_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one gapless daily series per country from both raw feeds."""
+    return jobs.build_clean_series(spark, data_dir, fresh_folder(spark, "epidemic-series"))
+
+
 def report_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate both feeds, quarantine unusable reports and return every verdict."""
     return jobs.validate_reports(spark, data_dir, fresh_folder(spark, "epidemic-validation"))
@@ -33,8 +38,8 @@ def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location's end-of-day vaccination coverage, through the typed staging table."""
-    feeds = read_tables(spark, data_dir, *jobs.FEEDS)
-    return views.publish_coverage(*feeds, fresh_folder(spark, "epidemic-coverage"))
+    output_dir = fresh_folder(spark, "epidemic-coverage")
+    return views.publish_coverage(_paired(spark, data_dir), output_dir)
 
 
 def view_query(spark: SparkSession, data_dir: str, from_date: date = DASHBOARD_START) -> DataFrame:
@@ -94,6 +99,11 @@ def deaths_per_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.deaths_per_population(_cases(spark, data_dir))
 
 
+def continent_deaths_per_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continents by the deaths of all their countries per million people."""
+    return series.continent_deaths_per_population(_cases(spark, data_dir))
+
+
 def continent_peak_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each continent's highest death toll in a single country."""
     return cases.continent_peak_deaths(_cases(spark, data_dir))
@@ -111,12 +121,12 @@ def global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's running total of doses."""
-    return vaccinations.rolling_vaccinations(*read_tables(spark, data_dir, *jobs.FEEDS))
+    return vaccinations.rolling_vaccinations(_paired(spark, data_dir))
 
 
 def vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's running total of doses as a share of its population."""
-    return vaccinations.vaccination_coverage(*read_tables(spark, data_dir, *jobs.FEEDS))
+    return vaccinations.vaccination_coverage(_paired(spark, data_dir))
 
 
 def population_vs_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,5 +134,9 @@ def population_vs_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return vaccinations.population_vs_coverage(*read_tables(spark, data_dir, *jobs.FEEDS))
 
 
+def _paired(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vaccinations.pair_reports(*read_tables(spark, data_dir, *jobs.FEEDS))
+
+
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "case_reports")

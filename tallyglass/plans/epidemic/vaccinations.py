@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.aggregates import pearson
 from tallyglass.functions.numbers import parse_count, percent_of, sum_or_zero
-from tallyglass.operators.running import with_range_total, with_row_total
+from tallyglass.operators.running import range_total, row_total, with_totals
 from tallyglass.operators.skew import salted_pair_join, spread_sort
 from tallyglass.plans.epidemic.cases import DAY, REPORT_VERSION, is_country
 
-PAIR_COLUMNS = ("continent", "location", "date", "population", "new_vaccinations")
+PAIR_COLUMNS = ("continent", "location", "date", "population")
 ROLLING = "rolling_people_vaccinated"
 
 
@@ -22,28 +22,45 @@ def percent_vaccinated(doses: str = ROLLING) -> Column:
     return percent_of(doses, "population").alias("percent_population_vaccinated")
 
 
-def rolling_vaccinations(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Each country's doses so far, report by report, by location and date."""
-    pairs = _pair_reports(cases.where(is_country()), vaccinations)
-    order = ["date", "case_report_id", "vaccination_report_id"]
-    rolling = with_row_total(pairs, ROLLING, F.col("doses"), ["location"], order)
-    return spread_sort(rolling.select(*PAIR_COLUMNS, ROLLING), *DAY)
+def pair_reports(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Every case report with every vaccination report of its day, and two running totals of doses.
 
+    ``by_report`` grows from one country pair to the next. ``by_day`` includes roll-ups and is
+    shared by the pairs of a day.
+    """
+    report_id, doses = F.col("report_id"), parse_count("new_vaccinations").alias("doses")
+    pairs = salted_pair_join(
+        cases.select(*DAY, "continent", "population", report_id.alias("case_id")),
+        vaccinations.select(*DAY, "new_vaccinations", doses, report_id.alias("vaccination_id")),
+        DAY,
+    )
+    return with_totals(
+        pairs,
+        [*DAY, "case_id", "vaccination_id"],
+        row_total("by_report", F.when(is_country(), F.col("doses")), group_keys=1),
+        range_total("by_day", F.col("doses"), group_keys=1, tie_keys=len(DAY)),
+    )
+
+
+def rolling_vaccinations(paired: DataFrame) -> DataFrame:
+    """From :func:`pair_reports`: each country's doses so far, by location and date."""
+    columns = *PAIR_COLUMNS, "new_vaccinations", F.col("by_report").alias(ROLLING)
+    return spread_sort(paired.where(is_country()).select(*columns), *DAY)
 
-def vaccination_coverage(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+
+def vaccination_coverage(paired: DataFrame) -> DataFrame:
     """:func:`rolling_vaccinations`, also as a share of the population."""
-    return rolling_vaccinations(cases, vaccinations).select("*", percent_vaccinated())
+    return rolling_vaccinations(paired).select("*", percent_vaccinated())
 
 
-def end_of_day_vaccinations(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Every location's doses up to the end of each day, roll-ups included.
+def end_of_day_vaccinations(paired: DataFrame) -> DataFrame:
+    """From :func:`pair_reports`: every location's doses up to the end of each day.
 
-    Unlike in :func:`rolling_vaccinations`, the reports of one day share a total, and the total is
-    null until the first dose is reported.
+    Unlike in :func:`rolling_vaccinations`, roll-ups are included, the reports of one day share a
+    total, and the total is null until the first dose is reported.
     """
-    pairs = _pair_reports(cases, vaccinations).withColumn("new_vaccinations", F.col("doses"))
-    doses = F.col("new_vaccinations")
-    return with_range_total(pairs.select(*PAIR_COLUMNS), ROLLING, doses, ["location"], ["date"])
+    totals = F.col("doses").alias("new_vaccinations"), F.col("by_day").alias(ROLLING)
+    return paired.select(*PAIR_COLUMNS, *totals)
 
 
 def stack_feeds(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -93,14 +110,3 @@ def population_vs_coverage(cases: DataFrame, vaccinations: DataFrame) -> DataFra
         F.count("*").alias("countries"),
         pearson("population", "percent_population_vaccinated").alias("correlation"),
     )
-
-
-def _pair_reports(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Every case report with every vaccination report of its day."""
-    report_id = F.col("report_id")
-    doses = "new_vaccinations", parse_count("new_vaccinations").alias("doses")
-    return salted_pair_join(
-        cases.select(*DAY, "continent", "population", report_id.alias("case_report_id")),
-        vaccinations.select(*DAY, *doses, report_id.alias("vaccination_report_id")),
-        DAY,
-    )

@@ -11,7 +11,6 @@ from tallyglass.sources.catalog import StagingTable
 
 COUNTRY_REPORTS_VIEW = "country_reports"
 COVERAGE_VIEW = "vaccination_coverage"
-STAGING_TABLE = "vaccination_staging"
 STAGING_SCHEMA = """
     continent string, location string, date timestamp_ntz, population decimal(18,0),
     new_vaccinations decimal(18,0), rolling_people_vaccinated decimal(18,0)"""
@@ -37,13 +36,18 @@ def query_country_reports(
     return cases.sparkSession.sql(sql, args=dict(parameters))
 
 
-def publish_coverage(cases: DataFrame, vaccinations: DataFrame, output_dir: str) -> DataFrame:
-    """Rebuild the typed staging table, publish a view over it and return the view's rows."""
-    spark = cases.sparkSession
-    staging = StagingTable(spark, STAGING_TABLE, STAGING_SCHEMA)
+def publish_coverage(paired: DataFrame, output_dir: str) -> DataFrame:
+    """Rebuild the typed staging table from paired reports, publish a view and return its rows.
+
+    The view has the staging table's short name, which is the output folder's own. ``COVERAGE_VIEW``
+    shows the one that this session published last.
+    """
+    spark = paired.sparkSession
+    staging = StagingTable(spark, COVERAGE_VIEW, STAGING_SCHEMA, f"{output_dir}/staging")
     staging.drop()
-    staging.create(f"{output_dir}/staging")
-    staging.append(end_of_day_vaccinations(cases, vaccinations))
+    staging.create()
+    staging.append(end_of_day_vaccinations(paired))
     coverage = staging.read().select("*", percent_vaccinated())
-    coverage.createOrReplaceTempView(COVERAGE_VIEW)
-    return spread_sort(spark.table(COVERAGE_VIEW), *DAY)
+    for view in (staging.short_name, COVERAGE_VIEW):
+        coverage.createOrReplaceTempView(view)
+    return spread_sort(spark.table(staging.short_name), *DAY)

@@ -1,5 +1,6 @@
 """Views and staging tables in the session catalog."""
 
+import hashlib
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyglass.session import shared_folder
+
+STAGING_DATABASE = "tallyglass_staging"
+
 
 def list_tables(spark: SparkSession, prefix: str = "") -> dict[str, DataFrame]:
     """The catalog's tables and views whose name starts with ``prefix``, by the rest of the name."""
@@ -38,22 +43,42 @@ def registered(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator
 class StagingTable:
     """A typed catalog table for an intermediate result that several steps read.
 
-    The table is external: dropping it forgets the name and leaves the files, so readers of an
-    earlier run are not disturbed.
+    It lives in a database of its own, under a name derived from ``folder``, so that runs with
+    different folders never meet. It is external: dropping it forgets the name and leaves the files,
+    so readers of an earlier run are not disturbed.
     """
 
     spark: SparkSession
-    name: str
+    purpose: str
     schema: str
+    folder: str
+
+    @property
+    def short_name(self) -> str:
+        """The table's name within its database."""
+        return f"{self.purpose}_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
+
+    @property
+    def name(self) -> str:
+        """The table's full name."""
+        return f"{STAGING_DATABASE}.{self.short_name}"
 
     def drop(self) -> None:
-        """Remove the table from the catalog if it is there."""
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": self.name})
+        """Forget the table of an earlier run, if any. Another table of this name is an error."""
+        if not self.spark.catalog.tableExists(self.name):
+            return
+        found = self.spark.catalog.getTable(self.name)
+        if (found.tableType, found.description) != ("EXTERNAL", self.folder):
+            raise ValueError(f"{self.name} is not the staging table of {self.folder}")
+        self.spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": self.name})
 
-    def create(self, parent_dir: str) -> None:
-        """Create the table, empty, in a new folder under ``parent_dir``."""
-        path = f"{parent_dir}/{self.name}-{uuid.uuid4().hex}"
-        self.spark.catalog.createTable(self.name, path, "parquet", StructType.fromDDL(self.schema))
+    def create(self) -> None:
+        """Create the table, empty, in a new subfolder of ``folder``."""
+        home = f"{shared_folder(self.spark)}/{STAGING_DATABASE}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {STAGING_DATABASE} LOCATION {{at}}", at=home)
+        path = f"{self.folder}/{self.purpose}-{uuid.uuid4().hex}"
+        columns = StructType.fromDDL(self.schema)
+        self.spark.catalog.createTable(self.name, path, "parquet", columns, description=self.folder)
 
     def append(self, rows: DataFrame) -> None:
         """Append rows by column position, converting each column to the table's type."""

@@ -57,9 +57,10 @@ def test_a_weighted_row_ranks_like_its_copies(spark, either_size):
 
 def test_row_and_range_totals_differ_on_ties_and_leading_nulls(spark, either_size):
     days = frame(spark, "g int, day int, x int", [(1, 1, None), (1, 2, 5), (1, 2, 5), (1, 3, None)])
-    by_row = running.with_row_total(days, "total", F.col("x"), ["g"], ["day"])
+    x = F.col("x")
+    by_row = running.with_totals(days, ["g", "day"], running.row_total("total", x, 1))
     assert_rows(by_row.select("day", "total"), [(1, 0), (2, 5), (2, 10), (3, 10)])
-    by_range = running.with_range_total(days, "total", F.col("x"), ["g"], ["day"])
+    by_range = running.with_totals(days, ["g", "day"], running.range_total("total", x, 1, 2))
     assert_rows(by_range.select("day", "total"), [(1, None), (2, 10), (2, 10), (3, 10)])
 
 
@@ -70,7 +71,7 @@ def test_sums_are_right_for_keys_that_cuts_can_only_approximate(spark, monkeypat
     rows = [(groups[n % 5], moment, n) for n, moment in enumerate(times)]
     events = frame(spark, "g double, at timestamp_ntz, x int", rows)
     expected = events.select("x", F.sum("x").over(Window.partitionBy("g").orderBy("at")))
-    summed = running.with_row_total(events, "total", F.col("x"), ["g"], ["at"])
+    summed = running.with_totals(events, ["g", "at"], running.row_total("total", F.col("x"), 1))
     assert_rows(summed.select("x", "total"), expected.collect())
 
 

@@ -1,12 +1,23 @@
 """The epidemic study's orders, side outputs and reruns. All reports are made up for the tests."""
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
-from tallyglass.plans.epidemic import cases, duckdb_sql, jobs, queries, store, vaccinations, views
-from tallyglass.sources.batches import quarterly_batches
+from tallyglass.plans.epidemic import (
+    cases,
+    duckdb_sql,
+    jobs,
+    queries,
+    series,
+    store,
+    vaccinations,
+    views,
+)
+from tallyglass.sources.batches import Batch, quarterly_batches
 from tallyglass.sources.tables import read_table
+from tests.awkward_data import awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows, assert_sorted, physical_plan
 from tests.frames import table, write_data_folder
 
@@ -60,7 +71,7 @@ def test_tolls_compare_as_numbers_and_a_continent_gets_its_worst_country(spark):
 def test_identical_pairs_take_successive_totals(spark):
     twice = table(spark, "case_reports", [report(1, population=10)] * 2)
     doses = table(spark, "vaccination_reports", [report(1, new_vaccinations="6")])
-    coverage = vaccinations.vaccination_coverage(twice, doses)
+    coverage = vaccinations.vaccination_coverage(vaccinations.pair_reports(twice, doses))
     assert_rows(coverage.select(coverage.columns[-2:]), [(6, 60.0), (12, 120.0)])
 
 
@@ -75,6 +86,47 @@ def test_a_second_exploration_leaves_the_same_reports_and_view(spark, small_data
         assert_matches_sql(spark.read.parquet(str(folder)), sql, small_data)
 
 
+def test_exploring_pairs_once_and_spares_the_users_tables(spark, small_data, tmp_path, monkeypatch):
+    names = ["vaccination_staging", views.COVERAGE_VIEW]
+    for name in names:
+        spark.range(3).write.saveAsTable(f"default.{name}")
+    monkeypatch.setattr(vaccinations, "pair_reports", Mock(wraps=vaccinations.pair_reports))
+    jobs.run_exploration(spark, small_data, str(tmp_path))
+    assert vaccinations.pair_reports.call_count == 1
+    assert [spark.table(f"default.{name}").count() for name in names] == [3, 3]
+
+
+def test_the_clean_series_unifies_names_and_fills_gaps(spark):
+    first, second, third = (date(2021, 1, day) for day in (1, 2, 3))
+    reports = [
+        report(1, population=100, total_cases=5, new_cases=5, total_deaths="1"),
+        report(2, date=third, new_cases=99),
+        report(3, date=third, location="a ", population=0, new_cases=2, total_deaths="2.7"),
+    ]
+    doses = [report(1, date=date(2020, 5, 5), new_vaccinations="7")]
+    doses += [report(2, date=second, new_vaccinations="-2")]
+    feeds = table(spark, "case_reports", reports * 2), table(spark, "vaccination_reports", doses)
+    assert_rows(
+        series.clean_series(*feeds),
+        [
+            ("A", first, True, "North", 100, 5, 1, 5.0, 7),
+            ("A", second, False, "North", 100, 5, 1, 5.0, 5),
+            ("A", third, True, "North", 100, 5, 2, 3.5, 5),
+        ],
+    )
+
+
+def test_a_continent_counts_each_countrys_population_once(spark):
+    reports = [
+        report(1, population=1000, total_deaths="9"),
+        report(2, location="a ", date=date(2021, 1, 2), population=2000, total_deaths="4"),
+        report(3, location="B", population=3000, total_deaths="1"),
+        report(4, location="C", population=9000, total_deaths="n/a"),
+    ]
+    found = series.continent_deaths_per_population(table(spark, "case_reports", reports))
+    assert_rows(found, [("North", 2, 10, 5000, 2000.0)])
+
+
 def test_a_refresh_replaces_the_dashboard_extracts(spark, small_data, awkward_data, tmp_path):
     jobs.refresh_dashboard(spark, small_data, str(tmp_path))
     stacked = jobs.refresh_dashboard(spark, awkward_data, str(tmp_path))
@@ -108,14 +160,22 @@ def test_validation_converts_accepted_reports_and_keeps_the_others_as_they_came(
 def test_an_upsert_resumes_and_ignores_the_order_of_batches(spark, awkward_data, tmp_path):
     reports = read_table(spark, awkward_data, "case_reports")
     stored = store.current_reports_table(spark, str(tmp_path))
-    (_, oldest), *_, (newest_name, newest) = quarterly_batches(reports, "reported_at")
-    store.merge_reports(stored, newest_name, newest)
+    (_, oldest), *_, newest = quarters = list(quarterly_batches(reports, "reported_at"))
+    store.merge_reports(stored, *newest)
     store.upsert_reports(reports, str(tmp_path))
-    store.merge_reports(stored, "delivered-again", oldest)
-    assert stored.batches() == ["2023Q4", "2023Q1", "2023Q2", "2023Q3", "delivered-again"]
+    store.merge_reports(stored, Batch("delivered again", "1"), oldest)
+    assert len(list(tmp_path.glob("*/batches/*.json"))) == len(quarters) + 1 == 5
     assert_matches_sql(stored.read(), duckdb_sql.REPORT_UPSERT, awkward_data)
 
 
+def test_an_upsert_takes_in_rows_that_arrive_in_merged_quarters(spark, tmp_path):
+    reports = awkward_tables()["case_reports"]
+    for arriving in (reports[::2], reports[1::2], [report(999, location="Late")], []):
+        data_dir = write_data_folder(tmp_path / "data", case_reports=arriving)
+        current = jobs.upsert_reports(spark, data_dir, str(tmp_path))
+        assert_matches_sql(current, duckdb_sql.REPORT_UPSERT, data_dir)
+
+
 def test_the_view_is_replaced_and_parameters_are_bound_as_values(spark):
     name = "A' OR 'x' = 'x"
     views.publish_country_reports(table(spark, "case_reports", [report(9, location=name)]))

@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyglass.sources import catalog, tables
-from tallyglass.sources.batches import quarterly_batches, read_batches, write_batch
+from tallyglass.sources.batches import Batch, quarterly_batches, read_batches, write_batch
 from tallyglass.sources.files import Folder
-from tallyglass.sources.merged import MergedTable, by_month
+from tallyglass.sources.merged import LayeredTable, MergedTable, by_month
 from tallyglass.sources.schemas import SchemaMismatch
 from tests.comparison import assert_rows
 from tests.frames import frame
 
 SCHEMA = "day date, n bigint"
 JANUARY, FEBRUARY = date(2023, 1, 5), date(2023, 2, 5)
+A, B, C = (Batch(name, "1") for name in "abc")
 
 
 def add_up(rows):
@@ -59,10 +60,10 @@ def test_registered_views_are_listed_apart_and_then_dropped(spark):
 
 
 def test_staging_appends_by_position_and_starts_empty_again(spark, tmp_path):
-    staging = catalog.StagingTable(spark, "test_staging", "at timestamp_ntz, n decimal(18,0)")
+    staging = catalog.StagingTable(spark, "a", "at timestamp_ntz, n decimal(18,0)", str(tmp_path))
     for _ in range(2):
         staging.drop()
-        staging.create(str(tmp_path))
+        staging.create()
         assert staging.read().isEmpty()
         staging.append(frame(spark, "n date, other bigint", [(JANUARY, 10**17)]))
         assert_rows(staging.read(), [(datetime(2023, 1, 5), Decimal(10**17))])
@@ -70,20 +71,39 @@ def test_staging_appends_by_position_and_starts_empty_again(spark, tmp_path):
         staging.append(spark.range(1))
 
 
+def test_staging_drops_no_table_that_it_did_not_make(spark, tmp_path):
+    staging = catalog.StagingTable(spark, "taken", "id bigint", str(tmp_path))
+    staging.create()
+    staging.drop()
+    spark.range(3).write.saveAsTable(staging.name)
+    with pytest.raises(ValueError, match="is not the staging table"):
+        staging.drop()
+    assert spark.table(staging.name).count() == 3
+
+
 def test_quarters_divide_rows_exactly_at_midnight(spark):
     new_year = datetime(2023, 1, 1)
     moments = [new_year - datetime.resolution, new_year, datetime(2023, 9, 1)]
     rows = frame(spark, "at timestamp_ntz", [(moment,) for moment in moments])
-    batches = quarterly_batches(rows, "at", skip=["2023Q3"])
-    found = [(name, [row.at for row in batch.collect()]) for name, batch in batches]
-    assert found == [("2022Q4", moments[:1]), ("2023Q1", moments[1:2])]
+    batches = quarterly_batches(rows, "at")
+    found = [(batch.name, *(row.at for row in own.collect())) for batch, own in batches]
+    assert found == list(zip(["2022Q4", "2023Q1", "2023Q3"], moments))
+
+
+def test_any_change_gives_a_quarter_a_new_version(spark):
+    def version(*rows):
+        dated = frame(spark, "at date, a int, b int", [(JANUARY, *row) for row in rows])
+        return next(quarterly_batches(dated, "at"))[0]
+
+    assert version((1, 2), (3, 4)) == version((3, 4), (1, 2))
+    assert len({version((1, None)), version((None, 1)), version((1, None), (1, None))}) == 3
 
 
 def test_a_batch_counts_once(spark, merged):
     assert merged.read().isEmpty()
-    for batch, rows in (("a", [(JANUARY, 1), (None, 2)]), ("b", [(JANUARY, 4)]), ("c", [])) * 2:
+    for batch, rows in ((A, [(JANUARY, 1), (None, 2)]), (B, [(JANUARY, 4)]), (C, [])) * 2:
         merged.merge(batch, frame(spark, SCHEMA, rows), add_up)
-    assert merged.batches() == ["a", "b", "c"]
+    assert all(map(merged.has, (A, B, C))) and not merged.has(Batch("a", "2"))
     assert_rows(merged.read(), [(JANUARY, 5), (None, 2)])
 
 
@@ -100,23 +120,37 @@ def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, merged, mon
         raise KeyboardInterrupt
 
     batch = frame(spark, SCHEMA, [(JANUARY, 1)])
-    merged.merge("a", batch, add_up)
+    merged.merge(A, batch, add_up)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Folder, "publish_json", stop)
-        merged.merge("b", batch, add_up)
+        merged.merge(B, batch, add_up)
     assert_rows(merged.read(), [(JANUARY, 1)])
-    merged.merge("b", batch, add_up)
+    merged.merge(B, batch, add_up)
     assert_rows(merged.read(), [(JANUARY, 2)])
 
 
 def test_a_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), SCHEMA, by_month("day"))
-    table.merge("a", frame(spark, SCHEMA, [(JANUARY, 1), (FEBRUARY, 1)]), add_up)
+    table.merge(A, frame(spark, SCHEMA, [(JANUARY, 1), (FEBRUARY, 1)]), add_up)
     before = set(table.read().inputFiles())
-    table.merge("b", frame(spark, SCHEMA, [(FEBRUARY, 1)]), add_up)
+    table.merge(B, frame(spark, SCHEMA, [(FEBRUARY, 1)]), add_up)
     assert (len(before), len(before & set(table.read().inputFiles()))) == (2, 1)
 
 
+def test_layers_are_combined_and_a_writer_expires_only_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyglass.sources.merged.KEPT_VERSIONS", 1)
+    monkeypatch.setattr("tallyglass.sources.merged.LAYERS_PER_MERGE", 3)
+    one = frame(spark, SCHEMA, [(JANUARY, 1)])
+    LayeredTable(spark, str(tmp_path), SCHEMA, add_up).add(Batch("stream", "0"), one)
+    (inherited,) = (tmp_path / "data").iterdir()
+    table = LayeredTable(spark, str(tmp_path), SCHEMA, add_up)
+    for number in (0, 1, 1, *range(2, 10)):
+        table.add(Batch("stream", str(number)), one)
+    assert_rows(table.read(), [(JANUARY, 10)])
+    assert len(table.read().inputFiles()) == 2
+    assert inherited.exists() and len(list((tmp_path / "data").iterdir())) == 3
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "new, {odd}"))
     assert folder.names() == []
