@@ -35,6 +35,13 @@ def parse_or_fail(name: str, data_type: DataType) -> Column:
     return F.when(text != "", converted).alias(name)
 
 
+def to_bigint_or_fail(name: str) -> Column:
+    """Narrow a column of whole numbers, failing the job on one that does not fit."""
+    problem = F.concat(F.lit(f"Column {name} outgrew bigint: "), named(name))
+    narrowed = F.coalesce(named(name).try_cast("bigint"), F.raise_error(problem))
+    return F.when(named(name).isNotNull(), narrowed)
+
+
 def one_row_each(columns: Mapping[object, ColumnOrName], label: str, value: str) -> Column:
     """Generate a row per column, holding its key in ``label`` and its content in ``value``.
 

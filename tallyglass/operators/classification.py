@@ -32,28 +32,37 @@ class TextClassifier:
     def predict(self, rows: DataFrame, key: str, text: str, name: str) -> DataFrame:
         """One row per key, with its likeliest label in place of the text; ties go to the first.
 
-        Rows with equal keys must be copies. Unknown words are ignored, and a classifier that saw no
+        Rows with equal keys must be copies. They multiply all of a key's scores alike, so the texts
+        need no shuffle to drop them. Unknown words are ignored, and a classifier that saw no
         examples answers null.
         """
         kept = [column for column in rows.columns if column != text]
-        distinct = rows.dropDuplicates([key])
         if not self.labels:
-            return distinct.select(*kept, F.lit(None).cast("string").alias(name))
-        scores = F.array(*(F.sum(f"_weight_{index}") for index in range(len(self.labels))))
+            return rows.select(*kept, F.lit(None).cast("string").alias(name)).distinct()
+        weights = (F.col(f"_weight_{index}") for index in range(len(self.labels)))
+        scores = F.array(*(F.sum(weight.cast("decimal(19,0)")) for weight in weights))
         best = F.array_position(scores, F.array_max(scores)).cast("int")
-        words = self.weights.join_to(distinct.select(*kept, _each_word(text)))
+        words = self.weights.join_to(rows.select(*kept, _each_word(text)))
         return words.groupBy(kept).agg(F.element_at(F.lit(list(self.labels)), best).alias(name))
 
 
 def fit_text_classifier(
-    examples: DataFrame, text: str, label: str, labels: Sequence[str]
+    examples: DataFrame, key: str, text: str, label: str, labels: Sequence[str]
 ) -> TextClassifier:
-    """Learn from the examples that have one of ``labels``, with add-one smoothing."""
+    """Learn from the examples that have one of ``labels``, with add-one smoothing.
+
+    Rows with equal keys must be copies, and share one vote.
+    """
+    labelled = examples.where(F.col(label).isin(*labels))
+    copies = labelled.groupBy(key).agg(F.count("*").alias("_copies")).where("_copies > 1")
+    vote = 1 / F.coalesce("_copies", F.lit(1))
+    votes = (F.round(sum_or_zero(F.when(F.col(label) == each, vote))) for each in labels)
     counts = cut_lineage(
-        examples.where(F.col(label).isin(*labels))
-        .select(label, _each_word(text))
+        Lookup.of(copies, [key])
+        .join_to(labelled, "left")
+        .select(label, "_copies", _each_word(text))
         .groupBy("_word")
-        .agg(F.array(*(F.count_if(F.col(label) == each) for each in labels)).alias("_counts"))
+        .agg(F.array(*votes).alias("_counts"))
     )
     per_label = [F.col("_counts")[index] for index in range(len(labels))]
     is_word = F.col("_word") != _ANY_TEXT

@@ -15,15 +15,21 @@ MIN_EXPECTED = 5
 MAX_COLUMN_LEVELS = 10_000
 
 
-def expected_counts(rows: DataFrame, row: str, column: str) -> DataFrame:
+def count_cells(rows: DataFrame, row: str, column: str) -> DataFrame:
+    """The filled cells, stored for the functions below: the two levels and ``observed``."""
+    complete = rows.dropna(subset=[row, column])
+    return cut_lineage(complete.groupBy(row, column).agg(F.count("*").alias("observed")))
+
+
+def expected_counts(cells: DataFrame, max_column_levels: int = MAX_COLUMN_LEVELS) -> DataFrame:
     """One row per cell, empty ones included, with ``observed``, ``expected`` and ``low_expected``.
 
-    The result has a row for every pair of levels, so a ``column`` with very many is refused.
-    :func:`chi_square_test` has no such limit.
+    Every row level is paired with a list of all column levels, so more than ``max_column_levels``
+    of those are refused. :func:`chi_square_test` has no such limit.
     """
-    cells = _count_cells(rows, row, column)
+    row, column, _ = cells.columns
     total, levels = cells.agg(sum_or_zero("observed"), F.count_distinct(column)).first()
-    if levels > MAX_COLUMN_LEVELS:
+    if levels > max_column_levels:
         raise ValueError(f"{column} has {levels} levels, too many for the columns of a table")
     columns = _margin(cells, column, "_column_total").agg(F.collect_list(F.struct("*"))).scalar()
     expected = F.col("_row_total").cast("double") * F.col("_column_total") / total
@@ -37,7 +43,7 @@ def expected_counts(rows: DataFrame, row: str, column: str) -> DataFrame:
     )
 
 
-def chi_square_test(rows: DataFrame, row: str, column: str) -> DataFrame:
+def chi_square_test(cells: DataFrame) -> DataFrame:
     """Test whether two columns are independent; always one row.
 
     Gives ``row_count``, ``dof``, ``chi2_uncorrected``, ``chi2`` (with Yates's correction on a 2x2
@@ -47,7 +53,7 @@ def chi_square_test(rows: DataFrame, row: str, column: str) -> DataFrame:
     Empty cells are never listed. Each adds its expected count to the statistic, and together
     those are whatever the filled cells leave of the total.
     """
-    cells = _count_cells(rows, row, column)
+    row, column, _ = cells.columns
     total, filled, row_levels, column_levels = cells.agg(
         sum_or_zero("observed"), F.count("*"), F.count_distinct(row), F.count_distinct(column)
     ).first()
@@ -77,10 +83,5 @@ def chi_square_test(rows: DataFrame, row: str, column: str) -> DataFrame:
     )
 
 
-def _count_cells(rows: DataFrame, row: str, column: str) -> DataFrame:
-    complete = rows.dropna(subset=[row, column])
-    return cut_lineage(complete.groupBy(row, column).agg(F.count("*").alias("observed")))
-
-
 def _margin(cells: DataFrame, key: str, name: str) -> DataFrame:
     return cells.groupBy(key).agg(F.sum("observed").alias(name))

@@ -2,7 +2,8 @@
 
 Rows are first counted by value and group, so only distinct values are ranked. With ``by`` many
 tests run in the same passes, one for each value of those columns; a test without any rows has no
-result row. Without ``by`` the tests always give one row.
+result row. Without ``by`` the tests always give one row. With ``weight`` a row stands for that many
+equal rows, so several results can share one count of the table.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,9 @@ from tallyglass.functions.numbers import sum_or_zero
 from tallyglass.operators.ranking import centred_rank, with_ranks
 
 
-def rank_sums(rows: DataFrame, group: str, value: str, by: Sequence[str] = ()) -> DataFrame:
+def rank_sums(
+    rows: DataFrame, group: str, value: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Rank all rows by ``value``, ascending with nulls last, and sum the ranks of each group.
 
     Besides ``by`` and ``group`` the columns are:
@@ -25,7 +28,8 @@ def rank_sums(rows: DataFrame, group: str, value: str, by: Sequence[str] = ()) -
     - ``rank_excess``, how far the sum of average ranks exceeds what chance would give;
     - ``rank_spread``, the sum of the squared distances of average ranks from their mean.
     """
-    counts = rows.groupBy(*by, value, group).agg(F.count("*").alias("_copies"))
+    counted = F.sum(weight) if weight else F.count("*")
+    counts = rows.groupBy(*by, value, group).agg(counted.alias("_copies"))
     copies = F.col("_copies")
     return (
         with_ranks(counts, value, by=by, tiebreak=[group], weight="_copies")
@@ -51,14 +55,16 @@ def h_min_rank() -> Column:
     return 12 * (F.sum(distance * distance / size) / (count + 1) + F.sum(distance)) / count
 
 
-def kruskal_wallis(rows: DataFrame, group: str, value: str, by: Sequence[str] = ()) -> DataFrame:
+def kruskal_wallis(
+    rows: DataFrame, group: str, value: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Test whether ``value`` differs between groups (Kruskal and Wallis, JASA 1952).
 
     Uses the rows that have both. Gives ``row_count``, ``group_count``, the tie-corrected statistic
     ``h``, ``dof`` and ``p_value``. ``h_min_rank`` is the uncorrected statistic that SQL's ``RANK``
     leads to, with ties at their lowest rank; many ties bias it, even below zero.
     """
-    sums = rank_sums(rows.dropna(subset=[group, value]), group, value, by)
+    sums = rank_sums(rows.dropna(subset=[group, value]), group, value, by, weight)
     size, count, groups = F.col("group_size"), sum_or_zero("group_size"), F.count("*")
     # As the share of the ranks' variance that lies between groups, H needs no tie correction.
     between = F.sum(F.pow("rank_excess", 2) / size)

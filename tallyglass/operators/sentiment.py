@@ -37,47 +37,50 @@ def tokens(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
-def with_sentiment(rows: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
-    """One row per key, with ``matched_words``, a ``score`` from -1 to 1 and a ``tone`` added.
+def score_texts(rows: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
+    """Each distinct key with ``matched_words``, a ``score`` from -1 to 1 and a ``tone``.
 
-    Rows with equal keys must be copies. Dropping them partitions the texts by key, and that one
-    shuffle also serves the windows and the sum over each text's tokens.
+    Rows with equal keys must be copies. Texts are matched where they lie, and only their distinct
+    matches are shuffled, once. That shuffle also serves the windows and the sum over each text.
     """
-    carried = [name for name in rows.columns if name != key]
+    matches = _known_tokens(rows, key, text, lexicon)
     summed = (
-        _known_tokens(rows.dropDuplicates([key]), key, text, lexicon)
+        matches.groupBy(key)
+        .agg(F.collect_set(F.struct(matches.drop(key).columns)).alias("_matches"))
+        .select(key, F.inline("_matches"))
         .withColumn("_weight", _word_weight(key))
         .groupBy(key)
         .agg(
-            *(F.first(name, ignorenulls=True).alias(name) for name in carried),
             F.count("_weight").alias("matched_words"),
             F.round(sum_or_zero("_weight"), SUM_DECIMALS).alias("_sum"),
-            or_zero(F.max("_exclamations")).alias("_exclamations"),
+            or_zero(F.max("_marks")).alias("_marks"),
         )
     )
-    emphasis = EXCLAMATION_BOOST * F.least("_exclamations", F.lit(MAX_EXCLAMATIONS))
+    emphasis = EXCLAMATION_BOOST * F.least("_marks", F.lit(MAX_EXCLAMATIONS))
     total = F.col("_sum") + F.signum("_sum") * emphasis
     score = total / F.sqrt(total * total + NORMALISER)
     tone = F.when(score >= NEUTRAL_WITHIN, "positive").when(score <= -NEUTRAL_WITHIN, "negative")
     results = {"score": score, "tone": tone.otherwise("neutral")}
-    return summed.withColumns(results).select(*rows.columns, "matched_words", *results)
+    return summed.withColumns(results).select(key, "matched_words", *results)
 
 
 def _known_tokens(texts: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
-    """The tokens that a rule looks at, and each text's first, which carries the row's columns."""
+    """The tokens that a rule looks at, and each text's first, so that no text is lost."""
     every_token = (
         texts.withColumn("_has_lower_case", F.col(text).rlike(LOWER_CASE_LETTER))
-        .withColumn("_exclamations", F.length(text) - F.length(F.replace(text, F.lit("!"))))
+        .withColumn("_marks", F.length(text) - F.length(F.replace(text, F.lit("!"))))
         .select("*", F.posexplode_outer(tokens(text)).alias("_position", "_written"))
         .withColumn("_token", F.lower("_written"))
     )
     entries = lexicon.select("token", "kind", "valence").toDF("_token", "_kind", "_valence")
-    is_first = or_zero("_position") == 0
+    is_first, is_contrast = or_zero("_position") == 0, F.col("_token") == CONTRAST_TOKEN
+    is_shouted = F.col("_has_lower_case") & ~F.col("_written").rlike(LOWER_CASE_LETTER)
     return (
         Lookup.of(entries, ["_token"])
         .join_to(every_token, "left")
-        .where(is_first | F.col("_kind").isNotNull() | (F.col("_token") == CONTRAST_TOKEN))
-        .withColumns({name: F.when(is_first, F.col(name)) for name in texts.columns if name != key})
+        .where(is_first | F.col("_kind").isNotNull() | is_contrast)
+        .withColumns({"_is_contrast": is_contrast, "_is_shouted": is_shouted})
+        .select(key, "_position", "_kind", "_valence", "_is_contrast", "_is_shouted", "_marks")
     )
 
 
@@ -87,12 +90,11 @@ def _word_weight(key: str) -> Column:
     whole_text = in_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     kind, valence, position = F.col("_kind"), F.col("_valence"), F.col("_position")
 
-    shouted = F.col("_has_lower_case") & ~F.col("_written").rlike(LOWER_CASE_LETTER)
     booster = F.max(F.when(kind == "booster", valence)).over(in_text.rangeBetween(-1, -1))
     negated = F.bool_or(kind == "negator").over(in_text.rangeBetween(-NEGATION_REACH, -1))
-    contrast = F.min(F.when(F.col("_token") == CONTRAST_TOKEN, position)).over(whole_text)
+    contrast = F.min(F.when(F.col("_is_contrast"), position)).over(whole_text)
 
-    added = F.when(shouted, CAPITALS_BOOST).otherwise(0.0) + or_zero(booster)
+    added = F.when(F.col("_is_shouted"), CAPITALS_BOOST).otherwise(0.0) + or_zero(booster)
     side = F.when(position < contrast, BEFORE_CONTRAST).when(position > contrast, AFTER_CONTRAST)
     weight = (valence + F.signum(valence) * added) * F.when(negated, NEGATION_FACTOR).otherwise(1.0)
     return F.when(kind == "word", weight * side.otherwise(1.0))

@@ -1,6 +1,6 @@
 """The results of ``queries`` as plain DuckDB SQL, under the same names in capitals."""
 
-from tallyglass.plans.video.metrics import LENGTH_BANDS, METRICS
+METRICS = {name: f"video_{name}_count" for name in ("view", "like", "share", "comment")}
 
 
 def for_each_metric(template: str, separator: str = ", ") -> str:
@@ -79,7 +79,7 @@ def _kruskal(rows: str) -> str:
         FROM {_rank_sums(rows)} GROUP BY test))"""
 
 
-LENGTH = f"""CASE WHEN video_duration_seconds <= 60 THEN {[band.label for band in LENGTH_BANDS]}[
+LENGTH = f"""CASE WHEN video_duration_seconds <= 60 THEN ['0-10 sec', '11-30 sec', '31-60 sec'][
     1 + (video_duration_seconds > 10)::INTEGER + (video_duration_seconds > 30)::INTEGER] END"""
 DISTINCT_VIDEOS = "(SELECT DISTINCT * FROM videos)"
 
@@ -200,16 +200,21 @@ _BY_STATUS = f"""
     SELECT metric AS test, verified_status AS segment, value FROM {_LONG}
     WHERE verified_status IN ('verified', 'not verified')"""
 
-VERIFIED_MANN_WHITNEY = f"""
+
+def _mann_whitney(tests: str, rows: str, first: str, second: str) -> str:
+    return f"""
 SELECT metric, n1::BIGINT AS n1, n2::BIGINT AS n2, u, z,
     {_chi_square_tail("(z * z)", "1")} AS p_value
 FROM (
-    SELECT metric, coalesce(sum(n) FILTER (segment = 'verified'), 0) AS n1,
-        coalesce(sum(n) FILTER (segment = 'not verified'), 0) AS n2,
-        coalesce(sum(mean_sum) FILTER (segment = 'verified'), 0) - n1 * (n1 + 1) / 2 AS u,
+    SELECT metric, coalesce(sum(n) FILTER (segment = {first}), 0) AS n1,
+        coalesce(sum(n) FILTER (segment = {second}), 0) AS n2,
+        coalesce(sum(mean_sum) FILTER (segment = {first}), 0) - n1 * (n1 + 1) / 2 AS u,
         n1 * n2 / 12 * (n1 + n2 + 1 - sum(ties) / nullif((n1 + n2) * (n1 + n2 - 1), 0)) AS variance,
         (u - n1 * n2 / 2) / sqrt(nullif(variance, 0)) AS z
-    FROM {_METRIC_NAMES} LEFT JOIN {_rank_sums(_BY_STATUS)} ON test = metric GROUP BY metric)"""
+    FROM {tests} LEFT JOIN {_rank_sums(rows)} ON test = metric GROUP BY metric)"""
+
+
+VERIFIED_MANN_WHITNEY = _mann_whitney(_METRIC_NAMES, _BY_STATUS, "'verified'", "'not verified'")
 
 VERIFIED_CONTENT_CHI_SQUARE = _chi_square("videos", "verified_status", "content_type")
 
@@ -268,3 +273,14 @@ SELECT tone, count(*) AS video_count, sum(high_performing)::BIGINT AS high_count
     count(*) FILTER (sentiment = tone) AS agreeing_count
 FROM {scored(DISTINCT_VIDEOS, DISTINCT_VIDEOS)} JOIN ({CAPTION_SENTIMENT}) USING (video_id)
 GROUP BY ALL"""
+
+_BY_FLAG = "SELECT 1 AS test, high_performing AS segment, round(score, 6) AS value FROM toned"
+
+TONE_STUDY_JOB = f"""
+WITH toned AS MATERIALIZED (
+    SELECT tone, score, high_performing
+    FROM {scored(DISTINCT_VIDEOS, DISTINCT_VIDEOS)} JOIN ({CAPTION_SENTIMENT}) USING (video_id))
+SELECT video_count, (SELECT count(*) FROM toned WHERE high_performing = 1) AS high_count, chi2, dof,
+    c.p_value, low_expected_count, u AS score_u, z AS score_z, r.p_value AS score_p_value
+FROM ({_chi_square("toned", "tone", "high_performing")}) c,
+    ({_mann_whitney("(SELECT 1 AS metric)", _BY_FLAG, "1", "0")}) r"""

@@ -4,12 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyglass.operators.contingency import expected_counts
 from tallyglass.plans.video import engagement, performance, significance
 from tallyglass.session import run_together
 from tallyglass.sources.csv import read_csv, write_csv
 from tallyglass.sources.schemas import TABLE_SCHEMAS
 from tallyglass.sources.tables import (
     read_checked_tables,
+    stage,
     write_partitioned_table,
     write_reports,
     write_table,
@@ -19,16 +21,29 @@ from tallyglass.sources.tables import (
 def run_engagement_study(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write every engagement report and return high and low views by verification status."""
     (videos,) = read_checked_tables(spark, data_dir, "videos")
-    thresholds = engagement.high_thresholds(videos)
-    reports = {
+    write = partial(write_reports, spark, output_dir)
+
+    def report_on_thresholds() -> DataFrame:
+        thresholds = engagement.high_thresholds(videos)
+        reports = {
+            "thresholds": partial(engagement.threshold_table, spark, thresholds),
+            "verified_engagement": partial(engagement.verified_engagement, videos, thresholds),
+        }
+        return write(reports)["verified_engagement"]
+
+    def report_on_ranks() -> None:
+        counts = stage(significance.count_by_length_and_views(videos))
+        reports = {
+            "length_rank_sums": partial(significance.length_rank_sums, counts),
+            "length_kruskal": partial(significance.length_kruskal, counts),
+        }
+        write(reports)
+
+    plain = {
         "metric_histograms": partial(engagement.metric_histograms, videos),
         "length_segments": partial(engagement.length_segments, videos),
-        "length_rank_sums": partial(significance.length_rank_sums, videos),
-        "length_kruskal": partial(significance.length_kruskal, videos),
-        "thresholds": partial(engagement.threshold_table, spark, thresholds),
-        "verified_engagement": partial(engagement.verified_engagement, videos, thresholds),
     }
-    return write_reports(spark, output_dir, reports)["verified_engagement"]
+    return run_together(spark, report_on_thresholds, report_on_ranks, partial(write, plain))[0]
 
 
 def ingest_csv(
@@ -51,16 +66,17 @@ def run_sentiment_study(
     ``infer`` it may have any columns besides the four counts and the sentiment.
     """
     scored = performance.score_videos(ingest_csv(spark, csv_path, output_dir, infer))
-    reports = {
-        "expected_counts": partial(performance.sentiment_expected_counts, scored),
-        "independence_test": partial(performance.sentiment_independence, scored),
-    }
-    written, _ = run_together(
-        spark,
-        partial(write_reports, spark, output_dir, reports),
-        partial(write_csv, scored, output_dir, "scored_videos"),
-    )
-    return written["independence_test"]
+
+    def test_independence() -> DataFrame:
+        cells = performance.performance_cells(scored)
+        reports = {
+            "expected_counts": partial(expected_counts, cells),
+            "independence_test": partial(performance.independence, cells),
+        }
+        return write_reports(spark, output_dir, reports)["independence_test"]
+
+    export = partial(write_csv, scored, output_dir, "scored_videos")
+    return run_together(spark, test_independence, export)[0]
 
 
 def export_scores(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -79,9 +95,22 @@ def build_cohorts(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
     return performance.cohort_summary(written)
 
 
-def run_tone_study(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def summarise_tones(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write the videos with their caption's tone and performance flag, and summarise each tone."""
-    videos, lexicon = read_checked_tables(spark, data_dir, "videos", "sentiment_lexicon")
-    toned = performance.with_tone_and_performance(videos, lexicon)
-    kept = toned.select(*videos.columns, "score", "tone", "composite_score", "high_performing")
-    return performance.tone_summary(write_table(kept, output_dir, "toned_videos"))
+    return performance.tone_summary(_write_toned_videos(spark, data_dir, output_dir))
+
+
+def run_tone_study(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Go from raw captions to tests of whether their tone goes with high performance."""
+    toned = _write_toned_videos(spark, data_dir, output_dir)
+    cells = performance.performance_cells(toned, by="tone")
+    reports = {
+        "expected_counts": partial(expected_counts, cells),
+        "tone_tests": partial(performance.tone_tests, toned, cells),
+    }
+    return write_reports(spark, output_dir, reports)["tone_tests"]
+
+
+def _write_toned_videos(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    tables = read_checked_tables(spark, data_dir, "videos", "sentiment_lexicon")
+    return write_table(performance.with_tone_and_performance(*tables), output_dir, "toned_videos")

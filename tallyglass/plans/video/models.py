@@ -56,9 +56,9 @@ def classify_sentiment(videos: DataFrame, training_end: date = TRAINING_END) ->
     is_earlier = F.col("posted_at") < midnight(training_end)
     is_example = (is_earlier & F.col("sentiment").isin(*SENTIMENTS)).eqNullSafe(True)
     columns = ["video_id", "caption", "sentiment"]
-    examples = videos.where(is_example).select(columns).distinct()
+    examples = videos.where(is_example).select(columns)
     return (
-        fit_text_classifier(examples, "caption", "sentiment", SENTIMENTS)
+        fit_text_classifier(examples, "video_id", "caption", "sentiment", SENTIMENTS)
         .predict(videos.where(~is_example).select(columns), "video_id", "caption", PREDICTED)
         .fillna("neutral", [PREDICTED])
     )

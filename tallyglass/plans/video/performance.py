@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import sum_or_zero
-from tallyglass.operators.contingency import chi_square_test, expected_counts
+from tallyglass.operators.contingency import chi_square_test, count_cells
+from tallyglass.operators.rank_tests import mann_whitney
 from tallyglass.operators.scoring import Scorer
-from tallyglass.operators.sentiment import with_sentiment
+from tallyglass.operators.sentiment import score_texts
 from tallyglass.plans.video.metrics import COUNTS, HIGH_PERCENTILE, METRICS, VIEWS
 from tallyglass.sources.tables import stage
 
@@ -43,28 +44,47 @@ def cohort_summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_expected_counts(scored: DataFrame) -> DataFrame:
-    """Observed and expected counts of labelled videos by sentiment and performance."""
-    return expected_counts(scored, "sentiment", "high_performing")
+def performance_cells(scored: DataFrame, by: str = "sentiment") -> DataFrame:
+    """The counts of scored videos by performance and by a column; nulls in that are left out."""
+    return count_cells(scored, by, "high_performing")
 
 
-def sentiment_independence(scored: DataFrame) -> DataFrame:
-    """The chi-square test of whether sentiment and high performance are independent."""
-    return chi_square_test(scored, "sentiment", "high_performing").select(
+def independence(cells: DataFrame) -> DataFrame:
+    """The chi-square test of :func:`performance_cells`."""
+    return chi_square_test(cells).select(
         F.col("row_count").alias("video_count"), "chi2", "dof", "p_value", "low_expected_count"
     )
 
 
 def caption_sentiment(videos: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each distinct video's caption score and tone."""
-    captions = videos.select("video_id", "caption")
-    return with_sentiment(captions, "video_id", "caption", lexicon).drop("caption")
+    return score_texts(videos, "video_id", "caption", lexicon)
 
 
 def with_tone_and_performance(videos: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The distinct videos with their caption's tone, scored against each other."""
-    toned = with_sentiment(videos, "video_id", "caption", lexicon)
-    return score_videos(toned, fit_distinct_videos(videos))
+    """The distinct videos, scored against each other, with score and tone in place of captions."""
+    distinct = stage(videos.drop("caption").distinct())
+    toned = distinct.join(caption_sentiment(videos, lexicon), "video_id")
+    scored = score_videos(toned, Scorer.fit(distinct, COUNTS, HIGH_PERCENTILE))
+    return scored.select(*distinct.columns, "score", "tone", "composite_score", "high_performing")
+
+
+def tone_tests(toned: DataFrame, cells: DataFrame) -> DataFrame:
+    """One row that tests tone against high performance, as a category and as a score.
+
+    The chi-square test uses the ``cells`` of tone. The rank test compares the high performers'
+    scores, rounded to six decimals so that equal ones tie, with those of all other videos.
+    """
+    rounded = toned.select("high_performing", F.round("score", 6).alias("score"))
+    ranks = mann_whitney(rounded, "high_performing", "score", 1, 0).select(F.struct("*"))
+    high_count = cells.where("high_performing = 1").agg(sum_or_zero("observed"))
+    by_category = independence(cells)
+    return by_category.withColumn("ranks", ranks.scalar()).select(
+        "video_count",
+        high_count.scalar().alias("high_count"),
+        *by_category.columns[1:],
+        *(F.col("ranks")[name].alias(f"score_{name}") for name in ("u", "z", "p_value")),
+    )
 
 
 def tone_summary(toned: DataFrame) -> DataFrame:

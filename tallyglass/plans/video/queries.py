@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyglass.functions.columns import to_bigint_or_fail
+from tallyglass.operators.contingency import expected_counts
 from tallyglass.plans.video import creators, engagement, jobs, models, performance, significance
 from tallyglass.session import fresh_folder
 from tallyglass.sources.tables import read_table
@@ -24,7 +26,12 @@ def performance_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def caption_tone_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement by caption tone, and the tone's agreement with the annotators."""
-    return jobs.run_tone_study(spark, data_dir, fresh_folder(spark, "video-tone"))
+    return jobs.summarise_tones(spark, data_dir, fresh_folder(spark, "video-tone"))
+
+
+def tone_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the computed tone of captions goes with high performance."""
+    return jobs.run_tone_study(spark, data_dir, fresh_folder(spark, "video-tone-study"))
 
 
 def metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +105,16 @@ def approx_dominant_creators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_rank_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sums of view ranks per length category."""
-    return significance.length_rank_sums(_videos(spark, data_dir))
+    """Sums of view ranks per length category; an error if one outgrows 64 bits."""
+    counts = significance.count_by_length_and_views(_videos(spark, data_dir))
+    sums = significance.length_rank_sums(counts)
+    return sums.withColumn("sum_of_ranks", to_bigint_or_fail("sum_of_ranks"))
 
 
 def length_kruskal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether views differ between length categories."""
-    return significance.length_kruskal(_videos(spark, data_dir))
+    counts = significance.count_by_length_and_views(_videos(spark, data_dir))
+    return significance.length_kruskal(counts)
 
 
 def segment_kruskal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,12 +139,14 @@ def performance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed and expected counts by sentiment and high performance."""
-    return performance.sentiment_expected_counts(performance.score_videos(_videos(spark, data_dir)))
+    scored = performance.score_videos(_videos(spark, data_dir))
+    return expected_counts(performance.performance_cells(scored))
 
 
 def sentiment_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sentiment and high performance are independent."""
-    return performance.sentiment_independence(performance.score_videos(_videos(spark, data_dir)))
+    scored = performance.score_videos(_videos(spark, data_dir))
+    return performance.independence(performance.performance_cells(scored))
 
 
 def caption_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import one_row_each
 from tallyglass.functions.numbers import sum_or_zero
-from tallyglass.operators.contingency import chi_square_test
+from tallyglass.operators.contingency import chi_square_test, count_cells
 from tallyglass.operators.rank_tests import kruskal_wallis, mann_whitney, rank_sums
 from tallyglass.plans.video.metrics import (
     ATTRIBUTES,
@@ -21,14 +21,19 @@ from tallyglass.plans.video.metrics import (
 from tallyglass.sources.tables import inline_table
 
 
-def length_rank_sums(videos: DataFrame) -> DataFrame:
-    """Sums of view ranks per length category, with ties at their lowest rank.
+def count_by_length_and_views(videos: DataFrame) -> DataFrame:
+    """The number of videos of each length category and view count: all that their ranks need."""
+    return videos.groupBy(length_category(), VIEWS).count()
+
+
+def length_rank_sums(counts: DataFrame) -> DataFrame:
+    """From those counts: sums of view ranks per length category, with ties at their lowest rank.
 
     All videos are ranked and those without a category form a row of their own, but
-    ``total_videos`` counts only those that have one. ``sum_of_ranks`` is null where it outgrows 64
-    bits; the last column stays right.
+    ``total_videos`` counts only those that have one. ``sum_of_ranks`` is an exact decimal, since it
+    outgrows 64 bits at about four billion videos.
     """
-    sums = rank_sums(videos.select(length_category(), VIEWS), LENGTH_CATEGORY, VIEWS)
+    sums = rank_sums(counts, LENGTH_CATEGORY, VIEWS, weight="count")
     categorised = F.when(F.col(LENGTH_CATEGORY).isNotNull(), F.col("group_size"))
     # There are four rows at most, so they can pass through one array to meet their total.
     together = sums.agg(
@@ -37,16 +42,16 @@ def length_rank_sums(videos: DataFrame) -> DataFrame:
     )
     return together.select(F.inline("categories"), "total_videos").select(
         LENGTH_CATEGORY,
-        F.col("rank_sum").try_cast("bigint").alias("sum_of_ranks"),
+        F.col("rank_sum").alias("sum_of_ranks"),
         "group_size",
         "total_videos",
         (F.pow("rank_sum", 2) / F.col("group_size")).alias("rank_squared_over_size"),
     )
 
 
-def length_kruskal(videos: DataFrame) -> DataFrame:
-    """Whether views differ between length categories, by lowest ranks and by the standard test."""
-    test = kruskal_wallis(videos.select(length_category(), VIEWS), LENGTH_CATEGORY, VIEWS)
+def length_kruskal(counts: DataFrame) -> DataFrame:
+    """From those counts: whether views differ by length, by lowest ranks and the standard test."""
+    test = kruskal_wallis(counts, LENGTH_CATEGORY, VIEWS, weight="count")
     return test.select(F.col("row_count").alias("video_count"), "h_min_rank", "h", "dof", "p_value")
 
 
@@ -75,7 +80,7 @@ def verified_mann_whitney(videos: DataFrame) -> DataFrame:
 
 def verified_content_chi_square(videos: DataFrame) -> DataFrame:
     """Whether verified accounts post another mix of content, which would confound comparisons."""
-    return chi_square_test(videos, "verified_status", "content_type").select(
+    return chi_square_test(count_cells(videos, "verified_status", "content_type")).select(
         F.col("row_count").alias("video_count"),
         "dof",
         "chi2_uncorrected",

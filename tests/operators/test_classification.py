@@ -33,8 +33,9 @@ def test_predictions_equal_the_textbook_formula(spark, monkeypatch, broadcast_by
     examples = [(text, chance.choice("ab")) for text in texts[:31]]
     others = list(enumerate([*map(str.upper, texts[31:]), "unknown", None]))
 
-    training = frame(spark, "text string, label string", [*examples, ("ja", "other"), ("ja", None)])
-    classifier = fit_text_classifier(training, "text", "label", ["a", "unseen", "b"])
+    rows = [(n, *row) for n, row in enumerate([*examples, ("ja", "other"), ("ja", None)])]
+    training = frame(spark, "id int, text string, label string", rows + rows[5:6] * 20)
+    classifier = fit_text_classifier(training, "id", "text", "label", ["a", "unseen", "b"])
     twice = frame(spark, "id int, text string", others * 2)
     predicted = classifier.predict(twice, "id", "text", "label")
     expected = [(key, likeliest(examples, text)) for key, text in others]

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tallyglass.operators import skew
-from tallyglass.operators.sentiment import with_sentiment
+from tallyglass.operators.sentiment import score_texts
 from tests.awkward_data import LEXICON
 from tests.comparison import assert_rows, physical_plan
 from tests.frames import frame
@@ -50,12 +50,12 @@ def texts(spark):
 def test_rules(monkeypatch, texts, lexicon, broadcast_bytes):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     expected = []
-    for index, (text, words, total) in enumerate(CASES):
+    for index, (_, words, total) in enumerate(CASES):
         tone = "positive" if total > 0 else "negative" if total < 0 else "neutral"
-        expected.append((index, text, words, total / math.sqrt(total**2 + 15), tone))
-    assert_rows(with_sentiment(texts, "id", "text", lexicon), expected)
+        expected.append((index, words, total / math.sqrt(total**2 + 15), tone))
+    assert_rows(score_texts(texts, "id", "text", lexicon), expected)
 
 
-def test_texts_are_shuffled_once(texts, lexicon):
-    plan = physical_plan(with_sentiment(texts, "id", "text", lexicon))
+def test_matches_are_shuffled_once(texts, lexicon):
+    plan = physical_plan(score_texts(texts, "id", "text", lexicon))
     assert plan.count("Exchange hashpartitioning") == 1

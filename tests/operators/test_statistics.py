@@ -5,8 +5,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tallyglass.operators import contingency, skew
-from tallyglass.operators.contingency import chi_square_test, expected_counts
+from tallyglass.operators import skew
+from tallyglass.operators.contingency import chi_square_test, count_cells, expected_counts
 from tallyglass.operators.correlation import rank_correlations
 from tallyglass.operators.rank_tests import h_min_rank, kruskal_wallis, mann_whitney, rank_sums
 from tallyglass.operators.scaling import composite_score, measure_scales
@@ -91,19 +91,19 @@ def test_mann_whitney_counts_the_pairs_that_the_first_group_wins(spark):
     ],
 )
 def test_chi_square(spark, counts, expected):
-    assert_rows(chi_square_test(crossed(spark, counts), "a", "b"), [expected], tolerance=1e-6)
+    cells = count_cells(crossed(spark, counts), "a", "b")
+    assert_rows(chi_square_test(cells), [expected], tolerance=1e-6)
 
 
 def test_expected_counts_include_empty_cells(spark):
-    cells = expected_counts(crossed(spark, [[10, 0], [10, 20]]), "a", "b")
+    cells = expected_counts(count_cells(crossed(spark, [[10, 0], [10, 20]]), "a", "b"))
     expected = [(0, 0, 10, 5.0), (0, 1, 0, 5.0), (1, 0, 10, 15.0), (1, 1, 20, 15.0)]
     assert_rows(cells, [(*cell, False) for cell in expected])
 
 
-def test_a_table_with_too_many_columns_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(contingency, "MAX_COLUMN_LEVELS", 2)
+def test_a_table_with_too_many_columns_is_refused(spark):
     with pytest.raises(ValueError, match="3 levels"):
-        expected_counts(crossed(spark, [[1, 1, 1]]), "a", "b")
+        expected_counts(count_cells(crossed(spark, [[1, 1, 1]]), "a", "b"), max_column_levels=2)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])

@@ -1,18 +1,21 @@
 """The video study's thresholds, orders, estimates, models and side outputs."""
 
+import re
 from bisect import bisect_left, bisect_right
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyglass.functions.columns import to_bigint_or_fail
 from tallyglass.functions.dates import midnight
 from tallyglass.plans.video import duckdb_sql, engagement, jobs, models, performance, queries
 from tallyglass.plans.video.metrics import COUNTS, METRICS, VIEWS
+from tallyglass.plans.video.significance import length_rank_sums
 from tallyglass.sources.csv import read_csv, write_csv
 from tallyglass.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_rows, assert_sorted, physical_plan
-from tests.frames import table
+from tests.frames import frame, table, write_data_folder
 
 EARLIER, LATER = datetime(2023, 9, 30, 23, 59), datetime(2023, 10, 1)
 
@@ -137,3 +140,33 @@ def test_only_earlier_labels_teach_the_classifier(spark, examples, expected):
     columns = "video_id", "caption", "sentiment", "posted_at"
     videos = table(spark, "videos", [dict(zip(columns, (n, *row))) for n, row in enumerate(rows)])
     assert_rows(models.classify_sentiment(videos).drop("sentiment"), enumerate(expected))
+
+
+def test_a_rank_sum_beyond_64_bits_is_exact_or_an_error(spark):
+    many, schema = 5 * 10**9, f"video_length_category string, {VIEWS} bigint, count bigint"
+    sums = length_rank_sums(frame(spark, schema, [("a", 1, many), ("b", 2, many)]))
+    assert_rows(sums.select("sum_of_ranks"), [(many,), (many * (many + 1),)])
+    with pytest.raises(Exception, match="sum_of_ranks outgrew bigint"):
+        sums.select(to_bigint_or_fail("sum_of_ranks")).collect()
+
+
+@pytest.mark.parametrize("query", [queries.caption_sentiment, queries.sentiment_classifier])
+def test_no_shuffle_carries_captions(spark, small_data, query):
+    plan = physical_plan(query(spark, small_data), "formatted")
+    shuffled = re.findall(r"\d\) Exchange\nInput .*", plan)
+    assert shuffled and "caption" not in "".join(shuffled)
+
+
+def test_the_tone_study_on_eight_videos(spark, tmp_path):
+    videos = [{"video_id": n, VIEWS: n, "caption": "good" if n >= 6 else None} for n in range(8)]
+    lexicon = [{"token": "good", "kind": "word", "valence": 1.0}]
+    data_dir = write_data_folder(tmp_path / "data", videos=videos * 2, sentiment_lexicon=lexicon)
+    expected = (8, 2, 32 / 9, 1, 0.0593464, True, 12.0, 7**0.5, 0.0081510)
+    assert_rows(jobs.run_tone_study(spark, data_dir, str(tmp_path)), [expected], tolerance=1e-6)
+    toned = spark.read.parquet(str(tmp_path / "toned_videos"))
+    assert_rows(
+        toned.select("video_id", "score", "tone", "high_performing"),
+        [(n, 0.25, "positive", 1) if n >= 6 else (n, 0.0, "neutral", 0) for n in range(8)],
+    )
+    cells = spark.read.parquet(str(tmp_path / "expected_counts"))
+    assert_rows(cells.select("observed", "expected"), [(6, 4.5), (0, 1.5), (0, 1.5), (2, 0.5)])
