@@ -21,6 +21,15 @@ def parse_local_day(text: ColumnOrName) -> Column:
     return _leading_part(text, "YYYY-MM-DD").try_cast("date")
 
 
+def parse_offset_minutes(text: ColumnOrName) -> Column:
+    """The offset that :func:`parse_local_time` ignores; null without one, or if unreadable."""
+    offset = F.substring(text, len("YYYY-MM-DD HH:MM:SS") + 1, len("+HH:MM"))
+    hours, minutes = (F.substring(offset, start, 2).try_cast("int") for start in (2, 5))
+    size = 60 * hours + F.coalesce(minutes, F.lit(0))
+    signed = F.when(offset.startswith("-"), -size).otherwise(size)
+    return F.when(parse_local_time(text).isNotNull(), signed)
+
+
 def midnight(day: date) -> Column:
     """The start of a day as a literal, so that comparisons with it reach the Parquet reader."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")

@@ -1,8 +1,9 @@
 """The results of ``queries`` as plain DuckDB SQL, under the same names in capitals."""
 
-from tallyglass.plans.airline.jobs import TABLES
 from tallyglass.sources.schemas import TABLE_SCHEMAS
 
+TABLES = "bookings tickets ticket_flights boarding_passes flights seats airports_data".split()
+
 
 def for_each_column(select: str) -> str:
     """Stack one SELECT per airline column, filling in its table, name, position and type."""
@@ -183,3 +184,24 @@ SELECT departure_airport, arrival_airport, count(*) AS flight_count,
 FROM {_BOARDED} JOIN fares USING (flight_id)
 WHERE departure_airport IS NOT NULL AND arrival_airport IS NOT NULL
 GROUP BY 1, 2 HAVING count(*) >= 3"""
+
+BOOKING_TIMES = f"""
+SELECT book_ref, if(date IS NOT NULL, TRY_CAST(b.book_date[:19] AS TIMESTAMP), NULL) AS booked_at,
+    if(date IS NOT NULL, if(b.book_date[20] = '-', -1, 1), NULL) * (
+        60 * TRY_CAST(b.book_date[21:22] AS INT) + coalesce(TRY_CAST(b.book_date[24:] AS INT), 0)
+    ) AS utc_offset_minutes,
+    booked_at - to_minutes(utc_offset_minutes) AS booked_at_utc,
+    (epoch_us(b.recorded_at) - epoch_us(booked_at_utc)) // 1000000 AS recording_delay_seconds
+FROM bookings b LEFT JOIN {DATED_BOOKINGS} USING (book_ref)"""
+
+YEARLY_GROWTH = """
+WITH years AS (
+    SELECT aircraft_code, year(scheduled_departure)::INTEGER AS departure_year,
+        count(*) AS ticket_count, sum(amount)::BIGINT AS total_revenue,
+        sum(amount) / count(*) AS avg_revenue_per_ticket
+    FROM (FROM ticket_flights JOIN flights USING (flight_id)
+        UNION ALL FROM ticket_flights_archive JOIN flights_archive USING (flight_id))
+    WHERE scheduled_departure IS NOT NULL GROUP BY ALL)
+SELECT y.*, 100 * y.total_revenue / nullif(e.total_revenue, 0) - 100 AS revenue_growth_percent
+FROM years y LEFT JOIN years e ON e.aircraft_code IS NOT DISTINCT FROM y.aircraft_code
+    AND e.departure_year = y.departure_year - 1"""

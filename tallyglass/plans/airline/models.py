@@ -30,8 +30,11 @@ def weekday() -> Column:
 
 
 def lead_band(days: Column) -> Column:
-    """Days before departure in bands that widen with distance, as fares change fastest late."""
-    return F.floor(2 * F.log2(1 + clamp(days, 0, 365)))
+    """Days before departure in bands that widen with distance, as fares change fastest late.
+
+    The bands have no upper end. A sale dated after its departure counts as made on the day.
+    """
+    return F.floor(2 * F.log2(1 + F.when(days < 0, 0).otherwise(days)))
 
 
 def forecast_occupancy(

@@ -65,16 +65,21 @@ def scenario_table(spark: SparkSession, percents: Sequence[int] = (5, 10, 20)) -
 
 
 def occupancy_scenarios(
-    flights: DataFrame, legs: DataFrame, passes: DataFrame, seats: DataFrame, scenarios: DataFrame
+    flights: DataFrame,
+    legs: DataFrame,
+    passes: DataFrame,
+    seats: DataFrame,
+    scenarios: DataFrame,
+    max_scenarios: int = MAX_SCENARIOS,
 ) -> DataFrame:
     """Revenue per aircraft type under each ``uplift_percent``, if no flight outgrows its seats.
 
     Flights of a type with equally many passengers grow alike, so they are summed before the
-    scenarios are applied.
+    scenarios are applied. Those go to every task, so more than ``max_scenarios`` are refused.
     """
-    percents = [row[0] for row in scenarios.select("uplift_percent").take(MAX_SCENARIOS + 1)]
-    if len(percents) > MAX_SCENARIOS:
-        raise ValueError(f"Give at most {MAX_SCENARIOS} scenarios at a time")
+    percents = [row[0] for row in scenarios.select("uplift_percent").take(max_scenarios + 1)]
+    if len(percents) > max_scenarios:
+        raise ValueError(f"Give at most {max_scenarios} scenarios at a time")
     boarded, capacity, uplift = F.col("boarded"), F.col("num_seats"), F.col("uplift_percent")
     growth = F.greatest(F.least(1 + uplift / 100, capacity / boarded), F.lit(1.0))
     is_capped = boarded * (100 + uplift) > 100 * capacity

@@ -1,56 +1,65 @@
 """Fare recommendations for the cabins of coming flights.
 
 Arrived flights show what share of a cabin a route usually sells, how much of that comes in the
-last so many days, and at what fare. Together these give the demand still to come at the going
-fare. If demand falls with the fare to the power of an elasticity above 1, revenue is highest at the
-fare whose demand just fills the seats left (Gallego and van Ryzin, Management Science 1994).
+last so many days, and at what fare. That gives the demand still to come at the going fare. The
+price test shows how demand changes with the fare. The recommended fare is the one with the highest
+expected revenue from the seats left (Gallego and van Ryzin, Management Science 1994).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyglass.functions.dates import midnight
 from tallyglass.functions.numbers import clamp, or_zero
-from tallyglass.operators.effects import fit_additive_model
+from tallyglass.operators.effects import AdditiveModel, fit_additive_model
 from tallyglass.operators.skew import Lookup
 from tallyglass.plans.airline.facts import ROUTE, cabin_seat_counts
 from tallyglass.plans.airline.models import (
     SHRINKAGE,
+    TRAINING_END,
     fit_log_fares,
     paid_legs,
     weekday,
     with_going_fare,
 )
+from tallyglass.plans.airline.offers import PriceResponse, quoted_fares
+from tallyglass.session import run_together
 from tallyglass.sources.tables import stage
 
-BOOKING_HORIZON_DAYS = 365
+FLIGHT_CABIN = ["flight_id", "fare_conditions"]
+DAYS = "days_to_departure"
 
+# The lowest and highest fare considered, in percent of the going one: the range of the price test.
+FARE_PERCENTS = (60, 170)
 
-@dataclass(frozen=True)
-class PricingPolicy:
-    """How demand is assumed to react to the fare, and how far a fare may leave the going one.
 
-    The elasticity is an assumption: past fares rose with demand, so past sales understate it.
-    """
+@dataclass(frozen=True)
+class DemandForecast:
+    """The share of a cabin that usually sells, and how much of it is still to come at each lead."""
 
-    elasticity: float = 1.5
-    min_factor: float = 0.8
-    max_factor: float = 1.5
+    shares: AdditiveModel
+    curves: Lookup
 
-    def __post_init__(self):
-        if self.elasticity <= 1 or not 0 < self.min_factor <= 1 <= self.max_factor:
-            raise ValueError("The elasticity must exceed 1 and the factors must enclose 1")
+    @classmethod
+    def fit(cls, flown: DataFrame, flown_legs: DataFrame) -> "DemandForecast":
+        """Learn from the cabins and the paid legs of arrived flights."""
+        factors = ROUTE, ["fare_conditions", "aircraft_code", "weekday"]
+        shares = fit_additive_model(flown, "sold_share", *factors, shrinkage=SHRINKAGE, default=1.0)
+        return cls(shares, Lookup.of(_booking_curves(flown_legs), ["fare_conditions", DAYS]))
 
-    def factor(self, demand: Column, seats_left: Column) -> Column:
-        """What to multiply the going fare by. A sold-out cabin gets the highest factor."""
-        clearing = F.pow(F.try_divide(demand, seats_left), 1 / self.elasticity)
-        return F.coalesce(clamp(clearing, self.min_factor, self.max_factor), F.lit(self.max_factor))
+    def predict(self, cabins: DataFrame) -> DataFrame:
+        """Add ``expected_demand``: the seats that would still sell at the going fare, unlimited.
 
-    def sales(self, demand: Column, seats_left: Column, factor: Column) -> Column:
-        """The seats still expected to sell at ``factor`` times the going fare."""
-        return F.least(demand * F.pow(factor, -self.elasticity), seats_left)
+        Before a class's earliest known booking, all of its demand is still to come.
+        """
+        known = self.curves.join_to(self.shares.predict(cabins, "usual_share"), "left")
+        usual = F.greatest("usual_share", F.lit(0.0)) * F.col("cabin_seats")
+        demand = usual * F.coalesce("share_to_come", F.lit(1.0))
+        return known.select(*cabins.columns, demand.alias("expected_demand"))
 
 
 def recommend_fares(
@@ -59,92 +68,149 @@ def recommend_fares(
     bookings: DataFrame,
     flights: DataFrame,
     seats: DataFrame,
+    offers: DataFrame,
     today: date | None = None,
-    policy: PricingPolicy = PricingPolicy(),
+    fare_percents: tuple[int, int] = FARE_PERCENTS,
 ) -> DataFrame:
     """One row per cabin of each scheduled flight, with a fare and the revenue it should gain.
 
-    ``today`` defaults to the last day on which a leg was booked. A flight without a departure time
-    cannot be priced and has no row.
+    ``today`` defaults to the last day on which a leg was booked. A sold-out cabin gets the highest
+    fare. A flight without seats or a departure time is listed too, with null fares and the reason
+    in ``unpriced_because``.
     """
-    paid = stage(paid_legs(legs, tickets, bookings, flights))
-    cabins = stage(_flight_cabins(flights, legs, seats))
+    if not 0 < fare_percents[0] <= 100 <= fare_percents[1]:
+        raise ValueError("The fares considered must be positive and include the going one")
+    paid, cabins = _sales(legs, tickets, bookings, flights, seats)
     arrived, scheduled = (F.col("status") == status for status in ("Arrived", "Scheduled"))
-    today = today or paid.agg(F.max("booked_on")).first()[0]
-
-    days = F.datediff(F.col("scheduled_departure").cast("date"), F.lit(today).cast("date"))
-    coming = cabins.where(scheduled).withColumn("days_to_departure", F.greatest(days, F.lit(0)))
-    coming = _with_expected_demand(coming, cabins.where(arrived), paid.where(arrived))
-    coming = with_going_fare(coming, fit_log_fares(paid), "days_to_departure", "going_fare")
-
-    demand, left, fare = F.col("expected_demand"), F.col("seats_left"), F.col("going_fare")
-    factor = policy.factor(demand, left)
-    gain = factor * policy.sales(demand, left, factor) - policy.sales(demand, left, F.lit(1.0))
-    return coming.select(
-        "flight_id",
-        "fare_conditions",
-        "days_to_departure",
-        left,
-        demand,
-        fare,
-        (fare * factor).alias("recommended_fare"),
+    forecast, log_fares, response, (last_booked, longest_lead) = run_together(
+        flights.sparkSession,
+        lambda: DemandForecast.fit(cabins.where(arrived), paid.where(arrived)),
+        lambda: fit_log_fares(paid),
+        lambda: PriceResponse.fit(quoted_fares(offers, flights)),
+        paid.agg(F.max("booked_on"), F.greatest(F.max("lead_days"), F.lit(0))).first,
+    )
+    today = F.lit(today or last_booked).cast("date")
+    days = F.datediff(F.col("scheduled_departure").cast("date"), today)
+    coming = cabins.where(scheduled).withColumn(DAYS, F.when(days < 0, 0).otherwise(days))
+    # A flight further off than any known booking is priced like the earliest of those.
+    coming = forecast.predict(coming).withColumn("lead_days", clamp(days, 0, longest_lead))
+    coming = with_going_fare(response.with_usual_odds(coming), log_fares, "lead_days", "going_fare")
+
+    def revenue(percent: Column) -> Column:
+        factor = percent / 100
+        lift = response.chance(F.log(factor)) / response.chance(F.lit(0.0))
+        return factor * lift * _share_served(lift * F.col("expected_demand"), F.col("seats_left"))
+
+    def option(percent: Column) -> Column:
+        return F.struct(revenue(percent).alias("revenue"), percent.alias("percent"))
+
+    options = F.transform(F.sequence(*map(F.lit, fare_percents)), option)
+    reason = F.when(F.col("cabin_seats").isNull(), "no seats").when(days.isNull(), "no date")
+    fare = F.when(reason.isNull(), F.col("going_fare"))
+    gain = F.col("expected_demand") * (F.col("best.revenue") - revenue(F.lit(100)))
+    return coming.withColumn("best", F.array_max(options)).select(
+        *FLIGHT_CABIN,
+        DAYS,
+        "seats_left",
+        F.when(reason.isNull(), F.col("expected_demand")).alias("expected_demand"),
+        fare.alias("going_fare"),
+        (fare * F.col("best.percent") / 100).alias("recommended_fare"),
         (fare * gain).alias("expected_revenue_gain"),
+        reason.alias("unpriced_because"),
+    )
+
+
+def backtest_demand(
+    legs: DataFrame,
+    tickets: DataFrame,
+    bookings: DataFrame,
+    flights: DataFrame,
+    seats: DataFrame,
+    days_ahead: Sequence[int] = (3, 7, 14, 28),
+    training_end: date = TRAINING_END,
+) -> DataFrame:
+    """How well the forecast, learned from earlier arrived flights, foresaw later ones' last sales.
+
+    One row per number of days ahead, with the mean absolute error in seats per cabin of the
+    forecast and of a plain mean: the share of all seats that sold that late on earlier flights.
+    """
+    arrived = flights.where(F.col("status") == "Arrived")
+    paid, cabins = _sales(legs, tickets, bookings, arrived, seats)
+    each_day = F.explode(F.lit(list(days_ahead)))
+    late = paid.withColumn(DAYS, each_day).where(F.col("lead_days") <= F.col(DAYS))
+    late_sales = late.groupBy(*FLIGHT_CABIN, DAYS).count()
+    outcomes = cabins.dropna(subset="cabin_seats").withColumn(DAYS, each_day)
+    outcomes = outcomes.join(late_sales, [*FLIGHT_CABIN, DAYS], "left").fillna(0, ["count"])
+
+    is_earlier = F.col("scheduled_departure") < midnight(training_end)
+    forecast = DemandForecast.fit(cabins.where(is_earlier), paid.where(is_earlier))
+    share = (F.sum("count") / F.sum("cabin_seats")).alias("plain_share")
+    plain = Lookup.of(outcomes.where(is_earlier).groupBy(DAYS).agg(share), [DAYS])
+    guesses = {
+        "forecast_error": F.col("expected_demand"),
+        "plain_mean_error": F.col("plain_share") * F.col("cabin_seats"),
+    }
+    errors = (F.avg(F.abs(guess - F.col("count"))).alias(name) for name, guess in guesses.items())
+    later = plain.join_to(forecast.predict(outcomes.where(~is_earlier)), "left")
+    return later.groupBy(DAYS).agg(F.count("*").alias("cabin_count"), *errors)
+
+
+def _share_served(demand: Column, seats_left: Column) -> Column:
+    """The expected share of a random demand that finds a seat.
+
+    It is a smooth minimum of demand and seats, about as soft as that of a Poisson demand: where the
+    two are equal, chance leaves about 0.4 * sqrt(seats) of the seats empty.
+    """
+    sharpness = 1.75 * F.sqrt(seats_left)
+    low, high = F.least(demand, seats_left), F.greatest(demand, seats_left)
+    softening = F.pow(1 + F.pow(low / high, sharpness), -1 / sharpness)
+    return F.when(seats_left > 0, seats_left / high * softening).otherwise(0.0)
+
+
+def _sales(
+    legs: DataFrame, tickets: DataFrame, bookings: DataFrame, flights: DataFrame, seats: DataFrame
+) -> list[DataFrame]:
+    """The paid legs and the cabins of the flights, stored for several passes."""
+    return run_together(
+        flights.sparkSession,
+        lambda: stage(paid_legs(legs, tickets, bookings, flights)),
+        lambda: stage(_flight_cabins(flights, legs, seats)),
     )
 
 
 def _flight_cabins(flights: DataFrame, legs: DataFrame, seats: DataFrame) -> DataFrame:
-    """Every cabin of every dated flight, with the share of it sold and the seats left.
+    """Every cabin of every flight, with the share of it sold and the seats left.
 
     A seat is taken by each ticket with a leg that is not a refund, however often it was delivered.
+    A flight without seats has one row, with nulls.
     """
-    cabin = ["flight_id", "fare_conditions"]
     held = legs.where(or_zero("amount") >= 0)
-    sold = held.groupBy(cabin).agg(F.count_distinct("ticket_no").alias("sold"))
+    sold = held.groupBy(FLIGHT_CABIN).agg(F.count_distinct("ticket_no").alias("sold"))
     return (
-        flights.dropna(subset=["scheduled_departure"])
-        .join(cabin_seat_counts(seats), "aircraft_code")
-        .join(sold, cabin, "left")
+        flights.join(cabin_seat_counts(seats), "aircraft_code", "left")
+        .join(sold, FLIGHT_CABIN, "left")
         .select(
-            *cabin,
+            *FLIGHT_CABIN,
             *ROUTE,
+            "aircraft_code",
             "status",
             "scheduled_departure",
             "cabin_seats",
             weekday().alias("weekday"),
             (or_zero("sold") / F.col("cabin_seats")).alias("sold_share"),
-            F.greatest(F.col("cabin_seats") - or_zero("sold"), F.lit(0)).alias("seats_left"),
+            (F.col("cabin_seats") - F.least(or_zero("sold"), "cabin_seats")).alias("seats_left"),
         )
     )
 
 
-def _with_expected_demand(coming: DataFrame, flown: DataFrame, flown_legs: DataFrame) -> DataFrame:
-    """Add the seats that each cabin would still sell at the going fare, were there no limit.
-
-    A class without any history is expected to just fill up, which leaves its fare as it is.
-    """
-    shares = fit_additive_model(
-        flown, "sold_share", ROUTE, ["fare_conditions", "weekday"], shrinkage=SHRINKAGE, default=1.0
-    )
-    with_share = shares.predict(coming, "usual_share")
-    horizon = F.least("days_to_departure", F.lit(BOOKING_HORIZON_DAYS))
-    curves = Lookup.of(_booking_curves(flown_legs), ["fare_conditions", "horizon"])
-    demand = F.greatest("usual_share", F.lit(0.0)) * F.col("cabin_seats") * F.col("share_to_come")
-    return (
-        curves.join_to(with_share.withColumn("horizon", horizon), "left")
-        .withColumn("expected_demand", F.coalesce(demand, "seats_left"))
-        .select(*coming.columns, "expected_demand")
-    )
-
-
 def _booking_curves(flown_legs: DataFrame) -> DataFrame:
-    """Per class and ``horizon``: the share of sales made that many days ahead or later."""
-    lead = clamp(F.col("lead_days"), 0, BOOKING_HORIZON_DAYS)
-    late_sales = F.sum(F.when(F.col("lead") <= F.col("horizon"), F.col("count")).otherwise(0))
-    return (
-        flown_legs.dropna(subset=["lead_days"])
-        .groupBy("fare_conditions", lead.alias("lead"))
-        .count()
-        .withColumn("horizon", F.explode(F.sequence(F.lit(0), F.lit(BOOKING_HORIZON_DAYS))))
-        .groupBy("fare_conditions", "horizon")
-        .agg((late_sales / F.sum("count")).alias("share_to_come"))
+    """Per class and day, up to its longest lead: the share of sales made that day or later."""
+    lead = F.greatest("lead_days", F.lit(0)).alias("lead")
+    sales = flown_legs.dropna(subset=["lead_days"]).groupBy("fare_conditions", lead).count()
+    in_class = Window.partitionBy("fare_conditions")
+    by_lead = in_class.orderBy("lead")
+    share = F.sum("count").over(by_lead) / F.sum("count").over(in_class)
+    until = F.coalesce(F.lead("lead").over(by_lead) - 1, "lead")
+    return sales.withColumns({"share_to_come": share, "until": until}).select(
+        "fare_conditions", F.explode(F.sequence("lead", "until")).alias(DAYS), "share_to_come"
     )

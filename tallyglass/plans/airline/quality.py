@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.operators.profiling import profile_tables
-from tallyglass.operators.skew import salted_join, surplus_rows
+from tallyglass.operators.skew import Lookup, salted_join, surplus_rows
 from tallyglass.plans.airline.facts import ROUTE
 from tallyglass.sources.catalog import list_tables, registered
 
@@ -36,13 +36,13 @@ def integrity_rules(tables: Mapping[str, DataFrame]) -> list[Rule]:
     tickets = tables["tickets"].select("ticket_no")
     flights = tables["flights"].select("flight_id")
     legs = tables["ticket_flights"].select(LEG_KEY).distinct()
-    aircraft = tables["seats"].select("aircraft_code").distinct()
+    aircraft = Lookup.of(tables["seats"].select("aircraft_code").distinct(), ["aircraft_code"])
     return [
         Rule("ticket_booking", "tickets", partial(_not_in, bookings)),
         Rule("leg_ticket", "ticket_flights", partial(_not_in, tickets)),
         Rule("leg_flight", "ticket_flights", partial(_not_in, flights)),
         Rule("pass_leg", "boarding_passes", partial(_not_in, legs)),
-        Rule("flight_aircraft", "flights", partial(_not_in, aircraft)),
+        Rule("flight_aircraft", "flights", partial(_not_listed, aircraft)),
         Rule("flight_airports", "flights", partial(_with_unknown_airport, tables["airports_data"])),
         Rule("leg_repeat", "ticket_flights", partial(surplus_rows, keys=LEG_KEY)),
         Rule("pass_repeat", "boarding_passes", partial(surplus_rows, keys=LEG_KEY)),
@@ -73,10 +73,14 @@ def _not_in(known: DataFrame, rows: DataFrame) -> DataFrame:
     return salted_join(rows, known, known.columns, "left_anti").select(rows.columns)
 
 
+def _not_listed(known: Lookup, rows: DataFrame) -> DataFrame:
+    return known.join_to(rows, "left_anti").select(rows.columns)
+
+
 def _with_unknown_airport(airports: DataFrame, flights: DataFrame) -> DataFrame:
     checked = flights
     for end in ROUTE:
         known = airports.select(F.col("airport_code").alias(end), F.lit(1).alias(f"{end}_known"))
-        checked = salted_join(checked, known, [end], "left", skew_source=flights)
+        checked = Lookup.of(known, [end]).join_to(checked, "left", skew_source=flights)
     departure, arrival = (F.col(f"{end}_known") for end in ROUTE)
     return checked.where(departure.isNull() | arrival.isNull()).select(flights.columns)

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyglass.plans.airline import jobs, models, occupancy, pricing, quality, routes, sales
+from tallyglass.plans.airline import (
+    jobs,
+    models,
+    occupancy,
+    offers,
+    pricing,
+    quality,
+    routes,
+    sales,
+)
 from tallyglass.session import fresh_folder
 from tallyglass.sources.tables import discover_tables, read_tables
 
@@ -56,6 +65,11 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_revenue(*read_tables(spark, data_dir, "bookings"))
 
 
+def booking_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booking's local and UTC time, and how late it was recorded."""
+    return sales.booking_times(*read_tables(spark, data_dir, "bookings"))
+
+
 def average_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean fare by class and aircraft type."""
     return sales.average_fare(*read_tables(spark, data_dir, "ticket_flights", "flights"))
@@ -76,6 +90,15 @@ def yearly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.yearly_revenue(*read_tables(spark, data_dir, "ticket_flights", "flights"))
 
 
+def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aircraft type's revenue by year, archived years included, and its yearly growth."""
+    legs, flights = (
+        sales.with_archive(*read_tables(spark, data_dir, table, f"{table}_archive"))
+        for table in ("ticket_flights", "flights")
+    )
+    return sales.yearly_growth(legs, flights)
+
+
 def fare_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fares and sales change with the weeks left until departure."""
     return sales.fare_by_lead_time(*read_tables(spark, data_dir, *SALES_TABLES))
@@ -145,6 +168,17 @@ def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict_fares(*read_tables(spark, data_dir, *SALES_TABLES))
 
 
+def offer_acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each later fare offer is to be taken, as it is and 10% dearer."""
+    return offers.predict_acceptance(*read_tables(spark, data_dir, "fare_offers", "flights"))
+
+
 def dynamic_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recommended fare for each cabin of each coming flight."""
-    return pricing.recommend_fares(*read_tables(spark, data_dir, *SALES_TABLES, "seats"))
+    tables = read_tables(spark, data_dir, *SALES_TABLES, "seats", "fare_offers")
+    return pricing.recommend_fares(*tables)
+
+
+def demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of the pricing's demand forecast on held-out flights, beside a plain mean's."""
+    return pricing.backtest_demand(*read_tables(spark, data_dir, *SALES_TABLES, "seats"))

@@ -1,9 +1,10 @@
 """Tickets, revenue and fares."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.numbers import sum_or_zero
+from tallyglass.functions.dates import parse_local_time, parse_offset_minutes
+from tallyglass.functions.numbers import percent_of, sum_or_zero
 from tallyglass.operators.skew import salted_join
 from tallyglass.plans.airline.facts import (
     dated_bookings,
@@ -26,6 +27,25 @@ def daily_revenue(bookings: DataFrame) -> DataFrame:
     return by_day.agg(sum_or_zero("total_amount").alias("total_amount"))
 
 
+def booking_times(bookings: DataFrame) -> DataFrame:
+    """Each booking's local and UTC time, and the whole seconds until it reached the database.
+
+    No offset is assumed where the text has none, so only its local time is known.
+    """
+    local, offset = parse_local_time("book_date"), parse_offset_minutes("book_date")
+    return (
+        bookings.withColumns({"booked_at": local, "utc_offset_minutes": offset})
+        .withColumn("booked_at_utc", F.expr("timestampadd(MINUTE, -utc_offset_minutes, booked_at)"))
+        .selectExpr(
+            "book_ref",
+            "booked_at",
+            "utc_offset_minutes",
+            "booked_at_utc",
+            "(recorded_at - booked_at_utc) div INTERVAL 1 SECOND AS recording_delay_seconds",
+        )
+    )
+
+
 def average_fare(legs: DataFrame, flights: DataFrame) -> DataFrame:
     """The mean fare by fare class and aircraft type."""
     return (
@@ -50,6 +70,26 @@ def yearly_revenue(legs: DataFrame, flights: DataFrame) -> DataFrame:
     return _sales_by(legs, dated, ["aircraft_code", "departure_year"])
 
 
+def yearly_growth(legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """:func:`yearly_revenue` of the dated flights, and its change in percent on the year before.
+
+    The change is null for a type that earned nothing in that very year, even if it did earlier.
+    """
+    year_before = Window.partitionBy("aircraft_code").orderBy("departure_year").rangeBetween(-1, -1)
+    growth = percent_of("total_revenue", F.sum("total_revenue").over(year_before)) - 100
+    dated = flights.dropna(subset=["scheduled_departure"])
+    return yearly_revenue(legs, dated).withColumn("revenue_growth_percent", growth)
+
+
+def with_archive(current: DataFrame, archive: DataFrame) -> DataFrame:
+    """Current and archived flights or legs together. Their ids are two series, and stay apart."""
+
+    def marked(rows: DataFrame, is_archived: bool) -> DataFrame:
+        return rows.withColumn("flight_id", F.struct("flight_id", F.lit(is_archived)))
+
+    return marked(current, False).unionByName(marked(archive, True))
+
+
 def total_revenue(legs: DataFrame, flights: DataFrame) -> DataFrame:
     """Revenue per aircraft type."""
     return revenue_per_ticket(legs, flights).select("aircraft_code", "total_revenue")

@@ -33,7 +33,11 @@ TABLE_SCHEMAS = {
     "airports_data": """
         airport_code string, airport_name string, city string, longitude double,
         latitude double""",
+    "fare_offers": """
+        offer_id bigint, flight_id bigint, fare_conditions string, offered_at timestamp_ntz,
+        amount bigint, outcome string""",
 }
+TABLE_SCHEMAS |= {f"{name}_archive": TABLE_SCHEMAS[name] for name in ("flights", "ticket_flights")}
 
 
 class SchemaMismatch(ValueError):

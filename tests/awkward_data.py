@@ -75,7 +75,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     counts = [0, 0, 0, 1, 2, 3, 10, 11, 500, 2**33]
     leg = {"ticket_no": range(42), "flight_id": [0] * 10 + list(range(0, 64, 2))}
     airports = ["AAA", "AAA", "BBB", "aaa"]
-    return {
+    tables = {
         "case_reports": with_copies(
             rows(
                 120,
@@ -160,3 +160,19 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"airport_code": "BBB", "longitude": float("nan")},
         ],
     }
+    offers = rows(
+        150,
+        "offer_id",
+        {"flight_id": leg["flight_id"]},
+        fare_conditions=["Economy", "Business"],
+        offered_at=MOMENTS,
+        amount=[-5, 0, 1, 100, 250, 2**62],
+        outcome=["accepted", "declined", "Accepted"],
+    )
+    years = [datetime(2020, 12, 31, 23, 59, 59), datetime(2022, 1, 1), None]
+    archived = [{**row, "scheduled_departure": chance.choice(years)} for row in tables["flights"]]
+    return tables | {
+        "fare_offers": with_copies(offers),
+        "flights_archive": archived,
+        "ticket_flights_archive": tables["ticket_flights"][::2],
+    }

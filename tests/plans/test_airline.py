@@ -1,6 +1,7 @@
 """The airline study's joins, stored tables, estimates, models and prices."""
 
 from datetime import date, datetime, timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -14,12 +15,12 @@ from tallyglass.plans.airline import (
     jobs,
     models,
     occupancy,
+    offers,
     queries,
     sales,
-    store,
 )
-from tallyglass.plans.airline.pricing import PricingPolicy, recommend_fares
-from tallyglass.sources.batches import quarterly_batches
+from tallyglass.plans.airline.pricing import FARE_PERCENTS, recommend_fares
+from tallyglass.sources.files import Folder
 from tallyglass.sources.tables import read_table, read_tables
 from tests.awkward_data import awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows, connect
@@ -94,15 +95,38 @@ def test_rebuilding_a_month_of_the_mart_leaves_the_others(spark, tmp_path):
         build("refused", {}, "../2023-01")
 
 
-def test_the_daily_load_resumes_without_counting_a_batch_twice(spark, awkward_data, tmp_path):
-    bookings = read_table(spark, awkward_data, "bookings")
-    first = next(quarterly_batches(bookings, "recorded_at"))
-    for _ in range(2):
-        store.merge_bookings(*first, str(tmp_path))
-        totals = jobs.load_daily_revenue(spark, awkward_data, str(tmp_path))
-    assert_matches_sql(totals, duckdb_sql.REVENUE_INCREMENTAL_LOAD, awkward_data)
+def test_the_daily_load_equals_one_pass_whenever_it_runs(spark, tmp_path, monkeypatch):
+    bookings = awkward_tables()["bookings"]
+    late = {**bookings[0], "book_ref": "LATE", "book_date": "1999-01-01 00:00:00"}
+    commits = []
+    for arriving in (bookings[::2], bookings[1::2], [late], []):
+        data_dir = write_data_folder(tmp_path / "data", bookings=arriving)
+        if arriving:
+            with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+                patch.setattr(Folder, "publish_json", Mock(side_effect=KeyboardInterrupt))
+                jobs.load_daily_revenue(spark, data_dir, str(tmp_path))
+        totals = jobs.load_daily_revenue(spark, data_dir, str(tmp_path))
+        assert_matches_sql(totals, duckdb_sql.REVENUE_INCREMENTAL_LOAD, data_dir)
+        commits.append(len(list(tmp_path.glob("*/batches/*.json"))))
+    assert commits[1] + 1 == commits[2] == commits[3]
     set_aside = spark.read.parquet(str(tmp_path / "undated")).count()
-    assert set_aside == bookings.count() - totals.agg(F.sum("booking_count")).first()[0] > 0
+    assert set_aside == len(bookings) + 1 - totals.agg(F.sum("booking_count")).first()[0] > 0
+
+
+def test_booking_times_follow_the_written_offset(spark):
+    # The session's zone skips 02:30 on this day.
+    local, utc = datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 12, 6)
+    texts = [f"{local}-03:30", f"{local}-00:30", f"{local}", "2023-02-30 00:00:00+01"]
+    rows = [{"book_date": text, "recorded_at": utc - timedelta(seconds=1.9)} for text in texts]
+    assert_rows(
+        sales.booking_times(table(spark, "bookings", rows)).drop("book_ref"),
+        [
+            (local, -210, utc, -1),
+            (local, -30, datetime(2023, 3, 12, 3), 10798),
+            (local, None, None, None),
+            (None, None, None, None),
+        ],
+    )
 
 
 @pytest.mark.parametrize("folder", ["large_data", "awkward_data"])
@@ -177,36 +201,62 @@ def test_models_answer_for_exactly_the_later_rows(spark, awkward_data):
     assert_matches_sql(forecast.drop("predicted_occupancy"), seated, awkward_data)
 
 
-def test_fares_rise_as_seats_get_scarce_and_never_lose_revenue(spark):
-    # Ten seats; the arrived flight sold all of them at 100, the last five within a week.
-    flown, coming = datetime(2023, 6, 1), datetime(2023, 12, 8)
-    leads = {0: [30] * 5 + [3] * 5, 1: [], 2: [30] * 5, 3: [30] * 6, 4: [30] * 10}
-    flights, sales = [], []
-    for flight, days in leads.items():
-        status, departure = ("Scheduled", coming) if flight else ("Arrived", flown)
-        flights.append({"flight_id": flight, "status": status, "scheduled_departure": departure})
-        sales += [{"flight_id": flight, "book_date": str(departure - timedelta(n))} for n in days]
-    cabin = {"aircraft_code": "A", "fare_conditions": "Economy", "amount": 100}
-    sales = [{**cabin, **sale, "ticket_no": n, "book_ref": str(n)} for n, sale in enumerate(sales)]
+def test_offer_acceptance_is_learned_from_earlier_offers_alone(spark, large_data):
+    quotes, flights = read_tables(spark, large_data, "fare_offers", "flights")
+    predicted = offers.predict_acceptance(quotes, flights)
+    later = predicted.toPandas()
+    drop = later.probability - later.dearer_probability
+    assert (drop >= 0).all() and 0.035 < drop.mean() < 0.07
+    answered = later.dropna()
+    ranks = answered.probability.rank()[answered.accepted.astype(bool)]
+    assert (ranks.mean() - (len(ranks) + 1) / 2) / (len(answered) - len(ranks)) > 0.67
+
+    known = F.when(F.col("offered_at") < midnight(models.TRAINING_END), F.col("outcome"))
+    timetable = flights.drop("status", "service_score")
+    blind = offers.predict_acceptance(quotes.withColumn("outcome", known), timetable)
+    assert_rows(blind.drop("accepted"), predicted.drop("accepted").collect(), tolerance=1e-6)
+
+
+def test_fares_respond_to_seats_left_and_lead_time_and_never_lose_revenue(spark):
+    # Ten seats; the arrived flights sold five of them a month ahead at 100, and five late at 200.
+    today, sold_early = datetime(2023, 12, 1), [0, 5, 6, 9, 10, 0]
+    departures = [today + timedelta(days) for days in (3, 3, 3, 3, 3, 30)]
+    plans = [("Scheduled", day, [30] * sold) for day, sold in zip(departures, sold_early)]
+    plans += [("Arrived", datetime(2023, 6, 1), [30] * 5 + [3] * 5)] * 20
+    cabin, flights, sold = {"aircraft_code": "A", "fare_conditions": "Economy"}, [], []
+    for number, (status, departure, leads) in enumerate(plans):
+        flight = {**cabin, "flight_id": number, "status": status, "scheduled_departure": departure}
+        flights.append(flight)
+        for lead in leads:
+            sale = {"book_date": str(departure - timedelta(lead)), "amount": 100 + 100 * (lead < 9)}
+            sold.append({**flight, **sale, "ticket_no": len(sold), "book_ref": str(len(sold))})
+    flights += [{**flights[0], "flight_id": 98, "aircraft_code": "?"}]
+    flights += [{**flights[0], "flight_id": 99, "scheduled_departure": None}]
     recommended = recommend_fares(
-        *(table(spark, name, sales) for name in ("ticket_flights", "tickets", "bookings")),
-        table(spark, "flights", [{**cabin, **flight} for flight in flights]),
+        *(table(spark, name, sold) for name in ("ticket_flights", "tickets", "bookings")),
+        table(spark, "flights", flights),
         table(spark, "seats", [cabin] * 10),
+        table(spark, "fare_offers", []),
         today=date(2023, 12, 1),
-        policy=PricingPolicy(elasticity=2),
     )
-    clearing = 100 * (5 / 4) ** 0.5
-    assert_rows(
-        recommended.select("flight_id", "seats_left", "recommended_fare", "expected_revenue_gain"),
-        [
-            (1, 10, 80.0, 125.0),
-            (2, 5, 100.0, 0.0),
-            (3, 4, clearing, 4 * clearing - 400),
-            (4, 0, 150.0, 0.0),
-        ],
-    )
-
-
-def test_a_policy_must_have_a_best_fare():
-    with pytest.raises(ValueError, match="elasticity"):
-        PricingPolicy(elasticity=0.5)
+    *soon, far_off, seatless, undated = recommended.orderBy("flight_id").collect()
+    fares = [row.recommended_fare for row in soon]
+    assert [row.seats_left for row in soon] == [10, 5, 4, 1, 0]
+    assert fares[0] < soon[0].going_fare < fares[2] < fares[3] and fares == sorted(fares)
+    assert far_off.recommended_fare < 0.75 * fares[0]
+    assert all(row.expected_revenue_gain >= 0 for row in [*soon, far_off])
+    assert (seatless.recommended_fare, seatless.unpriced_because) == (None, "no seats")
+    assert (undated.recommended_fare, undated.unpriced_because) == (None, "no date")
+
+
+def test_every_coming_flight_is_listed_and_few_fares_lie_on_a_bound(spark, large_data):
+    fares = queries.dynamic_pricing(spark, large_data).toPandas()
+    coming = read_table(spark, large_data, "flights").where("status = 'Scheduled'")
+    assert fares.flight_id.nunique() == coming.count()
+    percents = (100 * fares.recommended_fare / fares.going_fare)[fares.seats_left > 0].round()
+    assert percents.isin(FARE_PERCENTS).mean() < 0.05
+
+
+def test_the_demand_forecast_beats_a_plain_mean(spark, large_data):
+    errors = queries.demand_backtest(spark, large_data).collect()
+    assert len(errors) == 4 and all(row.forecast_error < row.plain_mean_error for row in errors)
