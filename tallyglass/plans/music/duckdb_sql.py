@@ -1,9 +1,24 @@
 """The results of ``queries`` as plain DuckDB SQL, under the same names in capitals."""
 
-from tallyglass.plans.music.features import ALL_FEATURES, SCORED_FEATURES, SOUND_FEATURES
-from tallyglass.plans.music.jobs import PICKED_TITLES
-from tallyglass.plans.music.performance import QUARTILE_LABELS
-from tallyglass.plans.music.tempo import TEMPO_BANDS
+_PERCENTS = "energy danceability valence acousticness liveness instrumentalness speechiness".split()
+ALL_FEATURES = {"bpm": "bpm"} | {name: f"{name}_percent" for name in _PERCENTS}
+SOUND_FEATURES = dict(list(ALL_FEATURES.items())[:7])
+SCORED_FEATURES = "bpm energy danceability valence instrumentalness liveness speechiness".split()
+TEMPO_LABELS = ["60-80 bpm", "80-100 bpm", "100-120 bpm", "120-140 bpm", "140-160 bpm", "160+ bpm"]
+QUARTILE_LABELS = {
+    1: "Upper Quartile",
+    2: "Second Interquartile Range",
+    3: "Third Interquartile Range",
+    4: "Lower Quartile",
+}
+PICKED_TITLES = (
+    "Velmorique",
+    "Tin Orchardry",
+    "Quillfira",
+    "ZUNDRAVO - Remix",
+    'Who Hid "Mossvane"?',
+    "Brûlewind",
+)
 
 
 def _zscore(column: str, rows: str = "tracks") -> str:
@@ -12,7 +27,7 @@ def _zscore(column: str, rows: str = "tracks") -> str:
 
 
 _BAND = "CASE WHEN bpm >= 60 THEN least(greatest(ceil((bpm - 60) / 20), 1), 6)::INTEGER END"
-_BAND_LABEL = f"{[band.label for band in TEMPO_BANDS]}[band]"
+_BAND_LABEL = f"{TEMPO_LABELS}[band]"
 _ARTIST_BANDS = f"""(
     SELECT artist_name, count(DISTINCT {_BAND}) AS bpm_bucket_count, avg(streams) AS artist_streams
     FROM tracks GROUP BY ALL)"""
@@ -111,6 +126,14 @@ SELECT {list(QUARTILE_LABELS.values())}[quartile] AS stream_bucket,
     avg(streams) AS avg_streams
 FROM (SELECT *, {_QUARTILE} AS quartile FROM tracks) GROUP BY quartile ORDER BY quartile"""
 
+QUARTILE_FEATURE_SPREAD = f"""
+SELECT stream_quartile, feature, count(value) AS value_count, avg(value) AS mean_value,
+    var_samp(value) AS variance_value, stddev_samp(value) AS stddev_value,
+    quantile_cont(value, 0.25) AS p25, median(value) AS p50, quantile_cont(value, 0.75) AS p75
+FROM (SELECT *, {_QUARTILE}::INTEGER AS stream_quartile FROM tracks)
+UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(SOUND_FEATURES.values())}))
+GROUP BY ALL"""
+
 SAME_TITLE_PAIRS = """
 SELECT DISTINCT a.track_id AS first_track_id, b.track_id AS second_track_id, artist_name,
     track_name, b.bpm - a.bpm AS bpm_difference, b.streams - a.streams AS streams_difference

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.bands import label_codes
+from tallyglass.functions.columns import one_row_each
 from tallyglass.operators.pairs import pairs_by_key
+from tallyglass.operators.percentiles import percentiles_by_group
 from tallyglass.operators.ranking import tile, with_ranks, with_tiles
 from tallyglass.operators.sketches import with_approx_tiles
 from tallyglass.plans.music.features import SOUND_FEATURES
+from tallyglass.session import cut_lineage
 
 # The names of the quartiles, from the most streamed.
 QUARTILE_LABELS = {
@@ -48,6 +51,32 @@ def quartile_profile(tracks: DataFrame) -> DataFrame:
     )
 
 
+def quartile_feature_spread(tracks: DataFrame) -> DataFrame:
+    """The mean, variance and exact quartiles of each sound feature in each quartile of streams.
+
+    The songs are reduced at once to a count per quartile, feature and value.
+    """
+    features, keys = list(SOUND_FEATURES.values()), ["stream_quartile", "feature"]
+    songs = tracks.select("track_id", "streams", *features)
+    each_feature = one_row_each({name: name for name in features}, "feature", "value")
+    counts = cut_lineage(
+        with_tiles(songs, "streams", 4, descending=True, tiebreak=["track_id"])
+        .select(F.col("tile").alias("stream_quartile"), each_feature)
+        .groupBy(*keys, "value")
+        .count()
+    )
+    value = F.col("value").cast("double")
+    copies = F.when(value.isNotNull(), F.col("count"))
+    means = counts.groupBy(keys).agg((F.sum(copies * value) / F.sum(copies)).alias("mean"))
+    variance = F.try_divide(F.sum(copies * F.pow(value - F.col("mean"), 2)), F.sum(copies) - 1)
+    moments = {"mean": F.max("mean"), "variance": variance, "stddev": F.sqrt(variance)}
+    also = [moment.alias(f"{name}_value") for name, moment in moments.items()]
+    fractions = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    centred = counts.join(F.broadcast(means), keys)
+    spread = percentiles_by_group(centred, keys, "value", fractions, weight="count", also=also)
+    return spread.select(*spread.drop(*fractions).columns, *fractions)
+
+
 def same_title_pairs(tracks: DataFrame) -> DataFrame:
     """Each pair of an artist's releases of one song, and how the second differs from the first."""
     song = ["artist_name", "track_name"]

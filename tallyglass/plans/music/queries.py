@@ -88,6 +88,11 @@ def quartile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.quartile_profile(_tracks(spark, data_dir))
 
 
+def quartile_feature_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature varies within each quartile of streams."""
+    return performance.quartile_feature_spread(_tracks(spark, data_dir))
+
+
 def same_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of releases of one song by one artist, compared on tempo and streams."""
     return performance.same_title_pairs(_tracks(spark, data_dir))

@@ -81,7 +81,9 @@ def picked_tracks(tracks: DataFrame, titles: Sequence[str]) -> DataFrame:
     """The credited songs with the given titles, scored against the whole catalogue, by tempo."""
     scales = measure_scales(tracks, ["streams", "bpm"])
     picked = tracks.where(F.col("track_name").isin(*titles) & F.col("artist_name").isNotNull())
-    described = _describe(picked, tracks, [], [scales["streams"], scales["bpm"]])
+    artists = Lookup.of(picked.select("artist_name").distinct(), ["artist_name"])
+    their_songs = artists.join_to(tracks, "left_semi")
+    described = _describe(picked, their_songs, [], [scales["streams"], scales["bpm"]])
     return spread_sort(described, F.asc_nulls_last("bpm"))
 
 

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
-from tallyglass.plans.music import duckdb_sql, jobs, models, queries, tempo
+from tallyglass.plans.music import duckdb_sql, jobs, models, performance, queries, tempo
 from tallyglass.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_rows, assert_sorted
 from tests.frames import table
@@ -93,3 +93,18 @@ def test_a_csv_without_a_schema_becomes_a_typed_table(spark, tmp_path):
     assert_rows(described, [*numbers, ("name", 3, "text", 2, 1), ("note", 4, "text", 2, 2)])
     stored = spark.read.parquet(str(tmp_path / "tracks.parquet"))
     assert_rows(stored, [(1, 90.0, 'A,\n"B"', None), (2, 90.5, "", None)])
+
+
+def test_the_spread_of_a_feature_in_each_quartile(spark):
+    tempos = [90, 110, 5, None, 8]
+    songs = [{"track_id": n, "streams": 7, "bpm": bpm} for n, bpm in enumerate(tempos)]
+    spread = performance.quartile_feature_spread(table(spark, "tracks", songs))
+    assert_rows(
+        spread.where("feature = 'bpm'").drop("feature"),
+        [
+            (1, 2, 100.0, 200.0, 200**0.5, 95.0, 100.0, 105.0),
+            (2, 1, 5.0, None, None, 5.0, 5.0, 5.0),
+            (3, 0, *[None] * 6),
+            (4, 1, 8.0, None, None, 8.0, 8.0, 8.0),
+        ],
+    )
