@@ -6,9 +6,9 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
-
-from tallyglass.sources.schemas import TABLE_SCHEMAS
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -16,11 +16,9 @@ SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timesta
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB in which each table of the data folder is a view."""
     database = duckdb.connect()
-    for table in TABLE_SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).create_view(path.stem)
     return database
 
 
@@ -68,6 +66,21 @@ def assert_scalable_plan(rows: DataFrame):
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
 
 
+def watch_plans(patch: pytest.MonkeyPatch) -> None:
+    """Check the plan of everything that is written, checkpointed, counted or fetched."""
+
+    def checked(action):
+        def check_and_run(rows, *arguments, **options):
+            assert_scalable_plan(rows)
+            return action(rows, *arguments, **options)
+
+        return check_and_run
+
+    patch.setattr(ClassicDataFrame, "write", property(checked(ClassicDataFrame.write.fget)))
+    for name in ("checkpoint", "collect", "count", "toArrow"):
+        patch.setattr(ClassicDataFrame, name, checked(getattr(ClassicDataFrame, name)))
+
+
 def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, (int, float)):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)

@@ -1,17 +1,15 @@
 """Every result that SQL can state equals DuckDB's, and has a plan that can scale."""
 
-import threading
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
 from tallyglass.cli import QUERIES
-from tallyglass.operators import running, skew, trimming
-from tests.comparison import assert_matches_sql, assert_rows, assert_scalable_plan
-
-USING_THE_STAGING_TABLE = ("epidemic.exploration_job", "epidemic.staged_coverage")
+from tallyglass.operators import running, skew
+from tallyglass.session import cut_lineage
+from tallyglass.sources.tables import stage
+from tests.comparison import assert_matches_sql, assert_rows, watch_plans
 
 
 def sql_of(name: str) -> str | None:
@@ -24,24 +22,21 @@ def treat_tables_as_large(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(running, "SMALL_TABLE_ROWS", 0)
     patch.setattr(skew, "BROADCAST_BYTES", 0)
     patch.setattr(skew, "SAMPLED_SHARE", 1.0)
-    patch.setattr(trimming, "SMALL_HISTOGRAM_ROWS", 0)
 
 
 @pytest.fixture(scope="module", params=["medium", "awkward", "awkward as if large", "empty"])
 def comparisons(request, spark):
     """The selected comparisons on one folder, run side by side because each is so small."""
     folder, _, as_if_large = request.param.partition(" ")
-    data_dir, staging = request.getfixturevalue(f"{folder}_data"), threading.Lock()
+    data_dir = request.getfixturevalue(f"{folder}_data")
 
     def compare(name: str) -> None:
-        with staging if name in USING_THE_STAGING_TABLE else nullcontext():
-            result = QUERIES[name](spark, data_dir)
-        assert_scalable_plan(result)
-        assert_matches_sql(result, sql_of(name), data_dir)
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
 
     tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
     selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        watch_plans(patch)
         if as_if_large:
             treat_tables_as_large(patch)
         return {name: pool.submit(compare, name) for name in selected}
@@ -53,9 +48,9 @@ def test_result_equals_sql(comparisons, name):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
-def test_result_without_sql_keeps_its_columns_on_any_input(spark, name, awkward_data, empty_data):
+def test_result_without_sql_keeps_its_columns(spark, monkeypatch, name, awkward_data, empty_data):
+    watch_plans(monkeypatch)
     on_awkward, on_empty = QUERIES[name](spark, awkward_data), QUERIES[name](spark, empty_data)
-    assert_scalable_plan(on_awkward)
     assert on_awkward.dtypes == on_empty.dtypes
     assert len(on_awkward.collect()) >= max(len(on_empty.collect()), 1)
 
@@ -65,3 +60,10 @@ def test_models_predict_the_same_when_tables_are_large(spark, monkeypatch, name,
     expected = QUERIES[name](spark, awkward_data).collect()
     treat_tables_as_large(monkeypatch)
     assert_rows(QUERIES[name](spark, awkward_data), expected)
+
+
+@pytest.mark.parametrize("store", [stage, cut_lineage])
+def test_a_cross_join_before_a_write_is_noticed(spark, monkeypatch, store):
+    watch_plans(monkeypatch)
+    with pytest.raises(AssertionError, match="Join|Cartesian"):
+        store(spark.range(2).crossJoin(spark.range(2).toDF("other")))
