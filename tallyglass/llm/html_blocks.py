@@ -80,6 +80,7 @@ class Element:
     """A block-level element, which holds the blocks numbered from ``first`` up to ``end``."""
 
     tag: str
+    classes: str
     cue: Cue | None
     parent: "Element | None"
     first: int
@@ -100,7 +101,7 @@ class Page:
     """Blocks and elements in page order. The first element is the root."""
 
     blocks: list[Block] = field(default_factory=list)
-    elements: list[Element] = field(default_factory=lambda: [Element("body", None, None, 0)])
+    elements: list[Element] = field(default_factory=lambda: [Element("body", "", None, None, 0)])
 
 
 def parse_page(markup: str) -> Page:
@@ -151,9 +152,9 @@ class _Reader:
         if tag in UNSTACKED_TAGS or (attributes.endswith("/") and tag != "a" and not is_block):
             return
         _, element, is_invisible, is_link = self._stack[-1]
-        cue = _cue(tag, attributes if attributes and _MAY_HOLD_CUE.search(attributes) else "")
+        classes, cue = _describe(tag, attributes if _MAY_HOLD_CUE.search(attributes) else "")
         if is_block:
-            element = Element(tag, cue, element, len(self._page.blocks))
+            element = Element(tag, classes, cue, element, len(self._page.blocks))
             self._page.elements.append(element)
         elif cue is Cue.BOILERPLATE or (tag == "a" and "href" in attributes.lower()):
             is_link = True
@@ -198,8 +199,12 @@ class _Reader:
 
 
 @lru_cache(maxsize=1024)
-def _cue(tag: str, attributes: str) -> Cue | None:
+def _describe(tag: str, attributes: str) -> tuple[str, Cue | None]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    return values.get("class", ""), _cue(tag, values)
+
+
+def _cue(tag: str, values: dict[str, str]) -> Cue | None:
     if tag in INVISIBLE_TAGS or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         return Cue.INVISIBLE
     # The id of a heading usually repeats its words, which say nothing about its role.

@@ -49,13 +49,14 @@ class Layout:
         self._prose_before = [0, *accumulate(len(b.text) - b.linked for b in page.blocks)]
         self._boilerplate, self._content = set(), set()
         self._article, self._container = {None: None}, {}
+        self._article_count = sum(element.tag == "article" for element in page.elements)
         self._read_markup(page)
         self.is_boilerplate = [block.element in self._boilerplate for block in page.blocks]
 
         self._top_headings = self._find_top_headings()
         records = self._find_records(page)
         seed, self._headline = self._find_seed(page, records)
-        self._core = self._article[seed] or self._with_sections(seed)
+        self._core = self._article[seed] or self._widened(seed)
         self._in_core = self._find_core_blocks(page, seed, records)
         self._is_running = self._find_running_text(seed)
 
@@ -127,6 +128,8 @@ class Layout:
             return True
         prose = self._prose_before[element.end] - self._prose_before[element.first]
         share = prose / max(self._prose_before[-1], 1)
+        if element.tag == "div" and share > 0.5 and element in holds["article"]:
+            return self._article_count == 1
         if element.tag == "form" and share > 0.9 and prose > FULL_LENGTH:
             return True
         return element.tag in ("div", "form", "section") and share > 0.5 and element in holds["h1"]
@@ -190,30 +193,41 @@ class Layout:
         tops = (number for number in later if number in self._top_headings)
         return next((number for number in tops if self.blocks[number].element.tag == "h1"), -1)
 
-    def _with_sections(self, seed: Element) -> Element:
-        """Widen a seed that is one of several sections under the headline."""
-        if not seed.parent or not seed.parent.first <= self._headline < seed.first:
+    def _widened(self, seed: Element) -> Element:
+        """The seed's parent if the seed is only one part under the headline there."""
+        parent = seed.parent
+        if not parent or not parent.first <= self._headline < seed.first:
             return seed
         is_section = seed.tag == "section" or self.blocks[seed.first].element.tag in HEADINGS
-        return seed.parent if is_section else seed
+        heads_parent = self._container[self.blocks[self._headline].element] is parent
+        return parent if is_section or (heads_parent and parent.parent) else seed
 
     def _find_core_blocks(self, page: Page, seed: Element, records: set[Element]) -> list[bool]:
+        """The core takes in its twins, since an advert often splits an article into equal parts."""
         apart = (records | {record.parent for record in records}) - _holders([seed])
-        inside = {self._core}
+        twins = {each for each in page.elements if _are_twins(each, self._core)}
+        inside = {self._core} | (twins - apart - self._boilerplate)
         for element in page.elements:
             if element.parent in inside and not (element in apart or element in self._boilerplate):
                 inside.add(element)
         return [block.element in inside for block in self.blocks]
 
     def _find_running_text(self, seed: Element) -> list[bool]:
-        """Whether each block has a tag meant for text, or the one that most of the seed uses."""
+        """Whether each block is more than a label, or has a text tag or the seed's usual one."""
         sizes = Counter()
         for number in range(seed.first, seed.end):
             block = self.blocks[number]
             sizes[block.element.tag] += len(block.text) * self._in_core[number]
         tags = TEXT_TAGS | {max(sizes, key=sizes.get, default="p")}
-        elements = (block.element for block in self.blocks)
-        return [each.tag in tags or each is seed or each.cue is Cue.CONTENT for each in elements]
+        return [b.element.tag in tags or b.element is seed or not _is_label(b) for b in self.blocks]
+
+
+def _are_twins(one: Element, other: Element) -> bool:
+    """Whether siblings have the same tag and classes; without classes, one block each too."""
+    if one.parent is not other.parent or (one.tag, one.classes) != (other.tag, other.classes):
+        return False
+    are_single = one.end - one.first == other.end - other.first == 1
+    return one.tag != "article" and (bool(one.classes) or are_single)
 
 
 def _is_link(block: Block) -> bool:

@@ -46,8 +46,14 @@ LAYOUTS = {
     "line breaks": f"<div>{MENU}</div><div><h1>Title</h1>{A}<br><br>Yes<h2>Part</h2>{B}</div>",
     "site header in the wrapper": f"""<div id=main><header><h1>Site</h1><p>Daily news.</p></header>
         <div><h2>Title</h2>{BODY}</div></div>""",
-    "nameless inserts": f"<div><h1>Title</h1><div>By Kim</div>{BODY}<div>Buy one now.</div></div>",
+    "nameless inserts": f"<div><h1>Title</h1><div>By Kim</div>{BODY}<div>Advertisement</div>",
     "paragraphs as divs": f"{MENU}<div><h1>Title</h1>{BODY.replace('p>', 'div>')}</div><p>Imprint",
+    "split by an advert": f"""{MENU}<div class=x1><h1>Title</h1><p>{A}<p>Yes</div><p><a href=/>Buy
+        <div class=x1><h2>Part</h2><p>{B}</div><div class=x2><h4>About</h4><p>{C}</div>""",
+    "parts under the headline": f"""<div>{MENU}</div><div><h1>Title</h1><div><p>{A}<p>Yes</div>
+        <h2>Part</h2><div>{B}</div><div>{REMARKS}</div></div><div><p>{C}</div>""",
+    "flat": f"<nav>{MENU}</nav><h1>Title</h1>{BODY}<footer>{C}</footer>",
+    "only article in a wrapper": f"<div class=sidebar-left><article><h2>Title</h2>{BODY}",
     "remarks in the article": f"<article><h1>Title</h1>{BODY}<div>{REMARKS}</div></article>",
 }
 
@@ -70,6 +76,11 @@ def test_lists_quotations_and_tables_of_the_article_stay(extractor):
     assert extractor.main_text(page).split("\n\n") == expected
 
 
+def test_paragraphs_that_are_divs_of_the_body_stay_together(extractor):
+    page = f"<div>{MENU}</div><div>{A}</div><div>{B}</div><div>{C}</div><div class=z>Imprint.</div>"
+    assert extractor.main_text(page).split("\n\n") == [A, B, C]
+
+
 def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop():
     page = f"<div><h1>Title</h1><p>{A}</p><p>See <a href=/r>the report</a> too</p><p>{B}</p></div>"
     inputs = Layout(parse_page(page)).features()[2]
