@@ -40,7 +40,7 @@ JOBS = _public_functions(
     stream=stream_jobs,
 )
 WRITERS = {"parquet": write_table, "csv": write_csv}
-JOB_OPTIONS = ("titles", "month", "infer", "history", "every")
+JOB_OPTIONS = ("titles", "month", "infer", "split", "history", "every")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -110,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--titles", nargs="+", help="the songs that the music study picks out")
     job.add_argument("--month", help="the one month of the flight mart to rebuild, as YYYY-MM")
     job.add_argument("--infer", action="store_true", help="infer the columns of a video CSV")
+    job.add_argument("--split", action="store_true", help="split CSV files at line ends")
     job.add_argument("--history", help="the data folder whose videos are the scoring baseline")
     job.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
     job.set_defaults(run=_run_job)

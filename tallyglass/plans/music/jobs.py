@@ -49,12 +49,16 @@ def build_segments(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     return segmented.select("track_id", "segment")
 
 
-def ingest_csv(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+def ingest_csv(
+    spark: SparkSession, csv_path: str, output_dir: str, split: bool = False
+) -> DataFrame:
     """Load a CSV export that has no schema into a table of tracks, and describe its columns.
 
-    Each column's kind is 'integer', 'number' or 'text'. Nulls and empty text count as missing.
+    Each column's kind is 'integer', 'number' or 'text'. Nulls and empty text count as missing. With
+    ``split`` many tasks share a large file, whose values must then not span lines.
     """
-    tracks = write_table(read_csv(spark, csv_path), output_dir, "tracks.parquet")
+    export = read_csv(spark, csv_path, multi_line=not split)
+    tracks = write_table(export, output_dir, "tracks.parquet")
     kind = label_codes("data_type", {"bigint": "integer", "double": "number", "string": "text"})
     return profile_columns(tracks.replace("", None)).select(
         "column_name",

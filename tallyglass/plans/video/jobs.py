@@ -47,13 +47,15 @@ def run_engagement_study(spark: SparkSession, data_dir: str, output_dir: str) ->
 
 
 def ingest_csv(
-    spark: SparkSession, csv_path: str, output_dir: str, infer: bool = False
+    spark: SparkSession, csv_path: str, output_dir: str, infer: bool = False, split: bool = False
 ) -> DataFrame:
     """Load CSV exports into a table of videos and return it.
 
-    Files must have the declared header, unless columns and types are to be inferred.
+    Files must have the declared header, unless columns and types are to be inferred. With ``split``
+    many tasks share a large file, whose values must then not span lines.
     """
-    videos = read_csv(spark, csv_path, None if infer else TABLE_SCHEMAS["videos"])
+    schema = None if infer else TABLE_SCHEMAS["videos"]
+    videos = read_csv(spark, csv_path, schema, multi_line=not split)
     return write_table(videos, output_dir, "videos.parquet")
 
 

@@ -45,7 +45,10 @@ class _CommittedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
         self._log = Folder(spark, f"{path}/batches")
-        self._next_commit = max(len(self._log.names()) - 1, 0)
+        last_commit = max(self._log.names(), default="0").removesuffix(".json")
+        if not last_commit.isdecimal():
+            raise ValueError(f"{path} has commits of an older layout; rebuild it in a new folder")
+        self._next_commit = int(last_commit)
         self._last = {"folders": {}, "versions": {}}
         self._catching_up = threading.Lock()
         self._own_folders: set[str] = set()
