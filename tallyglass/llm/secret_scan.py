@@ -122,7 +122,7 @@ def _suspects(texts: pa.Array) -> list[str | None]:
     Every ``access`` and ``hex`` span is a candidate too, so two patterns cover all four kinds.
     """
     is_suspect = pc.match_substring_regex(texts, f"{PATTERNS['assign'][0]}|{CANDIDATE}")
-    return pc.if_else(is_suspect, texts, None).to_pylist()
+    return [text.as_py() if found else None for text, found in zip(texts, is_suspect.to_pylist())]
 
 
 def _spans(ranks: bytes, limit: float, text: str) -> list[Span]:
