@@ -57,11 +57,15 @@ class RunningSum:
 
 
 def with_running_sums(
-    rows: DataFrame, order: Sequence[ColumnOrName], sums: Sequence[RunningSum]
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    sums: Sequence[RunningSum],
+    wide_rows: bool = False,
 ) -> DataFrame:
     """Add running sums along the sort keys ``order``, which sort ascending with nulls first.
 
-    Rows that tie on all keys follow each other in some order and take successive sums.
+    Rows that tie on all keys follow each other in some order and take successive sums. With
+    ``wide_rows`` the table is cut however few its rows are, since they may still be large.
     """
     # A last key numbers the rows in blocks as they are stored, so a cut can part identical rows.
     block = F.shiftright(F.monotonically_increasing_id(), 10)
@@ -69,7 +73,7 @@ def with_running_sums(
     stored = stage(keyed.withColumn(_SLICE, F.lit(0)))
     added = [name for each in sums for name in (each.before, each.total)]
     row_count = stored.count()
-    if row_count <= SMALL_TABLE_ROWS:
+    if row_count <= (0 if wide_rows else SMALL_TABLE_ROWS):
         return _sum_each_slice(stored, keys, sums).select(*rows.columns, *added)
 
     slices = max(shuffle_partitions(rows.sparkSession), row_count // ROWS_PER_SLICE)
