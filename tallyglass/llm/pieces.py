@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyglass.llm.tasks import as_lists, binary_values, list_sizes, offsets
+from tallyglass.llm.tasks import as_binary, as_lists, binary_values, list_sizes, offsets
 
 ID_TYPE = np.dtype("<u4")
 
@@ -84,9 +84,7 @@ def unpack_ids(packed: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
 
 def cut_ids(ids: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     """The inverse of :func:`unpack_ids`."""
-    bounds = pa.array(offsets(sizes) * ID_TYPE.itemsize, pa.int32()).buffers()[1]
-    content = pa.py_buffer(np.ascontiguousarray(ids, ID_TYPE))
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, bounds, content])
+    return as_binary(ids.astype(ID_TYPE, copy=False), offsets(sizes) * ID_TYPE.itemsize)
 
 
 def _slot_numbers(pieces: pa.StringArray) -> np.ndarray:

@@ -7,7 +7,7 @@ per token or more, and needs a token for at least every other character of a ran
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -156,7 +156,7 @@ def _is_public(text: str, start: int, end: int) -> bool:
 def _tokenises_badly(ranks: bytes, limit: float, string: str) -> bool:
     if string.isalpha() and (string[1:].islower() or string.isupper()):
         string, limit = string.lower(), limit * WORD_SHAPE_FACTOR
-    pieces = map(_encoding(ranks).encode_ordinary, _TOKENISED_AT_ONCE.findall(string))
+    pieces = map(tasks.per_worker(_encoding, ranks).encode_ordinary, _TOKENISED_AT_ONCE.findall(string))
     return len(set(string)) >= MIN_DIFFERENT_CHARS and len(string) / sum(map(len, pieces)) < limit
 
 
@@ -170,7 +170,6 @@ def _outside(text: str, spans: list[Span]) -> Iterator[str]:
     yield text[covered:]
 
 
-@lru_cache(maxsize=1)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding(
         "secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(ranks), special_tokens={}

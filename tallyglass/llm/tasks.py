@@ -1,11 +1,13 @@
 """Running this package's NumPy and Arrow code inside Spark tasks, with bounded memory."""
 
+import gc
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,13 @@ from tallyglass.session import fresh_folder
 from tallyglass.sources.files import Folder
 
 Batches = Iterator[pa.RecordBatch]
+Built = TypeVar("Built")
 
 # Python works on this many bytes of text, or list elements, at a time, whatever Spark's batch size.
 SLICE_SIZE = 4 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_kept_in_worker = {}
 
 
 def text_or_empty(name: str) -> Column:
@@ -48,7 +54,7 @@ def with_computed(
     rows: DataFrame, name: str, function: Callable[[pa.Array], pa.Array], source: Column, kind: str
 ) -> DataFrame:
     """Add or replace a column of type ``kind``, applying ``function`` to slices of ``source``."""
-    ship_package(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
 
     def compute(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(values[part]) for part in slices(values)])
@@ -60,10 +66,23 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    ship_package(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
+def per_worker(build: Callable[[Hashable], Built], source: Hashable) -> Built:
+    """``build(source)``, which a Python worker keeps for its next tasks until it needs another.
+
+    All operators share this one place, so their memory does not add up along a pipeline.
+    """
+    if (built := _kept_in_worker.get((build, source))) is None:
+        _kept_in_worker.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        built = _kept_in_worker[build, source] = build(source)
+    return built
+
+
 def gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:
     """Consecutive batches joined into tables of about so many rows."""
     held = []
@@ -115,12 +134,25 @@ def as_matrix(lists: pa.ListArray, width: int | None = None) -> np.ndarray:
     return matrix[:, :width]
 
 
+def as_binary(content: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of an array, cut into binary strings at the given byte offsets."""
+    buffers = map(pa.py_buffer, [bounds.astype(np.int32), np.ascontiguousarray(content)])
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
+
+
 def binary_values(strings: pa.Array, dtype: np.dtype | str) -> np.ndarray:
     """The numbers that binary strings hold, back to back."""
     return np.frombuffer(b"".join(strings.to_numpy(zero_copy_only=False)), dtype)
 
 
-def ship_package(spark: SparkSession) -> None:
+def _prepare_session(spark: SparkSession) -> None:
+    """Unless the session sets a batch size, ask for one slice; the default is sixteen."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SLICE_SIZE)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let Python workers import this library, even where it is not installed on the executors."""
     sent = _sent_packages(spark.sparkContext)
     root = Path(tallyglass.__file__).parent

@@ -14,7 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -156,7 +156,6 @@ def _terms(words: Collection[str]) -> list[str]:
     return [*words, *(f"{word[:n]}*" for word in words for n in PREFIX_LENGTHS if len(word) > n)]
 
 
-@lru_cache(maxsize=1)
 def _term_finder(terms: tuple[str, ...]) -> Memo:
     """Gives the numbers of the ``terms`` in a run of characters without white space."""
     numbers = {term: number for number, term in enumerate(terms)}
@@ -170,7 +169,7 @@ def _term_finder(terms: tuple[str, ...]) -> Memo:
 def _inputs(terms: tuple[str, ...], texts: pa.Array) -> pa.ListArray:
     """For each text, the terms that it has and their damped counts."""
     runs = pc.ascii_split_whitespace(texts)
-    found, sizes = unpack_ids(translate_lists(runs, _term_finder(terms)))
+    found, sizes = unpack_ids(translate_lists(runs, tasks.per_worker(_term_finder, terms)))
     owners = np.repeat(np.arange(len(texts)), sizes)
     cells, counts = np.unique(owners << 32 | found, return_counts=True)
     rows = cells >> 32

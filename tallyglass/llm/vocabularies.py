@@ -8,7 +8,6 @@ import base64
 import os
 import re
 import string
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +16,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyglass.llm.pieces import Memo, pack_ids, translate_lists
+from tallyglass.llm.tasks import per_worker
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -46,7 +46,8 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 def encode_documents(definition: bytes, end_id: int, texts: pa.Array) -> pa.BinaryArray:
     """The packed ids of each text under a ``tokenizers`` definition, followed by ``end_id``."""
-    return pc.binary_join_element_wise(_encoder(definition).encode(texts), pack_ids([end_id]), b"")
+    encoded = per_worker(TextEncoder, definition).encode(texts)
+    return pc.binary_join_element_wise(encoded, pack_ids([end_id]), b"")
 
 
 class TextEncoder:
@@ -96,6 +97,3 @@ class TextEncoder:
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-
-_encoder = lru_cache(maxsize=1)(TextEncoder)
