@@ -23,15 +23,13 @@ from tallyglass.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabul
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
-def encode(
-    docs: DataFrame, vocabulary: str = VOCABULARY, pattern: str = SPLIT_PATTERN
-) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str = VOCABULARY) -> DataFrame:
     """Add ``ids``, the tokens of each row's whole ``text``, without special tokens.
 
     Null and empty texts give no ids. Rows are encoded one by one, repeated or not, and keep all
     columns but an earlier ``ids``.
     """
-    function = partial(_encode, read_vocabulary(vocabulary), pattern)
+    function = partial(_encode, read_vocabulary(vocabulary))
     text = tasks.text_or_empty("text")
     return tasks.with_computed(tasks.use_all_cores(docs), "ids", function, text, "array<int>")
 
@@ -45,19 +43,27 @@ def decode(rows: DataFrame, vocabulary: str = VOCABULARY) -> DataFrame:
     return tasks.with_computed(rows, "decoded", function, F.col("ids"), "binary")
 
 
-class PieceEncoder:
-    """Encodes one pre-token at a time. The vocabulary must hold every single byte."""
+class Encoder:
+    """Encodes arrays of texts inside a task. The vocabulary must hold every single byte."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._slot = PerfectHash.of(ranks).slot
         self._tokens = sorted(ranks.items(), key=lambda token: self._slot(token[0]))
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._memo = Memo(self._encode_run)
 
-    def __call__(self, text: str) -> list[int]:
-        """The ids of a pre-token."""
-        piece = text.encode()
-        token, rank = self._tokens[self._slot(piece)]
-        return [rank] if token == piece else self._merge(piece)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        ids, sizes = unpack_ids(translate_lists(_cut_into_runs(texts), self._memo))
+        return tasks.as_lists(ids.astype(np.int32), sizes)
+
+    def _encode_run(self, run: str) -> list[int]:
+        ids = []
+        for piece in map(str.encode, self._split(run)):
+            token, rank = self._tokens[self._slot(piece)]
+            ids += [rank] if token == piece else self._merge(piece)
+        return ids
 
     def _merge(self, piece: bytes) -> list[int]:
         """A part goes by its first byte; ``ends`` and ``previous`` link it to its neighbours."""
@@ -81,13 +87,30 @@ class PieceEncoder:
         return [self._ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
-def _encode(ranks: bytes, pattern: str, texts: pa.Array) -> pa.ListArray:
-    split = regex.compile(pattern).findall
-    pieces = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
-    joined = pa.chunked_array(pieces, pa.string()).combine_chunks()
-    packed = translate_lists(tasks.as_lists(joined, list(map(len, pieces))), _encoder(ranks))
-    ids, sizes = unpack_ids(packed)
-    return tasks.as_lists(ids.astype(np.int32), sizes)
+def _cut_into_runs(texts: pa.Array) -> pa.ListArray:
+    """Cut texts wherever their ASCII bytes alone show that a pre-token ends.
+
+    Most runs are then one word, and the slow split pattern is needed only for new ones. The cuts
+    lie between a letter and any other character, between a visible character and white space, and
+    before the space that leads a visible character.
+    """
+    encoded = texts.cast(pa.binary())
+    content = tasks.binary_values(encoded, np.uint8)
+    text_starts = tasks.offsets(pc.binary_length(encoded).to_numpy())
+    is_visible, is_space = (content > 0x20) & (content < 0x7F), content == ord(" ")
+    is_letter = (content | 0x20) - ord("a") < 26
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = is_letter[:-1] & (~is_letter & (content < 0x80))[1:]
+    is_cut[1:-1] |= is_visible[:-1] & (is_space | (content == ord("\n")))[1:]
+    is_cut[:-2] |= is_space[:-1] & is_visible[1:]
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    runs = tasks.as_binary(content, cuts).view(pa.string())
+    return tasks.as_lists(runs, np.diff(np.searchsorted(cuts, text_starts)))
+
+
+def _encode(ranks: bytes, texts: pa.Array) -> pa.ListArray:
+    return tasks.per_worker(_encoder, ranks).encode(texts)
 
 
 def _decode(ranks: bytes, lists: pa.ListArray) -> pa.Array:
@@ -97,9 +120,8 @@ def _decode(ranks: bytes, lists: pa.ListArray) -> pa.Array:
     return pc.if_else(lists.is_valid(), joined, None)
 
 
-@lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> Memo:
-    return Memo(PieceEncoder(parse_ranks(ranks)))
+def _encoder(ranks: bytes) -> Encoder:
+    return Encoder(parse_ranks(ranks))
 
 
 @lru_cache(maxsize=1)

@@ -5,7 +5,6 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
-import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,13 +32,14 @@ def ranks():
 
 @cache
 def library_bpe():
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks(), special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks(), special_tokens={}
+    ).encode_ordinary
 
 
 @cache
-def piece_encoder():
-    return byte_bpe.PieceEncoder(ranks())
+def bpe_encoder():
+    return byte_bpe.Encoder(ranks())
 
 
 @cache
@@ -53,10 +53,9 @@ def test_the_hash_is_minimal_and_perfect():
 
 
 @settings(deadline=None, max_examples=300)
-@given(TEXTS)
-def test_merging_equals_the_library(text):
-    ids = [token for piece in regex.findall(SPLIT_PATTERN, text) for token in piece_encoder()(piece)]
-    assert ids == library_bpe()(text)
+@given(st.lists(TEXTS, min_size=1, max_size=4))
+def test_splitting_and_merging_equal_the_library(texts):
+    assert bpe_encoder().encode(pa.array(texts)).to_pylist() == list(map(library_bpe(), texts))
 
 
 def test_odd_rows_encode_and_decode(spark):
