@@ -20,12 +20,10 @@ from tallyglass.llm import tasks
 from tallyglass.llm.pieces import cut_ids, unpack_ids
 from tallyglass.llm.vocabularies import encode_documents, read_vocabulary
 from tallyglass.operators.running import RunningSum, with_running_sums
-from tallyglass.operators.skew import Lookup
-from tallyglass.sources.tables import stage
 
 CAPACITY = 2048
 
-_SLOTS = ["length", "first_number", "end_number", "per_sequence", "first_sequence", "first_offset"]
+_SLOTS = ["slot_length", "first_number", "pieces", "per_sequence", "first_sequence", "first_offset"]
 
 
 def cut_documents(
@@ -52,30 +50,26 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     or outside 1 to ``capacity`` gets nulls. Columns are kept unless they have an added one's name.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    row = F.monotonically_increasing_id().alias("row")
-    stored = stage(pieces.select(row, tasks.whole_row(pieces).alias("piece")))
-    keys = stored.select("row", "piece.length", "piece.doc_id", "piece.piece")
-    fitting = keys.where(F.col("length").between(1, capacity))
+    length = F.when(F.col("length").between(1, capacity), F.col("length")).alias("length")
+    keyed = pieces.select(length, "doc_id", "piece", tasks.whole_row(pieces).alias("row"))
+    in_length = RunningSum("number", F.lit(1), group_keys=1)
+    numbered = with_running_sums(keyed, ["length", "doc_id", "piece"], [in_length], wide_rows=True)
 
-    histogram = dict(fitting.groupBy("length").count().collect())
+    histogram = dict(numbered.dropna(subset="length").groupBy("length").count().collect())
     slots = np.array(list(_slots(histogram, capacity)), np.int64).reshape(-1, len(_SLOTS))
     plan = pieces.sparkSession.createDataFrame(pa.table(list(slots.T.copy()), _SLOTS))
 
-    in_length = RunningSum("number", F.lit(1), group_keys=1)
-    number = F.col(in_length.before)
-    places = (
-        with_running_sums(fitting, ["length", "doc_id", "piece"], [in_length])
-        .join(F.broadcast(plan), "length")
-        .where((number >= F.col("first_number")) & (number < F.col("end_number")))
-        .withColumn("nth", number - F.col("first_number"))
+    nth = F.col(in_length.before) - F.col("first_number")
+    is_own_slot = (F.col("length") == F.col("slot_length")) & (nth >= 0) & (nth < F.col("pieces"))
+    return (
+        numbered.join(F.broadcast(plan), is_own_slot, "left")
+        .withColumn("nth", nth)
         .selectExpr(
-            "row",
+            "row.*",
             "first_sequence + nth div per_sequence AS sequence_id",
             "first_offset + nth % per_sequence * length AS offset",
         )
     )
-    placed = Lookup.of(places, ["row"]).join_to(stored, "left")
-    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -138,7 +132,7 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, .
     for combination, bins in plan_bins(histogram, capacity):
         offset = 0
         for length, copies in sorted(combination.items(), reverse=True):
-            yield length, placed[length], placed[length] + bins * copies, copies, sequence, offset
+            yield length, placed[length], bins * copies, copies, sequence, offset
             placed[length] += bins * copies
             offset += copies * length
         sequence += bins
