@@ -16,8 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for each node that reaches a smaller one; the root is the smallest it reaches.
 
     ``links`` has two columns of integer ids. Each task first replaces its share of the links by
-    stars. Rounds of hooking and pointer jumping then merge the stars, each shortening paths by a
-    constant factor. Every round is written to the shared folder, and the centres of large stars
+    stars. Passes of hooking and pointer jumping then merge the stars, each shortening paths by a
+    constant factor. Every pass is written to the shared folder, and the centres of large stars
     are salted, so that no component ever has to meet in one task.
     """
     ends = F.col("a").cast("long"), F.col("b").cast("long")
