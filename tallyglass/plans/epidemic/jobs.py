@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.plans.epidemic import cases, quality, series, store, vaccinations, views
 from tallyglass.session import run_concurrently, run_together
-from tallyglass.sources.tables import read_checked_tables, stage, write_reports, write_table
+from tallyglass.sources.tables import read_checked_tables, write_reports, write_table
 
 FEEDS = ("case_reports", "vaccination_reports")
 
@@ -27,7 +27,7 @@ def run_exploration(spark: SparkSession, data_dir: str, output_dir: str) -> Data
     case_reports, vaccination_reports = read_checked_tables(spark, data_dir, *FEEDS)
 
     def explore_coverage() -> DataFrame:
-        paired = stage(vaccinations.pair_reports(case_reports, vaccination_reports))
+        paired = vaccinations.pair_reports(case_reports, vaccination_reports)
         by_report = vaccinations.vaccination_coverage(paired)
         published, _ = run_together(
             spark,

@@ -26,7 +26,7 @@ def pair_reports(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Every case report with every vaccination report of its day, and two running totals of doses.
 
     ``by_report`` grows from one country pair to the next. ``by_day`` includes roll-ups and is
-    shared by the pairs of a day.
+    shared by the pairs of a day. The pairs are stored, so several results can use one join.
     """
     report_id, doses = F.col("report_id"), parse_count("new_vaccinations").alias("doses")
     pairs = salted_pair_join(
