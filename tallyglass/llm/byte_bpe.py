@@ -3,6 +3,9 @@
 Text is cut into pre-tokens, and each distinct one is looked up in two tiers. A minimal perfect hash
 finds those that are a token as a whole. The others start as a linked list of single bytes, and a
 heap merges the neighbours of lowest rank, leftmost first, in O(n log n) however long they are.
+
+Letters and digits are those of the ``regex`` module, whose Unicode version may be later than
+another library's. Characters added in between can then be split differently.
 """
 
 from functools import lru_cache, partial

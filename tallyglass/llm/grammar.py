@@ -142,7 +142,7 @@ def _choose_pairs(symbols: np.ndarray, is_open: np.ndarray) -> tuple[np.ndarray,
     counts = np.bincount(codes)
 
     # Ties are broken pseudo-randomly, so that a repeated passage shrinks all along its length.
-    shift = 32 - int(counts.max()).bit_length()
+    shift = 32 - int(counts.max(initial=1)).bit_length()
     tie_break = np.arange(len(pairs), dtype=np.uint32) * _SCRAMBLE >> (32 - shift)
     merit = (counts.astype(np.uint32) << shift | tie_break) * (counts >= MIN_USES)
     priority, own = np.zeros(len(symbols) + 1, np.uint32), merit.take(codes)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
@@ -21,7 +21,9 @@ from tests.frames import frame
 from tests.llm.corpus import documents, library_ids, library_tokenizer, odd_rows, prose, stored_rows
 
 FRAGMENTS = [*"aZéÉßÿ'sdtm.,!|<>1 \t\n\x1c\xa0Σ\N{COMBINING CARON}J", "'ll", "<|endoftext|>"]
-CHARACTERS = st.characters(max_codepoint=0x7FF)
+
+# Libraries follow different Unicode versions, so they need not agree on unassigned code points.
+CHARACTERS = st.characters(exclude_categories=["Cn", "Cs"])
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | CHARACTERS, max_size=40).map("".join)
 
 
@@ -100,6 +102,8 @@ def test_a_full_memo_and_colliding_pieces_stay_right(monkeypatch):
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(0, 3)), st.integers(1, 40), st.integers(-5, 300), st.integers(0, 300))
+@example([0, 0], 8, 1, 2)
+@example([2, 0, 2, 0, 1, 1, 1], 2, 0, 0)
 def test_any_range_comes_back_from_a_stored_grammar(phrase, repeats, start, stop):
     ids = np.array(phrase * repeats, np.uint32)
     grammar = Grammar.from_bytes(Grammar.compress(ids).to_bytes())
