@@ -21,6 +21,7 @@ def track_daily_sales(
     The two streams meet in one aggregate by booking. Unlike a stream join, that keeps counts in
     place of the tickets themselves. A new booking adds itself and the tickets that came early to
     its day; an older one adds only the tickets of the batch. Only those additions are stored.
+    Batches are told apart by their start times, so the clock must not go back between two.
     """
     path = f"{output_dir}/daily_sales"
     daily = LayeredTable(bookings.sparkSession, path, DAILY_SALES_SCHEMA, _add_up)

@@ -46,7 +46,10 @@ def test_a_rerun_of_the_study_replaces_its_reports(spark, small_data, awkward_da
     assert_rows(written.pop("thresholds"), zip(METRICS, quartiles))
     assert len(written) == 5
     for name, rows in written.items():
-        assert_matches_sql(rows, getattr(duckdb_sql, name.upper()), small_data)
+        sql = getattr(duckdb_sql, name.upper())
+        if "sum_of_ranks" in rows.columns:
+            sql = f"SELECT * REPLACE (sum_of_ranks::DECIMAL(38, 0) AS sum_of_ranks) FROM ({sql})"
+        assert_matches_sql(rows, sql, small_data)
 
 
 def test_the_sentiment_study_goes_from_csv_to_csv(spark, awkward_data, tmp_path):

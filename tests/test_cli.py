@@ -40,3 +40,16 @@ def test_a_job_takes_its_own_options_only(spark, awkward_data, tmp_path):
     assert [path.name for path in tmp_path.glob("flight_mart/*")] == ["departure_month=2023-07"]
     with pytest.raises(SystemExit, match="does not take --titles"):
         main([*command, "--titles", "A"])
+
+
+def test_a_job_asks_for_the_options_that_it_needs(spark, tmp_path):
+    with pytest.raises(SystemExit, match="needs --history"):
+        main(["job", "stream.video_scoring", str(tmp_path), str(tmp_path)])
+
+
+def test_a_split_export_is_read_by_several_tasks(spark, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text("track_id,track_name\n" + f"1,{'a' * 100}\n" * 100_000)
+    main(["job", "music.ingest_csv", str(export), str(tmp_path), "--split"])
+    loaded = spark.read.parquet(str(tmp_path / "tracks.parquet"))
+    assert loaded.count() == 100_000 and len(loaded.inputFiles()) > 1
