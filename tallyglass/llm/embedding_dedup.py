@@ -33,7 +33,7 @@ from tallyglass.sources.tables import stage
 THRESHOLD = 0.93
 RECALL = 0.999
 
-# Keys grow with the table, so that a bucket holds at most about this many unrelated vectors.
+# Keys grow with the largest label, so that a bucket holds at most about this many strangers.
 BUCKET_ROWS = 128
 MIN_KEY_BITS = 6
 SKETCH_BYTES = 32
@@ -68,7 +68,8 @@ def near_duplicates(
     merged += [F.any_value(name).alias(name) for name in ("label", "vector")]
     distinct = stage(rows.where(F.isnotnull(_DIGEST[0])).groupBy(_DIGEST).agg(*merged))
 
-    count, centres = run_together(spark, distinct.count, lambda: _centres(distinct, threshold))
+    largest = distinct.groupBy("label").count().agg(or_zero(F.max("count")))
+    (count,), centres = run_together(spark, largest.first, lambda: _centres(distinct, threshold))
     hashing = _Hashing.tuned(count, threshold, recall, seed)
     sign = partial(_sign, hashing, centres)
     kind = "struct<signature: binary, keys: array<long>, clique: int>"
