@@ -156,7 +156,8 @@ def _is_public(text: str, start: int, end: int) -> bool:
 def _tokenises_badly(ranks: bytes, limit: float, string: str) -> bool:
     if string.isalpha() and (string[1:].islower() or string.isupper()):
         string, limit = string.lower(), limit * WORD_SHAPE_FACTOR
-    pieces = map(tasks.per_worker(_encoding, ranks).encode_ordinary, _TOKENISED_AT_ONCE.findall(string))
+    encode = tasks.per_worker(_encoding, ranks).encode_ordinary
+    pieces = map(encode, _TOKENISED_AT_ONCE.findall(string))
     return len(set(string)) >= MIN_DIFFERENT_CHARS and len(string) / sum(map(len, pieces)) < limit
 
 
