@@ -3,25 +3,23 @@
 Text is cut into pre-tokens, and each distinct one is looked up in two tiers. A minimal perfect hash
 finds those that are a token as a whole. The others start as a linked list of single bytes, and a
 heap merges the neighbours of lowest rank, leftmost first, in O(n log n) however long they are.
-
-Letters and digits are those of the ``regex`` module, whose Unicode version may be later than
-another library's. Characters added in between can then be split differently.
 """
 
+import re
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.llm import tasks
 from tallyglass.llm.perfect_hash import PerfectHash
 from tallyglass.llm.pieces import Memo, translate_lists, unpack_ids
-from tallyglass.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary
+from tallyglass.llm.pre_tokens import cut_into_runs, split_pattern
+from tallyglass.llm.vocabularies import parse_ranks, read_vocabulary
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -32,7 +30,7 @@ def encode(docs: DataFrame, vocabulary: str = VOCABULARY) -> DataFrame:
     Null and empty texts give no ids. Rows are encoded one by one, repeated or not, and keep all
     columns but an earlier ``ids``.
     """
-    function = partial(_encode, read_vocabulary(vocabulary))
+    function = partial(_encode, read_vocabulary(vocabulary), split_pattern())
     text = tasks.text_or_empty("text")
     return tasks.with_computed(tasks.use_all_cores(docs), "ids", function, text, "array<int>")
 
@@ -49,16 +47,16 @@ def decode(rows: DataFrame, vocabulary: str = VOCABULARY) -> DataFrame:
 class Encoder:
     """Encodes arrays of texts inside a task. The vocabulary must hold every single byte."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
         self._ranks = ranks
         self._slot = PerfectHash.of(ranks).slot
         self._tokens = sorted(ranks.items(), key=lambda token: self._slot(token[0]))
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = re.compile(pattern).findall
         self._memo = Memo(self._encode_run)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        ids, sizes = unpack_ids(translate_lists(_cut_into_runs(texts), self._memo))
+        ids, sizes = unpack_ids(translate_lists(cut_into_runs(texts), self._memo))
         return tasks.as_lists(ids.astype(np.int32), sizes)
 
     def _encode_run(self, run: str) -> list[int]:
@@ -90,30 +88,8 @@ class Encoder:
         return [self._ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
-def _cut_into_runs(texts: pa.Array) -> pa.ListArray:
-    """Cut texts wherever their ASCII bytes alone show that a pre-token ends.
-
-    Most runs are then one word, and the slow split pattern is needed only for new ones. The cuts
-    lie between a letter and any other character, between a visible character and white space, and
-    before the space that leads a visible character.
-    """
-    encoded = texts.cast(pa.binary())
-    content = tasks.binary_values(encoded, np.uint8)
-    text_starts = tasks.offsets(pc.binary_length(encoded).to_numpy())
-    is_visible, is_space = (content > 0x20) & (content < 0x7F), content == ord(" ")
-    is_letter = (content | 0x20) - ord("a") < 26
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-1] = is_letter[:-1] & (~is_letter & (content < 0x80))[1:]
-    is_cut[1:-1] |= is_visible[:-1] & (is_space | (content == ord("\n")))[1:]
-    is_cut[:-2] |= is_space[:-1] & is_visible[1:]
-    is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut)
-    runs = tasks.as_binary(content, cuts).view(pa.string())
-    return tasks.as_lists(runs, np.diff(np.searchsorted(cuts, text_starts)))
-
-
-def _encode(ranks: bytes, texts: pa.Array) -> pa.ListArray:
-    return tasks.per_worker(_encoder, ranks).encode(texts)
+def _encode(ranks: bytes, pattern: str, texts: pa.Array) -> pa.ListArray:
+    return tasks.per_worker(_encoder, ranks, pattern).encode(texts)
 
 
 def _decode(ranks: bytes, lists: pa.ListArray) -> pa.Array:
@@ -123,8 +99,8 @@ def _decode(ranks: bytes, lists: pa.ListArray) -> pa.Array:
     return pc.if_else(lists.is_valid(), joined, None)
 
 
-def _encoder(ranks: bytes) -> Encoder:
-    return Encoder(parse_ranks(ranks))
+def _encoder(ranks: bytes, pattern: str) -> Encoder:
+    return Encoder(parse_ranks(ranks), pattern)
 
 
 @lru_cache(maxsize=1)

@@ -70,16 +70,16 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
-def per_worker(build: Callable[[Hashable], Built], source: Hashable) -> Built:
-    """``build(source)``, which a Python worker keeps for its next tasks until it needs another.
+def per_worker(build: Callable[..., Built], *sources: Hashable) -> Built:
+    """``build(*sources)``, which a Python worker keeps for its next tasks until it needs another.
 
     All operators share this one place, so their memory does not add up along a pipeline.
     """
-    if (built := _kept_in_worker.get((build, source))) is None:
+    if (built := _kept_in_worker.get((build, sources))) is None:
         _kept_in_worker.clear()
         gc.collect()
         pa.default_memory_pool().release_unused()
-        built = _kept_in_worker[build, source] = build(source)
+        built = _kept_in_worker[build, sources] = build(*sources)
     return built
 
 

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from tallyglass.llm import byte_bpe, pieces, queries
 from tallyglass.llm.grammar import Grammar
 from tallyglass.llm.perfect_hash import PerfectHash
+from tallyglass.llm.pre_tokens import split_pattern
 from tallyglass.llm.settings import TOKENIZER
 from tallyglass.llm.token_store import TokenStore
 from tallyglass.llm.vocabularies import SPLIT_PATTERN, TextEncoder, parse_ranks, read_vocabulary
@@ -21,9 +22,7 @@ from tests.frames import frame
 from tests.llm.corpus import documents, library_ids, library_tokenizer, odd_rows, prose, stored_rows
 
 FRAGMENTS = [*"aZéÉßÿ'sdtm.,!|<>1 \t\n\x1c\xa0Σ\N{COMBINING CARON}J", "'ll", "<|endoftext|>"]
-
-# Libraries follow different Unicode versions, so they need not agree on unassigned code points.
-CHARACTERS = st.characters(exclude_categories=["Cn", "Cs"])
+CHARACTERS = st.characters(exclude_categories=["Cs"])
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | CHARACTERS, max_size=40).map("".join)
 
 
@@ -41,7 +40,7 @@ def library_bpe():
 
 @cache
 def bpe_encoder():
-    return byte_bpe.Encoder(ranks())
+    return byte_bpe.Encoder(ranks(), split_pattern())
 
 
 @cache
@@ -60,6 +59,14 @@ def test_splitting_and_merging_equal_the_library(texts):
     assert bpe_encoder().encode(pa.array(texts)).to_pylist() == list(map(library_bpe(), texts))
 
 
+def test_characters_of_any_unicode_version_split_as_in_the_library():
+    """A contraction stays whole after a letter or digit, and loses its apostrophe to any sign."""
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 61)]
+    texts = [f"{chr(point)}'s" for point in points]
+    encoded = bpe_encoder().encode(pa.array(texts)).to_pylist()
+    assert not [text for text, ids in zip(texts, encoded) if ids != library_bpe()(text)]
+
+
 def test_odd_rows_encode_and_decode(spark):
     coded = byte_bpe.decode(byte_bpe.encode(documents(spark, odd_rows())))
     expected = [(n, library_bpe()(text or ""), (text or "").encode()) for n, text in odd_rows()]
