@@ -67,24 +67,32 @@ class Encoder:
         return ids
 
     def _merge(self, piece: bytes) -> list[int]:
-        """A part goes by its first byte; ``ends`` and ``previous`` link it to its neighbours."""
+        """A part goes by its first byte; ``ends`` and ``previous`` link it to its neighbours.
+
+        A heap entry is one number, ``rank * size + start``. It is stale unless ``pair_ranks`` still
+        has that rank for the part at ``start`` joined with the next.
+        """
         rank_of, size = self._ranks.get, len(piece)
-        ends, previous = list(range(1, size + 1)), list(range(-1, size))
-        heap = [
-            (rank, at, at + 1, at + 2)
-            for at in range(size - 1)
-            if (rank := rank_of(piece[at : at + 2])) is not None
-        ]
+        positions = list(range(-1, size + 1))
+        ends, previous = positions[2:], positions
+        pair_ranks = [rank_of(piece[at : at + 2]) for at in range(size - 1)] + [None]
+        heap = [rank * size + at for at, rank in enumerate(pair_ranks) if rank is not None]
         heapify(heap)
         while heap:
-            _, start, middle, end = heappop(heap)
-            if ends[start] != middle or ends[middle] != end:
+            rank, start = divmod(heappop(heap), size)
+            if pair_ranks[start] != rank:
                 continue
-            ends[start], ends[middle], previous[end] = end, 0, start
-            if start and (rank := rank_of(piece[previous[start] : end])) is not None:
-                heappush(heap, (rank, previous[start], start, end))
-            if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-                heappush(heap, (rank, start, end, ends[end]))
+            middle = ends[start]
+            end = ends[start] = ends[middle]
+            ends[middle], pair_ranks[middle], previous[end] = 0, None, start
+            rank = pair_ranks[start] = rank_of(piece[start : ends[end]]) if end < size else None
+            if rank is not None:
+                heappush(heap, rank * size + start)
+            if start:
+                before = previous[start]
+                rank = pair_ranks[before] = rank_of(piece[before:end])
+                if rank is not None:
+                    heappush(heap, rank * size + before)
         return [self._ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 

@@ -59,6 +59,13 @@ def test_splitting_and_merging_equal_the_library(texts):
     assert bpe_encoder().encode(pa.array(texts)).to_pylist() == list(map(library_bpe(), texts))
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.text("abeinst", min_size=1, max_size=3), st.integers(1, 40))))
+def test_long_words_with_tied_and_overlapping_pairs_equal_the_library(repeats):
+    word = "".join(letters * times for letters, times in repeats)
+    assert bpe_encoder().encode(pa.array([word])).to_pylist() == [library_bpe()(word)]
+
+
 def test_characters_of_any_unicode_version_split_as_in_the_library():
     """A contraction stays whole after a letter or digit, and loses its apostrophe to any sign."""
     points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 61)]
