@@ -10,7 +10,7 @@ from tallyglass.functions.numbers import sum_or_zero
 from tallyglass.plans.airline.facts import booking_day, dated_bookings, with_occupancy, with_sales
 from tallyglass.sources.batches import quarterly_batches, write_batch
 from tallyglass.sources.merged import MergedTable
-from tallyglass.sources.tables import write_partitioned_table, write_table
+from tallyglass.sources.tables import write_partition, write_partitioned_table
 
 MART = "flight_mart"
 MONTH = "departure_month"
@@ -43,7 +43,7 @@ def write_flight_mart(mart: DataFrame, output_dir: str, month: str | None = None
     if not re.fullmatch(r"\d{4}-\d{2}", month):
         raise ValueError(f"A month is written as YYYY-MM, not {month!r}")
     path = f"{output_dir}/{MART}"
-    write_table(mart.where(F.col(MONTH) == month).drop(MONTH), path, f"{MONTH}={month}")
+    write_partition(mart.where(F.col(MONTH) == month).drop(MONTH), path, MONTH, month)
     return mart.sparkSession.read.schema(mart.schema).parquet(path).select(mart.columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.dates import midnight
 from tallyglass.sources.files import Folder
-from tallyglass.sources.tables import inline_table, write_table
+from tallyglass.sources.tables import inline_table, write_partition
 
 
 class Batch(NamedTuple):
@@ -40,7 +40,7 @@ def quarterly_batches(rows: DataFrame, arrived_at: str) -> Iterator[tuple[Batch,
 
 def write_batch(rows: DataFrame, path: str, batch: str) -> None:
     """Add a batch to the table at ``path``, in a folder of its own that a retry replaces."""
-    write_table(rows, path, f"batch={batch}")
+    write_partition(rows, path, "batch", batch)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from tallyglass.functions.columns import named, parse_or_fail
+from tallyglass.sources.files import Folder
 
 ROWS_PER_FILE = 1_000_000
 
@@ -31,8 +32,12 @@ ANY_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> str:
-    """Export ``rows`` to the folder ``output_dir/name``, replacing it, and return that path."""
+    """Export ``rows`` to the folder ``output_dir/name``, and return that path.
+
+    An earlier output of that name is replaced. Anything else there is an error, and stays.
+    """
     path = f"{output_dir}/{name}"
+    Folder(rows.sparkSession, path).claim()
     rows.write.mode("overwrite").options(
         **DIALECT,
         lineSep="\n",

@@ -54,6 +54,19 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was published by another writer")
 
+    def claim(self) -> None:
+        """Reserve the folder for an output that reruns replace, unless other data lies there.
+
+        The claim is a hidden file beside the folder, so it outlasts a write that stops midway.
+        """
+        name = f".{self._path.getName()}.tallyglass"
+        mark = self._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), name)
+        if self._files.exists(mark):
+            return
+        if self._files.exists(self._path) and len(self._files.listStatus(self._path)):
+            raise FileExistsError(f"{self._path.toString()} is not an output of this library")
+        self._files.create(mark).close()
+
     def discard(self) -> None:
         """Remove a folder that this run made."""
         self._files.delete(self._path, True)

@@ -2,12 +2,14 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyglass.sources import catalog, tables
 from tallyglass.sources.batches import Batch, quarterly_batches, read_batches, write_batch
+from tallyglass.sources.csv import write_csv
 from tallyglass.sources.files import Folder
 from tallyglass.sources.merged import LayeredTable, MergedTable, by_month
 from tallyglass.sources.schemas import SchemaMismatch
@@ -51,6 +53,34 @@ def test_reports_replace_only_their_own_folders(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+WRITERS = {
+    "table": tables.write_table,
+    "partitioned": partial(tables.write_partitioned_table, by="n"),
+    "batch": lambda rows, folder, name: write_batch(rows, f"{folder}/{name}", "a"),
+    "csv": write_csv,
+}
+
+
+@pytest.mark.parametrize("kind", WRITERS)
+def test_only_an_earlier_output_is_replaced_even_if_it_stopped_midway(spark, tmp_path, kind):
+    write, rows = WRITERS[kind], frame(spark, SCHEMA, [(JANUARY, 1)])
+    (tmp_path / "folder").mkdir()
+    for name, theirs in (("file", tmp_path / "file"), ("folder", tmp_path / "folder" / ".notes")):
+        theirs.write_text("kept")
+        with pytest.raises(FileExistsError):
+            write(rows, str(tmp_path), name)
+        assert theirs.read_text() == "kept"
+
+    failing = rows.withColumn("day", F.raise_error(F.lit("stopped for the test")).cast("date"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        write(failing, str(tmp_path), "output")
+    (tmp_path / "output" / "_temporary").mkdir(parents=True, exist_ok=True)
+    for _ in range(2):
+        write(rows, str(tmp_path), "output")
+    reader = spark.read.format("csv" if kind == "csv" else "parquet").option("header", True)
+    assert reader.load(f"{tmp_path}/output").count() == 1
+
+
 def test_registered_views_are_listed_apart_and_then_dropped(spark):
     with catalog.registered(spark, {"a": spark.range(1)}):
         with catalog.registered(spark, {"a": spark.range(2), "b": spark.range(3)}) as prefix:
