@@ -8,6 +8,7 @@ table, and all but the last pass extra columns on untouched, whatever their name
 """
 
 import argparse
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,23 +73,34 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage writes a new subfolder of ``output_dir``, by default a new folder in the shared one,
     and then ``<stage>.json`` with that subfolder and its row count. A stage that has this file is
-    not run again, so changed input needs another output folder.
+    not run again. Resuming is an error if the files of ``documents`` or ``labels`` have changed
+    since, because the finished stages would lack the change.
     """
     output_dir = output_dir or fresh_folder(spark, "corpus")
     output, docs = Folder(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
+    files = _file_checksum(docs, read_corpus_table(spark, sf_dir, "labels"))
+    source = f"{sf_dir} with file checksum {files}"
     for name, stage in STAGES:
         if f"{name}.json" not in (written := output.names()):
             attempt = f"{name}-{sum(other.startswith(name) for other in written)}"
             stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{attempt}")
             rows = spark.read.parquet(f"{output_dir}/{attempt}").count()
-            output.publish_json(f"{name}.json", {"input": sf_dir, "folder": attempt, "rows": rows})
+            output.publish_json(f"{name}.json", {"input": source, "folder": attempt, "rows": rows})
         finished = output.read_json(f"{name}.json")
-        if finished["input"] != sf_dir:
-            raise ValueError(f"{output_dir} holds a run over {finished['input']}")
+        if finished["input"] != source:
+            raise ValueError(f"{output_dir} holds a run over {finished['input']}, not {source}")
         docs = spark.read.parquet(f"{output_dir}/{finished['folder']}")
     return docs
 
 
+def _file_checksum(*tables: DataFrame) -> int:
+    """A checksum of the paths, sizes and times of the tables' files, for which no text is read."""
+    facts = "file_path", "file_size", "file_modification_time"
+    listed = (t.select([t.metadataColumn("_metadata")[fact] for fact in facts]) for t in tables)
+    files = reduce(DataFrame.union, listed).toDF(*facts).distinct()
+    return files.agg(or_zero(F.bit_xor(F.xxhash64(*facts)))).first()[0]
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")

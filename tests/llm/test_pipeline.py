@@ -49,5 +49,18 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
         corpus_pipeline.run(spark, f"{data_dir}/.", output_dir)
 
 
+@pytest.mark.parametrize("table", ["documents", "labels"])
+def test_a_run_is_not_resumed_over_changed_files(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, data_dir: docs)])
+    rows, output_dir = spark.range(2).withColumn("_metadata", F.lit("extra")), f"{tmp_path}/output"
+    for name in ("documents", "labels"):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, str(tmp_path), output_dir).count() == 2
+    rows.write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run(spark, str(tmp_path), output_dir)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).isEmpty()
