@@ -1,8 +1,9 @@
 """Exact top-k search by integer inner product, on a bit-sliced index.
 
-The index is a table with one row per block of vectors. Queries are gathered in blocks too, and
-every two blocks meet in some task, so neither side has to fit anywhere as a whole. Each meeting
-passes on only ``k`` rows per query.
+The index is a table with one row per block of vectors. Queries are gathered in blocks too, and the
+blocks of each side are dealt into bands. One task streams a band of the index past a band of
+queries, so neither side has to fit anywhere as a whole, and a block is shuffled once per band of
+the other side. A task passes on only ``k`` rows per query.
 """
 
 import math
@@ -10,10 +11,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.numbers import is_finite
+from tallyglass.functions.numbers import is_finite, sum_or_zero
 from tallyglass.llm import bit_slices, tasks
 from tallyglass.session import shuffle_partitions
 from tallyglass.sources.tables import stage
@@ -22,10 +23,13 @@ SCALE = 256
 BLOCK_ROWS = 4096
 QUERY_BLOCK_ROWS = 4096
 
+# A task holds its band of queries in memory: about this many codes (64 MB), or else one block.
+BAND_CODES = 2**23
+
 # Queries are scored together as long as one slice of all their attributes has this many words.
 _WORDS_AT_ONCE = 2**17
 _INDEX = "block long, ids array<long>, lowest array<long>, slices binary"
-_GRID = ["block", "query_block"]
+_BEST_FIRST = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
 
 
 def quantise(embeddings: DataFrame, scale: float = SCALE) -> DataFrame:
@@ -52,7 +56,7 @@ def build_index(vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     A block holds its sorted ids, the lowest code of each attribute, and the slices of the codes
     above those.
     """
-    blocks = _in_blocks(vectors, _block_count(vectors, block_rows))
+    blocks = _in_blocks(vectors, _parts(vectors.count(), block_rows))
     return stage(tasks.map_batches(blocks, _index_blocks, _INDEX))
 
 
@@ -64,20 +68,44 @@ def search(
     A query never finds the row with its own id. Ties go to the smaller id, and a query with fewer
     than ``k`` candidates gets them all. A shorter vector counts as padded with zeros.
     """
-    query_blocks = _block_count(queries, block_rows)
+    rows, codes = queries.agg(F.count("*"), sum_or_zero(F.size("codes"))).first()
+    query_blocks = _parts(rows, block_rows)
     index_blocks = (index.agg(F.max("block")).first()[0] or 0) + 1
-    asked = _in_blocks(queries, query_blocks).toDF("query_block", "queries")
-    meetings = _onto_grid(index, "query_block", query_blocks).join(
-        _onto_grid(asked, "block", index_blocks).hint("merge"), _GRID
-    )
-    blocks = meetings.select("ids", "lowest", "slices", "queries")
+    task_count = shuffle_partitions(index.sparkSession)
+    index_bands, query_bands = plan_bands(index_blocks, query_blocks, codes, task_count)
+
+    def onto_grid(blocks: DataFrame, index_band: Column, query_band: Column) -> DataFrame:
+        copies = blocks.withColumns({"index_band": index_band, "query_band": query_band})
+        cell = (F.col("index_band") * query_bands + F.col("query_band")).cast("int")
+        return copies.withColumn("cell", cell).repartitionById(index_bands * query_bands, "cell")
+
+    block = F.col("block")
+    searched = onto_grid(index, block % index_bands, _each_of(query_bands))
+    asked = onto_grid(_in_blocks(queries, query_blocks), _each_of(index_bands), block % query_bands)
+    blocks = searched.join(asked.hint("merge"), "cell").select("ids", "lowest", "slices", "members")
     best = tasks.map_batches(blocks, partial(_search, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _block_count(vectors: DataFrame, block_rows: int) -> int:
-    return max(math.ceil(vectors.count() / block_rows), 1)
+def plan_bands(
+    index_blocks: int, query_blocks: int, query_codes: int, task_count: int
+) -> tuple[int, int]:
+    """The bands of the index and of the queries that fill about so many tasks with fewest copies.
+
+    There are more tasks if a band of queries would otherwise exceed ``BAND_CODES``.
+    """
+    balanced = math.ceil(math.sqrt(task_count * query_blocks / index_blocks))
+    query_bands = min(max(balanced, _parts(query_codes, BAND_CODES)), query_blocks)
+    return min(_parts(task_count, query_bands), index_blocks), query_bands
+
+
+def _parts(total: int, size: int) -> int:
+    return max(math.ceil(total / size), 1)
+
+
+def _each_of(bands: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
 
 
 def _in_blocks(vectors: DataFrame, blocks: int) -> DataFrame:
@@ -87,12 +115,6 @@ def _in_blocks(vectors: DataFrame, blocks: int) -> DataFrame:
     return vectors.groupBy(block).agg(members.alias("members"))
 
 
-def _onto_grid(blocks: DataFrame, partner: str, partners: int) -> DataFrame:
-    """Send a copy of each block to its meeting with each block of the other side."""
-    copies = blocks.withColumn(partner, F.explode(F.expr(f"sequence(0L, {partners - 1}L)")))
-    return copies.repartition(shuffle_partitions(blocks.sparkSession), *_GRID)
-
-
 def _index_blocks(batches: tasks.Batches) -> tasks.Batches:
     for batch in batches:
         for block, members in zip(batch["block"].to_pylist(), batch["members"]):
@@ -105,6 +127,23 @@ def _index_blocks(batches: tasks.Batches) -> tasks.Batches:
 
 
 def _search(k: int, batches: tasks.Batches) -> tasks.Batches:
+    """The best rows of a task. Its finds are merged whenever the new ones outnumber the kept."""
+    held = []
+    for found in _search_blocks(k, batches):
+        held.append(found)
+        if sum(map(len, held)) > 2 * len(held[0]):
+            held = [_keep_best(held, k)]
+    if held:
+        yield _keep_best(held, k)
+
+
+def _keep_best(finds: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
+    ranked = pa.concat_batches(finds).sort_by(_BEST_FIRST)
+    query_ids = ranked["query_id"].to_numpy()
+    return ranked.filter(np.arange(len(ranked)) - np.searchsorted(query_ids, query_ids) < k)
+
+
+def _search_blocks(k: int, batches: tasks.Batches) -> tasks.Batches:
     for batch in batches:
         for ids, lowest, slices, queries in zip(*batch.columns):
             ids, lowest = ids.values.to_numpy(), lowest.values.to_numpy()

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyglass.llm import bit_slices, duckdb_sql, embedding_dedup, queries, top_k
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, physical_plan
 from tests.frames import frame
 from tests.llm.corpus import smallest_reachable, stored_rows, with_clashes
 
@@ -101,6 +101,25 @@ def test_search_across_blocks_with_ties_and_odd_vectors(spark, k):
     assert_rows(found, plain_search(rows, k))
 
 
+def test_a_task_merges_the_finds_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "BAND_CODES", 1000)
+    rows = clusters((60, 0), (90, 1))
+    vectors = top_k.quantise(embeddings(spark, rows))
+    found = top_k.search(top_k.build_index(vectors, block_rows=4), vectors, 3, block_rows=10)
+    assert "hashpartitioning(cell" not in physical_plan(found)
+    assert_rows(found, plain_search(rows, 3))
+
+
+@pytest.mark.parametrize("vectors", [10**7, 10**8, 10**9])
+def test_a_large_search_copies_far_fewer_blocks_than_it_compares(vectors):
+    index_blocks, codes = vectors // top_k.BLOCK_ROWS, vectors // 50 * 64
+    query_blocks = index_blocks // 50
+    index_bands, query_bands = top_k.plan_bands(index_blocks, query_blocks, codes, 200)
+    assert index_bands * query_bands >= 200 and codes / query_bands <= top_k.BAND_CODES
+    copies = index_blocks * query_bands + query_blocks * index_bands
+    assert copies < index_blocks * query_blocks / 10
+
+
 def test_the_search_query_equals_sql(spark, large_data):
     found = queries.nearest_vectors(spark, large_data)
     assert_matches_sql(found, duckdb_sql.NEAREST_VECTORS, large_data)
