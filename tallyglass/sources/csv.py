@@ -37,13 +37,14 @@ def write_csv(rows: DataFrame, output_dir: str, name: str) -> str:
     An earlier output of that name is replaced. Anything else there is an error, and stays.
     """
     path = f"{output_dir}/{name}"
-    Folder(rows.sparkSession, path).claim()
-    rows.write.mode("overwrite").options(
+    writer = rows.write.mode("overwrite").options(
         **DIALECT,
         lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(path)
+    )
+    with Folder(rows.sparkSession, path).as_output():
+        writer.csv(path)
     return path
 
 

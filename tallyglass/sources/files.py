@@ -2,9 +2,13 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+OUTPUT_MARK = ".tallyglass"
+
 
 class Folder:
     """A folder, accessed through the session's Hadoop configuration."""
@@ -54,18 +58,26 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was published by another writer")
 
-    def claim(self) -> None:
-        """Reserve the folder for an output that reruns replace, unless other data lies there.
+    @contextmanager
+    def as_output(self) -> Iterator[None]:
+        """Surround a write that replaces the folder, and refuse it if other data lies there.
 
-        The claim is a hidden file beside the folder, so it outlasts a write that stops midway.
+        A finished output holds ``OUTPUT_MARK``, which covers its partitions too. A write wipes that
+        out, so meanwhile a second mark stands beside the folder, and stays if the write stops.
         """
-        name = f".{self._path.getName()}.tallyglass"
-        mark = self._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), name)
-        if self._files.exists(mark):
-            return
-        if self._files.exists(self._path) and len(self._files.listStatus(self._path)):
-            raise FileExistsError(f"{self._path.toString()} is not an output of this library")
-        self._files.create(mark).close()
+        path, parent = self._jvm.org.apache.hadoop.fs.Path, self._path.getParent()
+        beside = path(parent, f".{self._path.getName()}{OUTPUT_MARK}")
+        was_stopped = self._files.exists(beside)
+        if not was_stopped:
+            marks = (path(folder, OUTPUT_MARK) for folder in (self._path, parent))
+            is_unmarked = self._files.exists(self._path) and not any(map(self._files.exists, marks))
+            if is_unmarked and len(self._files.listStatus(self._path)):
+                raise FileExistsError(f"{self._path.toString()} is not an output of this library")
+            self._files.createNewFile(beside)
+        yield
+        self._files.createNewFile(self._child(OUTPUT_MARK))
+        if not was_stopped:
+            self._files.delete(beside, False)
 
     def discard(self) -> None:
         """Remove a folder that this run made."""

@@ -64,8 +64,8 @@ def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     An earlier output of that name is replaced. Anything else there is an error, and stays.
     """
     path = f"{output_dir}/{name}"
-    Folder(rows.sparkSession, path).claim()
-    rows.write.mode("overwrite").parquet(path)
+    with Folder(rows.sparkSession, path).as_output():
+        rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -85,18 +85,12 @@ def stage(rows: DataFrame) -> DataFrame:
 def write_partitioned_table(rows: DataFrame, output_dir: str, name: str, by: str) -> DataFrame:
     """Like :func:`write_table`, with one subfolder for each value of the column ``by``."""
     path = f"{output_dir}/{name}"
-    Folder(rows.sparkSession, path).claim()
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(by).parquet(path)
+    with Folder(rows.sparkSession, path).as_output():
+        writer.partitionBy(by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def write_partition(rows: DataFrame, path: str, by: str, value: str) -> None:
-    """Add or replace one subfolder of the partitioned output at ``path``, and leave the others."""
-    Folder(rows.sparkSession, path).claim()
-    rows.write.mode("overwrite").parquet(f"{path}/{by}={value}")
-
-
 def write_reports(
     spark: SparkSession, output_dir: str, reports: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:

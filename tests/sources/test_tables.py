@@ -56,7 +56,7 @@ def test_reports_replace_only_their_own_folders(spark, tmp_path):
 WRITERS = {
     "table": tables.write_table,
     "partitioned": partial(tables.write_partitioned_table, by="n"),
-    "batch": lambda rows, folder, name: write_batch(rows, f"{folder}/{name}", "a"),
+    "batch": lambda rows, folder, name: write_batch(rows, folder, name.removeprefix("batch=")),
     "csv": write_csv,
 }
 
@@ -64,8 +64,9 @@ WRITERS = {
 @pytest.mark.parametrize("kind", WRITERS)
 def test_only_an_earlier_output_is_replaced_even_if_it_stopped_midway(spark, tmp_path, kind):
     write, rows = WRITERS[kind], frame(spark, SCHEMA, [(JANUARY, 1)])
-    (tmp_path / "folder").mkdir()
-    for name, theirs in (("file", tmp_path / "file"), ("folder", tmp_path / "folder" / ".notes")):
+    file, folder, output = (tmp_path / f"batch={name}" for name in "abc")
+    folder.mkdir()
+    for name, theirs in ((file.name, file), (folder.name, folder / ".notes")):
         theirs.write_text("kept")
         with pytest.raises(FileExistsError):
             write(rows, str(tmp_path), name)
@@ -73,12 +74,12 @@ def test_only_an_earlier_output_is_replaced_even_if_it_stopped_midway(spark, tmp
 
     failing = rows.withColumn("day", F.raise_error(F.lit("stopped for the test")).cast("date"))
     with pytest.raises(Exception, match="stopped for the test"):
-        write(failing, str(tmp_path), "output")
-    (tmp_path / "output" / "_temporary").mkdir(parents=True, exist_ok=True)
+        write(failing, str(tmp_path), output.name)
+    (output / "_temporary").mkdir(parents=True, exist_ok=True)
     for _ in range(2):
-        write(rows, str(tmp_path), "output")
+        write(rows, str(tmp_path), output.name)
     reader = spark.read.format("csv" if kind == "csv" else "parquet").option("header", True)
-    assert reader.load(f"{tmp_path}/output").count() == 1
+    assert reader.load(str(output)).count() == 1
 
 
 def test_registered_views_are_listed_apart_and_then_dropped(spark):
