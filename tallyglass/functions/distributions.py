@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.columns import ColumnOrName, as_column
 
 GAMMA_CLASS = "org.apache.commons.math3.special.Gamma"
+BETA_CLASS = "org.apache.commons.math3.special.Beta"
 
 
 def chi_square_tail(statistic: ColumnOrName, dof: ColumnOrName) -> Column:
@@ -18,3 +19,11 @@ def chi_square_tail(statistic: ColumnOrName, dof: ColumnOrName) -> Column:
 def two_sided_normal_tail(z: ColumnOrName) -> Column:
     """The chance of a standard normal value at least this far from zero."""
     return chi_square_tail(F.pow(z, 2), F.lit(1))
+
+
+def binomial_lower_tail(successes: ColumnOrName, trials: ColumnOrName, chance: float) -> Column:
+    """The exact probability of at most so many successes, if each trial has the given chance."""
+    successes, trials = as_column(successes).cast("double"), as_column(trials).cast("double")
+    shape = F.lit(1.0 - chance), trials - successes, successes + 1
+    lower_beta = F.reflect(F.lit(BETA_CLASS), F.lit("regularizedBeta"), *shape).cast("double")
+    return F.when(successes >= trials, 1.0).when(successes < trials, lower_beta)
