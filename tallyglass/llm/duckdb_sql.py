@@ -30,3 +30,41 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
     vec_id, score
 FROM scores
 QUALIFY rank <= 5"""
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        regexp_extract_all(unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), counts AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (
+        SELECT lang, unnest([
+            array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)
+        ]) AS phrase
+        FROM pieces, range(1, 4) AS sizes(size))
+    GROUP BY lang, phrase HAVING f >= 10
+), cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head,
+        array_to_string(words[k + 1:], ' ') AS rest
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts)
+), around AS (
+    SELECT lang, part AS phrase, max(a) AS longer
+    FROM (SELECT lang, a, unnest([head, rest]) AS part FROM cuts) GROUP BY ALL
+), weakest AS (
+    SELECT c.lang, c.phrase, a, h.f AS l, t.f AS r,
+        (1000000::HUGEINT * a * a // (h.f::HUGEINT * t.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts h ON h.lang = c.lang AND h.phrase = head
+    JOIN counts t ON t.lang = c.lang AND t.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest JOIN totals USING (lang) LEFT JOIN around USING (lang, phrase)
+WHERE longer IS NULL OR 100 * longer < 50 * a
+QUALIFY rank <= 2000"""
