@@ -7,14 +7,20 @@ versions of a corpus can be compared row by row.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.functions.columns import array_literal
 from tallyglass.llm import byte_bpe, embedding_dedup, packing, settings, simhash, top_k, toxicity
+from tallyglass.llm.collocations import mine_collocations
 from tallyglass.llm.html_extraction import Extractor
+from tallyglass.llm.quality_rules import QualityRules
 from tallyglass.llm.secret_scan import PATTERNS, describe_spans, find_secrets
 from tallyglass.llm.settings import read_corpus_table
+from tallyglass.llm.text_signals import COUNTS, measure
 from tallyglass.llm.token_store import TokenStore
 from tallyglass.llm.url_filter import judge_urls
+from tallyglass.llm.vectors import integer_codes
+from tallyglass.llm.whitening import Whitening, distinct_vectors
 from tallyglass.session import fresh_folder
-from tallyglass.sources.tables import inline_table
+from tallyglass.sources.tables import inline_table, stage
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +99,39 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = packing.cut_documents(docs, settings.TOKENIZER, settings.PACKING_END_ID)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of each vector, with figures that check the fit.
+
+    From about ten million vectors on, a deviation outgrows 64 bits. It is then null, and only
+    ``exact_deviation`` has it.
+    """
+    vectors = stage(integer_codes(read_corpus_table(spark, data_dir, "embeddings")))
+    distinct = distinct_vectors(vectors)
+    model = Whitening.fit(distinct, settings.WHITENED_COMPONENTS)
+    deviation = model.centre.deviation().cast("string").alias("exact_deviation")
+    whitened = model.transform(vectors).select("vec_id", "whitened", deviation)
+    return whitened.select("vec_id", "exact_deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.centre.count).cast("long").alias("n"),
+        F.col("exact_deviation").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        array_literal(model.explained(), "double")[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error(distinct)).alias("identity_error"),
+        "exact_deviation",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether the rules calibrated for its language keep it."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    measured = stage(measure(docs).drop("text"))
+    rules = QualityRules.calibrate(measured, read_corpus_table(spark, data_dir, "labels"))
+    return rules.judge(measured).select("doc_id", *COUNTS, "base_failed", "kept", "failed_rules")

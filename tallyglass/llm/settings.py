@@ -8,6 +8,7 @@ from tallyglass.sources.tables import table_path
 TOKENIZER = "word_bpe_49k.json"
 STORE_END_ID = 2
 PACKING_END_ID = 0
+WHITENED_COMPONENTS = 4
 
 # The search asks for this many neighbours of each vector whose id is a multiple of the second.
 NEIGHBOURS, QUERY_EVERY = 5, 50
