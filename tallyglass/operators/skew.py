@@ -114,7 +114,7 @@ def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     It compares hashes, so it suits keys of any type and any table that has the key columns.
     """
-    typed = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    typed = (F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in keys)
     fingerprint = F.xxhash64(*typed)
     sightings = rows.select(fingerprint.alias("key")).sample(SAMPLED_SHARE, seed=0).rollup("key")
     commonest = dict(sightings.count().orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))

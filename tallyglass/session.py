@@ -39,6 +39,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, object] | None = None) -> SparkSession:
+    """A new session with the settings of ``spark`` and the given ones, but none of its views."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for key, value in {**spark.conf.getAll, **(settings or {})}.items():
+        if inherited.get(key) != value:
+            side.conf.set(key, value)
+    return side
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -39,6 +39,12 @@ def registered(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator
             spark.catalog.dropTempView(prefix + name)
 
 
+def create_staging_database(spark: SparkSession) -> None:
+    """Make sure of the database in which the library's own catalog tables stand apart."""
+    home = f"{shared_folder(spark)}/{STAGING_DATABASE}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {STAGING_DATABASE} LOCATION {{at}}", at=home)
+
+
 @dataclass(frozen=True)
 class StagingTable:
     """A typed catalog table for an intermediate result that several steps read.
@@ -74,8 +80,7 @@ class StagingTable:
 
     def create(self) -> None:
         """Create the table, empty, in a new subfolder of ``folder``."""
-        home = f"{shared_folder(self.spark)}/{STAGING_DATABASE}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {STAGING_DATABASE} LOCATION {{at}}", at=home)
+        create_staging_database(self.spark)
         path = f"{self.folder}/{self.purpose}-{uuid.uuid4().hex}"
         columns = StructType.fromDDL(self.schema)
         self.spark.catalog.createTable(self.name, path, "parquet", columns, description=self.folder)

@@ -31,6 +31,10 @@ class Folder:
         _, *names = f",{listed[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def full_path(self) -> str:
+        """The folder's absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._child(name))
@@ -47,6 +51,16 @@ class Folder:
         """Add a JSON file in one step: readers see all of it or nothing."""
         self.publish(name, json.dumps(content, indent=1, sort_keys=True).encode())
 
+    def read_latest(self) -> dict:
+        """What :meth:`publish_next` added last; empty before the first time."""
+        names = self.names()
+        return self.read_json(names[-1]) if names else {}
+
+    def publish_next(self, content: dict) -> None:
+        """Add a JSON file as the next of a numbered series of versions."""
+        last = max(self.names(), default="0").removesuffix(".json")
+        self.publish_json(f"{int(last) + 1:010d}.json", content)
+
     def publish(self, name: str, content: bytes) -> None:
         """Add a file in one step, unless one of that name exists."""
         draft, final = self._child(f"_{uuid.uuid4().hex}"), self._child(name)

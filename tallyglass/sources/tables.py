@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.session import fresh_folder, run_concurrently
-from tallyglass.sources.files import Folder
+from tallyglass.sources.files import OUTPUT_MARK, Folder
 from tallyglass.sources.schemas import TABLE_SCHEMAS, check_schema
 
 
@@ -69,17 +69,39 @@ def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_table(rows: DataFrame, output_dir: str, name: str) -> None:
+    """Add ``rows`` to a table that :func:`write_table` made. Any other folder is an error."""
+    path = f"{output_dir}/{name}"
+    if not Folder(rows.sparkSession, path).holds(OUTPUT_MARK):
+        raise FileNotFoundError(f"{path} is not an output of this library")
+    rows.write.mode("append").parquet(path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a large result that several passes read.
 
     Unlike a checkpoint, the copy is compressed and each pass reads only the columns it needs. It
     lies in a new folder and lasts until the application ends.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "staged")
-    rows.write.parquet(path)
-    Folder(spark, path).discard_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    return Relay().stage(rows)
+
+
+class Relay:
+    """Stages the passes of a loop, each of which reads only the one before."""
+
+    def __init__(self) -> None:
+        self._last: Folder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`stage`, and then remove the copy that this relay made before."""
+        spark = rows.sparkSession
+        path = fresh_folder(spark, "staged")
+        rows.write.parquet(path)
+        if self._last:
+            self._last.discard()
+        self._last = Folder(spark, path)
+        self._last.discard_on_exit()
+        return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_partitioned_table(rows: DataFrame, output_dir: str, name: str, by: str) -> DataFrame:
