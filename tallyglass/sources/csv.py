@@ -1,8 +1,9 @@
 """CSV files with headers, in a dialect that loses nothing.
 
 Null is an empty field and empty text is ``""``. Quotes are doubled, and spaces, backslashes and
-line breaks inside a value are kept. Because a value may span lines, Spark cannot split a file, so
-reading is parallel across files and the writer keeps each file moderate.
+line breaks inside a value are kept. Because a value may span lines, Spark's own reader gives each
+file to one task, so the writer keeps files moderate. :func:`read_split_csv` shares out files of any
+size.
 """
 
 import uuid
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from tallyglass.functions.columns import named, parse_or_fail
+from tallyglass.sources.csv_ranges import read_records
 from tallyglass.sources.files import Folder
 
 ROWS_PER_FILE = 1_000_000
@@ -69,11 +71,42 @@ def read_csv(
     read_text = partial(reader.csv, path, lineSep=line_separator, multiLine=multi_line)
     if schema is None:
         text = read_text()
-        types = _infer_types(text)
     else:
-        types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-        text = read_text(schema=StructType([StructField(name, StringType()) for name in types]))
-    return text.select(*(parse_or_fail(name, data_type) for name, data_type in types.items()))
+        fields = [StructField(name, StringType()) for name in StructType.fromDDL(schema).names]
+        text = read_text(schema=StructType(fields))
+    return text.select(_typed_columns(text, schema))
+
+
+def read_split_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    numbered: bool = False,
+    range_bytes: int | None = None,
+) -> DataFrame:
+    """Like :func:`read_csv`, but with many tasks per file even if values span lines.
+
+    Records end in LF or CR LF, and blank lines between them are skipped. A field with a quote or a
+    CR must be quoted. The files are surveyed at once and must not change until the rows are used.
+
+    ``numbered`` puts two columns first. ``record_no`` counts records from 0 without gaps, through
+    the files in the order of their names. ``line_no`` is the line of its file on which a record
+    starts: the first is 1, and every LF begins another. ``range_bytes`` never changes the result.
+    """
+    if schema is None:
+        names = spark.read.options(**DIALECT).csv(path, multiLine=True).columns
+    else:
+        names = StructType.fromDDL(schema).names
+    records = read_records(spark, path, names, range_bytes)
+    numbers = ["record_no", "line_no"] if numbered else []
+    typed = _typed_columns(records.select("fields.*"), schema)
+    return records.select(*numbers, "fields.*").select(*numbers, *typed)
+
+
+def _typed_columns(text: DataFrame, schema: str | None) -> list[Column]:
+    if schema is None:
+        return [parse_or_fail(name, data_type) for name, data_type in _infer_types(text).items()]
+    return [parse_or_fail(field.name, field.dataType) for field in StructType.fromDDL(schema)]
 
 
 def _infer_types(text: DataFrame) -> dict[str, DataType]:
