@@ -1,53 +1,40 @@
-"""Parallel ingest of a database kept in one or more SQLite files.
+"""A database kept in one or more SQLite files: ingesting it whole, or querying it in place.
 
 The files may lie on any file system that Spark reads. A path without a scheme is on the session's
 default one, as everywhere in Spark. Tasks open ``file:`` paths in place, which every executor must
-then mount, and share a large table by rowid ranges. Any other file is delivered whole to one task,
-so it must be under 2 GB: export a larger database as several files, or mount it.
+then mount, and share a large table by ranges of its key. Any other file is delivered whole to one
+task, so it must be under 2 GB: export a larger database as several files, or mount it.
 
-The files must not change during the ingest. A table that occurs in several files is their union.
+The files are only read, and must not change meanwhile. A table in several files is their union.
 """
 
+import glob
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote, urlparse
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tallyglass.functions.columns import named, parse_or_fail
-from tallyglass.session import cut_lineage, run_concurrently
-from tallyglass.sources import sqlite_tasks
+from tallyglass.session import cut_lineage, run_concurrently, side_session
+from tallyglass.sources import sqlite_source, sqlite_tasks
+from tallyglass.sources.scans import Need, needs_of_query
+from tallyglass.sources.sqlite_tasks import NATIVE_TYPES, fetched_schema, quoted, spark_type
 from tallyglass.sources.tables import write_table
 
 cloudpickle.register_pickle_by_value(sqlite_tasks)
+cloudpickle.register_pickle_by_value(sqlite_source)
 
 ROWS_PER_TASK = 500_000
 
-# Spark types for declared column types; the first match wins and anything else is text. A time
-# with a zone stays text so that its offset survives.
-COLUMN_TYPES = {
-    r"WITH TIME ZONE|TIMESTAMPTZ": "string",
-    r"TIMESTAMP|DATETIME": "timestamp_ntz",
-    r"\bDATE\b": "date",
-    r"BOOL": "boolean",
-    r"\b(TINY|SMALL|MEDIUM|BIG)?INT(EGER|\d)?\b": "bigint",
-    r"REAL|FLOA|DOUB": "double",
-    r"NUMERIC|DECIMAL": "decimal(38,18)",
-    r"BLOB": "binary",
-}
-SIZED_DECIMAL = r"(?:NUMERIC|DECIMAL)\s*(\([\d\s,]+\))"
-
-# These types are fetched as they are; the others as text, which Spark then converts.
-NATIVE_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
-
 
 class IncompleteIngest(RuntimeError):
     """A loaded table has another number of rows than its source."""
@@ -65,46 +52,65 @@ class SqliteTable:
 
     def read(self) -> DataFrame:
         """All rows. A value that does not fit its column fails the read."""
-        fetched = pa.schema(
-            {name: NATIVE_TYPES.get(kind, pa.string()) for name, kind in self.column_types.items()}
-        )
+        fetched = fetched_schema(self.column_types)
         read = partial(sqlite_tasks.read_pieces, fetched)
-        rows = self.pieces.mapInArrow(read, from_arrow_schema(fetched))
-        return rows.select(
-            [
-                named(name) if kind in NATIVE_TYPES else parse_or_fail(name, DataType.fromDDL(kind))
-                for name, kind in self.column_types.items()
-            ]
-        )
+        return _typed(self.pieces.mapInArrow(read, from_arrow_schema(fetched)), self.column_types)
 
 
 def read_catalog(
     spark: SparkSession, files: str | Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> dict[str, SqliteTable]:
     """List the tables, with column types and row counts, in files given by name or by a glob."""
-    found = _find_files(spark, files)
-    is_mounted = all(path.startswith("file:") for path in found.inputFiles())
+    sources = _find_files(spark, files)
+    is_mounted = "content" not in sources.columns
     listing = partial(sqlite_tasks.list_pieces, rows_per_task if is_mounted else 2**62)
-    uri = F.col("_metadata.file_path").alias("path")
-    sources = found.select([uri] if is_mounted else [uri, "content"])
     pieces = cut_lineage(sources.mapInArrow(listing, from_arrow_schema(sqlite_tasks.PIECE_SCHEMA)))
-    figures = F.sum("row_count"), F.count("*"), F.collect_set("path")
-    listed = pieces.groupBy("table_name", "columns").agg(*figures)
-    tables = {}
-    for name, columns, row_count, piece_count, paths in sorted(listed.collect()):
-        if name in tables:
-            raise ValueError(f"The files disagree on the columns of {name}")
-        types = {column: _spark_type(declared) for column, declared in json.loads(columns)}
+    tables, listed = {}, _by_table(pieces, F.sum("row_count"), F.count("*"))
+    for name, (types, paths, row_count, piece_count) in listed.items():
         if is_mounted:
             own = pieces.where(F.col("table_name") == name)
-            own = own.repartitionByRange(piece_count, "path", "first_rowid")
+            own = own.repartitionByRange(piece_count, "path", "key_range")
         else:
-            whole_table = {"table_name": F.lit(name), "first_rowid": F.lit(None).cast("bigint")}
-            own = sources.where(F.col("path").isin(paths)).withColumns(whole_table)
+            own = sources.where(F.col("path").isin(paths)).withColumn("table_name", F.lit(name))
         tables[name] = SqliteTable(name, types, row_count, piece_count, own)
     return tables
 
 
+def query_database(
+    spark: SparkSession,
+    files: str | Sequence[str],
+    sql: str,
+    parameters: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Run a Spark SQL query on the tables in place. ``:name`` markers are bound, never spliced in.
+
+    SQLite applies each table's own conditions, with its indexes, and hands over only the columns
+    that the query uses. Spark does the rest. Tables that the query does not use are not read. The
+    query runs in a session of its own, so the caller's views neither hide the tables nor are
+    hidden.
+    """
+    session, parameters = side_session(spark), dict(parameters or {})
+    session.dataSource.register(sqlite_source.SqliteSource)
+    sources, described = _find_files(session, files), from_arrow_schema(sqlite_tasks.TABLE_SCHEMA)
+    tables = _by_table(sources.mapInArrow(sqlite_tasks.list_tables, described))
+    schemas = {
+        name: StructType([StructField(c, DataType.fromDDL(kind)) for c, kind in types.items()])
+        for name, (types, _) in tables.items()
+    }
+    needs = needs_of_query(spark, schemas, sql, parameters)
+
+    def publish(name: str) -> None:
+        types, paths = tables[name]
+        if name in needs:
+            rows = _fetch(sources, paths, name, types, needs[name])
+        else:
+            rows = session.range(0).drop("id")
+        _typed(rows, types).createTempView(quoted(name))
+
+    run_concurrently(session, publish, tables)
+    return session.sql(sql, args=parameters)
+
+
 def ingest_database(
     spark: SparkSession, files: str | Sequence[str], output_dir: str
 ) -> dict[str, DataFrame]:
@@ -126,18 +132,51 @@ def ingest_database(
 
 
 def _find_files(spark: SparkSession, files: str | Sequence[str]) -> DataFrame:
+    """Each file's URI as ``path``, and its ``content`` too unless all files are mounted."""
     try:
         found = spark.read.format("binaryFile").load(files if isinstance(files, str) else [*files])
     except AnalysisException as error:
         raise FileNotFoundError(f"No SQLite files in {files!r}") from error
-    if not found.inputFiles():
+    if not (paths := found.inputFiles()):
         raise FileNotFoundError(f"No SQLite files in {files!r}")
-    return found
+    is_mounted = all(path.startswith("file:") for path in paths)
+    uri = F.col("_metadata.file_path").alias("path")
+    return found.select([uri] if is_mounted else [uri, "content"])
+
+
+def _by_table(listed: DataFrame, *figures: Column) -> dict[str, tuple]:
+    """Each table's Spark types by column, the files that have it, and the given aggregates."""
+    tables = {}
+    groups = listed.groupBy("table_name", "columns").agg(F.collect_set("path"), *figures)
+    for name, columns, *found in sorted(groups.collect()):
+        if name in tables:
+            raise ValueError(f"The files disagree on the columns of {name}")
+        tables[name] = {c: spark_type(kind) for c, kind in json.loads(columns).items()}, *found
+    return tables
+
+
+def _fetch(
+    sources: DataFrame, paths: Sequence[str], table: str, types: Mapping[str, str], need: Need
+) -> DataFrame:
+    """The needed part of a table. Where only its rows are counted, the first column stands in."""
+    spark = sources.sparkSession
+    columns = [name for name in types if name in need.columns] or [*types][:1]
+    fetched = fetched_schema({name: types[name] for name in columns})
+    schema = from_arrow_schema(fetched)
+    if "content" in sources.columns:
+        selection = sqlite_source.Selection(table, fetched, need.filter)
+        return sources.where(F.col("path").isin(paths)).mapInArrow(selection.read_delivered, schema)
+    files = [glob.escape(unquote(urlparse(path).path)) for path in paths]
+    options = {"filter": json.dumps(need.filter), "pieces": spark.sparkContext.defaultParallelism}
+    return spark.read.load(files, "sqlite", schema, table=table, **options)
+
+
+def _typed(fetched: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give fetched columns their types. Those that were not fetched are null."""
 
+    def column(name: str, kind: str) -> Column:
+        if name not in fetched.columns:
+            return F.lit(None).cast(kind).alias(name)
+        return named(name) if kind in NATIVE_TYPES else parse_or_fail(name, DataType.fromDDL(kind))
 
-def _spark_type(declared: str) -> str:
-    declared = declared.upper()
-    if sized := re.match(SIZED_DECIMAL, declared):
-        return f"decimal{sized[1]}"
-    matches = (kind for pattern, kind in COLUMN_TYPES.items() if re.search(pattern, declared))
-    return next(matches, "string")
+    return fetched.select([column(name, kind) for name, kind in types.items()])

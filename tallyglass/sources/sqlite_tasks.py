@@ -1,108 +1,231 @@
-"""The part of the SQLite source that runs inside Spark tasks.
+"""Reading SQLite files, where a Spark task or the planning of a scan needs it.
 
 This module is shipped with the tasks, so it may import only the standard library and Arrow.
 """
 
+import heapq
 import json
+import os
+import pickle
+import re
 import sqlite3
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
+from typing import NamedTuple
 
 import pyarrow as pa
 
+Batches = Iterator[pa.RecordBatch]
+
 ROWS_PER_BATCH = 20_000
 
+# While a table is cut into ranges, the rows of a range are counted only up to this many.
+PROBED_ROWS = 2000
+
 # A database in memory has no write-ahead log, so these bytes of its header must not ask for one.
 JOURNAL_MODE_BYTES, ROLLBACK_JOURNAL = slice(18, 20), b"\x01\x01"
 
-PIECE_SCHEMA = pa.schema(
-    {
-        "path": pa.string(),
-        "table_name": pa.string(),
-        "columns": pa.string(),
-        "first_rowid": pa.int64(),
-        "last_rowid": pa.int64(),
-        "row_count": pa.int64(),
-    }
-)
+# Spark types for declared column types; the first match wins and anything else is text. A time
+# with a zone stays text so that its offset survives.
+COLUMN_TYPES = {
+    r"WITH TIME ZONE|TIMESTAMPTZ": "string",
+    r"TIMESTAMP|DATETIME": "timestamp_ntz",
+    r"\bDATE\b": "date",
+    r"BOOL": "boolean",
+    r"\b(TINY|SMALL|MEDIUM|BIG)?INT(EGER|\d)?\b": "bigint",
+    r"REAL|FLOA|DOUB": "double",
+    r"NUMERIC|DECIMAL": "decimal(38,18)",
+    r"BLOB": "binary",
+}
+SIZED_DECIMAL = r"(?:NUMERIC|DECIMAL)\s*(\([\d\s,]+\))"
+
+# These types are fetched as they are; the others as text, which Spark then converts.
+NATIVE_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
+
+TABLE_SCHEMA = pa.schema(dict.fromkeys(["path", "table_name", "columns"], pa.string()))
+PIECE_SCHEMA = pa.schema([*TABLE_SCHEMA, ("key_range", pa.binary()), ("row_count", pa.int64())])
 
 USER_TABLES = (
     "SELECT name FROM sqlite_master WHERE type = 'table' AND substr(name, 1, 7) <> 'sqlite_'"
 )
 
 
-def list_pieces(rows_per_piece: int, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut every table in the given files into rowid ranges of equal row counts."""
-    for file in _rows(files):
-        with closing(_open(file)) as database:
-            for (table,) in database.execute(USER_TABLES).fetchall():
-                described = database.execute(
-                    "SELECT name, type FROM pragma_table_xinfo(?) WHERE hidden <> 1", [table]
-                )
-                shared = file["path"], table, json.dumps(described.fetchall())
-                pieces = [
-                    dict(zip(PIECE_SCHEMA.names, (*shared, *piece)))
-                    for piece in _rowid_ranges(database, table, rows_per_piece)
-                ]
-                yield pa.RecordBatch.from_pylist(pieces, PIECE_SCHEMA)
+class Condition(NamedTuple):
+    """A condition in SQLite's dialect, and the values for its ``?`` marks."""
 
+    sql: str = "1"
+    values: tuple = ()
 
-def read_pieces(schema: pa.Schema, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read the given rowid ranges into batches of the given schema."""
-    columns = ", ".join(
-        f"CAST({_quoted(field.name)} AS TEXT)" if field.type == pa.string() else _quoted(field.name)
-        for field in schema
-    )
-    for piece in _rows(pieces):
-        query = f"SELECT {columns} FROM {_quoted(piece['table_name'])}"
-        if piece["first_rowid"] is not None:
-            query += " WHERE _rowid_ BETWEEN :first_rowid AND :last_rowid"
-        with closing(_open(piece)) as database:
-            cursor = database.execute(query, piece)
-            while rows := cursor.fetchmany(ROWS_PER_BATCH):
-                yield pa.record_batch(list(map(_array, zip(*rows), schema.types)), schema)
+    @classmethod
+    def join(cls, word: str, parts: Sequence["Condition"]) -> "Condition":
+        """Several conditions, joined by 'AND' or 'OR'."""
+        sql = f" {word} ".join(f"({part.sql})" for part in parts)
+        return cls(sql, tuple(value for part in parts for value in part.values))
 
 
-def _array(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
-    """Convert with a checked cast, since SQLite lets any column hold a value of any type."""
-    return pa.array(values).cast(arrow_type)
-
-
-def _rowid_ranges(database: sqlite3.Connection, table: str, size: int) -> Iterator[tuple]:
-    """First rowid, last rowid and row count. An empty or WITHOUT ROWID table is one open range."""
-    name = _quoted(table)
-    (without_rowid,) = database.execute("SELECT wr FROM pragma_table_list(?)", [table]).fetchone()
-    if without_rowid:
-        yield None, None, database.execute(f"SELECT count(*) FROM {name}").fetchone()[0]
-        return
-    later, last = "", None
-    while True:
-        rowids = f"SELECT _rowid_ AS id FROM {name} {later} ORDER BY _rowid_ LIMIT :size"
-        first, last, count = database.execute(
-            f"SELECT min(id), max(id), count(*) FROM ({rowids})", {"size": size, "last": last}
-        ).fetchone()
-        if count or not later:
-            yield first, last, count
-        if count < size:
-            return
-        later = "WHERE _rowid_ > :last"
-
-
-def _open(file: dict) -> sqlite3.Connection:
-    """Open a file from its ``content`` if Spark has delivered that, else at its mounted path."""
+def connect(file: dict) -> closing:
+    """Open a file from its ``content`` if Spark has delivered that, else read-only at its URI."""
     if "content" not in file:
-        return sqlite3.connect(f"{file['path']}?mode=ro", uri=True)
+        return closing(sqlite3.connect(f"{file['path']}?mode=ro", uri=True))
     content = bytearray(file.pop("content"))
     content[JOURNAL_MODE_BYTES] = ROLLBACK_JOURNAL
     database = sqlite3.connect(":memory:")
     database.deserialize(content)
-    return database
+    return closing(database)
+
 
+def declared_types(database: sqlite3.Connection, table: str) -> dict[str, str]:
+    """The table's columns with their types as written; none if the file lacks the table."""
+    query = "SELECT name, upper(type) FROM pragma_table_xinfo(?) WHERE hidden <> 1"
+    return dict(database.execute(query, [table]))
 
-def _quoted(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
 
+def spark_type(declared: str) -> str:
+    """The Spark type for a type of :func:`declared_types`."""
+    if sized := re.match(SIZED_DECIMAL, declared):
+        return f"decimal{sized[1]}"
+    matches = (kind for pattern, kind in COLUMN_TYPES.items() if re.search(pattern, declared))
+    return next(matches, "string")
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+
+def fetched_schema(column_types: Mapping[str, str]) -> pa.Schema:
+    """How columns of the given Spark types leave the database."""
+    return pa.schema({c: NATIVE_TYPES.get(kind, pa.string()) for c, kind in column_types.items()})
+
+
+def fetch(database: sqlite3.Connection, table: str, schema: pa.Schema, where: Condition) -> Batches:
+    """The columns of ``schema`` for the rows that meet a condition."""
+    columns = ", ".join(
+        f"CAST({quoted(field.name)} AS TEXT)" if field.type == pa.string() else quoted(field.name)
+        for field in schema
+    )
+    query = f"SELECT {columns} FROM {quoted(table)} WHERE {where.sql}"
+    cursor = database.execute(query, where.values)
+    while rows := cursor.fetchmany(ROWS_PER_BATCH):
+        yield pa.record_batch(list(map(_array, zip(*rows), schema.types)), schema)
+
+
+def key_ranges(database: sqlite3.Connection, table: str, count: int) -> list[Condition]:
+    """Up to ``count`` conditions on the row id or primary key, of which every row meets one.
+
+    The table is not scanned. The fullest range is halved between its ends again and again, and each
+    half shrinks to the keys that it really has, so a stray key far from the others costs one range.
+    """
+    key = _Key(database, table)
+    first, last = (key.edge(Condition(), direction) for direction in ("ASC", "DESC"))
+    # Fullest first and then the least divided. The turns taken, as digits, give the order of keys.
+    spans = [(-key.rows_between(first, last), 0, "", first, last)] if first else []
+    while 0 < len(spans) < count and (halves := key.halve(*spans[0][3:])):
+        _, depth, turns, _, _ = heapq.heappop(spans)
+        for turn, ends in enumerate(halves):
+            heapq.heappush(spans, (-key.rows_between(*ends), depth + 1, f"{turns}{turn}", *ends))
+    cuts = [low for _, _, _, low, _ in sorted(spans, key=lambda span: span[2])[1:]]
+    lower = [Condition(), *(key.compare(">=", cut) for cut in cuts)]
+    upper = [*(key.compare("<", cut) for cut in cuts), Condition()]
+    return [Condition.join("AND", bounds) for bounds in zip(lower, upper)]
+
+
+def list_tables(files: Batches) -> Batches:
+    """The tables of the given files, with their declared columns. No row is read."""
+    for file in rows_of(files):
+        with connect(file) as database:
+            yield pa.RecordBatch.from_pylist(_describe(database, file), TABLE_SCHEMA)
+
+
+def list_pieces(rows_per_piece: int, files: Batches) -> Batches:
+    """Cut every table of the given files into key ranges. The first carries its row count."""
+    for file in rows_of(files):
+        with connect(file) as database:
+            for table in _describe(database, file):
+                name = table["table_name"]
+                (rows,) = database.execute(f"SELECT count(*) FROM {quoted(name)}").fetchone()
+                ranges = key_ranges(database, name, -(-rows // rows_per_piece))
+                pieces = [table | {"key_range": pickle.dumps(tuple(each))} for each in ranges]
+                pieces[0]["row_count"] = rows
+                yield pa.RecordBatch.from_pylist(pieces, PIECE_SCHEMA)
+
+
+def read_pieces(schema: pa.Schema, pieces: Batches) -> Batches:
+    """Read the given pieces. One without a ``key_range`` is the whole table of its file."""
+    for piece in rows_of(pieces):
+        bounds = pickle.loads(piece["key_range"]) if "key_range" in piece else ()
+        with connect(piece) as database:
+            yield from fetch(database, piece["table_name"], schema, Condition(*bounds))
+
+
+def quoted(name: str) -> str:
+    """A name in backticks, which SQLite, unlike double quotes, never takes for text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def rows_of(batches: Batches) -> Iterator[dict]:
+    """The rows of small batches, one by one."""
     for batch in batches:
         yield from batch.to_pylist()
+
+
+class _Key:
+    """Index lookups on what orders a table's rows: its row id, or else its primary key."""
+
+    def __init__(self, database: sqlite3.Connection, table: str):
+        self._execute, self._table = database.execute, quoted(table)
+        (lacks_rowid,) = self._execute("SELECT wr FROM pragma_table_list(?)", [table]).fetchone()
+        in_key = "SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk"
+        primary = self._execute(in_key, [table]).fetchall()
+        taken = {name.lower() for name in declared_types(database, table)}
+        aliases = [name for name in ("_rowid_", "rowid", "oid") if name not in taken]
+        self._columns = [quoted(name) for (name,) in primary] if lacks_rowid else aliases[:1]
+
+    def compare(self, operator: str, prefix: tuple) -> Condition:
+        columns, marks = ", ".join(self._columns[: len(prefix)]), ", ".join("?" * len(prefix))
+        return Condition(f"({columns}) {operator} ({marks})", prefix)
+
+    def edge(self, where: Condition, direction: str) -> tuple | None:
+        order = ", ".join(f"{column} {direction}" for column in self._columns)
+        query = f"SELECT {', '.join(self._columns)} FROM {self._table} WHERE {where.sql}"
+        return self._execute(f"{query} ORDER BY {order} LIMIT 1", where.values).fetchone()
+
+    def rows_between(self, low: tuple, high: tuple, at_most: int = PROBED_ROWS) -> int:
+        sql, values = Condition.join("AND", [self.compare(">=", low), self.compare("<=", high)])
+        probe = f"SELECT 1 FROM {self._table} WHERE {sql} LIMIT {at_most}"
+        return self._execute(f"SELECT count(*) FROM ({probe})", values).fetchone()[0]
+
+    def halve(self, low: tuple, high: tuple) -> list[tuple[tuple, tuple]] | None:
+        """The ends of two non-empty halves. Under an odd collation one may be the low key alone."""
+        for prefix in (_midway(low, high), low):
+            below = self.edge(self.compare("<=", prefix), "DESC")
+            above = self.edge(self.compare(">", prefix), "ASC")
+            halves = [(low, below), (above, high)]
+            if below and above and all(self.rows_between(*ends, at_most=1) for ends in halves):
+                return halves
+        return None
+
+
+def _midway(low: tuple, high: tuple) -> tuple:
+    """The columns that two keys share, and a value between theirs in the first that differs."""
+    place = next((at for at, (a, b) in enumerate(zip(low, high)) if a != b), 0)
+    middle, a, b = low[place], low[place], high[place]
+    if type(a) is type(b) is int:
+        middle = (a + b) // 2
+    elif {type(a), type(b)} <= {int, float}:
+        middle = a / 2 + b / 2
+    elif type(a) is type(b) and a < b:
+        shared = len(os.path.commonprefix([a, b]))
+        unit = (ord(a[shared : shared + 1] or "\0") + ord(b[shared : shared + 1])) // 2
+        if isinstance(a, bytes):
+            middle = a[:shared] + bytes([unit, 255])
+        else:
+            middle = (a[:shared] + chr(unit) + chr(sys.maxunicode)).encode(errors="ignore").decode()
+    return *low[:place], middle
+
+
+def _describe(database: sqlite3.Connection, file: dict) -> list[dict]:
+    tables = [table for (table,) in database.execute(USER_TABLES)]
+    rows = ((file["path"], table, json.dumps(declared_types(database, table))) for table in tables)
+    return [dict(zip(TABLE_SCHEMA.names, row)) for row in rows]
+
+
+def _array(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
+    """Convert with a checked cast, since SQLite lets any column hold a value of any type."""
+    return pa.array(values).cast(arrow_type)

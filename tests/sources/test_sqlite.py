@@ -45,7 +45,7 @@ def test_every_row_is_read_once_across_pieces_and_files(spark, tmp_path):
     database(tmp_path / "a.sqlite", script.format("") + "CREATE TABLE nothing_yet (x TEXT);")
     database(tmp_path / "b.sqlite", script.format("WITHOUT ROWID"))
     tables = sqlite.read_catalog(spark, f"{tmp_path}/*.sqlite", rows_per_task=2)
-    assert (tables["t"].row_count, tables["t"].piece_count) == (16, 5)
+    assert (tables["t"].row_count, tables["t"].piece_count) == (16, 8)
     assert_rows(tables["t"].read(), [(key,) for key in keys * 2])
     assert_rows(tables["nothing_yet"].read(), [])
 
