@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
+from datetime import date
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from tallyglass.plans.video import queries as video
 from tallyglass.session import build_session
 from tallyglass.sources.csv import write_csv
 from tallyglass.sources.tables import register_folder, write_table
+from tallyglass.sources.views import ViewStore
 from tallyglass.streaming import jobs as stream_jobs
 
 
@@ -40,7 +43,20 @@ JOBS = _public_functions(
     stream=stream_jobs,
 )
 WRITERS = {"parquet": write_table, "csv": write_csv}
-JOB_OPTIONS = ("titles", "month", "infer", "split", "history", "every")
+JOB_OPTIONS = {
+    "titles": {"nargs": "+", "help": "the songs that the music study picks out"},
+    "month": {"help": "the one month of a stored table to rebuild, as YYYY-MM"},
+    "infer": {"action": "store_true", "help": "infer the columns of a video CSV"},
+    "split": {"action": "store_true", "help": "read each CSV file with many tasks"},
+    "history": {"help": "the data folder whose videos are the scoring baseline"},
+    "every": {"help": "keep a stream running at this interval, such as '1 minute'"},
+    "before": {"type": date.fromisoformat, "help": "store only reports filed before this day"},
+    "since": {"type": date.fromisoformat, "help": "add only reports filed from this day on"},
+    "seat_cost": {"type": float, "help": "what one seat costs per flight"},
+    "seat_km_cost": {"type": float, "help": "what one seat costs per kilometre"},
+    "sql": {"help": "the query to run on a database, with :name markers for parameters"},
+    "parameters": {"type": json.loads, "help": "the values for those markers, as a JSON object"},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -64,21 +80,26 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     register_folder(spark, arguments.data_dir)
+    ViewStore(spark, arguments.data_dir).register()
     return spark.sql(arguments.text)
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = JOBS[arguments.name]
-    options = {name: value for name in JOB_OPTIONS if (value := getattr(arguments, name))}
+    options = {name: value for name, value in vars(arguments).items() if name in JOB_OPTIONS}
     parameters = inspect.signature(job).parameters
     if unknown := options.keys() - parameters:
-        raise SystemExit(f"{arguments.name} does not take --{min(unknown)}")
+        raise SystemExit(f"{arguments.name} does not take {_flag(min(unknown))}")
     required = {name for name, each in parameters.items() if each.default is each.empty}
     if missing := required.intersection(JOB_OPTIONS) - options.keys():
-        raise SystemExit(f"{arguments.name} needs --{min(missing)}")
+        raise SystemExit(f"{arguments.name} needs {_flag(min(missing))}")
     return job(spark, arguments.source, arguments.output_dir, **options)
 
 
+def _flag(option: str) -> str:
+    return "--" + option.replace("_", "-")
+
+
 def _print_index(title: str, functions: dict[str, Callable]) -> None:
     print(title)
     for name, function in functions.items():
@@ -94,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.set_defaults(run=_run_query)
 
-    sql = commands.add_parser("sql", help="run Spark SQL on the tables of a data folder")
+    sql = commands.add_parser("sql", help="run Spark SQL on the tables and views of a data folder")
     sql.add_argument("text")
     sql.set_defaults(run=_run_sql, name="result")
 
@@ -107,11 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("source", help="a data folder, or the CSV or SQLite files to ingest")
     job.add_argument("output_dir")
-    job.add_argument("--titles", nargs="+", help="the songs that the music study picks out")
-    job.add_argument("--month", help="the one month of the flight mart to rebuild, as YYYY-MM")
-    job.add_argument("--infer", action="store_true", help="infer the columns of a video CSV")
-    job.add_argument("--split", action="store_true", help="split CSV files at line ends")
-    job.add_argument("--history", help="the data folder whose videos are the scoring baseline")
-    job.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
+    for option, settings in JOB_OPTIONS.items():
+        job.add_argument(_flag(option), default=argparse.SUPPRESS, **settings)
     job.set_defaults(run=_run_job)
     return parser
