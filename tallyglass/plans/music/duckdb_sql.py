@@ -138,3 +138,28 @@ SAME_TITLE_PAIRS = """
 SELECT DISTINCT a.track_id AS first_track_id, b.track_id AS second_track_id, artist_name,
     track_name, b.bpm - a.bpm AS bpm_difference, b.streams - a.streams AS streams_difference
 FROM tracks a JOIN tracks b USING (artist_name, track_name) WHERE a.track_id < b.track_id"""
+
+TITLE_VARIANT_GROUPS = r"""
+WITH RECURSIVE named AS MATERIALIZED (
+    SELECT DISTINCT track_id, streams, trim(lower(nfc_normalize(artist_name)), ' ') AS artist,
+        list_sort(list_distinct(
+            regexp_extract_all(lower(nfc_normalize(track_name)), '[\p{L}\p{Nd}]+'))) AS words
+    FROM tracks
+), entries AS (
+    SELECT track_id, artist, len(words) AS size, unnest(words) AS word FROM named
+), links AS MATERIALIZED (
+    SELECT a.track_id, b.track_id AS other
+    FROM entries a JOIN entries b USING (artist, word) WHERE a.track_id <> b.track_id
+    GROUP BY a.track_id, b.track_id, a.size, b.size
+    HAVING 3 * count(*) >= 2 * (a.size + b.size - count(*))
+), reached(track_id, source) AS (
+    SELECT track_id, track_id FROM named
+    UNION
+    SELECT other, source FROM reached JOIN links USING (track_id) WHERE source < other
+)
+SELECT track_id, (SELECT count(*) FROM links WHERE links.track_id = named.track_id) AS link_count,
+    group_id, count(*) OVER own AS group_size,
+    coalesce(sum(streams) OVER own, 0)::BIGINT AS group_streams
+FROM named
+JOIN (SELECT track_id, min(source) AS group_id FROM reached GROUP BY ALL) USING (track_id)
+WINDOW own AS (PARTITION BY group_id)"""

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyglass.plans.music import features, jobs, models, performance, tempo
+from tallyglass.plans.music import features, jobs, models, performance, tempo, variants
 from tallyglass.session import fresh_folder
 from tallyglass.sources.tables import read_table
 
@@ -98,6 +98,11 @@ def same_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.same_title_pairs(_tracks(spark, data_dir))
 
 
+def title_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's releases grouped by nearly matching titles, with the streams of each group."""
+    return variants.title_variant_groups(_tracks(spark, data_dir))
+
+
 def streams_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound feature's effect on streams with the others held fixed."""
     return models.streams_regression(_tracks(spark, data_dir))

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
-from tallyglass.plans.music import duckdb_sql, jobs, models, performance, queries, tempo
+from tallyglass.plans.music import duckdb_sql, jobs, models, performance, queries, tempo, variants
 from tallyglass.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_rows, assert_sorted
 from tests.frames import table
@@ -108,3 +108,20 @@ def test_the_spread_of_a_feature_in_each_quartile(spark):
             (4, 1, 8.0, None, None, 8.0, 8.0, 8.0),
         ],
     )
+
+
+def test_title_variants_chain_across_case_form_and_punctuation(spark):
+    names = [
+        ("Zoë", "Café Night"),
+        (" ZOE\N{COMBINING DIAERESIS} ", "night, CAFE\N{COMBINING ACUTE ACCENT}! (Live)"),
+        ("zoë", "Café Night - Live 2"),
+        ("Zoë", "Café Day"),
+        ("Zoë & Bo", "Café Night"),
+        *[(None, "Café Night"), ("Zoë", "?!"), ("Zoë", None)] * 2,
+    ]
+    columns = "track_id", "streams", "artist_name", "track_name"
+    rows = [dict(zip(columns, (n, n, *name))) for n, name in enumerate(names)]
+    rows[0]["streams"] = None
+    expected = [(0, 1, 0, 3, 3), (1, 2, 0, 3, 3), (2, 1, 0, 3, 3)]
+    expected += [(n, 0, n, 1, n) for n in range(3, len(names))]
+    assert_rows(variants.title_variant_groups(table(spark, "tracks", rows * 2)), expected)
