@@ -284,3 +284,27 @@ SELECT video_count, (SELECT count(*) FROM toned WHERE high_performing = 1) AS hi
     c.p_value, low_expected_count, u AS score_u, z AS score_z, r.p_value AS score_p_value
 FROM ({_chi_square("toned", "tone", "high_performing")}) c,
     ({_mann_whitney("(SELECT 1 AS metric)", _BY_FLAG, "1", "0")}) r"""
+
+# This lists the differences between all distinct values, so it suits small tables only.
+VERIFIED_SHIFT = for_each_metric(
+    """(
+    WITH counted AS MATERIALIZED (
+        SELECT verified_status AS status, {column} AS value, count(*) AS copies
+        FROM videos WHERE {column} IS NOT NULL GROUP BY ALL
+    ), differences AS MATERIALIZED (
+        SELECT a.value - b.value AS gap, sum(sum(a.copies * b.copies)) OVER (ORDER BY gap) AS rank
+        FROM counted a, counted b WHERE a.status = 'verified' AND b.status = 'not verified'
+        GROUP BY gap
+    ), sizes AS (
+        SELECT coalesce(sum(copies) FILTER (status = 'verified'), 0)::BIGINT AS n1,
+            coalesce(sum(copies) FILTER (status = 'not verified'), 0)::BIGINT AS n2,
+            n1 * n2 AS pairs, floor(pairs / 2 - 1.96 * sqrt(pairs * (n1 + n2 + 1) / 12)) AS k
+        FROM counted
+    )
+    SELECT '{name}' AS metric, n1, n2,
+        (min(gap) FILTER (2 * rank >= pairs) + min(gap) FILTER (2 * rank > pairs)) / 2 AS shift,
+        min(gap) FILTER (k >= 1 AND rank >= k) AS ci_low,
+        min(gap) FILTER (k >= 1 AND rank > pairs - k) AS ci_high
+    FROM sizes LEFT JOIN differences ON true GROUP BY n1, n2)""",
+    " UNION ALL ",
+)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyglass.operators.contingency import expected_counts
 from tallyglass.plans.video import engagement, performance, significance
 from tallyglass.session import run_together
-from tallyglass.sources.csv import read_csv, write_csv
+from tallyglass.sources.csv import read_csv, read_split_csv, write_csv
 from tallyglass.sources.schemas import TABLE_SCHEMAS
 from tallyglass.sources.tables import (
     read_checked_tables,
@@ -52,22 +52,33 @@ def ingest_csv(
     """Load CSV exports into a table of videos and return it.
 
     Files must have the declared header, unless columns and types are to be inferred. With ``split``
-    many tasks share a large file, whose values must then not span lines.
+    many tasks share each file, even if captions span lines.
     """
     schema = None if infer else TABLE_SCHEMAS["videos"]
-    videos = read_csv(spark, csv_path, schema, multi_line=not split)
+    videos = (read_split_csv if split else read_csv)(spark, csv_path, schema)
+    return write_table(videos, output_dir, "videos.parquet")
+
+
+def load_large_csv(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+    """Load a large CSV file of videos with many tasks, keeping each record's place in the file.
+
+    ``record_no`` counts the records from 0, and ``line_no`` is the line on which one starts.
+    """
+    videos = read_split_csv(spark, csv_path, TABLE_SCHEMAS["videos"], numbered=True)
     return write_table(videos, output_dir, "videos.parquet")
 
 
 def run_sentiment_study(
-    spark: SparkSession, csv_path: str, output_dir: str, infer: bool = False
+    spark: SparkSession, csv_path: str, output_dir: str, infer: bool = False, split: bool = False
 ) -> DataFrame:
     """Score labelled videos from CSV, export them and test sentiment against high performance.
 
     The CSV is parsed once, into a table whose count columns the later passes can read alone. With
-    ``infer`` it may have any columns besides the four counts and the sentiment.
+    ``infer`` it may have any columns besides the four counts and the sentiment, and with ``split``
+    it may be one large file. If cells are too sparse for the chi-square test, ``exact_test`` has
+    the p-value to rely on; otherwise that report is empty.
     """
-    scored = performance.score_videos(ingest_csv(spark, csv_path, output_dir, infer))
+    scored = performance.score_videos(ingest_csv(spark, csv_path, output_dir, infer, split))
 
     def test_independence() -> DataFrame:
         cells = performance.performance_cells(scored)
@@ -75,7 +86,9 @@ def run_sentiment_study(
             "expected_counts": partial(expected_counts, cells),
             "independence_test": partial(performance.independence, cells),
         }
-        return write_reports(spark, output_dir, reports)["independence_test"]
+        test = write_reports(spark, output_dir, reports)["independence_test"]
+        write_table(performance.exact_test_if_sparse(cells, test), output_dir, "exact_test")
+        return test
 
     export = partial(write_csv, scored, output_dir, "scored_videos")
     return run_together(spark, test_independence, export)[0]

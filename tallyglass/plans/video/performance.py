@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import sum_or_zero
 from tallyglass.operators.contingency import chi_square_test, count_cells
+from tallyglass.operators.exact_tests import exact_tests
 from tallyglass.operators.rank_tests import mann_whitney
 from tallyglass.operators.scoring import Scorer
 from tallyglass.operators.sentiment import score_texts
 from tallyglass.plans.video.metrics import COUNTS, HIGH_PERCENTILE, METRICS, VIEWS
-from tallyglass.sources.tables import stage
+from tallyglass.sources.tables import inline_table, stage
 
 
 def fit_distinct_videos(videos: DataFrame) -> Scorer:
@@ -56,6 +57,34 @@ def independence(cells: DataFrame) -> DataFrame:
     )
 
 
+def exact_test_if_sparse(cells: DataFrame, chi_square: DataFrame) -> DataFrame:
+    """The exact test's ``p_value`` and ``is_exact``; no row if the chi-square test will do."""
+    if chi_square.first().low_expected_count:
+        return exact_tests(cells).select("p_value", "is_exact")
+    return inline_table(cells.sparkSession, [], "p_value double, is_exact boolean")
+
+
+def sentiment_exact_tests(videos: DataFrame) -> DataFrame:
+    """Exact tests of sentiment against high performance, within each creator's videos and overall.
+
+    Each video counts once, and is flagged against all videos. The overall test has a null
+    ``creator_id``, and is the only one to count videos without a creator. A creator with a single
+    sentiment, or with all videos on one side of the flag, has no row.
+    """
+    distinct = stage(videos.select("video_id", "creator_id", "sentiment", *COUNTS).distinct())
+    creator = F.col("creator_id")
+    tests = F.explode(F.array_distinct(F.array(creator, F.lit(None)))).alias("creator_id")
+    cells = (
+        score_videos(distinct)
+        .dropna(subset="sentiment")
+        .select(tests, "sentiment", "high_performing")
+        .groupBy("creator_id", "sentiment", "high_performing")
+        .agg(F.count("*").alias("observed"))
+    )
+    found = exact_tests(stage(cells), by=["creator_id"])
+    return found.withColumnRenamed("row_count", "video_count").drop("is_exact")
+
+
 def caption_sentiment(videos: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each distinct video's caption score and tone."""
     return score_texts(videos, "video_id", "caption", lexicon)

@@ -79,6 +79,11 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.metric_correlations(_videos(spark, data_dir))
 
 
+def correlation_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals for the correlations with views, allowing that a creator's videos are alike."""
+    return significance.reaction_intervals(_videos(spark, data_dir))
+
+
 def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of likes, shares and comments with views."""
     return engagement.rank_correlations(_videos(spark, data_dir))
@@ -127,6 +132,11 @@ def verified_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.verified_mann_whitney(_videos(spark, data_dir))
 
 
+def verified_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much a verified account's video typically differs on each count, with an interval."""
+    return significance.verified_shift(_videos(spark, data_dir))
+
+
 def verified_content_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether verified accounts post a different mix of content."""
     return significance.verified_content_chi_square(_videos(spark, data_dir))
@@ -149,6 +159,11 @@ def sentiment_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.independence(performance.performance_cells(scored))
 
 
+def sentiment_exact_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment against high performance, overall and per creator, valid for sparse cells too."""
+    return performance.sentiment_exact_tests(_videos(spark, data_dir))
+
+
 def caption_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every caption's tone, scored from the word list."""
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import one_row_each
 from tallyglass.functions.numbers import sum_or_zero
+from tallyglass.operators.bootstrap import correlation_intervals
 from tallyglass.operators.contingency import chi_square_test, count_cells
 from tallyglass.operators.rank_tests import kruskal_wallis, mann_whitney, rank_sums
+from tallyglass.operators.shift import hodges_lehmann
 from tallyglass.plans.video.metrics import (
     ATTRIBUTES,
     COUNTS,
     LENGTH_CATEGORY,
     METRICS,
+    REACTIONS,
     VIEWS,
     each_metric,
     length_category,
@@ -78,6 +81,22 @@ def verified_mann_whitney(videos: DataFrame) -> DataFrame:
     return every_test.join(tests, "metric", "left").fillna(0, ["n1", "n2", "u"])
 
 
+def verified_shift(videos: DataFrame) -> DataFrame:
+    """How much more of each count a verified account's video typically gets, with an interval."""
+    shifts = hodges_lehmann(videos, METRICS, "verified_status", "verified", "not verified")
+    return shifts.withColumnRenamed("feature", "metric")
+
+
+def reaction_intervals(videos: DataFrame) -> DataFrame:
+    """The correlation of each reaction with views, with a 95% interval that resamples creators.
+
+    Each video counts once. Those without a creator are left out.
+    """
+    distinct = videos.select("video_id", "creator_id", *COUNTS).distinct()
+    found = correlation_intervals(distinct, REACTIONS, VIEWS, cluster="creator_id")
+    return found.withColumnsRenamed({"feature": "metric", "cluster_count": "creator_count"})
+
+
 def verified_content_chi_square(videos: DataFrame) -> DataFrame:
     """Whether verified accounts post another mix of content, which would confound comparisons."""
     return chi_square_test(count_cells(videos, "verified_status", "content_type")).select(

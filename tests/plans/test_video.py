@@ -173,3 +173,23 @@ def test_the_tone_study_on_eight_videos(spark, tmp_path):
     )
     cells = spark.read.parquet(str(tmp_path / "expected_counts"))
     assert_rows(cells.select("observed", "expected"), [(6, 4.5), (0, 1.5), (0, 1.5), (2, 0.5)])
+
+
+def sparse_videos():
+    """Only the top quarter are positive. The first creator has one of them and two others."""
+    sentiments, creators = ["negative"] * 6 + ["positive"] * 2, [1, 1, 2, 2, None, None, 1, None]
+    labels = enumerate(zip(sentiments, creators))
+    return [{"video_id": n, VIEWS: n, "sentiment": s, "creator_id": c} for n, (s, c) in labels]
+
+
+def test_exact_tests_count_each_video_once_overall_and_per_creator(spark):
+    videos = table(spark, "videos", sparse_videos() + sparse_videos()[:3])
+    expected = [(None, 8, 1, True, 1 / 28), (1, 3, 1, True, 1 / 3)]
+    assert_rows(performance.sentiment_exact_tests(videos), expected)
+
+
+def test_the_study_of_one_split_file_adds_an_exact_test_for_sparse_cells(spark, tmp_path):
+    videos = table(spark, "videos", [{**row, "caption": "a\nb"} for row in sparse_videos()])
+    export = write_csv(videos.coalesce(1), str(tmp_path), "export")
+    assert jobs.run_sentiment_study(spark, export, str(tmp_path), split=True).first().dof == 1
+    assert_rows(spark.read.parquet(f"{tmp_path}/exact_test"), [(1 / 28, True)])
