@@ -7,7 +7,7 @@ from tallyglass.functions.numbers import as_flag, sum_or_zero
 from tallyglass.plans.airline.facts import dated_bookings, seat_counts
 from tallyglass.sources.batches import Batch
 from tallyglass.sources.merged import LayeredTable
-from tallyglass.streaming.runner import LiveTable, first_sightings, reduce_per_batch, start_merging
+from tallyglass.streaming.runner import LiveTable, first_sightings, start_merging
 
 DAILY_SALES_SCHEMA = "date date, booking_count bigint, ticket_count bigint, total_amount bigint"
 BOARDINGS_SCHEMA = "flight_id bigint, boarded bigint"
@@ -18,37 +18,29 @@ def track_daily_sales(
 ) -> LiveTable:
     """Keep each booking day's bookings, tickets and revenue.
 
-    The two streams meet in one aggregate by booking. Unlike a stream join, that keeps counts in
-    place of the tickets themselves. A new booking adds itself and the tickets that came early to
-    its day; an older one adds only the tickets of the batch. Only those additions are stored.
-    Batches are told apart by their start times, so the clock must not go back between two.
+    The two streams meet in one running aggregate by booking. Unlike a stream join, that keeps
+    counts in place of the tickets themselves. Each batch brings its own events beside the new
+    totals of the bookings that they touch, so counts alone, and no clock, tell whether a booking is
+    new. A new one adds itself and the tickets that came early to its day; an older one only those
+    of the batch.
     """
     path = f"{output_dir}/daily_sales"
     daily = LayeredTable(bookings.sparkSession, path, DAILY_SALES_SCHEMA, _add_up)
-    ticket_events = tickets.select("book_ref", F.lit(1).cast("bigint").alias("tickets"))
-    events = dated_bookings(bookings).unionByName(ticket_events, allowMissingColumns=True)
-    arrivals = reduce_per_batch(events, "book_ref", date="max", total_amount="max", tickets="sum")
-    batch_time, is_new = F.col("batch_time"), F.col("is_new")
-    booked_in = F.min(F.when(F.col("date").isNotNull(), batch_time))
-    additions = (
-        arrivals.withColumn("batch_time", F.current_timestamp())
-        .groupBy("book_ref")
-        .agg(
-            F.max("date").alias("date"),
-            F.max("total_amount").alias("amount"),
-            (booked_in == F.max(batch_time)).alias("is_new"),
-            F.sum("tickets").alias("so_far"),
-            F.max_by("tickets", batch_time).alias("in_batch"),
-        )
-        .dropna(subset=["date"])
-        .select(
-            "date",
-            as_flag(is_new).alias("booking_count"),
-            F.when(is_new, F.col("so_far")).otherwise(F.col("in_batch")).alias("ticket_count"),
-            F.when(is_new, F.col("amount")).alias("total_amount"),
-        )
+    one = F.lit(1).cast("bigint")
+    dated = dated_bookings(bookings)
+    booked = dated.select("book_ref", "date", "total_amount", one.alias("booked"))
+    ticketed = tickets.select("book_ref", one.alias("tickets"))
+    events = booked.unionByName(ticketed, allowMissingColumns=True).dropna(subset="book_ref")
+    totals = events.groupBy("book_ref").agg(
+        *(F.max(name).alias(name) for name in ("date", "total_amount")),
+        *(F.sum(name).alias(f"{name}_so_far") for name in ("booked", "tickets")),
     )
-    return LiveTable(start_merging(additions, daily.add, output_dir, every), daily.read)
+
+    def merge(batch: Batch, rows: DataFrame) -> None:
+        daily.add(batch, _sales_added(rows))
+
+    changes = totals.unionByName(events.drop("date", "total_amount"), allowMissingColumns=True)
+    return LiveTable(start_merging(changes, merge, output_dir, every), daily.read)
 
 
 def track_flight_occupancy(
@@ -79,6 +71,18 @@ def track_flight_occupancy(
     return LiveTable(start_merging(travellers, merge, output_dir, every), occupancy)
 
 
+def _sales_added(totals_and_events: DataFrame) -> DataFrame:
+    is_new = F.sum("booked") == F.sum("booked_so_far")
+    tickets = F.when(is_new, F.sum("tickets_so_far")).otherwise(F.sum("tickets"))
+    by_booking = totals_and_events.groupBy("book_ref").agg(
+        F.max("date").alias("date"),
+        as_flag(is_new).alias("booking_count"),
+        tickets.alias("ticket_count"),
+        F.when(is_new, F.max("total_amount")).alias("total_amount"),
+    )
+    return by_booking.drop("book_ref").dropna(subset="date")
+
+
 def _add_up(additions: DataFrame) -> DataFrame:
     """Sum all other columns by the first."""
     key, *measures = additions.columns

@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,23 +64,6 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     )
 
 
-def reduce_per_batch(stream: DataFrame, key: str, **aggregates: str) -> DataFrame:
-    """One row per non-null key and batch, with the 'sum' or 'max' of each named column.
-
-    A streaming aggregate would span batches, and no second one could follow it. Rows are reduced on
-    both sides of the shuffle, so a hot key does not fill a task.
-    """
-
-    def reduce(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(chunks):
-            groups = pa.Table.from_batches(held).group_by(key, use_threads=False)
-            reduced = groups.aggregate(list(aggregates.items()))
-            yield from reduced.rename_columns([key, *aggregates]).to_batches()
-
-    rows = stream.select(key, *aggregates).dropna(subset=key)
-    return rows.mapInArrow(reduce, rows.schema).repartition(key).mapInArrow(reduce, rows.schema)
-
-
 def start_merging(
     changes: DataFrame, merge: Merge, output_dir: str, every: str | None
 ) -> StreamingQuery:
