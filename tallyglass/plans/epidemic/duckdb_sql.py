@@ -222,3 +222,14 @@ summed AS (
 SELECT s.*, r.new_cases AS reported_cases, r.new_cases - summed_cases AS difference
 FROM summed s
 LEFT JOIN reports r ON r.continent IS NULL AND r.location = s.area AND r.date = s.date"""
+
+STORED_VIEWS_JOB = f"""
+SELECT *, {_VACCINATED} AS percent_population_vaccinated
+FROM (
+    SELECT *, sum(new_vaccinations) OVER (PARTITION BY location ORDER BY date)::BIGINT
+        AS rolling_people_vaccinated
+    FROM (
+        SELECT location, date, continent, population,
+            {count_of("new_vaccinations")} AS new_vaccinations
+        FROM {current("case_reports")} JOIN {current("vaccination_reports")} USING (location, date)
+    ))"""

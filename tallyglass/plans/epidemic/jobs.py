@@ -1,13 +1,19 @@
 """The epidemic study's jobs. A rerun replaces the reports in ``output_dir``."""
 
+from collections.abc import Callable
+from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.functions.dates import midnight
 from tallyglass.plans.epidemic import cases, quality, series, store, vaccinations, views
 from tallyglass.session import run_concurrently, run_together
-from tallyglass.sources.tables import read_checked_tables, write_reports, write_table
+from tallyglass.sources.files import Folder
+from tallyglass.sources.ledger import arrivals
+from tallyglass.sources.tables import append_table, read_checked_tables, write_reports, write_table
+from tallyglass.sources.views import ViewStore
 
 FEEDS = ("case_reports", "vaccination_reports")
 
@@ -100,5 +106,47 @@ def validate_reports(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
 
 def upsert_reports(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Bring the stored table of current case reports up to date; a rerun resumes where it ended."""
-    (case_reports,) = read_checked_tables(spark, data_dir, "case_reports")
-    return store.upsert_reports(case_reports, output_dir)
+    with arrivals(spark, data_dir, "case_reports", output_dir) as (reports, added):
+        return store.upsert_reports(reports if added is None else added, output_dir)
+
+
+def publish_views(
+    spark: SparkSession, data_dir: str, output_dir: str, before: date | None = None
+) -> DataFrame:
+    """Store both feeds and the dashboard's views on them, for later applications to open.
+
+    Tables and views of an earlier run are replaced. With ``before``, only the reports filed before
+    that day are stored. Returns the view of daily coverage.
+    """
+    wanted = F.col("reported_at") < midnight(before) if before else F.lit(True)
+    _copy_feeds(spark, data_dir, output_dir, wanted, write_table)
+    stored = ViewStore(spark, output_dir)
+    stored.publish(views.DASHBOARD_VIEWS)
+    return stored.open(views.DAILY_COVERAGE_VIEW)
+
+
+def append_reports(
+    spark: SparkSession, data_dir: str, output_dir: str, since: date | None = None
+) -> DataFrame:
+    """Add reports to the tables under the published views, which need no publishing again.
+
+    With ``since``, only those filed on or after that day are added. The views show each day's
+    latest report, so adding the same ones twice changes nothing. Returns the view of daily
+    coverage.
+    """
+    wanted = F.col("reported_at") >= midnight(since) if since else F.lit(True)
+    _copy_feeds(spark, data_dir, output_dir, wanted, append_table)
+    return ViewStore(spark, output_dir).open(views.DAILY_COVERAGE_VIEW)
+
+
+def _copy_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str, wanted: Column, write: Callable
+) -> None:
+    if Folder(spark, data_dir).full_path() == Folder(spark, output_dir).full_path():
+        raise ValueError("The feeds cannot be copied into their own folder")
+    feeds = dict(zip(FEEDS, read_checked_tables(spark, data_dir, *FEEDS)))
+
+    def copy(feed: str) -> None:
+        write(feeds[feed].where(wanted), output_dir, f"{feed}.parquet")
+
+    run_concurrently(spark, copy, feeds)

@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.plans.epidemic import cases, jobs, quality, series, vaccinations, views
-from tallyglass.session import fresh_folder
+from tallyglass.session import fresh_folder, side_session
 from tallyglass.sources.tables import read_table, read_tables
+from tallyglass.sources.views import ViewStore
 
 DASHBOARD_START = date(2020, 10, 1)
+PUBLISHING_DAY = date(2021, 3, 25)
 
 
 def exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,14 @@ def view_query(spark: SparkSession, data_dir: str, from_date: date = DASHBOARD_S
     )
 
 
+def stored_views_job(spark: SparkSession, data_dir: str, day: date = PUBLISHING_DAY) -> DataFrame:
+    """Publish the dashboard's views, add later reports and open the views in a new session."""
+    output_dir = fresh_folder(spark, "epidemic-views")
+    jobs.publish_views(spark, data_dir, output_dir, before=day)
+    jobs.append_reports(spark, data_dir, output_dir, since=day)
+    return ViewStore(side_session(spark), output_dir).open(views.DAILY_COVERAGE_VIEW)
+
+
 def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continent and world roll-ups beside the sum of their countries, day by day."""
     return quality.rollup_reconciliation(_cases(spark, data_dir))

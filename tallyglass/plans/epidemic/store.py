@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.plans.epidemic.cases import current_reports, with_integer_counts
 from tallyglass.sources.batches import Batch, quarterly_batches
-from tallyglass.sources.merged import MergedTable, by_month
+from tallyglass.sources.merged import LayeredTable
 
 CURRENT_REPORTS_SCHEMA = """
     location string, date date, report_id bigint, continent string, population bigint,
@@ -12,19 +12,22 @@ CURRENT_REPORTS_SCHEMA = """
     reported_at timestamp_ntz"""
 
 
-def current_reports_table(spark: SparkSession, output_dir: str) -> MergedTable:
+def current_reports_table(spark: SparkSession, output_dir: str) -> LayeredTable:
     """The table in ``output_dir``, which is empty until the first merge."""
     path = f"{output_dir}/current_reports"
-    return MergedTable(spark, path, CURRENT_REPORTS_SCHEMA, by_month("date"))
+    return LayeredTable(spark, path, CURRENT_REPORTS_SCHEMA, current_reports, order="date")
 
 
-def merge_reports(table: MergedTable, batch: Batch, cases: DataFrame) -> set[str]:
-    """Merge one batch and return the months it is on. An older report never replaces a newer."""
-    return table.merge(batch, with_integer_counts(cases), current_reports)
+def merge_reports(table: LayeredTable, batch: Batch, cases: DataFrame) -> None:
+    """Merge one batch, writing only its own reports. An older report never replaces a newer."""
+    table.add(batch, with_integer_counts(cases))
 
 
 def upsert_reports(cases: DataFrame, output_dir: str) -> DataFrame:
-    """Merge the quarters of filing that are new or have changed, and return the table."""
+    """Merge reports by quarter of filing, and return the table.
+
+    ``cases`` may be all reports or only the new ones. A quarter as it was merged last is skipped.
+    """
     table = current_reports_table(cases.sparkSession, output_dir)
     for batch, rows in quarterly_batches(cases, "reported_at"):
         if not table.has(batch):

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tallyglass.functions.numbers import NUMBER_TEXT
 from tallyglass.operators.skew import spread_sort
 from tallyglass.plans.epidemic.cases import DAY, is_country, with_integer_counts
 from tallyglass.plans.epidemic.vaccinations import end_of_day_vaccinations, percent_vaccinated
@@ -23,6 +24,41 @@ MONTHLY_CONTINENT_TOTALS = f"""
     GROUP BY continent, trunc(date, 'month')"""
 
 
+def _latest_reports(feed: str, figures: str) -> str:
+    """As an aggregate, so that the many reports of one day need not meet in one task."""
+    return f"""
+    SELECT location, date, latest.*
+    FROM (
+        SELECT location, date, max(struct(reported_at, report_id, {figures})) AS latest
+        FROM {{{feed}}}
+        GROUP BY location, date)"""
+
+
+# The views that are stored for the dashboard. The window of the last has one row per calendar day.
+DAILY_COVERAGE_VIEW = "daily_coverage"
+DASHBOARD_VIEWS = {
+    "latest_cases": _latest_reports(
+        "case_reports", "continent, population, total_cases, new_cases, total_deaths, new_deaths"
+    ),
+    "latest_vaccinations": _latest_reports("vaccination_reports", "new_vaccinations"),
+    DAILY_COVERAGE_VIEW: f"""
+    WITH days AS (
+        SELECT location, date, continent, population,
+            CASE WHEN new_vaccinations RLIKE r'{NUMBER_TEXT}'
+                THEN try_cast(substring_index(new_vaccinations, '.', 1) AS bigint)
+            END AS new_vaccinations
+        FROM {{latest_cases}} JOIN {{latest_vaccinations}} USING (location, date)
+    ), totals AS (
+        SELECT *, sum(new_vaccinations) OVER (PARTITION BY location ORDER BY date)
+            AS rolling_people_vaccinated
+        FROM days
+    )
+    SELECT *, try_divide(100D * rolling_people_vaccinated, population)
+        AS percent_population_vaccinated
+    FROM totals""",
+}
+
+
 def publish_country_reports(cases: DataFrame) -> None:
     """Publish the view in this session, replacing an earlier one."""
     with_integer_counts(cases.where(is_country())).createOrReplaceTempView(COUNTRY_REPORTS_VIEW)

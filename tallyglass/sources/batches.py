@@ -1,10 +1,12 @@
 """Cutting a table into batches by time of arrival, and tables that only ever gain batches."""
 
+import operator
 from collections.abc import Iterator
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.functions.dates import midnight
@@ -19,23 +21,33 @@ class Batch(NamedTuple):
     version: str
 
 
-def quarterly_batches(rows: DataFrame, arrived_at: str) -> Iterator[tuple[Batch, DataFrame]]:
+def quarterly_batches(
+    rows: DataFrame, arrived_at: str, added: DataFrame | None = None
+) -> Iterator[tuple[Batch, DataFrame]]:
     """Yield each calendar quarter, named like '2023Q1', and its rows, oldest first.
 
     A quarter's version is its row count and a checksum of its rows, so any change gives it a new
     one. Its rows are a range filter on ``arrived_at``, which lets Parquet pass over the others.
+    If all new rows are known to be among ``added``, only their quarters are read and yielded.
     """
     arrival = F.col(arrived_at)
+    first_day = F.trunc(arrival, "quarter")
+
+    def within(start: date | None) -> Column:
+        if start is None:
+            raise ValueError(f"Rows without {arrived_at} belong to no batch")
+        end = date(start.year + start.month // 10, (start.month + 3) % 12, 1)
+        return (arrival >= midnight(start)) & (arrival < midnight(end))
+
+    if added is not None:
+        touched = (within(start) for (start,) in added.select(first_day).distinct().collect())
+        rows = rows.where(reduce(operator.or_, touched, F.lit(False)))
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(19,0)")
-    quarters = rows.groupBy(F.trunc(arrival, "quarter")).agg(F.count("*"), F.sum(row_hash))
-    versions = {start: f"{count} rows, {checksum}" for start, count, checksum in quarters.collect()}
-    if None in versions:
-        raise ValueError(f"Rows without {arrived_at} belong to no batch")
-    for start, version in sorted(versions.items()):
-        quarter = (start.month + 2) // 3
-        end = date(start.year + quarter // 4, quarter % 4 * 3 + 1, 1)
-        within = (arrival >= midnight(start)) & (arrival < midnight(end))
-        yield Batch(f"{start.year}Q{quarter}", version), rows.where(within)
+    versions = rows.groupBy(first_day).agg(F.count("*"), F.sum(row_hash)).collect()
+    quarters = {start: rows.where(within(start)) for start, _, _ in versions}
+    for start, count, checksum in sorted(versions):
+        name = f"{start.year}Q{(start.month + 2) // 3}"
+        yield Batch(name, f"{count} rows, {checksum}"), quarters[start]
 
 
 def write_batch(rows: DataFrame, path: str, batch: str) -> None:

@@ -12,43 +12,32 @@ without them, so a reader has that many batches to finish. Folders of earlier ru
 import threading
 import uuid
 from collections import deque
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.numbers import or_zero
 from tallyglass.sources.batches import Batch
 from tallyglass.sources.files import Folder
 from tallyglass.sources.tables import inline_table
 
-PARTITION = "part"
-WHOLE = "all"
-MONTH_PARTITIONS = 24
+LAYOUT = 2
 KEPT_VERSIONS = 10
 LAYERS_PER_MERGE = 8
 
 Reduce = Callable[[DataFrame], DataFrame]
 
 
-def by_month(day: str) -> Column:
-    """Partition by month, since most of a batch is on recent days.
-
-    Months two years apart share a partition, so that stray dates cannot multiply the folders.
-    """
-    return or_zero(F.pmod(12 * F.year(day) + F.month(day), F.lit(MONTH_PARTITIONS)))
-
-
 class _CommittedTable:
     """The commits of a table at ``path``. Each maps the names of the table's parts to folders."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
         self._log = Folder(spark, f"{path}/batches")
-        last_commit = max(self._log.names(), default="0").removesuffix(".json")
-        if not last_commit.isdecimal():
+        commits = self._log.names()
+        if commits and self._log.read_json(commits[-1]).get("layout") != LAYOUT:
             raise ValueError(f"{path} has commits of an older layout; rebuild it in a new folder")
-        self._next_commit = int(last_commit)
+        self._next_commit = int(max(commits, default="0").removesuffix(".json"))
         self._last = {"folders": {}, "versions": {}}
         self._catching_up = threading.Lock()
         self._own_folders: set[str] = set()
@@ -58,6 +47,11 @@ class _CommittedTable:
         """Whether this is the version of the batch that the table took in last."""
         return self._latest()["versions"].get(batch.name) == batch.version
 
+    def commit_count(self) -> int:
+        """How many batches the table has taken in."""
+        self._latest()
+        return self._next_commit
+
     def _latest(self) -> dict:
         """The last commit. The log is listed once; later commits are found by their numbers."""
         with self._catching_up:
@@ -70,7 +64,8 @@ class _CommittedTable:
 
     def _commit(self, batch: Batch, folders: dict[str, str]) -> None:
         versions = self._last["versions"] | {batch.name: batch.version}
-        self._log.publish_json(self._next_name(), {"folders": folders, "versions": versions})
+        commit = {"layout": LAYOUT, "folders": folders, "versions": versions}
+        self._log.publish_json(self._next_name(), commit)
         self._recently_used.append(set(folders.values()))
         for folder in self._own_folders.difference(*self._recently_used):
             Folder(self.spark, self._data(folder)).discard()
@@ -90,68 +85,21 @@ class _CommittedTable:
 
 
 class MergedTable(_CommittedTable):
-    """A table in which a batch rewrites the partitions that it touches.
+    """A small table, such as one of daily totals, that each batch rewrites as a whole."""
 
-    ``partition`` gives each row a small non-null integer. Without it a merge rewrites the whole
-    table, which suits a summary.
-    """
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(list(self._latest()["folders"].values()))
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
-    ):
-        super().__init__(spark, path, schema)
-        self.partition = partition
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
-        folders = self._latest()["folders"]
-        wanted = (name for name in folders if partitions is None or name in partitions)
-        return self._read([f"{folders[name]}/{PARTITION}={name}" for name in wanted])
-
-    def merge(self, batch: Batch, changes: DataFrame, combine: Reduce) -> set[str]:
-        """Fold ``changes`` into the table, and return the partitions they belong to.
-
-        ``combine`` gets those partitions' rows together with the changes, whose missing columns
-        are null, and reduces them to the rows to keep.
-        """
-        touched = {WHOLE}
-        if self.partition is not None:
-            touched = {str(row[0]) for row in changes.select(self.partition).distinct().collect()}
-        together = self.read(touched).unionByName(changes, allowMissingColumns=True)
-        self._rewrite(batch, combine(together), touched)
-        return touched
+    def merge(self, batch: Batch, changes: DataFrame, combine: Reduce) -> None:
+        """Fold in ``changes``. ``combine`` reduces them and the table's rows to those to keep."""
+        self.replace(batch, combine(self.read().unionByName(changes)))
 
     def replace(self, batch: Batch, rows: DataFrame) -> None:
-        """Make ``rows`` the content of an undivided table."""
-        self._rewrite(batch, rows.hint("rebalance"), {WHOLE})
-
-    def refresh(
-        self, batch: Batch, source: "MergedTable", changed: Collection[str], summarise: Reduce
-    ) -> None:
-        """Update an undivided summary of ``source``, reading only its ``changed`` partitions.
-
-        Each summary row must come from one partition, and keep the column that tells which.
-        """
-        unchanged = self.read().where(~source.partition.cast("string").isin(*changed))
-        self.replace(batch, unchanged.unionByName(summarise(source.read(changed))))
-
-    def _rewrite(self, batch: Batch, rows: DataFrame, partitions: set[str]) -> None:
-        """Make ``rows`` the whole content of ``partitions``, unless the batch is already done."""
-        if self.has(batch):
-            return
-        current = self._latest()["folders"]
-        folders = {name: folder for name, folder in current.items() if name not in partitions}
-        self._commit(batch, folders | self._write(rows) if partitions else folders)
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        path = self._data(folder := self._new_folder())
-        if self.partition is None:
-            rows.write.parquet(f"{path}/{PARTITION}={WHOLE}")
-        else:
-            placed = rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)
-            placed.write.partitionBy(PARTITION).parquet(path)
-        written = Folder(self.spark, path).names()
-        return {name.removeprefix(f"{PARTITION}="): folder for name in written}
+        """Make ``rows`` the table's content, unless the batch is already done."""
+        if not self.has(batch):
+            rows.hint("rebalance").write.parquet(self._data(folder := self._new_folder()))
+            self._commit(batch, {"all": folder})
 
 
 class LayeredTable(_CommittedTable):
@@ -159,11 +107,14 @@ class LayeredTable(_CommittedTable):
 
     Whenever ``LAYERS_PER_MERGE`` layers of one generation have piled up, they are combined into one
     of the next. Both the layers and the rewrites of a row thus grow with the log of the batches.
+    Files are sorted by ``order``, so that a filter on that column can pass over most of each.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Reduce):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Reduce, order: str | None = None
+    ):
         super().__init__(spark, path, schema)
-        self._combine = combine
+        self._combine, self._order = combine, order
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -182,5 +133,29 @@ class LayeredTable(_CommittedTable):
             absorbed += map(layers.pop, peers)
             generation += 1
         layers[f"{generation}.{len(peers)}"] = folder = self._new_folder()
-        self._combine(self._read(absorbed).unionByName(changes)).write.parquet(self._data(folder))
+        layer = self._combine(self._read(absorbed).unionByName(changes))
+        layer = layer.sortWithinPartitions(self._order) if self._order else layer
+        layer.write.parquet(self._data(folder))
         self._commit(batch, layers)
+
+
+class RevisedTable:
+    """A layered summary in which a batch writes anew the few rows of each key that it touches."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        newest = Window.partitionBy(*keys).orderBy(F.desc("revision"), F.desc("is_row"))
+
+        def keep_newest(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("age", F.rank().over(newest)).where("age = 1").drop("age")
+
+        marked = f"{schema}, revision bigint, is_row boolean"
+        self._layers = LayeredTable(spark, path, marked, keep_newest)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._layers.read().where("is_row").drop("revision", "is_row")
+
+    def revise(self, batch: Batch, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` all that the distinct ``keys`` have, even if a key is left with none."""
+        marked = rows.withColumn("is_row", F.lit(True)).unionByName(keys, allowMissingColumns=True)
+        self._layers.add(batch, marked.withColumn("revision", F.lit(self._layers.commit_count())))

@@ -1,16 +1,21 @@
 """Epidemic dashboards over streams of reports and their revisions.
 
 A revision must take back what its predecessor added, which a streaming sum cannot do. So each job
-first merges a batch into a table of current reports, and then sums again the months it touched.
+first adds a batch to a table of current reports, and then sums again the days or months it touched.
+Every table stores only what the batch changed.
 """
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.plans.epidemic import store, vaccinations
 from tallyglass.plans.epidemic.cases import is_country
+from tallyglass.session import cut_lineage, run_together
 from tallyglass.sources.batches import Batch
-from tallyglass.sources.merged import MergedTable, by_month
+from tallyglass.sources.merged import LayeredTable, RevisedTable
 from tallyglass.streaming.runner import LiveTable, start_merging
 
 DAILY_TOTALS_SCHEMA = """
@@ -19,7 +24,7 @@ DAYS_SCHEMA = """
     location string, date date,
     case struct<reported_at timestamp_ntz, report_id bigint, continent string, population bigint>,
     vaccination struct<reported_at timestamp_ntz, report_id bigint, doses bigint>"""
-MONTHS_SCHEMA = "location string, date date, population bigint, doses bigint"
+MONTHS_SCHEMA = "location string, date date, population bigint, doses bigint, month date"
 COVERAGE_SCHEMA = """
     location string, last_date date, population bigint, people_vaccinated bigint,
     percent_population_vaccinated double"""
@@ -29,11 +34,16 @@ def track_daily_totals(cases: DataFrame, output_dir: str, every: str | None = No
     """Keep each continent's daily cases and deaths, from the current report of each country."""
     spark = cases.sparkSession
     reports = store.current_reports_table(spark, output_dir)
-    totals = MergedTable(spark, f"{output_dir}/daily_totals", DAILY_TOTALS_SCHEMA)
+    totals = RevisedTable(spark, f"{output_dir}/daily_totals", DAILY_TOTALS_SCHEMA, ["date"])
 
     def merge(batch: Batch, rows: DataFrame) -> None:
-        months = store.merge_reports(reports, batch, rows)
-        totals.refresh(batch, reports, months, _daily_totals)
+        dates, _ = run_together(
+            spark,
+            lambda: cut_lineage(rows.select("date").distinct()),
+            lambda: store.merge_reports(reports, batch, rows),
+        )
+        touched = F.col("date").isin([row.date for row in dates.collect()])
+        totals.revise(batch, dates, _daily_totals(reports.read().where(touched)))
 
     return LiveTable(start_merging(cases, merge, output_dir, every), totals.read)
 
@@ -46,14 +56,21 @@ def track_vaccination_coverage(
     Coverage spans all of history, so it is summed from stored monthly subtotals, not from days.
     """
     spark = cases.sparkSession
-    days = MergedTable(spark, f"{output_dir}/days", DAYS_SCHEMA, by_month("date"))
-    subtotals = MergedTable(spark, f"{output_dir}/months", MONTHS_SCHEMA)
-    coverage = MergedTable(spark, f"{output_dir}/coverage", COVERAGE_SCHEMA)
+    settle = vaccinations.current_days
+    days = LayeredTable(spark, f"{output_dir}/days", DAYS_SCHEMA, settle, order="date")
+    subtotals = RevisedTable(spark, f"{output_dir}/months", MONTHS_SCHEMA, ["location", "month"])
+    coverage = RevisedTable(spark, f"{output_dir}/coverage", COVERAGE_SCHEMA, ["location"])
 
     def merge(batch: Batch, rows: DataFrame) -> None:
-        months = days.merge(batch, rows, vaccinations.current_days)
-        subtotals.refresh(batch, days, months, _monthly_doses)
-        coverage.replace(batch, vaccinations.latest_coverage(subtotals.read()))
+        months, _ = run_together(
+            spark,
+            lambda: cut_lineage(rows.select("location", _month()).distinct()),
+            lambda: days.add(batch, rows),
+        )
+        subtotals.revise(batch, months, _monthly_doses(_days_of(days.read(), months)))
+        locations = months.select("location").distinct()
+        own = subtotals.read().drop("month").join(locations, "location", "left_semi")
+        coverage.revise(batch, locations, vaccinations.latest_coverage(own))
 
     both_feeds = vaccinations.stack_feeds(cases, vaccination_reports)
     return LiveTable(start_merging(both_feeds, merge, output_dir, every), coverage.read)
@@ -71,5 +88,17 @@ def _daily_totals(current_reports: DataFrame) -> DataFrame:
     )
 
 
+def _month() -> Column:
+    return F.trunc("date", "month").alias("month")
+
+
+def _days_of(days: DataFrame, months: DataFrame) -> DataFrame:
+    """The days of some locations' months. Ranges of dates let Parquet pass over other months."""
+    starts = (F.lit(row.month) for row in months.select("month").distinct().collect())
+    ranges = (F.col("date").between(start, F.last_day(start)) for start in starts)
+    near = days.where(reduce(operator.or_, ranges, F.lit(False))).select("*", _month())
+    return near.join(months, months.columns, "left_semi").drop("month")
+
+
 def _monthly_doses(days: DataFrame) -> DataFrame:
-    return vaccinations.add_up_days(vaccinations.paired_days(days), F.trunc("date", "month"))
+    return vaccinations.add_up_days(vaccinations.paired_days(days), _month()).select("*", _month())

@@ -1,5 +1,7 @@
 """The epidemic study's orders, side outputs and reruns. All reports are made up for the tests."""
 
+import subprocess
+import sys
 from datetime import date, datetime
 from unittest.mock import Mock
 
@@ -188,3 +190,23 @@ def test_filters_and_columns_reach_the_scan_through_the_view(spark, small_data):
     plan = physical_plan(queries.view_query(spark, small_data), "formatted")
     assert "GreaterThanOrEqual(date,2020-10-01)" in plan
     assert "total_deaths" not in plan
+
+
+def test_another_application_opens_the_views_and_sees_later_reports(spark, tmp_path, pytestconfig):
+    def feeds(name, *reports):
+        return write_data_folder(tmp_path / name, **dict.fromkeys(jobs.FEEDS, reports))
+
+    output_dir = str(tmp_path / "output")
+    jobs.publish_views(spark, feeds("replaced", report(9, location="Gone")), output_dir)
+    first = jobs.publish_views(spark, feeds("first", report(1, new_vaccinations="5")), output_dir)
+    assert_rows(first, [("A", DAY, "North", None, 5, 5, None)])
+    later = feeds("later", report(2, new_vaccinations=" 30.9", population=200))
+    for _ in range(2):
+        jobs.append_reports(spark, later, output_dir)
+
+    sql = "SELECT concat(count(*), ' at ', max(percent_population_vaccinated)) FROM daily_coverage"
+    command = [sys.executable, "-m", "tallyglass", "sql", sql, output_dir]
+    shown = subprocess.run(command, cwd=pytestconfig.rootpath, capture_output=True, text=True)
+    assert "1 at 15.0" in shown.stdout, shown.stderr
+    with pytest.raises(ValueError, match="their own folder"):
+        jobs.publish_views(spark, output_dir, f"{output_dir}/")

@@ -11,10 +11,11 @@ from tallyglass.sources import catalog, tables
 from tallyglass.sources.batches import Batch, quarterly_batches, read_batches, write_batch
 from tallyglass.sources.csv import write_csv
 from tallyglass.sources.files import Folder
-from tallyglass.sources.merged import LayeredTable, MergedTable, by_month
+from tallyglass.sources.ledger import arrivals
+from tallyglass.sources.merged import LayeredTable, MergedTable, RevisedTable
 from tallyglass.sources.schemas import SchemaMismatch
 from tests.comparison import assert_rows
-from tests.frames import frame
+from tests.frames import frame, write_data_folder
 
 SCHEMA = "day date, n bigint"
 JANUARY, FEBRUARY = date(2023, 1, 5), date(2023, 2, 5)
@@ -25,10 +26,9 @@ def add_up(rows):
     return rows.groupBy("day").agg(F.sum("n").alias("n"))
 
 
-@pytest.fixture(params=["by month", "undivided"])
-def merged(request, spark, tmp_path):
-    partition = by_month("day") if request.param == "by month" else None
-    return MergedTable(spark, str(tmp_path / "table"), SCHEMA, partition)
+@pytest.fixture
+def merged(spark, tmp_path):
+    return MergedTable(spark, str(tmp_path / "table"), SCHEMA)
 
 
 def test_jobs_refuse_a_table_with_missing_or_retyped_columns(spark, tmp_path):
@@ -160,12 +160,43 @@ def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, merged, mon
     assert_rows(merged.read(), [(JANUARY, 2)])
 
 
-def test_a_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), SCHEMA, by_month("day"))
-    table.merge(A, frame(spark, SCHEMA, [(JANUARY, 1), (FEBRUARY, 1)]), add_up)
+def test_a_revision_writes_only_its_keys_and_can_withdraw_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyglass.sources.merged.LAYERS_PER_MERGE", 3)
+    table = RevisedTable(spark, str(tmp_path), SCHEMA, ["day"])
+
+    def revise(batch, days, rows):
+        table.revise(batch, frame(spark, "day date", [*zip(days)]), frame(spark, SCHEMA, rows))
+
+    revise(A, [JANUARY, FEBRUARY], [(JANUARY, 1), (FEBRUARY, 1), (FEBRUARY, 2)])
     before = set(table.read().inputFiles())
-    table.merge(B, frame(spark, SCHEMA, [(FEBRUARY, 1)]), add_up)
-    assert (len(before), len(before & set(table.read().inputFiles()))) == (2, 1)
+    revise(B, [FEBRUARY], [(FEBRUARY, 3)])
+    assert spark.read.parquet(*set(table.read().inputFiles()) - before).count() == 1
+    assert_rows(table.read(), [(JANUARY, 1), (FEBRUARY, 3)])
+    revise(C, [JANUARY], [])
+    assert_rows(table.read(), [(FEBRUARY, 3)])
+
+
+def test_only_new_files_arrive_unless_a_known_one_has_changed(spark, tmp_path):
+    def arrived(*tickets, fail=False):
+        if tickets:
+            write_data_folder(tmp_path / "a b", tickets=[{"ticket_no": n} for n in tickets])
+        with arrivals(spark, f"{tmp_path}/a b", "tickets", f"{tmp_path}/output") as (_, added):
+            if fail:
+                raise KeyboardInterrupt
+            return added and sorted(row.ticket_no for row in added.collect())
+
+    assert (arrived(1), arrived(), arrived(2, 3)) == (None, [], [2, 3])
+    with pytest.raises(KeyboardInterrupt):
+        arrived(4, fail=True)
+    assert arrived(5) == [4, 5]
+    next(tmp_path.glob("a b/tickets.parquet/*")).touch()
+    assert (arrived(), arrived()) == (None, [])
+
+
+def test_only_the_quarters_of_added_rows_are_looked_at(spark):
+    rows = frame(spark, "at timestamp_ntz", [(datetime(2023, month, 1),) for month in (1, 11, 12)])
+    ((batch, own),) = quarterly_batches(rows, "at", added=rows.where("month(at) = 12"))
+    assert (batch, own.count()) == ([*quarterly_batches(rows, "at")][1][0], 2)
 
 
 def test_layers_are_combined_and_a_writer_expires_only_its_own(spark, tmp_path, monkeypatch):

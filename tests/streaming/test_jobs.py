@@ -1,8 +1,10 @@
 """Each streaming job, stopped and restarted, ends with what one pass over all the rows gives."""
 
 import os
+import re
 from datetime import date, datetime
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -140,6 +142,36 @@ def test_one_new_row_writes_one_row(spark, tmp_path, job):
     assert spark.read.parquet(*map(str, written)).count() == 1
 
 
+@pytest.mark.parametrize("job", [jobs.epidemic_daily_totals, jobs.vaccination_coverage])
+def test_one_late_report_writes_one_row_in_each_table(spark, tmp_path, job):
+    filed = {"continent": "North", "reported_at": datetime(2021, 3, 1), "report_id": 1}
+    reports = [{**filed, "location": a, "date": date(2021, 1, d)} for a in "ABC" for d in (1, 2, 3)]
+    data_dir, output = tmp_path / "data", tmp_path / "output"
+    write_data_folder(data_dir, case_reports=reports, vaccination_reports=reports)
+    job(spark, str(data_dir), str(output))
+    before = set(output.glob("*/data/*"))
+    late = {**reports[0], "report_id": 2}
+    assert job(spark, write_data_folder(data_dir, case_reports=[late]), str(output)).count() == 3
+    written = set(output.glob("*/data/*")) - before
+    assert {spark.read.parquet(str(folder)).count() for folder in written} == {1}
+
+
+def test_a_booking_counts_once_even_if_the_clock_goes_back(spark, tmp_path, monkeypatch):
+    booking = {"book_ref": "A", "book_date": "2023-07-05 00:12:00", "total_amount": 100}
+    data_dir = write_data_folder(tmp_path / "data", bookings=[booking], tickets=[booking])
+    run = partial(jobs.daily_ticket_sales, spark, data_dir, str(tmp_path))
+    run()
+    write_data_folder(data_dir, tickets=[booking])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "publish_json", Mock(side_effect=RuntimeError))
+        run()
+    # The unfinished batch is replayed with the time in its log, which is set back by decades here.
+    planned, checksum = tmp_path / "checkpoint/offsets/1", tmp_path / "checkpoint/offsets/.1.crc"
+    planned.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1000", planned.read_text()))
+    checksum.write_bytes(b"")
+    assert_rows(run(), [(date(2023, 7, 5), 1, 2, 100)])
+
+
 def test_a_file_counts_however_old_it_is(spark, tmp_path):
     posted = {"posted_at": datetime(2023, 1, 1)}
     for video_id in (1, 2):
