@@ -158,6 +158,53 @@ SELECT flight_id, strftime(scheduled_departure, '%Y-%m') AS departure_month, air
     ticket_count, revenue, boarded, num_seats, occupancy_rate
 FROM {_FLIGHTS}"""
 
+BUCKETED_FLIGHT_MART = FLIGHT_MART
+
+# The distance is twice the angle whose sine is half the straight line between two unit vectors.
+ROUTE_PROFIT_JOB = f"""
+WITH places AS MATERIALIZED (
+    SELECT airport_code, radians(latitude) AS north, radians(longitude) AS east
+    FROM airports_data WHERE isfinite(latitude) AND isfinite(longitude)
+), points AS (
+    SELECT airport_code, [cos(north) * cos(east), cos(north) * sin(east), sin(north)] AS point
+    FROM places
+), costed AS (
+    SELECT f.*, 2 * 6371 * asin(least(list_distance(a.point, b.point) / 2, 1)) AS distance_km,
+        num_seats * (1500 + 2 * distance_km) AS cost
+    FROM {_FLIGHTS} f
+    JOIN points a ON a.airport_code = departure_airport
+    JOIN points b ON b.airport_code = arrival_airport
+    WHERE status = 'Arrived' AND num_seats IS NOT NULL
+), routes AS (
+    SELECT departure_airport, arrival_airport, distance_km, count(*) AS flight_count,
+        count(*) FILTER (revenue < cost) AS loss_flights, sum(num_seats)::BIGINT AS seats_offered,
+        sum(revenue)::BIGINT AS revenue, sum(cost) AS cost,
+        sum(revenue - cost) / sum(num_seats) AS profit_per_seat,
+        sum(boarded) / sum(num_seats) AS occupancy_rate
+    FROM costed GROUP BY departure_airport, arrival_airport, distance_km
+)
+SELECT *, if(revenue > 0 AND occupancy_rate > 0, occupancy_rate * cost / revenue, NULL)
+    AS break_even_occupancy
+FROM routes"""
+
+ROUTE_PASSENGER_RETENTION = """
+WITH visits AS (
+    SELECT DISTINCT departure_airport, arrival_airport, passenger_id,
+        date_trunc('month', scheduled_departure)::DATE AS month_start
+    FROM ticket_flights JOIN tickets USING (ticket_no) JOIN flights USING (flight_id)
+    WHERE passenger_id IS NOT NULL AND scheduled_departure IS NOT NULL
+), marked AS (
+    SELECT *, month_start > min(month_start)
+        OVER (PARTITION BY departure_airport, arrival_airport, passenger_id) AS is_back
+    FROM visits
+)
+SELECT departure_airport, arrival_airport, month_start, count(*) AS passengers,
+    count(*) FILTER (is_back) AS returning_passengers,
+    sum(count(*) FILTER (NOT is_back))
+        OVER (PARTITION BY departure_airport, arrival_airport ORDER BY month_start)::BIGINT
+        AS passengers_to_date
+FROM marked GROUP BY departure_airport, arrival_airport, month_start"""
+
 ROUTE_PERFORMANCE = f"""
 SELECT departure_airport, arrival_airport,
     (SELECT city FROM airports_data WHERE airport_code = departure_airport) AS departure_city,
@@ -205,3 +252,29 @@ WITH years AS (
 SELECT y.*, 100 * y.total_revenue / nullif(e.total_revenue, 0) - 100 AS revenue_growth_percent
 FROM years y LEFT JOIN years e ON e.aircraft_code IS NOT DISTINCT FROM y.aircraft_code
     AND e.departure_year = y.departure_year - 1"""
+
+# The part of the fare recommendations that does not depend on their model.
+COMING_CABINS = """
+WITH paid AS (
+    SELECT * FROM (SELECT DISTINCT * FROM ticket_flights WHERE amount > 0)
+    LEFT JOIN flights USING (flight_id)
+), cabins AS (
+    SELECT aircraft_code, fare_conditions, count(*) AS size
+    FROM seats WHERE fare_conditions IS NOT NULL GROUP BY ALL
+), sold AS (
+    SELECT flight_id, fare_conditions, count(DISTINCT ticket_no) AS taken
+    FROM ticket_flights GROUP BY ALL
+), routes AS (
+    SELECT departure_airport, arrival_airport, fare_conditions, avg(amount) AS on_route
+    FROM paid GROUP BY ALL
+), classes AS (
+    SELECT fare_conditions, avg(amount) AS anywhere FROM paid GROUP BY ALL
+)
+SELECT flight_id, fare_conditions,
+    (scheduled_departure::DATE - DATE '2023-12-10')::INTEGER AS days_left,
+    greatest(size - coalesce(taken, 0), 0) AS seats_left, coalesce(on_route, anywhere) AS going_fare
+FROM flights JOIN cabins USING (aircraft_code)
+LEFT JOIN sold USING (flight_id, fare_conditions)
+LEFT JOIN routes USING (departure_airport, arrival_airport, fare_conditions)
+LEFT JOIN classes USING (fare_conditions)
+WHERE status = 'Scheduled' AND days_left >= 0"""

@@ -1,15 +1,26 @@
 """The airline study's jobs. A rerun replaces the reports in ``output_dir``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.operators.profiling import profile_tables
-from tallyglass.plans.airline import facts, occupancy, quality, routes, sales, store
+from tallyglass.plans.airline import (
+    facts,
+    occupancy,
+    passengers,
+    profit,
+    quality,
+    routes,
+    sales,
+    store,
+)
 from tallyglass.session import run_concurrently
 from tallyglass.sources import sqlite
+from tallyglass.sources.bucketed import BucketedTables
+from tallyglass.sources.ledger import arrivals
 from tallyglass.sources.tables import (
     inline_table,
     read_checked_tables,
@@ -28,6 +39,17 @@ def ingest_database(spark: SparkSession, files: str | Sequence[str], output_dir:
     return profile_tables(loaded, count_distinct=True).drop("column_position", "data_type")
 
 
+def query_database(
+    spark: SparkSession,
+    files: str | Sequence[str],
+    output_dir: str,
+    sql: str = sales.CLASS_SALES_BY_FLIGHT,
+    parameters: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Answer SQL with ``:name`` parameters straight from SQLite files, and write the answer."""
+    return write_table(sqlite.query_database(spark, files, sql, parameters), output_dir, "answer")
+
+
 def run_operations_study(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write every report of the study and return occupancy and turnover per aircraft type."""
     tables = dict(zip(TABLES, read_checked_tables(spark, data_dir, *TABLES)))
@@ -44,6 +66,23 @@ def run_operations_study(spark: SparkSession, data_dir: str, output_dir: str) ->
     return write_reports(spark, output_dir, reports)["turnover_uplift"]
 
 
+def run_profit_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    seat_cost: float = profit.SEAT_COST,
+    seat_km_cost: float = profit.SEAT_KM_COST,
+) -> DataFrame:
+    """Write each route's profit at the given rates, and the flights that cannot be costed."""
+    tables = read_checked_tables(spark, data_dir, *FLIGHT_TABLES, "airports_data")
+    costed = stage(profit.costed_flights(*tables, seat_cost, seat_km_cost))
+    reports = {
+        "route_profit": partial(profit.route_profit, costed),
+        "uncosted_flights": partial(costed.drop("cost").dropna, subset="uncosted_because"),
+    }
+    return write_reports(spark, output_dir, reports)["route_profit"]
+
+
 def check_integrity(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write the rows that break each rule to ``quarantine/<rule>``, and return their counts."""
     tables = dict(zip(TABLES, read_checked_tables(spark, data_dir, *TABLES)))
@@ -63,13 +102,37 @@ def build_flight_mart(
 ) -> DataFrame:
     """Build the per-flight table, or rebuild one 'YYYY-MM' of it, and return the stored table."""
     mart = store.flight_mart(*read_checked_tables(spark, data_dir, *FLIGHT_TABLES))
-    return store.write_flight_mart(mart, output_dir, month)
+    return store.write_by_month(mart, output_dir, "flight_mart", month)
+
+
+def bucket_by_flight(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Store flights, legs and passes in the same buckets, and return the mart as they give it.
+
+    From then on, ``BucketedTables.open`` lets any per-flight analysis run without shuffling them.
+    """
+    *facts_by_flight, seats = read_checked_tables(spark, data_dir, *FLIGHT_TABLES)
+    tables = dict(zip(("flights", "legs", "passes"), facts_by_flight))
+    bucketed = BucketedTables.write(tables, "flight_id", f"{output_dir}/by_flight")
+    return bucketed.per_key(lambda own: store.flight_mart(**own, seats=seats))
+
+
+def summarise_passengers(
+    spark: SparkSession, data_dir: str, output_dir: str, month: str | None = None
+) -> DataFrame:
+    """Store who flew each route in each month, or rebuild one 'YYYY-MM', and return the retention.
+
+    The counts come from all stored months alone, so the tickets of old ones are no longer needed.
+    """
+    tables = read_checked_tables(spark, data_dir, "ticket_flights", "tickets", "flights")
+    monthly = passengers.monthly_passengers(*tables)
+    stored = store.write_by_month(monthly, output_dir, "route_passengers", month)
+    return passengers.passenger_retention(stored)
 
 
 def load_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Bring the stored daily booking totals up to date; a rerun resumes where it ended."""
-    (bookings,) = read_checked_tables(spark, data_dir, "bookings")
-    return store.load_bookings(bookings, output_dir)
+    with arrivals(spark, data_dir, "bookings", output_dir) as (bookings, added):
+        return store.load_bookings(bookings, output_dir, added)
 
 
 def explain_occupancy(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Fare recommendations for the cabins of coming flights.
 
-Arrived flights show what share of a cabin a route usually sells, how much of that comes in the
-last so many days, and at what fare. That gives the demand still to come at the going fare. The
+Arrived flights show what share of a cabin a route usually sells, and how much of that comes in the
+last so many days. That gives the demand still to come at the going fare. The
 price test shows how demand changes with the fare. The recommended fare is the one with the highest
 expected revenue from the seats left (Gallego and van Ryzin, Management Science 1994).
 """
@@ -14,18 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyglass.functions.dates import midnight
-from tallyglass.functions.numbers import clamp, or_zero
+from tallyglass.functions.numbers import or_zero
 from tallyglass.operators.effects import AdditiveModel, fit_additive_model
 from tallyglass.operators.skew import Lookup
-from tallyglass.plans.airline.facts import ROUTE, cabin_seat_counts
-from tallyglass.plans.airline.models import (
-    SHRINKAGE,
-    TRAINING_END,
-    fit_log_fares,
-    paid_legs,
-    weekday,
-    with_going_fare,
-)
+from tallyglass.plans.airline.facts import ROUTE, cabin_seat_counts, sales_per_flight
+from tallyglass.plans.airline.models import SHRINKAGE, TRAINING_END, paid_legs, weekday
 from tallyglass.plans.airline.offers import PriceResponse, quoted_fares
 from tallyglass.session import run_together
 from tallyglass.sources.tables import stage
@@ -35,6 +28,7 @@ DAYS = "days_to_departure"
 
 # The lowest and highest fare considered, in percent of the going one: the range of the price test.
 FARE_PERCENTS = (60, 170)
+PRICING_DAY = date(2023, 12, 10)
 
 
 @dataclass(frozen=True)
@@ -69,54 +63,53 @@ def recommend_fares(
     flights: DataFrame,
     seats: DataFrame,
     offers: DataFrame,
-    today: date | None = None,
+    today: date = PRICING_DAY,
     fare_percents: tuple[int, int] = FARE_PERCENTS,
 ) -> DataFrame:
-    """One row per cabin of each scheduled flight, with a fare and the revenue it should gain.
+    """A fare for each cabin of the scheduled flights from ``today`` on, and what it should gain.
 
-    ``today`` defaults to the last day on which a leg was booked. A sold-out cabin gets the highest
-    fare. A flight without seats or a departure time is listed too, with null fares and the reason
-    in ``unpriced_because``.
+    ``last_seat_fare`` is the recommendation for when one seat is left, and never the lower of the
+    two. Both are null for a cabin that is sold out or has no going fare. Demand is learned from the
+    flights, and its response to price from the offers, before ``today``.
     """
     if not 0 < fare_percents[0] <= 100 <= fare_percents[1]:
         raise ValueError("The fares considered must be positive and include the going one")
     paid, cabins = _sales(legs, tickets, bookings, flights, seats)
-    arrived, scheduled = (F.col("status") == status for status in ("Arrived", "Scheduled"))
-    forecast, log_fares, response, (last_booked, longest_lead) = run_together(
+    days = F.datediff(F.col("scheduled_departure").cast("date"), F.lit(today))
+    flown = (F.col("status") == "Arrived") & (days < 0)
+    coming = cabins.where((F.col("status") == "Scheduled") & (days >= 0)).withColumn(DAYS, days)
+    tested = offers.where(F.col("offered_at") < midnight(today))
+    forecast, response, priced = run_together(
         flights.sparkSession,
-        lambda: DemandForecast.fit(cabins.where(arrived), paid.where(arrived)),
-        lambda: fit_log_fares(paid),
-        lambda: PriceResponse.fit(quoted_fares(offers, flights)),
-        paid.agg(F.max("booked_on"), F.greatest(F.max("lead_days"), F.lit(0))).first,
+        lambda: DemandForecast.fit(cabins.where(flown), paid.where(flown)),
+        lambda: PriceResponse.fit(quoted_fares(tested, flights)),
+        lambda: _with_mean_fare(coming, legs, flights),
     )
-    today = F.lit(today or last_booked).cast("date")
-    days = F.datediff(F.col("scheduled_departure").cast("date"), today)
-    coming = cabins.where(scheduled).withColumn(DAYS, F.when(days < 0, 0).otherwise(days))
-    # A flight further off than any known booking is priced like the earliest of those.
-    coming = forecast.predict(coming).withColumn("lead_days", clamp(days, 0, longest_lead))
-    coming = with_going_fare(response.with_usual_odds(coming), log_fares, "lead_days", "going_fare")
-
-    def revenue(percent: Column) -> Column:
+
+    def revenue(percent: Column, seats_left: Column) -> Column:
         factor = percent / 100
         lift = response.chance(F.log(factor)) / response.chance(F.lit(0.0))
-        return factor * lift * _share_served(lift * F.col("expected_demand"), F.col("seats_left"))
+        return factor * lift * _share_served(lift * F.col("expected_demand"), seats_left)
+
+    def best_percent(seats_left: Column) -> Column:
+        def option(percent: Column) -> Column:
+            return F.struct(revenue(percent, seats_left), percent.alias("percent"))
 
-    def option(percent: Column) -> Column:
-        return F.struct(revenue(percent).alias("revenue"), percent.alias("percent"))
+        return F.array_max(F.transform(F.sequence(*map(F.lit, fare_percents)), option)).percent
 
-    options = F.transform(F.sequence(*map(F.lit, fare_percents)), option)
-    reason = F.when(F.col("cabin_seats").isNull(), "no seats").when(days.isNull(), "no date")
-    fare = F.when(reason.isNull(), F.col("going_fare"))
-    gain = F.col("expected_demand") * (F.col("best.revenue") - revenue(F.lit(100)))
-    return coming.withColumn("best", F.array_max(options)).select(
+    left, best = F.col("seats_left"), F.col("best")
+    fare = F.when(left > 0, F.col("going_fare"))
+    gain = revenue(best, left) - revenue(F.lit(100), left)
+    known = response.with_usual_odds(forecast.predict(priced), DAYS)
+    return known.withColumn("best", best_percent(left)).select(
         *FLIGHT_CABIN,
-        DAYS,
+        F.col(DAYS).alias("days_left"),
         "seats_left",
-        F.when(reason.isNull(), F.col("expected_demand")).alias("expected_demand"),
-        fare.alias("going_fare"),
-        (fare * F.col("best.percent") / 100).alias("recommended_fare"),
-        (fare * gain).alias("expected_revenue_gain"),
-        reason.alias("unpriced_because"),
+        "going_fare",
+        (fare * best / 100).alias("recommended_fare"),
+        (fare * F.greatest(best_percent(F.lit(1)), best) / 100).alias("last_seat_fare"),
+        "expected_demand",
+        (fare * F.col("expected_demand") * gain).alias("expected_revenue_gain"),
     )
 
 
@@ -139,7 +132,7 @@ def backtest_demand(
     each_day = F.explode(F.lit(list(days_ahead)))
     late = paid.withColumn(DAYS, each_day).where(F.col("lead_days") <= F.col(DAYS))
     late_sales = late.groupBy(*FLIGHT_CABIN, DAYS).count()
-    outcomes = cabins.dropna(subset="cabin_seats").withColumn(DAYS, each_day)
+    outcomes = cabins.withColumn(DAYS, each_day)
     outcomes = outcomes.join(late_sales, [*FLIGHT_CABIN, DAYS], "left").fillna(0, ["count"])
 
     is_earlier = F.col("scheduled_departure") < midnight(training_end)
@@ -155,6 +148,17 @@ def backtest_demand(
     return later.groupBy(DAYS).agg(F.count("*").alias("cabin_count"), *errors)
 
 
+def _with_mean_fare(cabins: DataFrame, legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """Add ``going_fare``: the mean paid for the class on the route, or failing that anywhere."""
+    sold = sales_per_flight(legs.where(F.col("amount") > 0).distinct(), "fare_conditions")
+    routed = stage(sold.join(flights.select("flight_id", *ROUTE), "flight_id", "left"))
+    mean, known = F.sum("revenue") / F.sum("priced_count"), cabins
+    scopes = {"on_route": [*ROUTE, "fare_conditions"], "anywhere": ["fare_conditions"]}
+    for name, keys in scopes.items():
+        known = Lookup.of(routed.groupBy(keys).agg(mean.alias(name)), keys).join_to(known, "left")
+    return known.select(*cabins.columns, F.coalesce("on_route", "anywhere").alias("going_fare"))
+
+
 def _share_served(demand: Column, seats_left: Column) -> Column:
     """The expected share of a random demand that finds a seat.
 
@@ -181,13 +185,11 @@ def _sales(
 def _flight_cabins(flights: DataFrame, legs: DataFrame, seats: DataFrame) -> DataFrame:
     """Every cabin of every flight, with the share of it sold and the seats left.
 
-    A seat is taken by each ticket with a leg that is not a refund, however often it was delivered.
-    A flight without seats has one row, with nulls.
+    A seat is taken by each ticket with a leg in the cabin, however often that was delivered.
     """
-    held = legs.where(or_zero("amount") >= 0)
-    sold = held.groupBy(FLIGHT_CABIN).agg(F.count_distinct("ticket_no").alias("sold"))
+    sold = legs.groupBy(FLIGHT_CABIN).agg(F.count_distinct("ticket_no").alias("sold"))
     return (
-        flights.join(cabin_seat_counts(seats), "aircraft_code", "left")
+        flights.join(cabin_seat_counts(seats), "aircraft_code")
         .join(sold, FLIGHT_CABIN, "left")
         .select(
             *FLIGHT_CABIN,

@@ -24,6 +24,11 @@ def operations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_operations_study(spark, data_dir, fresh_folder(spark, "airline-operations"))
 
 
+def route_profit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost every arrived flight, and give each route's profit and break-even occupancy."""
+    return jobs.run_profit_study(spark, data_dir, fresh_folder(spark, "airline-profit"))
+
+
 def integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check keys and links, quarantine the failing rows and count them by rule."""
     return jobs.check_integrity(spark, data_dir, fresh_folder(spark, "airline-integrity"))
@@ -34,6 +39,16 @@ def flight_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_flight_mart(spark, data_dir, fresh_folder(spark, "airline-mart"))
 
 
+def bucketed_flight_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store flights, legs and passes in buckets, and join them into the mart without a shuffle."""
+    return jobs.bucket_by_flight(spark, data_dir, fresh_folder(spark, "airline-buckets"))
+
+
+def route_passenger_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's different, returning and accumulated passengers, from stored monthly sets."""
+    return jobs.summarise_passengers(spark, data_dir, fresh_folder(spark, "airline-passengers"))
+
+
 def revenue_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bookings, quarter by quarter, into a stored table of daily totals."""
     return jobs.load_daily_revenue(spark, data_dir, fresh_folder(spark, "airline-revenue"))
@@ -176,7 +191,7 @@ def offer_acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def dynamic_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recommended fare for each cabin of each coming flight."""
     tables = read_tables(spark, data_dir, *SALES_TABLES, "seats", "fare_offers")
-    return pricing.recommend_fares(*tables)
+    return pricing.recommend_fares(*tables).drop("expected_demand", "expected_revenue_gain")
 
 
 def demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,14 @@ from tallyglass.plans.airline.facts import (
     with_booking_day,
 )
 
+# An analyst's question to the operational database: what one class brought in on each flight.
+CLASS_SALES_BY_FLIGHT = """
+    SELECT flight_id, scheduled_departure, aircraft_code, count(*) AS ticket_count,
+        sum(amount) AS total_revenue, avg(amount) AS avg_amount
+    FROM flights JOIN ticket_flights USING (flight_id)
+    WHERE status = :status AND scheduled_departure >= :from_date AND fare_conditions = :fare_class
+    GROUP BY flight_id, scheduled_departure, aircraft_code"""
+
 
 def daily_tickets(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
     """The number of tickets booked on each day that has any."""

@@ -1,4 +1,4 @@
-"""Stored tables that are kept up to date in parts: the flight mart and daily booking totals."""
+"""Stored tables that are kept up to date in parts: by month of departure, or by quarter."""
 
 import re
 
@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.dates import month_text
 from tallyglass.functions.numbers import sum_or_zero
-from tallyglass.plans.airline.facts import booking_day, dated_bookings, with_occupancy, with_sales
+from tallyglass.plans.airline.facts import (
+    MONTH,
+    booking_day,
+    dated_bookings,
+    with_occupancy,
+    with_sales,
+)
 from tallyglass.sources.batches import quarterly_batches, write_batch
 from tallyglass.sources.merged import MergedTable
 from tallyglass.sources.tables import write_partitioned_table, write_table
 
-MART = "flight_mart"
-MONTH = "departure_month"
-
 # A day keeps what each quarter of arrival added to it, so that a quarter can be counted anew.
 TOTALS = "booking_count bigint, total_amount bigint, last_recorded_at timestamp_ntz"
 DAILY_TOTALS_SCHEMA = f"date date, {TOTALS}, by_quarter array<struct<quarter string, {TOTALS}>>"
@@ -36,15 +39,17 @@ def flight_mart(
     )
 
 
-def write_flight_mart(mart: DataFrame, output_dir: str, month: str | None = None) -> DataFrame:
-    """Store the mart by month, or replace only one 'YYYY-MM', and return the whole stored table."""
+def write_by_month(
+    rows: DataFrame, output_dir: str, name: str, month: str | None = None
+) -> DataFrame:
+    """Store rows by month, or replace only one 'YYYY-MM', and return the whole stored table."""
     if month is None:
-        return write_partitioned_table(mart.hint("rebalance", MONTH), output_dir, MART, by=MONTH)
+        return write_partitioned_table(rows.hint("rebalance", MONTH), output_dir, name, by=MONTH)
     if not re.fullmatch(r"\d{4}-\d{2}", month):
         raise ValueError(f"A month is written as YYYY-MM, not {month!r}")
-    path = f"{output_dir}/{MART}"
-    write_table(mart.where(F.col(MONTH) == month).drop(MONTH), path, f"{MONTH}={month}")
-    return mart.sparkSession.read.schema(mart.schema).parquet(path).select(mart.columns)
+    path = f"{output_dir}/{name}"
+    write_table(rows.where(F.col(MONTH) == month).drop(MONTH), path, f"{MONTH}={month}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def daily_totals_table(spark: SparkSession, output_dir: str) -> MergedTable:
@@ -52,15 +57,17 @@ def daily_totals_table(spark: SparkSession, output_dir: str) -> MergedTable:
     return MergedTable(spark, f"{output_dir}/daily_totals", DAILY_TOTALS_SCHEMA)
 
 
-def load_bookings(bookings: DataFrame, output_dir: str) -> DataFrame:
+def load_bookings(
+    bookings: DataFrame, output_dir: str, added: DataFrame | None = None
+) -> DataFrame:
     """Merge the quarters of arrival that are new or have changed, and return the daily totals.
 
     A quarter replaces whatever it added before, so the load may run at any time, and as often as
     wanted. One that the source no longer has stays counted. Bookings without a readable day are set
-    aside first, in a folder per quarter.
+    aside first, in a folder per quarter. With ``added``, only the quarters of those rows are read.
     """
     table = daily_totals_table(bookings.sparkSession, output_dir)
-    for batch, rows in quarterly_batches(bookings, "recorded_at"):
+    for batch, rows in quarterly_batches(bookings, "recorded_at", added):
         if not table.has(batch):
             write_batch(rows.where(booking_day().isNull()), f"{output_dir}/undated", batch.name)
             table.replace(batch, _with_quarter(table.read(), batch.name, rows))

@@ -171,7 +171,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     )
     years = [datetime(2020, 12, 31, 23, 59, 59), datetime(2022, 1, 1), None]
     archived = [{**row, "scheduled_departure": chance.choice(years)} for row in tables["flights"]]
+    coming = {"status": "Scheduled", "scheduled_departure": datetime(2023, 12, 10)}
+    later = [{**row, **coming, "flight_id": 70 + n} for n, row in enumerate(tables["flights"][:6])]
     return tables | {
+        "flights": tables["flights"] + later,
         "fare_offers": with_copies(offers),
         "flights_archive": archived,
         "ticket_flights_archive": tables["ticket_flights"][::2],

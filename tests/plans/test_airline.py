@@ -1,5 +1,6 @@
 """The airline study's joins, stored tables, estimates, models and prices."""
 
+import math
 from datetime import date, datetime, timedelta
 from unittest.mock import Mock
 
@@ -16,12 +17,13 @@ from tallyglass.plans.airline import (
     models,
     occupancy,
     offers,
+    profit,
     queries,
     sales,
 )
 from tallyglass.plans.airline.pricing import FARE_PERCENTS, recommend_fares
 from tallyglass.sources.files import Folder
-from tallyglass.sources.tables import read_table, read_tables
+from tallyglass.sources.tables import read_table, read_tables, stage
 from tests.awkward_data import awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows, connect
 from tests.frames import table, write_data_folder
@@ -239,24 +241,71 @@ def test_fares_respond_to_seats_left_and_lead_time_and_never_lose_revenue(spark)
         table(spark, "fare_offers", []),
         today=date(2023, 12, 1),
     )
-    *soon, far_off, seatless, undated = recommended.orderBy("flight_id").collect()
+    *soon, sold_out, far_off = recommended.orderBy("flight_id").collect()
     fares = [row.recommended_fare for row in soon]
-    assert [row.seats_left for row in soon] == [10, 5, 4, 1, 0]
+    assert [row.seats_left for row in [*soon, sold_out]] == [10, 5, 4, 1, 0]
     assert fares[0] < soon[0].going_fare < fares[2] < fares[3] and fares == sorted(fares)
-    assert far_off.recommended_fare < 0.75 * fares[0]
+    assert all(row.last_seat_fare == fares[3] for row in soon)
+    assert far_off.days_left == 30 and far_off.recommended_fare > fares[0]
     assert all(row.expected_revenue_gain >= 0 for row in [*soon, far_off])
-    assert (seatless.recommended_fare, seatless.unpriced_because) == (None, "no seats")
-    assert (undated.recommended_fare, undated.unpriced_because) == (None, "no date")
+    assert (sold_out.recommended_fare, sold_out.last_seat_fare) == (None, None)
 
 
-def test_every_coming_flight_is_listed_and_few_fares_lie_on_a_bound(spark, large_data):
-    fares = queries.dynamic_pricing(spark, large_data).toPandas()
-    coming = read_table(spark, large_data, "flights").where("status = 'Scheduled'")
-    assert fares.flight_id.nunique() == coming.count()
-    percents = (100 * fares.recommended_fare / fares.going_fare)[fares.seats_left > 0].round()
-    assert percents.isin(FARE_PERCENTS).mean() < 0.05
+@pytest.mark.parametrize("folder", ["awkward_data", "large_data"])
+def test_every_coming_cabin_is_priced_and_scarcity_raises_fares(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    result = stage(queries.dynamic_pricing(spark, data_dir))
+    assert_matches_sql(result.select(result.columns[:5]), duckdb_sql.COMING_CABINS, data_dir)
+    fares = result.toPandas()
+    is_priced = (fares.seats_left > 0) & fares.going_fare.notna()
+    assert fares.recommended_fare.notna().equals(is_priced)
+    fares = fares[is_priced]
+    assert fares.recommended_fare.between(fares.going_fare / 2, fares.last_seat_fare).all()
+    assert (fares.last_seat_fare <= 2 * fares.going_fare).all()
+    if folder == "large_data":
+        roomy = fares[(fares.seats_left >= 20) & (fares.days_left >= 7)]
+        assert (roomy.last_seat_fare > roomy.recommended_fare).mean() > 0.9
+        percents = (100 * fares.recommended_fare / fares.going_fare).round()
+        assert percents.isin(FARE_PERCENTS).mean() < 0.05
 
 
 def test_the_demand_forecast_beats_a_plain_mean(spark, large_data):
     errors = queries.demand_backtest(spark, large_data).collect()
     assert len(errors) == 4 and all(row.forecast_error < row.plain_mean_error for row in errors)
+
+
+def test_route_profit_follows_the_rates_and_sets_aside_what_it_cannot_cost(spark, tmp_path):
+    places = [("A", 0, 0), ("B", 90, 17), ("C", math.nan, 0)]
+    flight = {"status": "Arrived", "departure_airport": "A", "arrival_airport": "B"}
+    flight["aircraft_code"] = "X"
+    changes = [{}, {}, {"arrival_airport": "C"}, {"aircraft_code": "?"}, {"status": "Cancelled"}]
+    data_dir = write_data_folder(
+        tmp_path / "data",
+        flights=[{**flight, "flight_id": n, **change} for n, change in enumerate(changes)],
+        ticket_flights=[{"flight_id": 0, "amount": amount} for amount in (300, 300, -100, None)],
+        boarding_passes=[{"flight_id": 0}] * 2,
+        seats=[{"aircraft_code": "X"}] * 4,
+        airports_data=[dict(zip(("airport_code", "latitude", "longitude"), at)) for at in places],
+    )
+    km = profit.EARTH_RADIUS_KM * math.pi / 2
+    for rates, cost, losses in (((100, 0), 800, 1), ((0, 1), 8 * km, 2)):
+        report = jobs.run_profit_study(spark, data_dir, str(tmp_path), *rates)
+        ratios = (500 - cost) / 8, 0.25, 0.25 * cost / 500
+        assert_rows(report, [("A", "B", km, 2, losses, 8, 500, cost, *ratios)])
+    set_aside = spark.read.parquet(f"{tmp_path}/uncosted_flights")
+    assert_rows(set_aside["flight_id", "uncosted_because"], [(2, "no position"), (3, "no seats")])
+
+
+def test_a_month_of_passengers_is_rebuilt_without_the_tickets_of_the_others(spark, tmp_path):
+    def store(month, *passengers):
+        flight = {"flight_id": 1, "scheduled_departure": datetime(2023, month, 9)}
+        legs = [{**flight, "ticket_no": n, "passenger_id": n} for n in passengers]
+        tables = {"flights": [flight], "ticket_flights": legs * 2, "tickets": legs}
+        data_dir = write_data_folder(tmp_path / f"data{month}{len(passengers)}", **tables)
+        counted = jobs.summarise_passengers(spark, data_dir, str(tmp_path), f"2023-{month:02}")
+        return [row[3:] for row in counted.orderBy("month_start").collect()]
+
+    assert store(3, -1, 2**63 - 1) == [(2, 0, 2)]
+    assert store(1, -1, 7, 8) == [(3, 0, 3), (2, 1, 4)]
+    assert store(1, 7) == [(1, 0, 1), (2, 0, 3)]
+    assert store(1) == [(2, 0, 2)]
