@@ -44,7 +44,8 @@ def weighted_sums(slices: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """
     depth, attributes, words = slices.shape
     operands = np.concatenate([slices, ~slices, np.zeros((depth, 1, words), np.uint64)], axis=1)
-    signed, sizes = np.arange(attributes) + attributes * (weights < 0), np.abs(weights)
+    signed = np.arange(attributes) + attributes * (weights < 0)
+    sizes = np.abs(weights).view(np.uint64)
     zero = np.zeros((1, len(weights), words), np.uint64)
     total = zero[:0]
     for bit in reversed(range(int(sizes.max(initial=0)).bit_length())):
@@ -71,9 +72,9 @@ def top_rows(sums: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray
 
 
 def values_at(sums: np.ndarray, columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Single values of sliced columns, modulo 2**64."""
-    bits = (sums[:64, columns, rows // 64] >> (rows % 64).astype(np.uint64)) & 1
-    return (bits << np.arange(len(bits), dtype=np.uint64)[:, None]).sum(axis=0).astype(np.int64)
+    """Single values of sliced columns, as Python integers of any size."""
+    bits = (sums[:, columns, rows // 64] >> (rows % 64).astype(np.uint64)) & 1
+    return (bits.astype(object) << np.arange(len(bits), dtype=object)[:, None]).sum(axis=0)
 
 
 def _sum_columns(columns: np.ndarray) -> np.ndarray:

@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.numbers import is_finite, sum_or_zero
+from tallyglass.functions.numbers import sum_or_zero
 from tallyglass.llm import bit_slices, tasks
+from tallyglass.llm.vectors import SCALE, integer_codes
 from tallyglass.session import shuffle_partitions
 from tallyglass.sources.tables import stage
 
-SCALE = 256
 BLOCK_ROWS = 4096
 QUERY_BLOCK_ROWS = 4096
 
@@ -29,25 +29,21 @@ BAND_CODES = 2**23
 # Queries are scored together as long as one slice of all their attributes has this many words.
 _WORDS_AT_ONCE = 2**17
 _INDEX = "block long, ids array<long>, lowest array<long>, slices binary"
-_BEST_FIRST = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+
+# A score beyond 64 bits is held at the limit, and ``beyond`` is 1 or -1 for the side that it is on.
+_FINDS = "query_id long, vec_id long, score long, beyond long"
+_BEST_FIRST = [("score", "descending"), ("beyond", "descending"), ("vec_id", "ascending")]
 
 
 def quantise(embeddings: DataFrame, scale: float = SCALE) -> DataFrame:
     """(vec_id, codes) from (vec_id, embedding), where a component x becomes ``floor(scale * x)``.
 
-    Left out are rows with a null id or vector, with a null or non-finite component, or with codes
-    so large (a norm of 3e9) that a score could overflow 64 bits. Rows that share an id count once,
-    with the smallest codes. Other columns are ignored. The result is stored in the shared folder.
+    Left out are only rows with a null id or vector, or with a null or non-finite component. A code
+    beyond 64 bits fails the job. Rows that share an id count once, with the smallest codes. Other
+    columns are ignored. The result is stored in the shared folder.
     """
-    vector = F.col("embedding").cast("array<double>")
-    codes = F.transform(vector, lambda x: F.floor(x * scale)).alias("codes")
-    square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x) * float(scale) ** 2
-    return stage(
-        embeddings.where(F.col("vec_id").isNotNull() & is_finite(square) & (square < 9e18))
-        .select(F.col("vec_id").cast("long"), codes)
-        .groupBy("vec_id")
-        .agg(F.min("codes").alias("codes"))
-    )
+    vectors = integer_codes(embeddings, scale).dropna(subset="vec_id")
+    return stage(vectors.groupBy("vec_id").agg(F.min("codes").alias("codes")))
 
 
 def build_index(vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -66,7 +62,9 @@ def search(
     """(query_id, rank, vec_id, score): the ``k`` highest inner products of each quantised query.
 
     A query never finds the row with its own id. Ties go to the smaller id, and a query with fewer
-    than ``k`` candidates gets them all. A shorter vector counts as padded with zeros.
+    than ``k`` candidates gets them all. A shorter vector counts as padded with zeros. Scores are
+    exact, and one beyond 64 bits fails the job only if it would be returned. An empty index or no
+    queries give no rows.
     """
     rows, codes = queries.agg(F.count("*"), sum_or_zero(F.size("codes"))).first()
     query_blocks = _parts(rows, block_rows)
@@ -83,9 +81,12 @@ def search(
     searched = onto_grid(index, block % index_bands, _each_of(query_bands))
     asked = onto_grid(_in_blocks(queries, query_blocks), _each_of(index_bands), block % query_bands)
     blocks = searched.join(asked.hint("merge"), "cell").select("ids", "lowest", "slices", "members")
-    best = tasks.map_batches(blocks, partial(_search, k), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = tasks.map_batches(blocks, partial(_search, k), _FINDS)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("beyond"), "vec_id")
+    problem = F.format_string("The score of %s for %s outgrows 64 bits", "vec_id", "query_id")
+    score = F.when(F.col("beyond") == 0, F.col("score")).otherwise(F.raise_error(problem))
+    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def plan_bands(
@@ -121,7 +122,7 @@ def _index_blocks(batches: tasks.Batches) -> tasks.Batches:
             ids, codes = members.values.flatten()
             codes = tasks.as_matrix(codes, max(tasks.list_sizes(codes).max(), 1))
             lowest = codes.min(axis=0)
-            slices = bit_slices.to_slices((codes - lowest).T).tobytes()
+            slices = bit_slices.to_slices((codes - lowest).view(np.uint64).T).tobytes()
             row = {"block": block, "ids": ids.to_numpy(), "lowest": lowest, "slices": slices}
             yield pa.RecordBatch.from_pylist([row])
 
@@ -138,7 +139,7 @@ def _search(k: int, batches: tasks.Batches) -> tasks.Batches:
 
 
 def _keep_best(finds: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
-    ranked = pa.concat_batches(finds).sort_by(_BEST_FIRST)
+    ranked = pa.concat_batches(finds).sort_by([("query_id", "ascending"), *_BEST_FIRST])
     query_ids = ranked["query_id"].to_numpy()
     return ranked.filter(np.arange(len(ranked)) - np.searchsorted(query_ids, query_ids) < k)
 
@@ -161,7 +162,9 @@ def _top_of_block(
     weights = tasks.as_matrix(queries.field("codes"), len(lowest))
     sums = bit_slices.weighted_sums(slices, weights)
     asker, row = bit_slices.top_rows(sums, bit_slices.to_bitmap(ids != query_ids[:, None]), k)
-    # Each sum is off by what offsets and complements left out. Wrapping at 64 bits cancels here.
-    left_out = (weights * (lowest + (weights < 0) * (2 ** len(slices) - 1))).sum(axis=1)
-    scores = bit_slices.values_at(sums, asker, row) + left_out[asker]
-    return pa.record_batch({"query_id": query_ids[asker], "vec_id": ids[row], "score": scores})
+    # Each sum is off by what offsets and complements left out. Python's integers cannot overflow.
+    shifts = lowest.astype(object) + (weights < 0).astype(object) * (2 ** len(slices) - 1)
+    exact = bit_slices.values_at(sums, asker, row) + (weights * shifts).sum(axis=1)[asker]
+    held = np.clip(exact, -(2**63), 2**63 - 1)
+    scores = {"score": held.astype(np.int64), "beyond": np.sign(exact - held).astype(np.int64)}
+    return pa.record_batch({"query_id": query_ids[asker], "vec_id": ids[row], **scores})

@@ -10,6 +10,7 @@ from tests.comparison import assert_matches_sql, assert_rows, physical_plan
 from tests.frames import frame
 from tests.llm.corpus import smallest_reachable, stored_rows, with_clashes
 
+COLUMNS = "vec_id", "embedding", "label"
 UNUSABLE = [None, [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
 
 
@@ -17,6 +18,11 @@ def embeddings(spark, rows):
     return with_clashes(frame(spark, "vec_id long, embedding array<double>, label int", rows))
 
 
+def data_folder(spark, folder, rows):
+    embeddings(spark, rows).write.parquet(f"{folder}/embeddings.parquet")
+    return str(folder)
+
+
 def plain_duplicates(rows):
     ids, vectors, labels = map(np.array, zip(*rows))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -64,9 +70,13 @@ def test_empty_tables(spark):
     assert top_k.search(top_k.build_index(vectors), vectors, 5).isEmpty()
 
 
-def test_the_duplicates_query_equals_brute_force(spark, medium_data):
-    rows = stored_rows(medium_data, "embeddings", "vec_id", "embedding", "label")
-    assert_rows(queries.embedding_duplicates(spark, medium_data), plain_duplicates(rows))
+def test_the_duplicates_query_finds_planted_near_copies(spark, medium_data, tmp_path):
+    rows, chance = stored_rows(medium_data, "embeddings", *COLUMNS), np.random.default_rng(0)
+    for n, (_, vector, label) in enumerate(rows[:40] * 3, start=10_000):
+        rows.append((n, chance.normal(vector, 0.015).tolist(), label))
+    expected = plain_duplicates(rows)
+    assert sum(n_links for _, n_links, _, _ in expected) == 40 * 4 * 3
+    assert_rows(queries.embedding_duplicates(spark, data_folder(spark, tmp_path, rows)), expected)
 
 
 @settings(deadline=None)
@@ -95,12 +105,27 @@ def plain_search(rows, k):
 def test_search_across_blocks_with_ties_and_odd_vectors(spark, k):
     odd = [[], [0.0], [-0.001], [1e7, -1e6], [-1e7, 3e6], [2.5] * 40]
     rows = clusters((60, 0), (90, 1)) + [(-n, vector, None) for n, vector in enumerate(odd, 1)]
-    left_out = [(900 + n, vector, 1) for n, vector in enumerate([*UNUSABLE, [1e30]])]
+    left_out = [(900 + n, vector, 1) for n, vector in enumerate(UNUSABLE)]
     vectors = top_k.quantise(embeddings(spark, [*rows, *rows[:9], *left_out, (None, [1.0], 1)]))
     found = top_k.search(top_k.build_index(vectors, block_rows=40), vectors, k, block_rows=70)
     assert_rows(found, plain_search(rows, k))
 
 
+def test_the_search_query_ranks_vectors_of_any_size(spark, tmp_path):
+    huge = [[2e7, 0.0], [-(2.0**55), 0.0], [0.0, 2.0**55 - 4], [0.0, -(2.0**55)]]
+    rows = [(n, vector, None) for n, vector in enumerate([[1.0, 0.0], *huge, [0.5], [0.25], [0.1]])]
+    expected = [row for row in plain_search(rows, 5) if row[0] == 0]
+    assert expected[0] == (0, 1, 1, 256 * 256 * 2 * 10**7)
+    assert_rows(queries.nearest_vectors(spark, data_folder(spark, tmp_path, rows)), expected)
+
+
+@pytest.mark.parametrize("other", [[1e15], [-1e15], [1e30]])
+def test_a_code_or_returned_score_beyond_64_bits_is_an_error(spark, tmp_path, other):
+    data_dir = data_folder(spark, tmp_path, [(0, [1.0], None), (1, other, None)])
+    with pytest.raises(Exception, match="outgrows 64 bits"):
+        queries.nearest_vectors(spark, data_dir).collect()
+
+
 def test_a_task_merges_the_finds_of_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BAND_CODES", 1000)
     rows = clusters((60, 0), (90, 1))
