@@ -59,6 +59,7 @@ class ToxicityModel:
 
         Every row, repeated or not, is scored on its whole ``text`` where it lies. Null and empty
         texts get the lowest score. Columns are kept unless they have the name of an added one.
+        An empty table stays empty.
         """
         docs, text = tasks.use_all_cores(docs), tasks.text_or_empty("text")
         scored = tasks.with_computed(docs, "score", self._score, text, "double")
@@ -77,13 +78,13 @@ def fit(
     prior: float | None = None,
     max_confirmed: int = 5000,
     max_unlabelled: int = 30_000,
-    max_terms: int = 4096,
 ) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     A label of 1 confirms a document. Labels of 0 serve only to measure ``prior``, the toxic share
     of all labelled texts; without any it is ``DEFAULT_PRIOR``. The model is fitted on at most
-    ``max_confirmed`` confirmed texts and ``max_unlabelled`` ones drawn from the whole corpus.
+    ``max_confirmed`` confirmed texts and ``max_unlabelled`` ones drawn from the whole corpus. Every
+    term that passes the test of evidence in those is an input.
 
     Copies of a text count once, with the label that most of them have, and a tie confirms. Null
     labels, null ids and labels of unknown documents are ignored. With no confirmed text, all scores
@@ -98,7 +99,7 @@ def fit(
     prior = prior or (toxic / labelled if toxic < labelled else DEFAULT_PRIOR)
 
     examples = _sample(docs, texts, max_confirmed, max_unlabelled)
-    terms = _telling_terms(examples, max_terms)
+    terms = _telling_terms(examples)
     rows = tasks.with_computed(examples, "inputs", partial(_inputs, terms), F.col("text"), _INPUTS)
     table = rows.drop("text").toArrow().sort_by("text_hash")
     flags = (table[name].to_numpy() for name in ("toxic", "is_drawn"))
@@ -129,15 +130,15 @@ def _sample(docs: DataFrame, texts: DataFrame, max_confirmed: int, max_drawn: in
     return stage(sample.dropDuplicates(["text_hash"]))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
-    """The terms that lean most clearly towards the confirmed texts."""
+def _telling_terms(examples: DataFrame) -> tuple[str, ...]:
+    """All terms that lean clearly towards the confirmed texts, whose sample bounds their number."""
     (toxic_share,) = examples.agg(F.avg(F.col("toxic").cast("int"))).first()
     counts = tasks.map_batches(examples, _count_texts, "term string, toxic long, texts long")
     seen, expected = F.sum("toxic"), F.sum("texts") * toxic_share
     leans = (seen >= 2) & (seen > F.least(2 * expected, (expected + F.sum("texts")) / 2))
     evidence = F.when(leans, seen * F.log(seen / expected) - seen + expected).alias("evidence")
     telling = counts.groupBy("term").agg(evidence).where(F.col("evidence") >= MIN_EVIDENCE)
-    return tuple(row.term for row in telling.orderBy(F.desc("evidence"), "term").take(max_terms))
+    return tuple(row.term for row in telling.orderBy(F.desc("evidence"), "term").collect())
 
 
 def _count_texts(batches: tasks.Batches) -> tasks.Batches:

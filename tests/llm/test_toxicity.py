@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,32 @@ def test_a_bounded_sample_suffices_and_a_crowd_of_copies_counts_once(spark, corp
     assert len(rejected(model, corpus) ^ set(range(0, 1000, 5))) <= 10
 
 
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    slurs = [[f"{chr(97 + n)}{word:03}" for word in range(200)] for n in range(25)]
+    texts = [" ".join(words) + "!" * n for words in slurs for n in range(4)]
+    texts += [prose(n, 200) for n in range(900)]
+    known = labels(spark, [(n, 1) for n in range(100)])
+    model = toxicity.fit(documents(spark, enumerate(texts)), known, prior=0.1)
+    assert set(model.terms) == set(sum(slurs, []))
+
+
+def test_the_fit_has_the_least_risk_that_a_search_over_all_models_finds(spark):
+    insults = np.array([2] * 20 + [1] * 10 + [0] * 10 + [2] * 30 + [1] * 60 + [0] * 370)
+    texts = [" ".join(["ugh"] * k + ["x"] * (2 - k) + [str(n)]) for n, k in enumerate(insults)]
+    known = labels(spark, [(n, 1) for n in range(40)])
+    model = toxicity.fit(documents(spark, enumerate(texts)), known, prior=0.15)
+
+    def risk(weight, bias):
+        odds = weight * insults / np.sqrt(1 + 3 / toxicity.DAMPING_WORDS) + bias
+        as_toxic, as_clean = np.logaddexp(0, -odds), np.logaddexp(0, odds)
+        penalty = (toxicity.L1_PENALTY * weight + toxicity.L2_PENALTY * weight**2 / 2) / 40
+        of_clean = max(as_clean.mean() - 0.15 * as_clean[:40].mean(), 0)
+        return 0.15 * (as_toxic[:40].mean() + penalty) + of_clean
+
+    least = min(risk(w, b) for w in np.arange(0, 5, 0.05) for b in np.arange(-5, 0, 0.05))
+    assert model.terms == ("ugh",) and risk(*model.weights, model.bias) <= least + 1e-6
+
+
 def test_a_sample_does_not_depend_on_the_layout(spark):
     first, second = (bounded_sample(spark.range(0, 5000, 1, n), "id", 100) for n in (1, 7))
     assert first.count() == 100
@@ -67,6 +94,7 @@ def test_odd_rows_are_scored_on_their_whole_text(spark):
 def test_without_evidence_nothing_is_rejected(spark):
     docs = documents(spark, odd_rows())
     assert toxicity.fit(documents(spark, []), labels(spark, [(1, 1)])) == toxicity.ToxicityModel()
+    assert toxicity.ToxicityModel().score(documents(spark, [])).isEmpty()
     for known in ([], [(0, 1), (3, 0)]):
         assert not rejected(toxicity.fit(docs, labels(spark, known)), docs)
 
