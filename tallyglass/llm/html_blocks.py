@@ -6,10 +6,11 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from enum import Enum, auto
 from functools import lru_cache
+from typing import NamedTuple
 
 
 class Cue(Enum):
-    """What an element's tag, class, id or role says about its content."""
+    """What an element's tag or role, or for some its class or id, says about its content."""
 
     CONTENT = auto()
     BOILERPLATE = auto()
@@ -55,6 +56,16 @@ BOILERPLATE_WORDS = ADVERT_WORDS | frozenset(
     side sidebar signup social subscribe tags toolbar topbar trending widget""".split()
 )
 
+# Those of them that can just as well be what a section is about.
+TOPIC_WORDS = frozenset(
+    """alert consent copyright discussion foot legal rail responses search sharing side
+    social""".split()
+)
+
+# A name that is just a boilerplate word raises a suspicion of 1. That shrinks by these factors if
+# the word can be a topic, if the name has other words, and if the element is also called content.
+AS_TOPIC, IN_COMPOUND, IF_ALSO_CONTENT = 0.3, 0.8, 0.5
+
 # Classes with these prefixes describe a layout or a topic, not the element.
 MODIFIER_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
@@ -68,6 +79,7 @@ _TOKEN = re.compile(
         |([^<]+|<)""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+_LINK_TAG = re.compile(r"<(/?)a[\s>]", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAY_HOLD_CUE = re.compile(r"class|id|role|style|itemprop|hidden", re.IGNORECASE)
@@ -75,6 +87,13 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class Naming(NamedTuple):
+    """How strongly class and id suggest boilerplate, and the words of the id if it alone does."""
+
+    suspicion: float = 0.0
+    id_words: frozenset[str] = frozenset()
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """A block-level element, which holds the blocks numbered from ``first`` up to ``end``."""
@@ -85,6 +104,7 @@ class Element:
     parent: "Element | None"
     first: int
     end: int = 0
+    naming: Naming = Naming()
 
 
 @dataclass(slots=True)
@@ -107,7 +127,8 @@ class Page:
 def parse_page(markup: str) -> Page:
     """Read a page. Character references are decoded, and white space in a block becomes one space.
 
-    One line break is white space, and two in a row end the block.
+    One line break is white space, and two in a row end the block. A link that is not closed before
+    the next one opens ends with its block.
     """
     reader = _Reader()
     for token in _TOKEN.finditer(markup.removeprefix("\N{BYTE ORDER MARK}")):
@@ -116,11 +137,18 @@ def parse_page(markup: str) -> Page:
             reader.add_text(text)
         elif closing:
             reader.close(tag.lower())
+        elif tag in ("a", "A") and not _is_closed(token):
+            reader.open_loose_link(attributes)
         elif tag:
             reader.open(tag.lower(), attributes)
     return reader.finish()
 
 
+def _is_closed(link: re.Match) -> bool:
+    following = _LINK_TAG.search(link.string, link.end())
+    return bool(following and following[1])
+
+
 class _Reader:
     """Keeps a stack of (open tag, block-level element around it, is invisible, is a link)."""
 
@@ -129,6 +157,7 @@ class _Reader:
         self._stack = [("", self._page.elements[0], False, False)]
         self._open = defaultdict(int)
         self._parts, self._linked, self._after_break = [], 0, False
+        self._in_loose_link = False
 
     def add_text(self, text: str) -> None:
         _, _, is_invisible, is_link = self._stack[-1]
@@ -137,7 +166,7 @@ class _Reader:
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
         self._parts.append(text)
-        self._linked += len(text.strip()) if is_link else 0
+        self._linked += len(text.strip()) if is_link or self._in_loose_link else 0
         self._after_break = self._after_break and text.isspace()
 
     def open(self, tag: str, attributes: str) -> None:
@@ -152,15 +181,21 @@ class _Reader:
         if tag in UNSTACKED_TAGS or (attributes.endswith("/") and tag != "a" and not is_block):
             return
         _, element, is_invisible, is_link = self._stack[-1]
-        classes, cue = _describe(tag, attributes if _MAY_HOLD_CUE.search(attributes) else "")
+        telling = attributes if _MAY_HOLD_CUE.search(attributes) else ""
+        classes, cue, naming = _describe(tag, telling)
         if is_block:
-            element = Element(tag, classes, cue, element, len(self._page.blocks))
+            element = Element(tag, classes, cue, element, len(self._page.blocks), naming=naming)
             self._page.elements.append(element)
-        elif cue is Cue.BOILERPLATE or (tag == "a" and "href" in attributes.lower()):
+        elif cue is Cue.BOILERPLATE or naming.suspicion:
             is_link = True
+        elif tag == "a":
+            is_link = "href" in attributes.lower()
         self._stack.append((tag, element, is_invisible or cue is Cue.INVISIBLE, is_link))
         self._open[tag] += 1
 
+    def open_loose_link(self, attributes: str) -> None:
+        self._in_loose_link = "href" in attributes.lower()
+
     def close(self, tag: str) -> None:
         if self._open[tag]:
             while self._pop() != tag:
@@ -191,6 +226,7 @@ class _Reader:
         self._after_break = True
 
     def _end_block(self) -> None:
+        self._in_loose_link = False
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
@@ -198,24 +234,44 @@ class _Reader:
         self._parts, self._linked, self._after_break = [], 0, False
 
 
+def name_words(name: str) -> frozenset[str]:
+    """The lower-cased words of a name such as 'side-effects' or 'cookieNotice'."""
+    return frozenset(word.lower() for word in _NAME_WORD.findall(name))
+
+
 @lru_cache(maxsize=1024)
-def _describe(tag: str, attributes: str) -> tuple[str, Cue | None]:
+def _describe(tag: str, attributes: str) -> tuple[str, Cue | None, Naming]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    return values.get("class", ""), _cue(tag, values)
 
+    def names(*attributes: str) -> list[frozenset[str]]:
+        listed = " ".join(values.get(attribute, "") for attribute in attributes).split()
+        return [name_words(name) for name in listed if not name.startswith(MODIFIER_PREFIXES)]
+
+    # The id of a heading usually repeats its words, which say nothing about its role.
+    classes, ids = names("class", "itemprop"), [] if tag in HEADINGS else names("id")
+    cue = _cue(tag, values, frozenset().union(*classes, *ids, *names("role")))
+    by_class, by_id = (max(map(_suspicion, each), default=0.0) for each in (classes, ids))
+    is_content = tag in ("article", "main") or any(w and w <= CONTENT_WORDS for w in classes + ids)
+    suspicion = max(by_class, by_id) * (IF_ALSO_CONTENT if is_content else 1)
+    id_words = frozenset().union(*ids) if by_id and not by_class else frozenset()
+    return values.get("class", ""), cue, Naming(suspicion, id_words)
+
+
+def _suspicion(words: frozenset[str]) -> float:
+    if not (telling := words & BOILERPLATE_WORDS):
+        return 0.0
+    is_compound = bool(words - telling - CONTENT_WORDS)
+    return (AS_TOPIC if telling <= TOPIC_WORDS else 1.0) * (IN_COMPOUND if is_compound else 1.0)
 
-def _cue(tag: str, values: dict[str, str]) -> Cue | None:
+
+def _cue(tag: str, values: dict[str, str], words: frozenset[str]) -> Cue | None:
     if tag in INVISIBLE_TAGS or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         return Cue.INVISIBLE
-    # The id of a heading usually repeats its words, which say nothing about its role.
-    naming = ["class", "role", "itemprop"] + ["id"] * (tag not in HEADINGS)
-    names = " ".join(values.get(name, "") for name in naming).split()
-    own = " ".join(name for name in names if not name.startswith(MODIFIER_PREFIXES))
-    words = {word.lower() for word in _NAME_WORD.findall(own)}
     if tag not in BLOCK_TAGS and words & ADVERT_WORDS:
         return Cue.INVISIBLE
-    if tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS:
+    if tag in BOILERPLATE_TAGS or name_words(values.get("role", "")) & BOILERPLATE_WORDS:
         return Cue.BOILERPLATE
     if tag == "header" or ("header" in words and tag not in HEADINGS):
         return None if words & (CONTENT_WORDS - {"main"}) else Cue.HEADER
-    return Cue.CONTENT if tag in ("article", "main") or words & CONTENT_WORDS else None
+    is_named_content = words & CONTENT_WORDS and not words & BOILERPLATE_WORDS
+    return Cue.CONTENT if tag in ("article", "main") or is_named_content else None

@@ -23,9 +23,6 @@ from tallyglass.llm.html_layout import STARTING_WEIGHTS, Layout
 from tallyglass.llm.min_cut import source_side
 from tallyglass.llm.sampling import bounded_sample
 
-# The log-odds of a block that the markup itself calls a menu, advert, comment or the like.
-MARKED_BOILERPLATE = -10.0
-
 # Training pays this much, per block, for each squared unit that a weight moves from its start.
 PULL_TO_START = 0.05
 NEWTON_STEPS = 12
@@ -59,7 +56,7 @@ class Extractor:
 
         It is empty for a null page or one without content. A block whose two labels cost the same
         is left out. Rows are read one by one, repeated or not, and keep all columns but an earlier
-        ``text``.
+        ``text``. An empty table stays empty.
         """
         pages, markup = tasks.use_all_cores(pages), tasks.text_or_empty("html")
         return tasks.with_computed(pages, "text", self._main_texts, markup, "string")
@@ -69,8 +66,7 @@ class Extractor:
         layout = Layout(parse_page(markup))
         if not layout.blocks:
             return ""
-        classified = np.array(layout.features(), float) @ self.weights
-        log_odds = np.where(layout.is_boilerplate, MARKED_BOILERPLATE, classified)
+        log_odds = np.array(layout.features(), float) @ self.weights
         pulls = np.rint(log_odds * _RESOLUTION).astype(int).tolist()
         edges = ((a, b, round(cost * _RESOLUTION)) for a, b, cost in layout.ties())
         labelled = zip(layout.blocks, source_side(pulls, edges))

@@ -1,10 +1,10 @@
 """What a page's structure says about each of its blocks."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from itertools import accumulate
 
-from tallyglass.llm.html_blocks import HEADINGS, Block, Cue, Element, Page
+from tallyglass.llm.html_blocks import HEADINGS, Block, Cue, Element, Page, name_words
 
 # The inputs of the block classifier, with their weights before any training.
 STARTING_WEIGHTS = {
@@ -16,6 +16,18 @@ STARTING_WEIGHTS = {
     "is the headline": 14.0,
     "is in the core": 5.5,
     "precedes the headline": -4.0,
+    "link share of a paragraph in the core": 6.0,
+    "is in furniture": -14.0,
+    "is in a nested article": -8.0,
+    "is in a record": -5.0,
+    "its record has a heading or is a list item": 5.0,
+    "the article goes on after its record": 5.0,
+    "has a suspicious name": -2.5,
+    "suspicion": -11.0,
+    "the name is on a section of the core": 3.0,
+    "prose of that section": 2.5,
+    "the name is only an id": 1.5,
+    "a heading repeats that id": 4.5,
 }
 
 # What it costs, in log-odds, to label two blocks differently.
@@ -33,48 +45,53 @@ LABEL_LENGTH, FULL_LENGTH = 60, 400
 HEADLINE_REACH = 4
 
 # Each sign that a container holds the article multiplies the weight of its prose by this.
-SIGN_FACTOR = 4
+# A suspicion of 1 cancels so many signs, and a grave one keeps a container from being the seed.
+SIGN_FACTOR, SIGNS_PER_SUSPICION, GRAVE_SUSPICION = 4, 6, 0.5
 
 
 class Layout:
-    """A page's boilerplate regions, its headline, and its *core*: the element around the article.
+    """A page's headline, its *core*, which is the element around the article, and what else it has.
 
     A block's *container* is the nearest element around it that holds other blocks too and is more
     than a list, table or quotation. The core grows from the container that looks most like the
-    article, and leaves out runs of *records* within it, such as unmarked comments or teasers.
+    article. *Furniture* is what a tag or role declares to be a menu, footer or the like. *Records*
+    are like containers in a row, be they comments or the steps of a recipe. None of these, and no
+    suspicious class or id, rules a block out: they are evidence for the classifier to weigh.
     """
 
     def __init__(self, page: Page):
         self.blocks = page.blocks
         self._prose_before = [0, *accumulate(len(b.text) - b.linked for b in page.blocks)]
-        self._boilerplate, self._content = set(), set()
+        self._furniture, self._content, self._suspects = set(), set(), set()
         self._article, self._container = {None: None}, {}
         self._article_count = sum(element.tag == "article" for element in page.elements)
         self._read_markup(page)
-        self.is_boilerplate = [block.element in self._boilerplate for block in page.blocks]
 
-        self._top_headings = self._find_top_headings()
-        records = self._find_records(page)
-        seed, self._headline = self._find_seed(page, records)
+        seed, records = self._locate_article(page)
+        if self._suspicion[seed]:
+            # A name around the article itself, such as 'comments-open', sets no part of it apart.
+            self._suspects -= _holders([seed])
+            seed, records = self._locate_article(page)
         self._core = self._article[seed] or self._widened(seed)
-        self._in_core = self._find_core_blocks(page, seed, records)
+        # An advert often splits an article into parts that look alike.
+        twins = {each for each in page.elements if _are_twins(each, self._core)} - records
+        self._in_core = _nearest(page, {self._core} | twins)
+
+        around_seed = _holders([seed])
+        self._record = self._with_wrappers(page, records, around_seed)
+        nested = set(filter(self._is_nested, page.elements))
+        self._nested = self._with_wrappers(page, nested, around_seed)
+        self._is_plain = [self._is_plain_core(block.element) for block in page.blocks]
         self._is_running = self._find_running_text(seed)
+        self._last_prose, self._prose_of = -1, Counter()
+        for number, block in enumerate(page.blocks):
+            if not (_is_label(block) or _is_link(block) or self._record[block.element]):
+                self._prose_of[self._suspect[block.element]] += len(block.text)
+                self._last_prose = number if self._is_plain[number] else self._last_prose
 
     def features(self) -> list[tuple[float, ...]]:
         """The classifier's inputs for each block, in the order of ``STARTING_WEIGHTS``."""
-        return [
-            (
-                1.0,
-                min(len(block.text) / FULL_LENGTH, 1.0),
-                (block.linked / len(block.text)) ** 2,
-                block.text.endswith(SENTENCE_ENDS),
-                self._is_running[number],
-                number == self._headline,
-                self._in_core[number],
-                number < self._headline,
-            )
-            for number, block in enumerate(self.blocks)
-        ]
+        return [self._features(number, block) for number, block in enumerate(self.blocks)]
 
     def marked_labels(self) -> Iterator[tuple[int, bool]]:
         """On a page whose core is an ``article``, the blocks that are plainly content or not."""
@@ -83,24 +100,65 @@ class Layout:
         for number, block in enumerate(self.blocks):
             if not self._core.first <= number < self._core.end:
                 yield number, number == self._headline
-            elif self._in_core[number] and self._is_running[number] and not _is_link(block):
+            elif self._is_plain[number] and self._is_running[number] and not _is_link(block):
                 yield number, True
 
     def ties(self) -> Iterator[tuple[int, int, float]]:
         """Edges from each block to the one before it, and to its last sibling of the same kind."""
         last_sibling = {}
+        regions = [(b.element in self._furniture, self._suspect[b.element]) for b in self.blocks]
         for number, block in enumerate(self.blocks):
             container = self._container[block.element]
-            kind = container, self.is_boilerplate[number], self._is_running[number]
+            kind = container, regions[number], self._is_running[number]
             sibling, last_sibling[kind] = last_sibling.get(kind), number
             if sibling is not None:
                 yield sibling, number, SIBLING_TIE
             if number and sibling != number - 1:
                 other = self._container[self.blocks[number - 1].element]
                 is_near = not {container, container.parent}.isdisjoint({other, other.parent})
-                is_alike = self.is_boilerplate[number] == self.is_boilerplate[number - 1]
+                is_alike = regions[number] == regions[number - 1]
                 yield number - 1, number, COUSIN_TIE if is_near and is_alike else NEIGHBOUR_TIE
 
+    def _features(self, number: int, block: Block) -> tuple[float, ...]:
+        element, link_share = block.element, (block.linked / len(block.text)) ** 2
+        in_core, is_furniture = bool(self._in_core[element]), element in self._furniture
+        may_belong = in_core and not is_furniture and not self._nested[element]
+        in_record, *excuses = self._record_features(self._record[element], may_belong)
+        return (
+            1.0,
+            min(len(block.text) / FULL_LENGTH, 1.0),
+            link_share,
+            block.text.endswith(SENTENCE_ENDS),
+            self._is_running[number],
+            number == self._headline,
+            in_core,
+            number < self._headline,
+            link_share * (in_core and element.tag != "li" and not _is_label(block)),
+            is_furniture,
+            bool(self._nested[element]),
+            in_record,
+            *excuses,
+            *self._name_features(self._suspect[element], any(excuses) if in_record else may_belong),
+        )
+
+    def _record_features(self, record: Element | None, may_belong: bool) -> tuple[float, ...]:
+        if not record or not may_belong:
+            return bool(record), 0, 0
+        opening = self.blocks[record.first]
+        is_item = (opening.element.tag in HEADINGS or record.tag == "li") and not _is_link(opening)
+        return 1, is_item, not is_item and record.end <= self._last_prose
+
+    def _name_features(self, suspect: Element | None, may_belong: bool) -> tuple[float, ...]:
+        if not suspect or not may_belong:
+            return bool(suspect), self._suspicion[suspect], 0, 0, 0, 0
+        opening, id_words = self.blocks[suspect.first], suspect.naming.id_words
+        is_headed = opening.element.tag in HEADINGS
+        is_section = is_headed or suspect.tag == "section"
+        prose = is_section * min(self._prose_of[suspect] / FULL_LENGTH, 1.0)
+        may_be_topic = bool(id_words) and suspect.naming.suspicion < 1
+        is_anchor = is_headed and may_be_topic and id_words <= name_words(opening.text)
+        return 1, self._suspicion[suspect], is_section, prose, bool(id_words), is_anchor
+
     def _read_markup(self, page: Page) -> None:
         """Hand cues down the tree. Parents come before their children."""
         holds = {
@@ -112,8 +170,10 @@ class Layout:
             self._article[element] = element if element.tag == "article" else self._article[parent]
             is_site_header = cue is Cue.HEADER and parent not in self._content
             is_marked = is_site_header or cue is Cue.BOILERPLATE
-            if parent in self._boilerplate or (is_marked and not self._wraps(element, holds)):
-                self._boilerplate.add(element)
+            if parent in self._furniture or (is_marked and not self._wraps(element, holds)):
+                self._furniture.add(element)
+            if element.naming.suspicion and not self._wraps(element, holds):
+                self._suspects.add(element)
             if cue is Cue.CONTENT or parent in self._content:
                 self._content.add(element)
             is_part = element.end - element.first <= 1 or element.tag in GROUPING_TAGS
@@ -134,11 +194,32 @@ class Layout:
             return True
         return element.tag in ("div", "form", "section") and share > 0.5 and element in holds["h1"]
 
+    def _locate_article(self, page: Page) -> tuple[Element, set[Element]]:
+        """Hand suspicion down the tree and set the headline. Gives the seed and the records."""
+        self._suspect, self._suspicion = _nearest(page, self._suspects), {None: 0.0}
+        for element in page.elements:
+            own = element.naming.suspicion if element in self._suspects else 0.0
+            self._suspicion[element] = min(self._suspicion[element.parent] + own, 1.0)
+        self._top_headings = self._find_top_headings()
+        records = self._find_records(page)
+        seed, self._headline = self._find_seed(page, records)
+        return seed, records
+
+    def _is_unlikely(self, element: Element) -> bool:
+        return element in self._furniture or self._suspicion[element] >= GRAVE_SUSPICION
+
+    def _is_nested(self, element: Element) -> bool:
+        return element.tag == "article" and bool(self._article[element.parent])
+
+    def _is_plain_core(self, element: Element) -> bool:
+        doubts = self._suspect[element], self._record[element], self._nested[element]
+        return bool(self._in_core[element]) and element not in self._furniture and not any(doubts)
+
     def _find_top_headings(self) -> set[int]:
-        """The numbers of the headings of the highest level outside boilerplate."""
+        """The numbers of the headings of the highest level among those that may be the headline."""
         levels = defaultdict(set)
         for number, block in enumerate(self.blocks):
-            if block.element.tag in SECTION_HEADINGS and not self.is_boilerplate[number]:
+            if block.element.tag in SECTION_HEADINGS and not self._is_unlikely(block.element):
                 levels[block.element.tag].add(number)
         return levels[min(levels, default=None)]
 
@@ -159,9 +240,10 @@ class Layout:
         prose, opening, headed, is_headed = Counter(), {}, set(), False
         for number, block in enumerate(self.blocks):
             is_headed = is_headed or number in self._top_headings
-            if self.is_boilerplate[number] or block.element.tag in HEADINGS or _is_link(block):
+            element, container = block.element, self._container[block.element]
+            is_apart = self._suspect[element] is not self._suspect[container]
+            if is_apart or self._is_unlikely(element) or element.tag in HEADINGS or _is_link(block):
                 continue
-            container = self._container[block.element]
             prose[container] += len(block.text) - block.linked
             opening.setdefault(container, number)
             if is_headed:
@@ -171,7 +253,9 @@ class Layout:
         def weight(container: Element) -> float:
             signs = (container in headed) + (container in self._content)
             signs += bool(self._article[container]) + (container.first in self._top_headings)
-            return prose[container] * SIGN_FACTOR ** (signs - (container in records))
+            signs -= (container in records) + 2 * self._is_nested(container)
+            signs -= SIGNS_PER_SUSPICION * self._suspicion[container]
+            return prose[container] * SIGN_FACTOR**signs
 
         if not prose:
             return page.elements[0], min(self._top_headings, default=-1)
@@ -202,22 +286,26 @@ class Layout:
         heads_parent = self._container[self.blocks[self._headline].element] is parent
         return parent if is_section or (heads_parent and parent.parent) else seed
 
-    def _find_core_blocks(self, page: Page, seed: Element, records: set[Element]) -> list[bool]:
-        """The core takes in its twins, since an advert often splits an article into equal parts."""
-        apart = (records | {record.parent for record in records}) - _holders([seed])
-        twins = {each for each in page.elements if _are_twins(each, self._core)}
-        inside = {self._core} | (twins - apart - self._boilerplate)
-        for element in page.elements:
-            if element.parent in inside and not (element in apart or element in self._boilerplate):
-                inside.add(element)
-        return [block.element in inside for block in self.blocks]
+    def _with_wrappers(
+        self, page: Page, parts: set[Element], spared: set[Element]
+    ) -> dict[Element | None, Element | None]:
+        """The part that each element lies in. A wrapper of parts goes with the first of them."""
+        owners = {}
+        for part in filter((parts - spared).__contains__, page.elements):
+            owners[part], wrapper = part, part.parent
+            while wrapper not in spared and wrapper not in owners:
+                caption = self._prose_before[part.first] - self._prose_before[wrapper.first]
+                if caption > LABEL_LENGTH:
+                    break
+                owners[wrapper], wrapper = part, wrapper.parent
+        return {element: owners.get(near) for element, near in _nearest(page, owners).items()}
 
     def _find_running_text(self, seed: Element) -> list[bool]:
         """Whether each block is more than a label, or has a text tag or the seed's usual one."""
         sizes = Counter()
         for number in range(seed.first, seed.end):
             block = self.blocks[number]
-            sizes[block.element.tag] += len(block.text) * self._in_core[number]
+            sizes[block.element.tag] += len(block.text) * self._is_plain[number]
         tags = TEXT_TAGS | {max(sizes, key=sizes.get, default="p")}
         return [b.element.tag in tags or b.element is seed or not _is_label(b) for b in self.blocks]
 
@@ -238,6 +326,14 @@ def _is_label(block: Block) -> bool:
     return len(block.text) < LABEL_LENGTH and not block.text.endswith(SENTENCE_ENDS)
 
 
+def _nearest(page: Page, marked: Collection[Element]) -> dict[Element | None, Element | None]:
+    """For each element, the nearest marked one among itself and those around it."""
+    nearest = {None: None}
+    for element in page.elements:
+        nearest[element] = element if element in marked else nearest[element.parent]
+    return nearest
+
+
 def _holders(elements: Iterable[Element]) -> set[Element]:
     """The elements and all that are around them."""
     found = set()

@@ -1,6 +1,7 @@
 """The pages here are made up for the tests, some of them broken on purpose."""
 
 import html
+import random
 import re
 from itertools import product
 
@@ -55,6 +56,18 @@ LAYOUTS = {
     "flat": f"<nav>{MENU}</nav><h1>Title</h1>{BODY}<footer>{C}</footer>",
     "only article in a wrapper": f"<div class=sidebar-left><article><h2>Title</h2>{BODY}",
     "remarks in the article": f"<article><h1>Title</h1>{BODY}<div>{REMARKS}</div></article>",
+    "misleading class": f"""<div><h3>About</h3><p>{OTHER}</p></div>
+        <article class="post comments-open"><h2>Title</h2>{BODY}</article>""",
+    "unclosed link": f"<a href=/>Home<article><h1>Title</h1>{BODY}</article>{MENU}",
+    "unclosed link before divs": f"<a href=/>Home<div><h1>Title</h1>{BODY}</div>",
+    "nested articles": f"""<article><h1>Title</h1>{BODY}<section><h2>Comments</h2>
+        <article><p>{OTHER * 9}</p></article></section></article>""",
+    "nested articles in a list": f"""<article><h1>Title</h1>{BODY}<section><h2>Two views</h2><ol>
+        {f"<li><article><h4>Kim</h4><p>{OTHER}</p></article>" * 2}</ol></section></article>""",
+    "named sections in the article": f"""<article><h1>Title</h1>{BODY}
+        <div class=newsletter><h3>Stay in touch</h3><p>{OTHER}</p></div>
+        <section id=comments><h2>Comments</h2><p>{OTHER}</p></section>
+        <section id=discussion><h2>Discussion</h2>{REMARKS}</section></article>""",
 }
 
 
@@ -69,6 +82,72 @@ def test_the_article_is_found_in_any_layout(extractor, layout):
     assert extractor.main_text(LAYOUTS[layout]).split("\n\n") == ARTICLE
 
 
+@pytest.mark.parametrize("tag", ["section", "div"])
+@pytest.mark.parametrize("name", ["side-effects", "legal-background", "discussion", "related-work"])
+def test_a_section_stays_whatever_it_is_about(extractor, tag, name):
+    heading = name.replace("-", " ").title()
+    section = f"<{tag} id={name}><h2>{heading}</h2><p>{C}</{tag}>"
+    page = f"<article><h1>Title</h1>{BODY}{section}</article>"
+    assert extractor.main_text(page).split("\n\n") == [*ARTICLE, heading, C]
+
+
+@pytest.mark.parametrize(
+    "steps",
+    [
+        "<div><h4>Step 1</h4><p>{}</p></div><div><h4>Step 2</h4><p>{}</p></div>",
+        "<ol><li><h4>Step 1</h4><p>{}</p><li><h4>Step 2</h4><p>{}</p></ol>",
+        "<ul><li><b>Step 1</b><p>{}</p><li><b>Step 2</b><p>{}</p></ul>",
+        "<p>Step 1</p><p><a href=/x>{}</a></p><p>Step 2</p><p><a href=/y>{}</a></p>",
+    ],
+)
+def test_steps_and_linked_paragraphs_of_the_article_stay(extractor, steps):
+    page = f"{MENU}<article><h1>Title</h1><p>{A}</p>{steps.format(B, C)}</article>"
+    assert extractor.main_text(page).split("\n\n") == ["Title", A, "Step 1", B, "Step 2", C]
+
+
+def composed_page(chance: random.Random) -> tuple[str, set[str]]:
+    """A page put together from parts at random, and the blocks of its article."""
+    wanted = set()
+
+    def fill(template: str, is_content: bool = False) -> str:
+        def text(mark: re.Match) -> str:
+            words = chance.randint(15, 90) if mark[0] == "@" else chance.randint(3, 5)
+            written = prose(chance.getrandbits(32), words) + "." * (mark[0] == "@")
+            wanted.update([written] * is_content)
+            return written
+
+        return re.sub("[@~]", text, template)
+
+    parts = ["<p>@</p>", "<h2>~</h2><p>@</p>", "<ul><li>~<li>~</ul>"]
+    parts += ["<blockquote><p>@</blockquote>"]
+    parts += ["<section id=social-history><h2>~</h2><p>@</section>", "<div><h3>~</h3><p>@</div>"]
+    parts += ["<figure><figcaption>~</figure>", "<dl><dt>~<dd>@<dt>~<dd>@</dl>"]
+    inserts = ["<div class=ad-unit><p>@</div>", "<aside><p>@</aside>", "<div class=share>~</div>"]
+    inserts += [f"<div class=related-posts><h3>~</h3>{MENU}</div>", "<form><p>@</form>"]
+    outside = [*inserts, f"<nav>{MENU}</nav>", f"<div>{MENU}</div>"]
+    outside += ["<div class=cookie-bar>@</div>"]
+    after = [*outside, "<footer>@</footer>", "<div id=sidebar><h3>~</h3><p>@</div>", "<div>~</div>"]
+    after += ["<div><h3>~</h3>" + "<div><div>~</div><p>@</div>" * 4 + "</div>"]
+    body = [fill(part, True) for part in chance.choices(parts, k=chance.randint(1, 6))]
+    body += map(fill, chance.choices(inserts, k=chance.randint(0, 2)))
+    tag, names = chance.choice(["article", "div", "main"]), chance.choice(["", " class=post"])
+    page = [*map(fill, chance.choices(outside, k=2)), f"<{tag}{names}>"]
+    page += [fill("<h1>~</h1><p>@</p>", True), *chance.sample(body, len(body)), f"</{tag}>"]
+    return "".join([*page, *map(fill, chance.choices(after, k=3))]), wanted
+
+
+def block_accuracy(extractor: Extractor, seed: int) -> tuple[float, float]:
+    chance = random.Random(seed)
+    pages = (composed_page(chance) for _ in range(300))
+    results = [(set(extractor.main_text(page).split("\n\n")), wanted) for page, wanted in pages]
+    hits = sum(len(found & wanted) for found, wanted in results)
+    return tuple(hits / sum(map(len, side)) for side in zip(*results))
+
+
+def test_precision_and_recall_on_composed_pages(extractor):
+    assert min(block_accuracy(extractor, seed=1)) > 0.97
+
+
 def test_lists_quotations_and_tables_of_the_article_stay(extractor):
     page = f"""{MENU}<div><h1>Title</h1><p>{A} <a href=/s>Source</a></p><ul><li>One<li>Two</ul>
         <blockquote><p>{C}</p></blockquote><table><tr><td>1<td>2</table></div>"""
