@@ -13,16 +13,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.llm import tasks
 from tallyglass.llm.pieces import cut_ids, unpack_ids
 from tallyglass.llm.vocabularies import encode_documents, read_vocabulary
 from tallyglass.operators.running import RunningSum, with_running_sums
+from tallyglass.operators.skew import Lookup
+from tallyglass.session import shuffle_partitions
+from tallyglass.sources.tables import stage
 
 CAPACITY = 2048
 
+# A task puts about this many tokens into the order of their sequences.
+TOKENS_PER_TASK = 2**25
+
 _SLOTS = ["slot_length", "first_number", "pieces", "per_sequence", "first_sequence", "first_offset"]
 
 
@@ -48,37 +55,50 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Sequences are numbered from 0 and filled without gaps. Pieces of one length take their places
     in order of doc_id and piece, and repeated rows each get their own. A piece whose length is null
     or outside 1 to ``capacity`` gets nulls. Columns are kept unless they have an added one's name.
+    An empty table stays empty.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    length = F.when(F.col("length").between(1, capacity), F.col("length")).alias("length")
-    keyed = pieces.select(length, "doc_id", "piece", tasks.whole_row(pieces).alias("row"))
-    in_length = RunningSum("number", F.lit(1), group_keys=1)
+    keyed = pieces.select(*_length_and_row(pieces, capacity), "doc_id", "piece")
+    in_length = RunningSum("pieces", F.lit(1), group_keys=1)
     numbered = with_running_sums(keyed, ["length", "doc_id", "piece"], [in_length], wide_rows=True)
-
     histogram = dict(numbered.dropna(subset="length").groupBy("length").count().collect())
-    slots = np.array(list(_slots(histogram, capacity)), np.int64).reshape(-1, len(_SLOTS))
-    plan = pieces.sparkSession.createDataFrame(pa.table(list(slots.T.copy()), _SLOTS))
+    return _place(numbered, F.col(in_length.before), histogram, capacity)
 
-    nth = F.col(in_length.before) - F.col("first_number")
-    is_own_slot = (F.col("length") == F.col("slot_length")) & (nth >= 0) & (nth < F.col("pieces"))
-    return (
-        numbered.join(F.broadcast(plan), is_own_slot, "left")
-        .withColumn("nth", nth)
-        .selectExpr(
-            "row.*",
-            "first_sequence + nth div per_sequence AS sequence_id",
-            "first_offset + nth % per_sequence * length AS offset",
-        )
-    )
+
+def pack_in_order(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """:func:`pack_pieces` for pieces that carry their ids, sorted by sequence and offset.
+
+    The plan is the same, but pieces of one length take their places in the order in which they lie.
+    Each task numbers its own, and only the tasks' counts per length are added up. While those
+    counts are small enough to broadcast, the ids move once, straight to where their sequence is
+    written.
+    """
+    keyed = pieces.select(*_length_and_row(pieces, capacity))
+    schema = keyed.withColumns({"task": F.lit(0), "nth": F.lit(0).cast("long")}).schema
+    stored = stage(tasks.map_batches(keyed, partial(_number_in_task, capacity), schema))
+
+    keys, in_length = ["length", "task"], RunningSum("pieces", F.col("count"), group_keys=1)
+    counts = stored.dropna(subset="length").groupBy(keys).count()
+    starts = Lookup.of(with_running_sums(counts, keys, [in_length]).drop("count"), keys)
+    histogram = dict(starts.table.select("length", in_length.total).distinct().collect())
+    number = F.col(in_length.before) + F.col("nth")
+    placed = _place(starts.join_to(stored, "left"), number, histogram, capacity)
+
+    tokens = sum(length * count for length, count in histogram.items())
+    task_count = max(tokens // TOKENS_PER_TASK, shuffle_partitions(pieces.sparkSession))
+    task = F.expr(f"int(sequence_id div {tokens // capacity // task_count + 1})")
+    return placed.repartitionById(task_count, task).sortWithinPartitions("sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the doc_id and length of its pieces for masking."""
+    """One row per sequence: its ``ids``, and the doc_id and length of its pieces for masking.
+
+    A piece without a place would be lost, so it fails the job. An empty table stays empty.
+    """
+    unplaced = F.raise_error(F.format_string("A piece of document %s has no place", "doc_id"))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (
-        packed.dropna(subset="sequence_id")
-        .groupBy("sequence_id")
+        packed.groupBy(F.coalesce("sequence_id", unplaced).alias("sequence_id"))
         .agg(in_order.alias("pieces"))
         .select("sequence_id", ids, "pieces.doc_id", "pieces.length")
         .toDF("sequence_id", "ids", "doc_ids", "lengths")
@@ -103,29 +123,75 @@ def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Cou
 
 
 def fullest_combination(available: Mapping[int, int], capacity: int) -> Counter:
-    """Subset sum on a bitset, whose bit ``s`` says that some of the pieces so far add up to ``s``.
+    """The combination with the least slack, and of several the one with the longest pieces.
 
-    ``available`` counts pieces by length, longest first. The search ends as soon as the bin can be
-    filled, which saves the short pieces for the gaps that only they can close.
+    ``available`` counts pieces by length, longest first. Long pieces go first because they are the
+    hardest to place later. Mostly the longest fits a full bin, and a smaller search shows that.
     """
+    longest = next(iter(available))
+    room = capacity - longest
+    rest = _subset_sum({**available, longest: available[longest] - 1}, room)
+    if sum(rest.elements()) == room:
+        return rest + Counter([longest])
+    return _subset_sum(available, capacity)
+
+
+def _subset_sum(available: Mapping[int, int], capacity: int) -> Counter:
+    """On a bitset, whose bit ``s`` says that some of the pieces so far add up to ``s``."""
     reachable, within, steps = 1, (2 << capacity) - 1, []
-    for length, count in available.items():
-        for _ in range(count):
-            grown = (reachable | reachable << length) & within
-            if grown == reachable:
-                break
-            steps.append((length, reachable))
-            reachable = grown
-        if reachable >> capacity:
+    for length, count in reversed(available.items()):
+        if length > capacity:
             break
+        steps.append((length, count, reachable))
+        while count and (grown := (reachable | reachable << length) & within) != reachable:
+            reachable, count = grown, count - 1
     rest, combination = reachable.bit_length() - 1, Counter()
-    for length, reachable_before in reversed(steps):
-        if not (reachable_before >> rest) & 1:
-            combination[length] += 1
-            rest -= length
+    while rest:
+        length, count, by_shorter = steps.pop()
+        copies = min(count, rest // length)
+        while copies and not (by_shorter >> (rest - copies * length)) & 1:
+            copies -= 1
+        if copies:
+            combination[length], rest = copies, rest - copies * length
     return combination
 
 
+def _length_and_row(pieces: DataFrame, capacity: int) -> list[Column]:
+    length = F.when(F.col("length").between(1, capacity), F.col("length")).alias("length")
+    return [length, tasks.whole_row(pieces.drop("sequence_id", "offset")).alias("row")]
+
+
+def _number_in_task(capacity: int, batches: tasks.Batches) -> tasks.Batches:
+    """Add the ``task``, and how many pieces of the same length it had before as ``nth``."""
+    seen, task = np.zeros(capacity + 1, np.int64), np.int32(TaskContext.get().partitionId())
+    for batch in batches:
+        lengths = batch["length"].fill_null(0).to_numpy()
+        counts = np.bincount(lengths, minlength=len(seen))
+        places = np.argsort(np.argsort(lengths, kind="stable"))
+        nth = places - tasks.offsets(counts)[lengths] + seen[lengths]
+        seen += counts
+        yield batch.append_column("task", np.full(len(batch), task)).append_column("nth", nth)
+
+
+def _place(
+    numbered: DataFrame, number: Column, histogram: Mapping[int, int], capacity: int
+) -> DataFrame:
+    """Plan the bins, and give each piece the place of its ``number`` within its length."""
+    slots = np.array(list(_slots(histogram, capacity)), np.int64).reshape(-1, len(_SLOTS))
+    plan = numbered.sparkSession.createDataFrame(pa.table(list(slots.T.copy()), _SLOTS))
+    nth = number - F.col("first_number")
+    is_own_slot = (F.col("length") == F.col("slot_length")) & (nth >= 0) & (nth < F.col("pieces"))
+    return (
+        numbered.join(F.broadcast(plan), is_own_slot, "left")
+        .withColumn("nth", nth)
+        .selectExpr(
+            "row.*",
+            "first_sequence + nth div per_sequence AS sequence_id",
+            "first_offset + nth % per_sequence * length AS offset",
+        )
+    )
+
+
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """For each length in each combination: which of its pieces go there, and where they start."""
     placed, sequence = Counter(), 0

@@ -3,11 +3,14 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyglass.llm import packing, queries
 from tallyglass.llm.settings import TOKENIZER
+from tallyglass.operators import skew
 from tests.comparison import assert_rows, assert_same_rows
 from tests.frames import frame
 from tests.llm.corpus import documents, library_ids, odd_rows, stored_rows
@@ -52,11 +55,30 @@ def test_a_perfect_packing_that_taking_the_longest_first_misses(spark, either_si
     assert sequence_count(packed, capacity=10) == 500
 
 
-def test_pieces_that_fit_nowhere_get_no_place(spark):
+def test_long_pieces_go_first_and_so_keep_their_partners():
+    lengths = Counter(np.random.default_rng(0).integers(1, 2049, 30_000).tolist())
+    assert sum(bins for _, bins in packing.plan_bins(lengths, 2048)) <= 15_250
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
+def test_packing_in_order_sorts_the_same_plan(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [(n, 0, length) for n, length in enumerate([5, 4, 4, 3, 2, 2] * 50 + [10] * 150)] * 2
+    pieces = frame(spark, "doc_id long, piece int, length long", rows).repartition(5)
+    packed = packing.pack_in_order(pieces, capacity=10).collect()
+    assert_same_rows([row[:3] for row in packed], rows)
+    assert sequence_count(packed, capacity=10) == 500
+    assert packed == sorted(packed, key=lambda row: (row.sequence_id, row.offset))
+
+
+@pytest.mark.parametrize("pack", [packing.pack_pieces, packing.pack_in_order])
+def test_pieces_that_fit_nowhere_get_no_place(spark, pack):
     schema = "doc_id long, piece int, length long, row string, offset string"
     rows = [(1, 0, length, "kept", "replaced") for length in (None, 0, 11, 10)]
-    packed = packing.pack_pieces(frame(spark, schema, rows), capacity=10)
+    packed = pack(frame(spark, schema, rows), capacity=10)
     assert_rows(packed, [(*row[:4], None, None) for row in rows[:3]] + [(1, 0, 10, "kept", 0, 0)])
+    with pytest.raises(Exception, match="document 1 has no place"):
+        packing.assemble_sequences(packed.selectExpr("*", "x'00' AS ids")).collect()
 
 
 def test_odd_rows_come_back_whole_from_their_sequences(spark):
