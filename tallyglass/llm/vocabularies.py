@@ -5,6 +5,7 @@ it. Each Python worker parses it once.
 """
 
 import base64
+import json
 import os
 import re
 import string
@@ -28,8 +29,20 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 MARKS = string.punctuation
 
+# The pattern of tokenizers that cut text into runs of letters, single digits and runs of marks.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# The steps before the model, with the settings that matter, under which words encode one by one.
+WORD_BY_WORD_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
+
+_IN_OR_ACROSS_WORDS = re.compile(rf"\A[{LETTERS}]*[{re.escape(MARKS)}]*\Z|\s")
 _LOWER_CASE_WORD = re.compile(f"[{LETTERS.lower()}]+")
-_PROBE = f" It's {LETTERS}{MARKS}  12 Cats,\n\tdogs\r\x0b\x0cand é {' '.join(LETTERS)}. "
 
 
 def read_vocabulary(file: str) -> bytes:
@@ -54,7 +67,7 @@ class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never cut or padded.
 
     A tokenizer that folds case and drops white space encodes a word alike wherever it stands, so
-    it is asked only about words not seen before, which is about ten times as fast. A probe text
+    it is asked only about words not seen before, which is about ten times as fast. Its definition
     shows whether a tokenizer is of that kind; any other is given whole texts.
     """
 
@@ -66,7 +79,7 @@ class TextEncoder:
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._byte_spelling = {ord(letter): spell(letter)[0][0] for letter in LETTERS}
         self._memo = Memo(self._encode_piece)
-        self.by_word = self._passes_probe()
+        self.by_word = _encodes_by_word(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed ids of each text."""
@@ -97,3 +110,16 @@ class TextEncoder:
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _encodes_by_word(definition: dict) -> bool:
+    """Whether a tokenizer has just those steps, and no added token that words would cut or hide."""
+    groups = {"normalizer": "normalizers", "pre_tokenizer": "pretokenizers"}
+    lists = ((definition[group] or {}).get(key, []) for group, key in groups.items())
+    steps = [step for listed in lists for step in listed]
+    return (
+        len(steps) == len(WORD_BY_WORD_STEPS)
+        and all(step | wanted == step for step, wanted in zip(steps, WORD_BY_WORD_STEPS))
+        and not definition["model"].get("dropout")
+        and not any(_IN_OR_ACROSS_WORDS.search(t["content"]) for t in definition["added_tokens"])
+    )

@@ -9,6 +9,7 @@ import tiktoken
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from tokenizers import Tokenizer
 
 from tallyglass.llm import byte_bpe, pieces, queries
 from tallyglass.llm.grammar import Grammar
@@ -106,6 +107,14 @@ def test_word_by_word_encoding_equals_the_library(file, by_word, texts):
     assert text_encoder(file).by_word == by_word
 
 
+@pytest.mark.parametrize("token", ["grobnik", "c++", "new york"])
+def test_an_added_token_gets_its_own_id(token):
+    tokenizer, text = Tokenizer.from_buffer(read_vocabulary(TOKENIZER)), f"a {token}, b"
+    tokenizer.add_tokens([token])
+    expected = pieces.pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert TextEncoder(tokenizer.to_str().encode()).encode(pa.array([text]))[0].as_py() == expected
+
+
 def test_a_full_memo_and_colliding_pieces_stay_right(monkeypatch):
     monkeypatch.setattr(pieces, "MEMO_BYTES", 2000)
     memo = pieces.Memo(str.encode)
