@@ -1,13 +1,11 @@
-"""Connected components of a graph of any size."""
+"""Connected components that start with a union-find inside each task, which saves most passes."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyglass.llm import tasks
-from tallyglass.operators.skew import salted_join
-from tallyglass.sources.tables import stage
+from tallyglass.operators import components
 
 LINKS_AT_ONCE = 2**20
 
@@ -15,18 +13,14 @@ LINKS_AT_ONCE = 2**20
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for each node that reaches a smaller one; the root is the smallest it reaches.
 
-    ``links`` has two columns of integer ids. Each task first replaces its share of the links by
-    stars. Passes of hooking and pointer jumping then merge the stars, each shortening paths by a
-    constant factor. Every pass is written to the shared folder, and the centres of large stars
-    are salted, so that no component ever has to meet in one task.
+    ``links`` has two columns of integer ids. Each task replaces its share of them by stars, and the
+    general operator merges those, so that no component ever has to meet in one task.
     """
-    ends = F.col("a").cast("long"), F.col("b").cast("long")
-    downward = links.toDF("a", "b").select(F.greatest(*ends), F.least(*ends)).toDF("node", "root")
-    distinct = downward.where(F.col("node") > F.col("root")).distinct()
-    edges = stage(tasks.map_batches(distinct, _local_stars, "node long, root long"))
-    while not _is_star_forest(edges):
-        edges = stage(_hook_and_jump(edges))
-    return edges
+
+    def into_stars(distinct: DataFrame) -> DataFrame:
+        return tasks.map_batches(distinct, _local_stars, "node long, root long")
+
+    return components.connected_components(links, into_stars)
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -47,21 +41,3 @@ def _local_stars(batches: tasks.Batches) -> tasks.Batches:
         nodes, ends = np.unique([end.to_numpy() for end in links.columns], return_inverse=True)
         roots = nodes[merge_roots(np.arange(len(nodes)), *ends.reshape(2, -1))]
         yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node points to one root only, and no root points further."""
-    as_node = edges.select("node", F.lit(1).alias("points"))
-    as_root = edges.select("root", F.lit(0))
-    roles = as_node.union(as_root).groupBy("node").agg(F.sum("points"), F.count("*"))
-    return roles.toDF("node", "points", "uses").where("points > 0 AND uses > 1").count() == 0
-
-
-def _hook_and_jump(edges: DataFrame) -> DataFrame:
-    """Hang each node's other roots under its smallest, then skip one step on every edge."""
-    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    others = salted_join(edges, smallest, ["node"]).where(F.col("root") > F.col("smallest"))
-    hooked = smallest.union(others.select("root", "smallest")).toDF("node", "root")
-    onward = smallest.toDF("root", "next")
-    jumped = salted_join(hooked, onward, ["root"], "left", skew_source=edges)
-    return jumped.select("node", F.coalesce("next", "root").alias("root")).distinct()
