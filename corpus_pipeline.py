@@ -41,22 +41,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and move ``n_chars`` by as much as that changes the length.
+    """Mask credentials, and move ``n_chars``, if there is one, by as much as the length changes.
 
     Every row stays, and those without a secret, null texts included, stay as they are.
     """
+    if "n_chars" not in docs.columns:
+        return secret_scan.redact_secrets(docs)
     length = or_zero(F.length("text"))
     masked = secret_scan.redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
     return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack: one row per piece, with its place in a sequence and its ids.
+    """Tokenise and pack: one row per piece, with its place and its ids, in the order of sequences.
 
     Every row is packed, repeated or not. A null or empty text is the end id alone.
     """
     pieces = packing.cut_documents(docs, TOKENIZER, PACKING_END_ID)
-    packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    packed = packing.pack_in_order(pieces.withColumn("ids_crc32", F.crc32("ids")))
     return packed.select(*packed.drop("ids").columns, "ids")
 
 
