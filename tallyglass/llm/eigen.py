@@ -2,8 +2,8 @@
 
 The scatter is factored as ``L @ L.T``, and the columns of ``L`` are rotated until they are
 orthogonal. Their squared norms are then the eigenvalues, and their directions the eigenvectors
-(Veselic and Hari, 1989). Unlike a reduction to tridiagonal form, this keeps the relative accuracy of
-small eigenvalues when dimensions differ widely in scale, and whitening divides by just those.
+(Veselic and Hari, 1989). Unlike a reduction to tridiagonal form, this keeps the relative accuracy
+of small eigenvalues when dimensions differ widely in scale, and whitening divides by just those.
 """
 
 from collections.abc import Iterator
@@ -71,7 +71,7 @@ def _tournament(players: int) -> Iterator[np.ndarray]:
 
 
 def _rotate(columns: np.ndarray, first: np.ndarray, second: np.ndarray, tolerance: float) -> bool:
-    """Make each pair orthogonal by the smaller of the two angles that do. Tells if any had to be."""
+    """Make each pair orthogonal by the smallest angle that does. Tells if any was not yet."""
     a, b = columns[first], columns[second]
     aa, bb, ab = np.vecdot(a, a), np.vecdot(b, b), np.vecdot(a, b)
     is_oblique = np.abs(ab) > tolerance * np.sqrt(aa) * np.sqrt(bb)

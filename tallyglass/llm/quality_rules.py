@@ -11,9 +11,9 @@ spaces. Here every *stratum* gets its own, from labelled documents that are spli
    the limit. The proposals are loosened to the strictest severity that passed.
 
 Testing in a fixed order needs no correction within a stratum (Angelopoulos et al., Learn then Test,
-2021), and the rules are tested jointly. Across strata, Bonferroni's correction shares out the chance
-of error, so all guarantees hold at once. A stratum with too few labels to certify anything gets no
-cutoffs and loses nothing.
+2021), and the rules are tested jointly. Across strata, Bonferroni's correction shares out the
+chance of error, so all guarantees hold at once. A stratum with too few labels to certify anything
+gets no cutoffs and loses nothing.
 
 Both parts use all their labels. Scores are ranked in slices, so a stratum can be of any size.
 """
@@ -59,8 +59,8 @@ class QualityRules:
     """Rules, the column that names a document's stratum, and a certificate for each stratum.
 
     A certificate has the ``<rule>_proposal`` of each rule, and the ``max_severity`` that multiplies
-    them into cutoffs. As evidence it has the ``good_texts`` of the holdout, the ``false_rejections``
-    among those and their ``p_value``.
+    them into cutoffs. As evidence it has the ``good_texts`` of the holdout, the
+    ``false_rejections`` among those and their ``p_value``.
     """
 
     rules: Mapping[str, str]
@@ -161,7 +161,7 @@ def _labelled_texts(scored: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _propose(design: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Each rule's mildest cutoff with the highest net gain, midway between the two nearest scores."""
+    """Each rule's mildest cutoff with the highest net gain, midway between two scores."""
     each_rule = one_row_each({rule: f"{rule}_score" for rule in rules}, "rule", "score")
     gain = F.sum(F.when(F.col("is_good"), -1).otherwise(1)).alias("gain")
     order = ["stratum", "rule", "score"]

@@ -84,7 +84,7 @@ class Suffixes:
         return replace(self, keys=self.keys[rows], weights=self.weights[rows])
 
     def with_totals(self, wanted: np.ndarray) -> "Suffixes":
-        """Add a ``TOTAL`` row for the prefix of ``j`` words of row ``i`` wherever ``wanted[i, j]``."""
+        """Add ``TOTAL`` rows for the first ``j`` words of row ``i`` wherever ``wanted[i, j]``."""
         filler, total = (self.vocabulary.index(word).as_py() for word in (FILLER, TOTAL))
         keys, weights, width = [self.keys], [self.weights], self.keys.shape[1]
         for length, rows in enumerate(wanted.T):

@@ -24,7 +24,7 @@ class Words(NamedTuple):
 
 
 def cut_words(texts: pa.Array, breaks: bytes = b"") -> Words:
-    """Split at ASCII white space and ``breaks``. Those, a line feed and a text's end end a piece."""
+    """Split at ASCII white space and ``breaks``. A break, line feed or text end ends a piece."""
     ended = pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b"\n")
     content = tasks.binary_values(ended, np.uint8)
     in_word = ~_is_among(content, WHITE_SPACE + breaks)

@@ -62,5 +62,10 @@ def test_a_run_is_not_resumed_over_changed_files(spark, tmp_path, monkeypatch, t
         corpus_pipeline.run(spark, str(tmp_path), output_dir)
 
 
+def test_secrets_are_masked_in_a_table_of_only_ids_and_texts(spark):
+    docs = frame(spark, "doc_id long, text string", [LEAK])
+    assert_rows(corpus_pipeline.redact_secrets(spark, docs, "unused"), [MASKED])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).isEmpty()

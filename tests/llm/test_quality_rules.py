@@ -115,7 +115,8 @@ def test_accuracy_on_held_out_labels(spark, large_data):
 
 def test_the_query_counts_as_brute_force_does_and_rejects_junk(spark, medium_data):
     found = queries.quality_verdicts(spark, medium_data)
-    rows = [(n, plain_counts(t)) for n, t in stored_rows(medium_data, "documents", "doc_id", "text")]
+    docs = stored_rows(medium_data, "documents", "doc_id", "text")
+    rows = [(n, plain_counts(text)) for n, text in docs]
     expected = [(n, *counts, counts[0] < 50 or 2 * counts[4] > counts[0]) for n, counts in rows]
     assert_rows(found.select("doc_id", *COUNTS, "base_failed"), expected)
     outcomes = {tuple(row) for row in found.select("base_failed", "kept").distinct().collect()}

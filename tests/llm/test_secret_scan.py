@@ -78,3 +78,13 @@ def test_the_query_equals_plain_matching(spark, medium_data):
 
     docs = stored_rows(medium_data, "documents", "doc_id", "text")
     assert_rows(queries.secret_spans(spark, medium_data), [(n, *plainly(t)) for n, t in docs])
+
+
+def test_the_query_adds_random_strings_beside_the_pattern_matches(spark, tmp_path):
+    documents(spark, enumerate(EXPECTED)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, spans in zip(found, EXPECTED.values(), strict=True):
+        written = [":".join(map(str, span)) for span in spans]
+        by_pattern = ",".join(span for span in written if not span.startswith("random"))
+        assert row.spans == ",".join(written)
+        assert row.base_sha256 == hashlib.sha256(by_pattern.encode()).hexdigest()

@@ -1,6 +1,7 @@
 """The URLs and rules here are made up for the tests."""
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +75,20 @@ def test_the_query_equals_sql_and_needs_no_join_shuffle_or_python(spark, large_d
     verdicts = queries.url_verdicts(spark, large_data)
     assert_matches_sql(verdicts, duckdb_sql.URL_VERDICTS, large_data)
     assert not re.search("Join|Exchange|Python|Arrow", physical_plan(verdicts))
+
+
+def test_the_query_equals_trying_every_rule_on_every_url(spark, tmp_path):
+    def judged(url):
+        host, path = re.match("([^/?#]*)([^?#]*)", url.partition("://")[2]).groups()
+        fitting = [
+            (len(domain + start), domain + start, verdict)
+            for verdict, domain, start in URL_RULES
+            if f".{host.lower()}".endswith(f".{domain}") and path.startswith(start)
+        ]
+        return host.lower(), path, *max(fitting, default=(0, None, "allow"))[1:]
+
+    hosts = ["org", "Example.ORG", "a.example.org", "anexample.org", "x.com", "xcom", "org.net", ""]
+    paths = ["", "/", "/es/", "/es", "/ES/", "/en/12", "/en/2", "/fr/a", "/de/", "?/de/", "/de#/"]
+    urls = list(enumerate(map("".join, product(["https://", ""], hosts, paths))))
+    frame(spark, "page_id long, url string", urls).write.parquet(f"{tmp_path}/pages.parquet")
+    assert_rows(queries.url_verdicts(spark, str(tmp_path)), [(n, *judged(url)) for n, url in urls])

@@ -67,7 +67,8 @@ def test_copies_count_once_and_unusable_vectors_not_at_all(spark, tmp_path):
     vectors = np.random.default_rng(1).normal(size=(40, 6)).tolist()
     rows = [*enumerate(vectors), *[(50, vectors[0])] * 30, (None, vectors[1])]
     rows += [(60, []), (61, [0.0, 0.001]), (62, [1.0]), (63, [1.0, 0.0]), (64, [-0.001])]
-    assert_equals_plain_whitening(whitened(spark, tmp_path, rows + [(70, v) for v in UNUSABLE]), rows)
+    found = whitened(spark, tmp_path, rows + [(70, vector) for vector in UNUSABLE])
+    assert_equals_plain_whitening(found, rows)
 
 
 @pytest.mark.parametrize(("mean", "spread"), [(1e12, 1), (0, 1e9)])
