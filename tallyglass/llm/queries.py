@@ -115,17 +115,16 @@ def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = stage(integer_codes(read_corpus_table(spark, data_dir, "embeddings")))
     distinct = distinct_vectors(vectors)
     model = Whitening.fit(distinct, settings.WHITENED_COMPONENTS)
-    deviation = model.centre.deviation().cast("string").alias("exact_deviation")
-    whitened = model.transform(vectors).select("vec_id", "whitened", deviation)
-    return whitened.select("vec_id", "exact_deviation", F.posexplode("whitened")).select(
+    measured = model.centre.with_deviations(model.transform(vectors))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(model.centre.count).cast("long").alias("n"),
-        F.col("exact_deviation").try_cast("long").alias("deviation"),
+        F.col("deviation").try_cast("long").alias("deviation"),
         F.col("col").alias("whitened"),
         array_literal(model.explained(), "double")[F.col("pos")].alias("explained"),
         F.lit(model.identity_error(distinct)).alias("identity_error"),
-        "exact_deviation",
+        F.col("deviation").alias("exact_deviation"),
     )
 
 

@@ -15,20 +15,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import array_literal
-from tallyglass.functions.numbers import or_zero
 from tallyglass.llm import tasks
 from tallyglass.llm.eigen import eigenpairs
 from tallyglass.sources.tables import stage
 
-_EXACT = "decimal(38,0)"
-
 
 def distinct_vectors(vectors: DataFrame) -> DataFrame:
-    """Each value of ``codes`` once, stored for :meth:`Whitening.fit`, so that copies cannot sway it.
+    """Each value of ``codes`` once, so that copies cannot sway a fit, and stored for its passes.
 
     A short vector counts as padded with zeros. Copies are merged before they are shuffled.
     """
@@ -48,8 +44,8 @@ class Centre:
     @classmethod
     def of(cls, vectors: DataFrame) -> "Centre":
         """Measure the column ``codes``."""
-        entries = vectors.select(F.posexplode("codes").alias("dimension", "code"))
-        sums = entries.groupBy("dimension").agg(F.sum(F.col("code").cast(_EXACT))).collect()
+        parts = tasks.map_batches(vectors.select("codes"), _add_codes, "at long, sum decimal(38,0)")
+        sums = parts.groupBy("at").sum("sum").collect()
         return cls(vectors.count(), tuple(int(total) for _, total in sorted(sums)))
 
     def subtract(self, codes: pa.ListArray) -> np.ndarray:
@@ -58,18 +54,23 @@ class Centre:
         rests = [float(mean - Fraction(float(mean))) for mean in means]
         return tasks.as_matrix(codes, len(means)) - np.array(means, float) - rests
 
-    def deviation(self) -> Column:
-        """The squared distance of ``codes`` from the mean, times ``count`` squared to be whole.
+    def with_deviations(self, vectors: DataFrame) -> DataFrame:
+        """Add ``deviation``: the square of ``count`` times each vector's distance from the mean.
 
-        It is an exact decimal, and null beyond 38 digits.
+        That is a whole number of any size, so it is given exactly, as decimal digits.
         """
+        return tasks.with_computed(vectors, "deviation", self._deviations, F.col("codes"), "string")
 
-        def square(code: Column, total: Column) -> Column:
-            gap = or_zero(code).cast(_EXACT) * self.count - or_zero(total)
-            return F.try_multiply(gap, gap)
-
-        squares = F.zip_with("codes", array_literal(self.sums, _EXACT), square)
-        return F.aggregate(squares, F.lit(0).cast(_EXACT), lambda a, b: F.try_add(a, b))
+    def _deviations(self, lists: pa.ListArray) -> pa.StringArray:
+        """About the mean's whole part, the sums over dimensions mostly fit 64 bits."""
+        n, sums = self.count, np.array(self.sums, object)
+        codes, whole = tasks.as_matrix(lists, len(sums)), sums // n
+        reach = int(codes.max(initial=0)) - int(codes.min(initial=0)) + abs(whole).max(initial=0)
+        kind = np.int64 if len(sums) * reach * max(reach, n) < 2**63 else object
+        gaps, rests = codes.astype(kind) - whole.astype(kind), sums % n
+        squares, mixed = (gaps * gaps).sum(axis=1), gaps @ rests.astype(kind)
+        exact = n * n * squares.astype(object) - 2 * n * mixed.astype(object) + sum(rests * rests)
+        return pa.array(map(str, exact), pa.string())
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,8 @@ class Whitening:
 
         Rows are whitened where they lie, repeated or not, and keep their other columns.
         """
-        return tasks.with_computed(vectors, "whitened", self._lists, F.col("codes"), "array<double>")
+        codes = F.col("codes")
+        return tasks.with_computed(vectors, "whitened", self._lists, codes, "array<double>")
 
     def identity_error(self, vectors: DataFrame) -> float:
         """The largest gap between the identity and the covariance of the whitened ``vectors``.
@@ -122,6 +124,15 @@ class Whitening:
         return tasks.as_lists(self._whiten(codes).ravel(), np.full(len(codes), len(self.variances)))
 
 
+def _add_codes(batches: tasks.Batches) -> tasks.Batches:
+    """Each slice's sum by dimension. The halves of a code are added apart, to stay in 64 bits."""
+    for batch in tasks.sliced(batches, "codes"):
+        codes = tasks.as_matrix(batch["codes"])
+        high, low = (half.sum(axis=0).astype(object) for half in (codes >> 32, codes & 2**32 - 1))
+        sums = pa.array(high * 2**32 + low, pa.decimal128(38, 0))
+        yield pa.record_batch({"at": np.arange(len(sums)), "sum": sums})
+
+
 def _scatter(
     vectors: DataFrame, prepare: Callable[[pa.ListArray], np.ndarray], width: int
 ) -> np.ndarray:
