@@ -47,7 +47,7 @@ JOB_OPTIONS = {
     "titles": {"nargs": "+", "help": "the songs that the music study picks out"},
     "month": {"help": "the one month of a stored table to rebuild, as YYYY-MM"},
     "infer": {"action": "store_true", "help": "infer the columns of a video CSV"},
-    "split": {"action": "store_true", "help": "read each CSV file with many tasks"},
+    "split": {"action": argparse.BooleanOptionalAction, "help": "split CSV files of any size"},
     "history": {"help": "the data folder whose videos are the scoring baseline"},
     "every": {"help": "keep a stream running at this interval, such as '1 minute'"},
     "before": {"type": date.fromisoformat, "help": "store only reports filed before this day"},

@@ -10,7 +10,7 @@ from tallyglass.functions.bands import label_codes
 from tallyglass.operators.profiling import profile_columns
 from tallyglass.operators.skew import spread_sort
 from tallyglass.plans.music import features, models, performance, tempo
-from tallyglass.sources.csv import read_csv, read_split_csv
+from tallyglass.sources.csv import read_csv
 from tallyglass.sources.tables import read_checked_tables, write_reports, write_table
 
 # The titles that the study looks at more closely unless the caller picks others.
@@ -50,14 +50,14 @@ def build_segments(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
 
 
 def ingest_csv(
-    spark: SparkSession, csv_path: str, output_dir: str, split: bool = False
+    spark: SparkSession, csv_path: str, output_dir: str, split: bool | None = None
 ) -> DataFrame:
     """Load a CSV export that has no schema into a table of tracks, and describe its columns.
 
-    Each column's kind is 'integer', 'number' or 'text'. Nulls and empty text count as missing. With
-    ``split`` many tasks share each file, even if values span lines.
+    Each column's kind is 'integer', 'number' or 'text'. Nulls and empty text count as missing. Many
+    tasks share a large file even if values span lines; ``split`` forces or forbids that.
     """
-    export = (read_split_csv if split else read_csv)(spark, csv_path)
+    export = read_csv(spark, csv_path, split=split)
     tracks = write_table(export, output_dir, "tracks.parquet")
     kind = label_codes("data_type", {"bigint": "integer", "double": "number", "string": "text"})
     return profile_columns(tracks.replace("", None)).select(

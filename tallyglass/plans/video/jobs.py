@@ -47,15 +47,19 @@ def run_engagement_study(spark: SparkSession, data_dir: str, output_dir: str) ->
 
 
 def ingest_csv(
-    spark: SparkSession, csv_path: str, output_dir: str, infer: bool = False, split: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str,
+    infer: bool = False,
+    split: bool | None = None,
 ) -> DataFrame:
     """Load CSV exports into a table of videos and return it.
 
-    Files must have the declared header, unless columns and types are to be inferred. With ``split``
-    many tasks share each file, even if captions span lines.
+    Files must have the declared header, unless columns and types are to be inferred. Many tasks
+    share a large file even if captions span lines; ``split`` forces or forbids that.
     """
     schema = None if infer else TABLE_SCHEMAS["videos"]
-    videos = (read_split_csv if split else read_csv)(spark, csv_path, schema)
+    videos = read_csv(spark, csv_path, schema, split=split)
     return write_table(videos, output_dir, "videos.parquet")
 
 
@@ -69,14 +73,18 @@ def load_large_csv(spark: SparkSession, csv_path: str, output_dir: str) -> DataF
 
 
 def run_sentiment_study(
-    spark: SparkSession, csv_path: str, output_dir: str, infer: bool = False, split: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str,
+    infer: bool = False,
+    split: bool | None = None,
 ) -> DataFrame:
     """Score labelled videos from CSV, export them and test sentiment against high performance.
 
     The CSV is parsed once, into a table whose count columns the later passes can read alone. With
-    ``infer`` it may have any columns besides the four counts and the sentiment, and with ``split``
-    it may be one large file. If cells are too sparse for the chi-square test, ``exact_test`` has
-    the p-value to rely on; otherwise that report is empty.
+    ``infer`` it may have any columns besides the four counts and the sentiment. If cells are too
+    sparse for the chi-square test, the report ``exact_test`` has the p-value to rely on; otherwise
+    it is empty.
     """
     scored = performance.score_videos(ingest_csv(spark, csv_path, output_dir, infer, split))
 

@@ -2,8 +2,7 @@
 
 Null is an empty field and empty text is ``""``. Quotes are doubled, and spaces, backslashes and
 line breaks inside a value are kept. Because a value may span lines, Spark's own reader gives each
-file to one task, so the writer keeps files moderate. :func:`read_split_csv` shares out files of any
-size.
+file to one task. So the writer keeps files moderate, and a large one is read range by range.
 """
 
 import uuid
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from tallyglass.functions.columns import named, parse_or_fail
-from tallyglass.sources.csv_ranges import read_records
+from tallyglass.sources.csv_ranges import has_large_file, read_records
 from tallyglass.sources.files import Folder
 
 ROWS_PER_FILE = 1_000_000
@@ -56,14 +55,23 @@ def read_csv(
     schema: str | None = None,
     line_separator: str | None = None,
     multi_line: bool = True,
+    split: bool | None = None,
 ) -> DataFrame:
     """Read CSV files with a declared ``schema``, or with types inferred from every value.
 
     Reading fails on a file whose header differs, a row with the wrong number of fields or a value
     that does not fit its type. The line separator is detected unless it is given; give it for
     files that end lines with CR LF and must keep CR LF inside values too. If no value spans lines,
-    turn ``multi_line`` off so that Spark can split large files.
+    turn ``multi_line`` off so that Spark can split large files itself, in a single pass.
+
+    ``split`` hands the files to :func:`read_split_csv`, which is stricter about stray quotes and
+    always keeps CR LF. By default that happens if a file is too large for one task.
     """
+    if split is None:
+        ends_in_lf = (line_separator or "\n").endswith("\n")
+        split = multi_line and ends_in_lf and has_large_file(spark, path)
+    if split:
+        return read_split_csv(spark, path, schema)
     # Only with a null marker that never occurs does Spark keep "" as empty text.
     reader = spark.read.options(
         **DIALECT, enforceSchema=False, mode="FAILFAST", nullValue=uuid.uuid4().hex
@@ -84,7 +92,7 @@ def read_split_csv(
     numbered: bool = False,
     range_bytes: int | None = None,
 ) -> DataFrame:
-    """Like :func:`read_csv`, but with many tasks per file even if values span lines.
+    """Like :func:`read_csv`, always with many tasks per file, even if values span lines.
 
     Records end in LF or CR LF, and blank lines between them are skipped. A field with a quote or a
     CR must be quoted. The files are surveyed at once and must not change until the rows are used.

@@ -35,6 +35,12 @@ MIN_RANGE_BYTES, MAX_RANGE_BYTES = 2**16, 2**27
 EDGE_BYTES, EDGE_GROWTH = 2**18, 32
 
 
+def has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether any of the files is larger than the largest range."""
+    lengths = spark.read.format("binaryFile").load(path).select("length")
+    return lengths.where(F.col("length") > MAX_RANGE_BYTES).count() > 0
+
+
 def read_records(
     spark: SparkSession, path: str, names: Sequence[str], range_bytes: int | None = None
 ) -> DataFrame:

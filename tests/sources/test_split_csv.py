@@ -67,13 +67,14 @@ def test_records_are_numbered_through_files_of_any_kind(spark, tmp_path):
     assert_rows(read(spark, tmp_path, 100), before + after)
 
 
-def test_many_tasks_give_the_rows_of_the_single_task_reader(spark, tmp_path):
+def test_a_large_file_is_split_unasked_and_gives_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_ranges, "MAX_RANGE_BYTES", 100_000)
     path = write_csv(frame(spark, SCHEMA, awkward_rows(40_000)).coalesce(1), str(tmp_path), "one")
     session = side_session(spark)
-    split = read_split_csv(session, path)
+    split = read_csv(session, path)
     session.conf.set("spark.sql.files.maxPartitionBytes", "12345")
-    assert_rows(split, read_csv(spark, path).collect())
-    assert split.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 25_000
+    assert_rows(split, read_csv(spark, path, split=False).collect())
+    assert split.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
 
 
 def test_a_file_that_only_spark_can_reach(spark, tmp_path):
