@@ -309,3 +309,19 @@ def test_a_month_of_passengers_is_rebuilt_without_the_tickets_of_the_others(spar
     assert store(1, -1, 7, 8) == [(3, 0, 3), (2, 1, 4)]
     assert store(1, 7) == [(1, 0, 1), (2, 0, 3)]
     assert store(1) == [(2, 0, 2)]
+
+
+def test_yearly_revenue_and_growth_on_the_very_year_before(spark, tmp_path):
+    def flown(*sales):
+        rows = [dict(scheduled_departure=at, amount=amount) for at, amount in sales]
+        return [{**row, "flight_id": n, "aircraft_code": "X"} for n, row in enumerate(rows)]
+
+    new_year = datetime(2023, 1, 1)
+    current = flown((new_year, 100), (new_year, 50), (None, 7))
+    old = flown((new_year - timedelta(seconds=1), 120), (datetime(2020, 7, 1), 60))
+    tables = dict.fromkeys(["flights", "ticket_flights"], current)
+    data_dir = write_data_folder(tmp_path, **tables, **{f"{name}_archive": old for name in tables})
+    this_year = "X", 2023, 2, 150, 75.0
+    assert_rows(queries.yearly_revenue(spark, data_dir), [this_year, ("X", None, 1, 7, 7.0)])
+    earlier = [("X", 2020, 1, 60, 60.0, None), ("X", 2022, 1, 120, 120.0, None)]
+    assert_rows(queries.yearly_growth(spark, data_dir), [*earlier, (*this_year, 25.0)])

@@ -11,6 +11,7 @@ from tallyglass.plans.epidemic import (
     cases,
     duckdb_sql,
     jobs,
+    quality,
     queries,
     series,
     store,
@@ -210,3 +211,21 @@ def test_another_application_opens_the_views_and_sees_later_reports(spark, tmp_p
     assert "1 at 15.0" in shown.stdout, shown.stderr
     with pytest.raises(ValueError, match="their own folder"):
         jobs.publish_views(spark, output_dir, f"{output_dir}/")
+
+
+def test_deaths_per_million_come_from_the_last_usable_current_report(spark):
+    reports = [
+        report(1, population=2000, total_deaths="900"),
+        report(2, population=2000, total_deaths="9"),
+        report(3, population=2000, total_deaths="n/a", date=date(2021, 1, 2)),
+        report(4, population=0, total_deaths="5", location="B"),
+        report(5, population=10, total_deaths="5", location="World", continent=None),
+    ]
+    found = cases.deaths_per_population(table(spark, "case_reports", reports))
+    assert_rows(found, [("A", DAY, 2000, 9, 4500.0)])
+
+
+def test_a_spelling_gives_way_to_the_commonest_in_both_feeds(spark):
+    names = {"case_reports": ["AY", "AY", "Ay", "Bo"], "vaccination_reports": ["Ay", "Ay", "Ay "]}
+    feeds = (table(spark, feed, [report(1, location=n) for n in names[feed]]) for feed in names)
+    assert_rows(quality.location_spellings(*feeds), [("AY", "Ay", 2), ("Ay ", "Ay", 1)])
