@@ -5,4 +5,4 @@
 some of the studies' results current as data arrives.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
