@@ -11,6 +11,9 @@
 ``byte_bpe``         Byte-level BPE encoding and decoding
 ``token_store``      Token ids in grammar-compressed shards with random access
 ``packing``          Documents packed into sequences of fixed capacity
+``collocations``     Phrases that hold together, counted by a multikey quicksort of suffixes
+``whitening``        Uncorrelated components of embeddings, by pivoted Cholesky and Jacobi
+``quality_rules``    Junk filters whose false rejections are limited by exact binomial tests
 ==================== ==========================================================================
 
 ``queries`` applies each to the tables of a data folder. The subpackage is optional: it needs the

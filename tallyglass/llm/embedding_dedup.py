@@ -59,7 +59,8 @@ def near_duplicates(
     surely and an exact copy always. ``component_id`` is the smallest id that links reach, and that
     vector is ``kept``. A row links with nothing if its id, label or vector is null, or if the
     vector is empty, zero or has a null or non-finite component. An id names one vector: a repeated
-    row is one more exact copy, and gets the same answer. Other columns are ignored.
+    row is one more exact copy, and gets the same answer. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1")

@@ -76,7 +76,8 @@ def find_secrets(
     Positions count code points, the end is exclusive, and a span covers its pattern's whole match.
     Spans are ordered by start, then as in ``KINDS``. Those of one kind never overlap, and no
     ``random`` span lies inside another span. Null and empty texts have none. Rows are scanned one
-    by one, repeated or not, and keep all columns but an earlier ``secrets``.
+    by one, repeated or not, and keep all columns but an earlier ``secrets``. An empty table stays
+    empty.
     """
     scan = partial(_scan, read_vocabulary(vocabulary), max_chars_per_token)
     kind = "array<struct<kind: string, start: long, end: long>>"
@@ -92,7 +93,8 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace what :func:`find_secrets` finds in ``text`` by ``mask``, once per overlapping group.
 
-    All rows and other columns are kept. Texts without secrets, null included, stay as they are.
+    All rows and other columns are kept. Texts without secrets, null included, stay as they are. An
+    empty table stays empty.
     """
     redact = partial(_redact, read_vocabulary(vocabulary), max_chars_per_token, mask)
     text = F.make_valid_utf8("text")

@@ -46,7 +46,7 @@ def near_duplicates(
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and no link is
     missed. ``component_id`` is the smallest id that links reach. A repeated row gets the same
     answer each time. A row without an id links to nothing, and its component is null. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= max_distance <= MAX_DISTANCE or shingle_words < 1:
         raise ValueError(f"Needs a distance of 0 to {MAX_DISTANCE} and shingles of a word or more")
@@ -71,7 +71,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group of :func:`near_duplicates`.
 
-    All columns are kept. Of rows that share an id one stays, and rows without an id all stay.
+    All columns are kept. Of rows that share an id one stays, and rows without an id all stay. An
+    empty table stays empty.
     """
     found = near_duplicates(docs, shingle_words, max_distance).dropna()
     is_first = (F.max("component_id") == F.col("doc_id")).alias("is_first")

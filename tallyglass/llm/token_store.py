@@ -72,7 +72,8 @@ class TokenStore:
 
         A null or empty text is its end id alone. A shard ends with the document that fills it, so
         none is ever cut. Null ids come first, rows that share an id are all written, in any order,
-        and other columns are ignored. An existing store is an error, and is left as it is.
+        and other columns are ignored. An existing store is an error, and is left as it is. An empty
+        table gives an empty store.
         """
         spark = docs.sparkSession
         texts = docs.select(F.col("doc_id").cast("long"), tasks.text_or_empty("text").alias("text"))

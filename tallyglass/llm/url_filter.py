@@ -39,7 +39,8 @@ def judge_urls(
     host or a known verdict, or whose path does not start with ``/``, are ignored. A longer list
     than ``rules_per_pass`` is applied in several passes, with the same result.
 
-    Every row is judged, repeated or not. Columns are kept unless they have an added one's name.
+    Every row is judged, repeated or not. Columns are kept unless they have an added one's name. An
+    empty table stays empty.
     """
     url = F.coalesce("url", F.lit(""))
     judged = pages.withColumns(
