@@ -52,7 +52,7 @@ def score_phrases(counts: DataFrame, nested_percent: int = 50) -> DataFrame:
     phrases = phrases.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
     known = Lookup.of(counts.toDF("lang", "part", "count"), ["lang", "part"])
-    parts = {"l": _span(1, "k"), "r": _span(F.col("k") + 1, F.size("words")), "n": F.lit("")}
+    parts = {"l": _span(1, "k"), "r": _span(F.col("k") + 1, F.size("words"))}
     counted = cuts
     for name, part in parts.items():
         own, plain = (rows.withColumn("part", part) for rows in (counted, cuts))
@@ -60,15 +60,18 @@ def score_phrases(counts: DataFrame, nested_percent: int = 50) -> DataFrame:
 
     a, left, right = (F.col(name).cast("decimal(38,0)") for name in "alr")
     score = F.call_function("div", SCORE_SCALE * a * a, left * right).alias("score")
-    weakest = F.min(F.struct(score, "k", "a", "l", "r", "n")).alias("cut")
-    return (
+    weakest = F.min(F.struct(score, "k", "a", "l", "r")).alias("cut")
+    scored = (
         counted.groupBy("lang", "phrase")
         .agg(weakest)
         .select("lang", "phrase", "cut.*")
         .join(_commonest_around(phrases), ["lang", "phrase"], "left")
         .where(F.col("around").isNull() | (100 * F.col("around") < nested_percent * a))
-        .select("lang", "phrase", "a", "l", "r", "n", "score")
     )
+    words_in_all = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
+    totals = Lookup.of(words_in_all, ["lang"])
+    complete = totals.join_to(scored, skew_source=counts)
+    return complete.select("lang", "phrase", "a", "l", "r", "n", "score")
 
 
 def _commonest_around(phrases: DataFrame) -> DataFrame:

@@ -39,10 +39,10 @@ MAX_CROWDED_PREFIXES = 2**20
 
 
 def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> DataFrame:
-    """(lang, phrase, count) for the phrases of up to ``max_words`` seen ``min_count`` times or more.
+    """(lang, phrase, count) for phrases of up to ``max_words`` seen ``min_count`` times or more.
 
-    ``docs`` has ``text`` and ``lang``; other columns are ignored. A to Z are lower-cased. Spaces and
-    tabs part words, and no phrase reaches across a line break or one of ``.,;:!?``. Overlapping
+    ``docs`` has ``text`` and ``lang``; other columns are ignored. A to Z are lower-cased. Spaces
+    and tabs part words, and no phrase reaches across a line break or one of ``.,;:!?``. Overlapping
     occurrences and repeated rows all count. The empty phrase counts all words of its language, and
     a null language is 'und'. Null and empty texts add nothing, and an empty table gives no rows.
     The result is stored in the shared folder.
@@ -74,16 +74,16 @@ class Routes:
         """A prefix is crowded if its suffixes would fill a quarter of an even bucket."""
         sample = texts.sample(SAMPLED_SHARE, seed=0)
         seen = tasks.map_batches(sample, partial(_sightings, max_words), "hash long, count long")
-        totals = seen.groupBy("hash").agg(F.sum("count").alias("count"))
-        commonest = totals.orderBy(F.desc("count"), "hash").limit(MAX_CROWDED_PREFIXES).toArrow()
-        sampled = pc.max(commonest["count"]).as_py() or 1
+        totals = stage(seen.groupBy("hash").agg(F.sum("count").alias("count")))
+        sampled = totals.agg(F.max("count")).first()[0] or 1
 
         needed = math.ceil(sampled / SAMPLED_SHARE / BUCKET_SUFFIXES)
         task_count = min(needed // BUCKETS_PER_TASK, MAX_TASKS)
         task_count = max(task_count, shuffle_partitions(texts.sparkSession))
         bucket_count = task_count * math.ceil(needed / task_count)
-        crowded = commonest.filter(pc.field("count") > sampled // (4 * bucket_count))
-        hashes = crowded["hash"].drop_null().to_numpy().view(np.uint64)
+        crowded = totals.dropna().where(F.col("count") > sampled // (4 * bucket_count))
+        commonest = crowded.orderBy(F.desc("count"), "hash").limit(MAX_CROWDED_PREFIXES).toArrow()
+        hashes = commonest["hash"].to_numpy().view(np.uint64)
         return cls(max_words, BUCKET_SUFFIXES, bucket_count, task_count, hashes)
 
     def send(self, batches: tasks.Batches) -> tasks.Batches:
