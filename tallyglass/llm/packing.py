@@ -8,7 +8,7 @@ numbers the pieces within each length, and that number gives each its place in t
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -30,6 +30,7 @@ CAPACITY = 2048
 # A task puts about this many tokens into the order of their sequences.
 TOKENS_PER_TASK = 2**25
 
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOTS = ["slot_length", "first_number", "pieces", "per_sequence", "first_sequence", "first_offset"]
 
 
@@ -43,10 +44,8 @@ def cut_documents(
     holds little-endian unsigned 32-bit integers. Every row gives its own pieces, also if its id is
     null or repeated, and other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), tasks.text_or_empty("text").alias("text"))
     cut = partial(_cut, read_vocabulary(tokenizer), end_id, capacity)
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return tasks.map_batches(tasks.use_all_cores(texts), cut, schema)
+    return tasks.map_batches(_texts(docs), cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -57,35 +56,44 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     or outside 1 to ``capacity`` gets nulls. Columns are kept unless they have an added one's name.
     An empty table stays empty.
     """
-    keyed = pieces.select(*_length_and_row(pieces, capacity), "doc_id", "piece")
+    pieces = pieces.drop("sequence_id", "offset")
+    length = F.when(F.col("length").between(1, capacity), F.col("length")).alias("length")
+    keyed = pieces.select(length, "doc_id", "piece", tasks.whole_row(pieces).alias("row"))
     in_length = RunningSum("pieces", F.lit(1), group_keys=1)
     numbered = with_running_sums(keyed, ["length", "doc_id", "piece"], [in_length], wide_rows=True)
     histogram = dict(numbered.dropna(subset="length").groupBy("length").count().collect())
-    return _place(numbered, F.col(in_length.before), histogram, capacity)
+    return _place(numbered, F.col(in_length.before), plan_bins(histogram, capacity))
 
 
-def pack_in_order(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """:func:`pack_pieces` for pieces that carry their ids, sorted by sequence and offset.
+def pack_documents(
+    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY
+) -> DataFrame:
+    """:func:`cut_documents` and :func:`pack_pieces` in one, sorted by sequence and offset.
 
     The plan is the same, but pieces of one length take their places in the order in which they lie.
-    Each task numbers its own, and only the tasks' counts per length are added up. While those
-    counts are small enough to broadcast, the ids move once, straight to where their sequence is
-    written.
+    Each task numbers its own, and only the tasks' counts per length are added up. While those are
+    small enough to broadcast, the ids move once, straight to where their sequence is written.
     """
-    keyed = pieces.select(*_length_and_row(pieces, capacity))
-    schema = keyed.withColumns({"task": F.lit(0), "nth": F.lit(0).cast("long")}).schema
-    stored = stage(tasks.map_batches(keyed, partial(_number_in_task, capacity), schema))
+    cut = partial(_cut, read_vocabulary(tokenizer), end_id, capacity)
+
+    # One function for both steps, since every further one would take a Python worker of its own.
+    def cut_and_number(batches: tasks.Batches) -> tasks.Batches:
+        return _number_in_task(capacity, cut(batches))
 
+    numbered = tasks.map_batches(_texts(docs), cut_and_number, f"{_PIECES}, task int, nth long")
+    stored = stage(numbered)
     keys, in_length = ["length", "task"], RunningSum("pieces", F.col("count"), group_keys=1)
-    counts = stored.dropna(subset="length").groupBy(keys).count()
+    counts = stored.groupBy(keys).count()
     starts = Lookup.of(with_running_sums(counts, keys, [in_length]).drop("count"), keys)
     histogram = dict(starts.table.select("length", in_length.total).distinct().collect())
     number = F.col(in_length.before) + F.col("nth")
-    placed = _place(starts.join_to(stored, "left"), number, histogram, capacity)
+    keyed = stored.select(*keys, "nth", tasks.whole_row(stored.drop("task", "nth")).alias("row"))
+    combinations = list(plan_bins(histogram, capacity))
+    placed = _place(starts.join_to(keyed), number, combinations)
 
-    tokens = sum(length * count for length, count in histogram.items())
-    task_count = max(tokens // TOKENS_PER_TASK, shuffle_partitions(pieces.sparkSession))
-    task = F.expr(f"int(sequence_id div {tokens // capacity // task_count + 1})")
+    sequences = sum(bins for _, bins in combinations)
+    task_count = max(sequences * capacity // TOKENS_PER_TASK, shuffle_partitions(docs.sparkSession))
+    task = F.expr(f"int(sequence_id div {sequences // task_count + 1})")
     return placed.repartitionById(task_count, task).sortWithinPartitions("sequence_id", "offset")
 
 
@@ -156,16 +164,16 @@ def _subset_sum(available: Mapping[int, int], capacity: int) -> Counter:
     return combination
 
 
-def _length_and_row(pieces: DataFrame, capacity: int) -> list[Column]:
-    length = F.when(F.col("length").between(1, capacity), F.col("length")).alias("length")
-    return [length, tasks.whole_row(pieces.drop("sequence_id", "offset")).alias("row")]
+def _texts(docs: DataFrame) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long"), tasks.text_or_empty("text").alias("text"))
+    return tasks.use_all_cores(texts)
 
 
 def _number_in_task(capacity: int, batches: tasks.Batches) -> tasks.Batches:
     """Add the ``task``, and how many pieces of the same length it had before as ``nth``."""
     seen, task = np.zeros(capacity + 1, np.int64), np.int32(TaskContext.get().partitionId())
     for batch in batches:
-        lengths = batch["length"].fill_null(0).to_numpy()
+        lengths = batch["length"].to_numpy()
         counts = np.bincount(lengths, minlength=len(seen))
         places = np.argsort(np.argsort(lengths, kind="stable"))
         nth = places - tasks.offsets(counts)[lengths] + seen[lengths]
@@ -174,10 +182,10 @@ def _number_in_task(capacity: int, batches: tasks.Batches) -> tasks.Batches:
 
 
 def _place(
-    numbered: DataFrame, number: Column, histogram: Mapping[int, int], capacity: int
+    numbered: DataFrame, number: Column, combinations: Iterable[tuple[Counter, int]]
 ) -> DataFrame:
-    """Plan the bins, and give each piece the place of its ``number`` within its length."""
-    slots = np.array(list(_slots(histogram, capacity)), np.int64).reshape(-1, len(_SLOTS))
+    """Give each piece the place that the plan has for its ``number`` within its length."""
+    slots = np.array(list(_slots(combinations)), np.int64).reshape(-1, len(_SLOTS))
     plan = numbered.sparkSession.createDataFrame(pa.table(list(slots.T.copy()), _SLOTS))
     nth = number - F.col("first_number")
     is_own_slot = (F.col("length") == F.col("slot_length")) & (nth >= 0) & (nth < F.col("pieces"))
@@ -192,10 +200,10 @@ def _place(
     )
 
 
-def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
+def _slots(combinations: Iterable[tuple[Counter, int]]) -> Iterator[tuple[int, ...]]:
     """For each length in each combination: which of its pieces go there, and where they start."""
     placed, sequence = Counter(), 0
-    for combination, bins in plan_bins(histogram, capacity):
+    for combination, bins in combinations:
         offset = 0
         for length, copies in sorted(combination.items(), reverse=True):
             yield length, placed[length], bins * copies, copies, sequence, offset

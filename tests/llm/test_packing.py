@@ -61,21 +61,20 @@ def test_long_pieces_go_first_and_so_keep_their_partners():
 
 
 @pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
-def test_packing_in_order_sorts_the_same_plan(spark, monkeypatch, broadcast_bytes):
+def test_packing_documents_sorts_the_same_plan(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
-    rows = [(n, 0, length) for n, length in enumerate([5, 4, 4, 3, 2, 2] * 50 + [10] * 150)] * 2
-    pieces = frame(spark, "doc_id long, piece int, length long", rows).repartition(5)
-    packed = packing.pack_in_order(pieces, capacity=10).collect()
-    assert_same_rows([row[:3] for row in packed], rows)
-    assert sequence_count(packed, capacity=10) == 500
+    rows = odd_rows() + [(n, "word " * (n % 7 * 150)) for n in range(100, 400)]
+    packed = packing.pack_documents(documents(spark, rows).repartition(5), TOKENIZER, 0).collect()
+    assert_same_rows([row[:5] for row in packed], plain_pieces(rows))
+    plan = packing.plan_bins(Counter(row.length for row in packed), 2048)
+    assert sequence_count(packed) == sum(bins for _, bins in plan)
     assert packed == sorted(packed, key=lambda row: (row.sequence_id, row.offset))
 
 
-@pytest.mark.parametrize("pack", [packing.pack_pieces, packing.pack_in_order])
-def test_pieces_that_fit_nowhere_get_no_place(spark, pack):
+def test_pieces_that_fit_nowhere_get_no_place(spark):
     schema = "doc_id long, piece int, length long, row string, offset string"
     rows = [(1, 0, length, "kept", "replaced") for length in (None, 0, 11, 10)]
-    packed = pack(frame(spark, schema, rows), capacity=10)
+    packed = packing.pack_pieces(frame(spark, schema, rows), capacity=10)
     assert_rows(packed, [(*row[:4], None, None) for row in rows[:3]] + [(1, 0, 10, "kept", 0, 0)])
     with pytest.raises(Exception, match="document 1 has no place"):
         packing.assemble_sequences(packed.selectExpr("*", "x'00' AS ids")).collect()
