@@ -57,9 +57,9 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is packed, repeated or not. A null or empty text is the end id alone.
     """
-    pieces = packing.cut_documents(docs, TOKENIZER, PACKING_END_ID)
-    packed = packing.pack_in_order(pieces.withColumn("ids_crc32", F.crc32("ids")))
-    return packed.select(*packed.drop("ids").columns, "ids")
+    packed = packing.pack_documents(docs, TOKENIZER, PACKING_END_ID)
+    piece = "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
+    return packed.select(*piece, "sequence_id", "offset", "ids")
 
 
 STAGES = [
