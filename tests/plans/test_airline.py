@@ -23,7 +23,7 @@ from tallyglass.plans.airline import (
 )
 from tallyglass.plans.airline.pricing import FARE_PERCENTS, recommend_fares
 from tallyglass.sources.files import Folder
-from tallyglass.sources.tables import read_table, read_tables, stage
+from tallyglass.sources.tables import read_tables, stage
 from tests.awkward_data import awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows, connect
 from tests.frames import table, write_data_folder

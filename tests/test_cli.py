@@ -5,6 +5,8 @@ import inspect
 import pytest
 
 from tallyglass.cli import JOB_OPTIONS, JOBS, main
+from tests.comparison import assert_rows
+from tests.sources.test_sqlite import database
 
 
 def test_list_describes_queries_and_jobs(capsys):
@@ -53,3 +55,16 @@ def test_a_split_export_is_read_by_several_tasks(spark, tmp_path):
     main(["job", "music.ingest_csv", str(export), str(tmp_path), "--split"])
     loaded = spark.read.parquet(str(tmp_path / "tracks.parquet"))
     assert loaded.count() == 100_000 and len(loaded.inputFiles()) > 1
+
+
+def test_a_database_is_queried_with_parameters(spark, tmp_path):
+    file = database(tmp_path / "a.sqlite", "CREATE TABLE t (n INT); INSERT INTO t VALUES (1), (2);")
+    options = ["--sql", "SELECT n FROM t WHERE n > :least", "--parameters", '{"least": 1}']
+    main(["job", "airline.query_database", file, str(tmp_path), *options])
+    assert_rows(spark.read.parquet(f"{tmp_path}/answer"), [(2,)])
+
+
+def test_a_rate_of_zero_is_not_taken_for_a_missing_one(spark, small_data, tmp_path):
+    rates = ["--seat-cost", "0", "--seat-km-cost", "0"]
+    main(["job", "airline.run_profit_study", small_data, str(tmp_path), *rates])
+    assert_rows(spark.read.parquet(f"{tmp_path}/route_profit").select("cost").distinct(), [(0.0,)])
