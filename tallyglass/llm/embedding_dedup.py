@@ -8,8 +8,8 @@
    the first table where it collides, so links are counted without ever being listed.
 5. Spanning forests of the links are merged into connected components.
 
-Vectors within half the threshold's angle of one centre are all linked to each other. Large groups
-of near copies are recognised that way and counted as cliques, in linear time.
+Vectors within half the threshold's angle of one centre are all linked to each other. Groups of a
+few hundred near copies or more are recognised that way (``cliques``) and counted in linear time.
 """
 
 import math
@@ -23,9 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import is_finite, or_zero
-from tallyglass.llm import tasks, tiles
+from tallyglass.llm import cliques, directions, tasks, tiles
 from tallyglass.llm.components import connected_components, merge_roots
-from tallyglass.llm.sampling import bounded_sample
 from tallyglass.operators.skew import Lookup
 from tallyglass.session import run_together
 from tallyglass.sources.tables import stage
@@ -38,9 +37,6 @@ BUCKET_ROWS = 128
 MIN_KEY_BITS = 6
 SKETCH_BYTES = 32
 
-# Centres of cliques are sought in a sample of this many vectors, among groups of the least size.
-CENTRE_SAMPLE, MIN_CLIQUE_SIGHTINGS = 1024, 4
-
 _DIGEST = ["digest_1", "digest_2"]
 _PRODUCTS_AT_ONCE = 2**20
 
@@ -69,17 +65,8 @@ def near_duplicates(
     merged += [F.any_value(name).alias(name) for name in ("label", "vector")]
     distinct = stage(rows.where(F.isnotnull(_DIGEST[0])).groupBy(_DIGEST).agg(*merged))
 
-    largest = distinct.groupBy("label").count().agg(or_zero(F.max("count")))
-    (count,), centres = run_together(spark, largest.first, lambda: _centres(distinct, threshold))
-    hashing = _Hashing.tuned(count, threshold, recall, seed)
-    sign = partial(_sign, hashing, centres)
-    kind = "struct<signature: binary, keys: array<long>, clique: int>"
-    signed = tasks.with_computed(distinct, "signed", sign, F.col("vector"), kind)
-    size = F.size("vector").alias("size")
-    signed = stage(signed.select("id", "weight", "label", size, "signed.*"))
-
-    links = _links_in_tables(signed, distinct.select("id", "vector"), hashing, block_rows)
-    links = stage(links.union(_links_in_cliques(signed)) if centres else links)
+    (largest,) = distinct.groupBy("label").count().agg(or_zero(F.max("count"))).first()
+    links = _find_links(distinct, _Hashing.tuned(largest, threshold, recall, seed), block_rows)
     degrees = links.groupBy("id").agg(F.sum("partners").alias("partners"))
     roots = connected_components(links.select("id", "root")).toDF("id", "root")
     n_links = (or_zero("partners") + F.col("weight") - 1).alias("n_links")
@@ -132,12 +119,12 @@ class _Hashing:
         """The pairs of a batch of tiles that look alike and were not seen in an earlier table."""
         members = batch["members"].flatten()
         table = batch["bucket"].field("table").to_numpy().repeat(tasks.list_sizes(batch["members"]))
-        cliques = members.field("clique").fill_null(-1).to_numpy()
+        clique = members.field("clique").dictionary_encode().indices.fill_null(-1).to_numpy()
         signatures = tasks.binary_values(members.field("signature"), "u1").reshape(len(members), -1)
         sketches = signatures[:, :SKETCH_BYTES].copy().view(np.uint64).T.copy()
         for left, right in tiles.pairs_in_tiles(batch["members"]):
             distance = sum(np.bitwise_count(w[left] ^ w[right]).astype(np.int16) for w in sketches)
-            is_settled = (cliques[left] >= 0) & (cliques[left] == cliques[right])
+            is_settled = (clique[left] >= 0) & (clique[left] == clique[right])
             is_likely = (distance <= self.max_sketch_distance) & ~is_settled
             left, right = left[is_likely], right[is_likely]
             differs = np.unpackbits(signatures[left] ^ signatures[right], axis=1)
@@ -156,37 +143,50 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _centres(vectors: DataFrame, threshold: float) -> dict[int, np.ndarray]:
-    """For each length of vector, the mean directions of the largest groups of near copies."""
-    drawn = bounded_sample(vectors.select("id", "vector"), "id", CENTRE_SAMPLE)
-    centres = {}
-    for _, units in _by_length(drawn.toArrow()["vector"].combine_chunks()):
-        is_close, means = units @ units.T >= threshold, []
-        while (sizes := is_close.sum(axis=1)).max() >= MIN_CLIQUE_SIGHTINGS:
-            group = np.flatnonzero(is_close[sizes.argmax()])
-            means.append(units[group].mean(axis=0))
-            is_close[:, group] = False
-        if means:
-            centres[units.shape[1]] = _to_unit_length(np.array(means))
-    return centres
-
-
-def _sign(hashing: _Hashing, centres: dict[int, np.ndarray], vectors: pa.ListArray) -> pa.Array:
-    """Each vector's signature, its key in every table, and the centre that it lies close to."""
-    signatures = np.empty(len(vectors), object)
-    keys, cliques = np.zeros((len(vectors), hashing.tables), int), np.full(len(vectors), -1, "i4")
-    half_angle = math.cos(math.acos(hashing.threshold) / 2) + 1e-9
-    for rows, units in _by_length(vectors):
+def _find_links(distinct: DataFrame, hashing: _Hashing, block_rows: int) -> DataFrame:
+    """(id, root, partners) for the links in cliques and for all others, each counted once."""
+    vectors, with_buckets = distinct.select("id", "vector"), partial(_with_buckets, hashing)
+    kept = "id", "weight", "label", "size", "signature", "keys"
+    signed, centres = run_together(
+        distinct.sparkSession,
+        partial(stage, with_buckets(distinct).select(*kept)),
+        partial(cliques.find_centres, distinct, with_buckets, hashing.threshold),
+    )
+    if not centres.size_in_bytes:
+        signed = signed.withColumn("clique", F.lit(None).cast("long"))
+        return stage(_links_in_tables(signed, vectors, hashing, block_rows))
+    hashed = signed.select("id", _buckets())
+    members = cliques.find_members(centres, hashed, vectors, hashing.threshold)
+    signed = stage(signed.join(members, "id", "left"))
+    in_tables = _links_in_tables(signed, vectors, hashing, block_rows)
+    return stage(in_tables.union(_links_in_cliques(signed)))
+
+
+def _with_buckets(hashing: _Hashing, rows: DataFrame) -> DataFrame:
+    """Add the ``size``, ``signature``, ``keys`` and ``buckets`` of each labelled ``vector``."""
+    kind = "struct<signature: binary, keys: array<long>>"
+    signed = tasks.with_computed(rows, "signed", partial(_sign, hashing), F.col("vector"), kind)
+    size = F.size("vector").alias("size")
+    return signed.select(*rows.columns, size, "signed.*").select("*", _buckets())
+
+
+def _buckets() -> Column:
+    def bucket(key: Column, table: Column) -> Column:
+        return F.struct("label", "size", table.alias("table"), key.alias("key"))
+
+    return F.transform("keys", bucket).alias("buckets")
+
+
+def _sign(hashing: _Hashing, vectors: pa.ListArray) -> pa.Array:
+    """Each vector's signature, and its key in every table."""
+    signatures, keys = np.empty(len(vectors), object), np.zeros((len(vectors), hashing.tables), int)
+    for rows, units in directions.by_length(vectors):
         sides = hashing.sides(units)
         signatures[rows] = np.fromiter(map(bytes, np.packbits(sides, axis=1)), object)
         keys[rows] = hashing.by_table(sides) @ (1 << np.arange(hashing.key_bits))
-        if units.shape[1] in centres:
-            cosines = units @ centres[units.shape[1]].T
-            cliques[rows] = np.where(cosines.max(axis=1) >= half_angle, cosines.argmax(axis=1), -1)
     fields = {
         "signature": pa.array(signatures, pa.binary()),
         "keys": tasks.as_lists(keys.ravel(), np.full(len(keys), hashing.tables)),
-        "clique": pa.array(cliques, mask=cliques < 0),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -195,12 +195,8 @@ def _links_in_tables(
     signed: DataFrame, vectors: DataFrame, hashing: _Hashing, block_rows: int
 ) -> DataFrame:
     """(id, root, partners) per tile: a vector that this one reaches, and its weight of links."""
-
-    def bucket(key: Column, table: Column) -> Column:
-        return F.struct("label", "size", table.alias("table"), key.alias("key"))
-
     sketch = F.substring("signature", 1, SKETCH_BYTES).alias("signature")
-    sketched = signed.select("id", "clique", sketch, F.transform("keys", bucket).alias("buckets"))
+    sketched = signed.select("id", "clique", sketch, _buckets())
     tiled = tiles.into_tiles(sketched, block_rows, F.col("clique"))
     places = tiled.select("bucket", "tile", F.inline("members")).drop("clique", "signature")
     likely = tasks.map_batches(tiled, partial(_screen, hashing), places.schema)
@@ -212,8 +208,8 @@ def _links_in_tables(
 def _links_in_cliques(signed: DataFrame) -> DataFrame:
     """The same for the links inside cliques, which need no comparison."""
     keys, members = ["label", "size", "clique"], signed.dropna(subset="clique")
-    cliques = members.groupBy(keys).agg(F.min("id").alias("root"), F.sum("weight").alias("total"))
-    joined = Lookup.of(cliques, keys).join_to(members.select("id", "weight", *keys))
+    totals = members.groupBy(keys).agg(F.min("id").alias("root"), F.sum("weight").alias("total"))
+    joined = Lookup.of(totals, keys).join_to(members.select("id", "weight", *keys))
     return joined.select("id", "root", F.col("total") - F.col("weight"))
 
 
@@ -234,7 +230,7 @@ def _verify(hashing: _Hashing, batches: tasks.Batches) -> tasks.Batches:
     for batch in batches:
         members = batch["members"].flatten()
         ids, weights = (members.field(name).to_numpy() for name in ("id", "weight"))
-        vectors = _rescale(tasks.as_matrix(members.field("vector")))
+        vectors = directions.rescale(tasks.as_matrix(members.field("vector")))
         norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         roots, partners = np.arange(len(ids)), np.zeros(len(ids), int)
         for left, right in hashing.candidates(batch):
@@ -251,22 +247,3 @@ def _inner_products(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     portions = len(left) * vectors.shape[1] // _PRODUCTS_AT_ONCE + 1
     parts = zip(np.array_split(left, portions), np.array_split(right, portions))
     return np.concatenate([np.einsum("ij,ij->i", vectors[a], vectors[b]) for a, b in parts])
-
-
-def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length that occurs, the rows that have it and their unit vectors."""
-    sizes = tasks.list_sizes(vectors)
-    for size in np.unique(sizes):
-        rows = np.flatnonzero(sizes == size)
-        yield rows, _to_unit_length(tasks.as_matrix(vectors.take(rows)))
-
-
-def _to_unit_length(vectors: np.ndarray) -> np.ndarray:
-    vectors = _rescale(vectors)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _rescale(vectors: np.ndarray) -> np.ndarray:
-    """Rows as doubles, scaled exactly by powers of two so that their squares cannot overflow."""
-    vectors = vectors.astype(np.float64)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1], out=vectors)

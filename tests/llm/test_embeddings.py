@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tallyglass.llm import bit_slices, duckdb_sql, embedding_dedup, queries, top_k
+from tallyglass.llm import bit_slices, duckdb_sql, embedding_dedup, queries, tiles, top_k
+from tallyglass.operators import skew
 from tests.comparison import assert_matches_sql, assert_rows, physical_plan
 from tests.frames import frame
 from tests.llm.corpus import smallest_reachable, stored_rows, with_clashes
@@ -45,6 +47,56 @@ def test_cliques_loose_crowds_and_copies_equal_brute_force(spark):
     assert_rows(found, plain_duplicates(rows))
 
 
+@pytest.fixture
+def tilings(monkeypatch):
+    """The rows that are put into tiles, each with the tiles made of them."""
+    made, into_tiles = [], tiles.into_tiles
+
+    def recorded(rows, *options):
+        made.append((rows, into_tiles(rows, *options)))
+        return made[-1][1]
+
+    monkeypatch.setattr(tiles, "into_tiles", recorded)
+    return made
+
+
+def test_4000_near_copies_enter_each_table_about_once(spark, tilings):
+    rows = [(n - 2000, vector, 1) for n, vector, _ in clusters((4000, 0.05), (300, 9))]
+    found = embedding_dedup.near_duplicates(embeddings(spark, rows), block_rows=64)
+    units = np.array([vector / np.linalg.norm(vector) for _, vector, _ in rows])
+    n_links = ((units @ units.T >= 0.93).sum(axis=1) - 1).tolist()
+    assert_rows(found.select("vec_id", "n_links"), zip((row[0] for row in rows), n_links))
+    ((hashed, tiled),) = tilings
+    (entries,) = hashed.agg(F.sum(F.size("buckets"))).first()
+    assert tiled.agg(F.sum(F.size("members"))).first()[0] < 1.5 * entries
+
+
+def test_groups_become_cliques_however_small_their_share_of_the_table(spark, tilings):
+    groups, size = 300, 400
+
+    def spread(key):
+        return [F.hash(key, F.lit(n)) / 2.0**31 for n in range(32)]
+
+    group = F.col("id") % groups
+    vector = F.array([x + 0.01 * noise for x, noise in zip(spread(-1 - group), spread("id"))])
+    table = spark.range(groups * size).select("id", vector, group % 100).toDF(*COLUMNS)
+    found = embedding_dedup.near_duplicates(table).groupBy("component_id", "n_links").count()
+    assert_rows(found, [(n, size - 1, size) for n in range(groups)])
+    ((hashed, _),) = tilings
+    whole = hashed.dropna(subset="clique").groupBy("clique").count().where(F.col("count") == size)
+    assert whole.count() >= 0.95 * groups
+
+
+def test_cliques_of_any_length_and_scale_need_no_broadcast(spark, monkeypatch, tilings):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    long = [(n, vector, 1) for n, vector, _ in clusters((500, 0.12), (50, 9))]
+    short = [(-1 - n, vector[:20], 1) for n, vector, _ in clusters((500, 0.02))]
+    huge = [(n, [x * 2.0**1000 for x in vector], label) for n, vector, label in short]
+    found = embedding_dedup.near_duplicates(embeddings(spark, long + huge), recall=1 - 1e-8)
+    assert_rows(found, plain_duplicates(long) + plain_duplicates(short))
+    assert tilings[0][0].dropna(subset="clique").count() > 900
+
+
 def test_recall_near_the_threshold(spark):
     rows = clusters(*[(2, 0.26)] * 1500)
     expected = {row[0]: row[1] for row in plain_duplicates(rows)}
