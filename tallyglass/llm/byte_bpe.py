@@ -6,8 +6,9 @@ heap merges the neighbours of lowest rank, leftmost first, in O(n log n) however
 """
 
 import re
+from array import array
 from functools import lru_cache, partial
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.llm import tasks
+from tallyglass.llm.compact_heap import CompactHeap
 from tallyglass.llm.perfect_hash import PerfectHash
 from tallyglass.llm.pieces import Memo, translate_lists, unpack_ids
 from tallyglass.llm.pre_tokens import cut_into_runs, split_pattern
@@ -23,13 +25,16 @@ from tallyglass.llm.vocabularies import parse_ranks, read_vocabulary
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+# Longer pre-tokens are merged in typed arrays, which are smaller than lists but slower to set up.
+LONG_PIECE_BYTES = 2**14
+
 
 def encode(docs: DataFrame, vocabulary: str = VOCABULARY) -> DataFrame:
     """Add ``ids``, the tokens of each row's whole ``text``, without special tokens.
 
     Null and empty texts give no ids. Rows are encoded one by one, repeated or not, and keep all
-    columns but an earlier ``ids``. An empty table stays empty. Merging a pre-token that is no token
-    takes about 90 bytes of memory for each of its own.
+    columns but an earlier ``ids``. An empty table stays empty. Merging a very long pre-token takes
+    under 30 bytes of memory for each of its own.
     """
     function = partial(_encode, read_vocabulary(vocabulary), split_pattern())
     text = tasks.text_or_empty("text")
@@ -71,29 +76,34 @@ class Encoder:
         """A part goes by its first byte; ``ends`` and ``previous`` link it to its neighbours.
 
         A heap entry is one number, ``rank * size + start``. It is stale unless ``pair_ranks`` still
-        has that rank for the part at ``start`` joined with the next.
+        has that rank for the part at ``start`` joined with the next; -1 means that it has none.
         """
         rank_of, size = self._ranks.get, len(piece)
-        positions = list(range(-1, size + 1))
-        ends, previous = positions[2:], positions
-        pair_ranks = [rank_of(piece[at : at + 2]) for at in range(size - 1)] + [None]
-        heap = [rank * size + at for at, rank in enumerate(pair_ranks) if rank is not None]
-        heapify(heap)
+        numbers, heap, push, pop = list, [], heappush, heappop
+        if size > LONG_PIECE_BYTES:
+            numbers, heap = partial(array, "i"), CompactHeap(size)
+            push, pop = CompactHeap.push, CompactHeap.pop
+        ends, previous = numbers(range(1, size + 1)), numbers(range(-1, size))
+        pair_ranks = numbers([-1]) * size
+        for start in range(size - 1):
+            rank = pair_ranks[start] = rank_of(piece[start : start + 2], -1)
+            if rank >= 0:
+                push(heap, rank * size + start)
         while heap:
-            rank, start = divmod(heappop(heap), size)
+            rank, start = divmod(pop(heap), size)
             if pair_ranks[start] != rank:
                 continue
             middle = ends[start]
             end = ends[start] = ends[middle]
-            ends[middle], pair_ranks[middle], previous[end] = 0, None, start
-            rank = pair_ranks[start] = rank_of(piece[start : ends[end]]) if end < size else None
-            if rank is not None:
-                heappush(heap, rank * size + start)
+            ends[middle], pair_ranks[middle], previous[end] = 0, -1, start
+            rank = pair_ranks[start] = rank_of(piece[start : ends[end]], -1) if end < size else -1
+            if rank >= 0:
+                push(heap, rank * size + start)
             if start:
                 before = previous[start]
-                rank = pair_ranks[before] = rank_of(piece[before:end])
-                if rank is not None:
-                    heappush(heap, rank * size + before)
+                rank = pair_ranks[before] = rank_of(piece[before:end], -1)
+                if rank >= 0:
+                    push(heap, rank * size + before)
         return [self._ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 

@@ -1,4 +1,5 @@
 import hashlib
+import tracemalloc
 import zlib
 from functools import cache
 
@@ -67,6 +68,29 @@ def test_long_words_with_tied_and_overlapping_pairs_equal_the_library(repeats):
     assert bpe_encoder().encode(pa.array([word])).to_pylist() == [library_bpe()(word)]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.text("abeinsté", min_size=1, max_size=3), st.integers(1, 40))))
+def test_merging_in_typed_arrays_equals_the_library(repeats):
+    word = "".join(letters * times for letters, times in repeats) + "q" * 20
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(byte_bpe, "LONG_PIECE_BYTES", 0)
+        assert bpe_encoder().encode(pa.array([word])).to_pylist() == [library_bpe()(word)]
+
+
+@pytest.mark.parametrize("letters", ["a", "einst", "qxz", "éßяあ"])
+def test_a_very_long_word_takes_under_30_bytes_for_each_of_its_own(letters):
+    word = "".join(np.random.default_rng(0).choice(list(letters), 50_000))
+    encoder, texts = bpe_encoder(), pa.array([word])
+    tracemalloc.start()
+    try:
+        ids = encoder.encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 * len(word.encode())
+    assert ids.to_pylist() == [library_bpe()(word)]
+
+
 def test_characters_of_any_unicode_version_split_as_in_the_library():
     """A contraction stays whole after a letter or digit, and loses its apostrophe to any sign."""
     points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 61)]
