@@ -33,8 +33,8 @@ def encode(docs: DataFrame, vocabulary: str = VOCABULARY) -> DataFrame:
     """Add ``ids``, the tokens of each row's whole ``text``, without special tokens.
 
     Null and empty texts give no ids. Rows are encoded one by one, repeated or not, and keep all
-    columns but an earlier ``ids``. An empty table stays empty. Merging a very long pre-token takes
-    under 30 bytes of memory for each of its own.
+    columns but an earlier ``ids``. An empty table stays empty. A very long word costs its worker
+    about 35 bytes of memory for each of its own.
     """
     function = partial(_encode, read_vocabulary(vocabulary), split_pattern())
     text = tasks.text_or_empty("text")

@@ -78,7 +78,7 @@ def test_merging_in_typed_arrays_equals_the_library(repeats):
 
 
 @pytest.mark.parametrize("letters", ["a", "einst", "qxz", "éßяあ"])
-def test_a_very_long_word_takes_under_30_bytes_for_each_of_its_own(letters):
+def test_a_very_long_word_allocates_under_30_python_bytes_for_each_of_its_own(letters):
     word = "".join(np.random.default_rng(0).choice(list(letters), 50_000))
     encoder, texts = bpe_encoder(), pa.array([word])
     tracemalloc.start()
