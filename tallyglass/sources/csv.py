@@ -64,8 +64,8 @@ def read_csv(
     files that end lines with CR LF and must keep CR LF inside values too. If no value spans lines,
     turn ``multi_line`` off so that Spark can split large files itself, in a single pass.
 
-    ``split`` hands the files to :func:`read_split_csv`, which is stricter about stray quotes and
-    always keeps CR LF. By default that happens if a file is too large for one task.
+    ``split`` hands the files to :func:`read_split_csv`, which always keeps CR LF and refuses a quote
+    that is never closed. By default that happens if a file is too large for one task.
     """
     if split is None:
         ends_in_lf = (line_separator or "\n").endswith("\n")
@@ -94,8 +94,9 @@ def read_split_csv(
 ) -> DataFrame:
     """Like :func:`read_csv`, always with many tasks per file, even if values span lines.
 
-    Records end in LF or CR LF, and blank lines between them are skipped. A field with a quote or a
-    CR must be quoted. The files are surveyed at once and must not change until the rows are used.
+    Records end in LF or CR LF, and blank lines between them are skipped. Stray quotes, as in
+    ``12" cut`` or ``"Hi" she said``, are part of the value, as for Spark's own reader. The files
+    are surveyed at once and must not change until the rows are used.
 
     ``numbered`` puts two columns first. ``record_no`` counts records from 0 without gaps, through
     the files in the order of their names. ``line_no`` is the line of its file on which a record

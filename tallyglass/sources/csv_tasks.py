@@ -1,11 +1,14 @@
 """The part of the range-wise CSV reader that runs inside Spark tasks.
 
-A task gets the lines of one byte range in order. A line ends a record if an even number of quotes
-comes before its end, counted from the start of the file. A doubled quote leaves that parity alone.
+A task gets the lines of one byte range in order. A line ends a record unless it ends inside quotes.
+A quote opens a value only at the start of a field, so that the one in ``12" cut`` is plain text.
+Each line therefore keeps the state before it, swaps it or settles it whatever it was, and a running
+combination of those effects gives the state after every line.
 
 This module is shipped with the tasks, so it may import only the standard library, NumPy and Arrow.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import chain
@@ -32,6 +35,18 @@ SURVEY_SCHEMA = pa.schema(
     }
 )
 
+_IN_QUOTES = '[^"]*(?:""[^"]*)*'
+_TO_COMMA = '(?:[^",][^,]*)?,'
+_LEFT_OPEN = f'(?:(?:"{_IN_QUOTES}")?{_TO_COMMA})*"{_IN_QUOTES}'
+
+# The lines that end inside quotes if they start outside them, and if they start inside.
+_ENDING_INSIDE = _LEFT_OPEN, f'{_IN_QUOTES}(?:"{_TO_COMMA}{_LEFT_OPEN})?'
+
+# Arrow and Spark read a tidy field alike. A loose one has text after its quotes, or a bare CR.
+_TIDY_FIELD = rf'(?:(?:"{_IN_QUOTES}"|[^",\r\n][^,\r\n]*)?(?:,|\r?\n))'
+_LOOSE_FIELD = rf'(?P<quoted>"{_IN_QUOTES}")?(?!")(?P<rest>[^,\n]*?)(?P<end>,|\r?\n)'
+_FIELDS = re.compile(f"{_TIDY_FIELD}{{1,1000}}|{_LOOSE_FIELD}".encode())
+
 
 class Place(NamedTuple):
     """Where a range starts: inside quotes or not, and at which record and line of its file.
@@ -62,8 +77,9 @@ class _Reading:
     tail: bytes | None = b""
     tail_line: int = 0
 
-    def take(self, lines: pa.BinaryArray, is_odd: np.ndarray, edge_bytes: int) -> None:
-        ends, is_record = _ends(lines, is_odd == self.ends_inside)
+    def take(self, lines: pa.BinaryArray, quoting: "_Quoting", edge_bytes: int) -> None:
+        is_inside = quoting.inside_after(self.ends_inside)
+        ends, is_record = _ends(lines, ~is_inside)
         unfinished = lines
         if len(ends):
             if self.starts_inside and not self.records:
@@ -72,7 +88,23 @@ class _Reading:
         self.tail = _extended(self.tail, unfinished, edge_bytes)
         self.lines += len(lines)
         self.records += is_record.sum()
-        self.ends_inside ^= bool(is_odd[-1])
+        self.ends_inside = bool(is_inside[-1])
+
+
+class _Quoting:
+    """What consecutive lines do to the state of being inside quotes."""
+
+    def __init__(self, lines: pa.BinaryArray):
+        from_outside, from_inside = (_matches(lines, pattern) for pattern in _ENDING_INSIDE)
+        settles = from_outside == from_inside
+        self._is_swapped = np.logical_xor.accumulate(from_outside & ~from_inside)
+        self._settled_states = (from_outside ^ self._is_swapped)[settles]
+        self._times_settled = settles.cumsum()
+
+    def inside_after(self, starts_inside: bool) -> np.ndarray:
+        """Whether each line ends inside quotes, given the state before the first."""
+        last_settled = np.append(starts_inside, self._settled_states)[self._times_settled]
+        return last_settled ^ self._is_swapped
 
 
 def survey_range(edge_bytes: int, batches: Batches) -> Batches:
@@ -80,9 +112,9 @@ def survey_range(edge_bytes: int, batches: Batches) -> Batches:
     origin, chunks = _open_range(batches)
     readings = [_Reading(inside, inside) for inside in (False, True)]
     for lines in chunks:
-        is_odd = _odd_quotes(lines)
+        quoting = _Quoting(lines)
         for reading in readings:
-            reading.take(lines, is_odd, edge_bytes)
+            reading.take(lines, quoting, edge_bytes)
     if origin:
         yield pa.RecordBatch.from_pylist([origin | asdict(r) for r in readings], SURVEY_SCHEMA)
 
@@ -96,8 +128,8 @@ def read_range(names: Sequence[str], places: Mapping[tuple, Place], batches: Bat
     inside = in_head = place.starts_inside
     record_no, record_line, line_no, held = place.record_no, place.line_no, place.line_no, []
     for lines in chunks:
-        is_odd = _odd_quotes(lines)
-        ends, is_record = _ends(lines, is_odd == inside)
+        is_inside = _Quoting(lines).inside_after(inside)
+        ends, is_record = _ends(lines, ~is_inside)
         if len(ends):
             starts = np.append(record_line, line_no + ends[:-1])[is_record]
             numbers, own = record_no + np.arange(len(starts)), slice(int(in_head), None)
@@ -107,7 +139,7 @@ def read_range(names: Sequence[str], places: Mapping[tuple, Place], batches: Bat
             held, in_head = [lines[ends[-1] :]], False
         else:
             held.append(lines)
-        inside, line_no = inside ^ is_odd[-1], line_no + len(lines)
+        inside, line_no = is_inside[-1], line_no + len(lines)
     if line_no != place.line_no + place.line_count:
         raise RuntimeError(f"{origin['file']} changed while it was being read")
 
@@ -127,9 +159,8 @@ def _open_range(batches: Batches) -> tuple[dict | None, Iterator[pa.BinaryArray]
     return first["origin"][0].as_py(), (batch["line"] for batch in chain([first], batches))
 
 
-def _odd_quotes(lines: pa.BinaryArray) -> np.ndarray:
-    """For each line, whether it and those before it hold an odd number of quotes."""
-    return pc.count_substring(lines, '"').to_numpy().cumsum() % 2 == 1
+def _matches(texts: pa.BinaryArray, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, rf"\A{pattern}\z").to_numpy(zero_copy_only=False)
 
 
 def _ends(lines: pa.BinaryArray, is_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,6 +177,22 @@ def _extended(edge: bytes | None, lines: pa.BinaryArray, limit: int) -> bytes |
     return None if edge is None or len(longer := edge + _text(lines)) > limit else longer
 
 
+def _tidied(records: bytes) -> bytes:
+    """Whole records, with each loose field quoted so that it gets the value Spark would give it."""
+
+    def tidy(field: re.Match) -> bytes:
+        if field["end"] is None:
+            return field[0]
+        quoted, rest, end = field.groups(b"")
+        if quoted and max(rest) <= ord(" "):
+            return quoted + end
+        opening = b'""%b"' % quoted if quoted else b'"'
+        return opening + rest.replace(b'"', b'""') + b'"' + end
+
+    is_tidy = _matches(pa.array([records], pa.large_binary()), f"{_TIDY_FIELD}*")[0]
+    return records if is_tidy else _FIELDS.sub(tidy, records)
+
+
 def _parse(
     names: Sequence[str],
     parts: Sequence[pa.BinaryArray],
@@ -157,7 +204,8 @@ def _parse(
     if not len(record_nos):
         return
     # The leading blank line keeps a record that starts like a byte order mark as it is.
-    text, fields = b"".join([b"\n", *map(_text, parts)]), [f"_{n}" for n in range(len(names))]
+    text = _tidied(b"".join([b"\n", *map(_text, parts)]))
+    fields = [f"_{n}" for n in range(len(names))]
     problem = f"Malformed CSV between lines {line_nos.min()} and {line_nos.max()}"
     try:
         table = csv.read_csv(
@@ -173,8 +221,6 @@ def _parse(
         )
     except pa.ArrowInvalid as error:
         raise ValueError(f"{problem}: {error}") from None
-    if len(table) != len(record_nos):
-        raise ValueError(f"{problem}: an unquoted field holds a quote or a carriage return")
     is_header = record_nos == header_no
     for header in table.filter(is_header).to_pylist():
         found = [(name or b"_c%d" % n).decode() for n, name in enumerate(header.values())]

@@ -52,6 +52,37 @@ def test_no_division_changes_a_record(spark, tmp_path, count, range_bytes, batch
     assert_rows(read(session, tmp_path, range_bytes), expected)
 
 
+def test_stray_quotes_are_part_of_the_value(spark, tmp_path):
+    lines = ['12" cut,1,"two', 'lines"', '"Hi" she said,2,"padded" ', 'bare\rreturn,3,a""b"']
+    (tmp_path / "a.csv").write_bytes("\n".join([HEADER, *lines]).encode())
+    expected = [
+        (0, 2, '12" cut', 1, "two\nlines"),
+        (1, 4, '"Hi" she said', 2, "padded"),
+        (2, 5, "bare\rreturn", 3, 'a""b"'),
+    ]
+    assert_rows(read(spark, tmp_path, 9), expected)
+
+
+@pytest.mark.parametrize(("ending", "batch_rows"), [("\n", 10_000), ("\r\n", 5)])
+def test_loosely_quoted_files_give_the_rows_of_sparks_reader(spark, tmp_path, ending, batch_rows):
+    chance = random.Random(1)
+
+    def some(*parts):
+        return "".join(chance.choices(parts, k=chance.randrange(4)))
+
+    def field():
+        quoted = '"' + some("é", ",", '""', "\n", " ") + '"'
+        loose = chance.choice(["a", " b", "\t"]) + some("c", '"', " ", "d\re")
+        return chance.choice(["", quoted]) + chance.choice(["", loose])
+
+    records = [HEADER, *(f"{field()},{n},{field()}" for n in range(3000)), ""]
+    (tmp_path / "a.csv").write_bytes(ending.join(records).encode())
+    whole = read_csv(spark, str(tmp_path), SCHEMA, split=False).collect()
+    session = side_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    assert len(whole) == 3000
+    assert_rows(read_split_csv(session, str(tmp_path), SCHEMA, range_bytes=1500), whole)
+
+
 def test_a_record_may_cover_many_ranges(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_ranges, "EDGE_BYTES", 50)
     content, expected = as_csv([("a", 0, "b"), ("x,1,y\n" * 900, 1, "z" * 3000), ("c", 2, None)])
@@ -92,7 +123,7 @@ def test_a_file_that_only_spark_can_reach(spark, tmp_path):
         (f"{HEADER}\na,1,b,extra\n", "Malformed CSV between lines 1 and 2"),
         (f"{HEADER}\na,many,b\n", "n needs a bigint"),
         (f'{HEADER}\na,1,"b\nc,2,d\n', "never closed"),
-        (f'{HEADER}\n12" cut,1,b\n7" cut,2,d\n', "unquoted field holds a quote"),
+        (f'{HEADER}\nsay "a,b",1,c\n', "Expected 3 columns, got 4"),
     ],
 )
 def test_a_malformed_file_is_refused(spark, tmp_path, content, message):
