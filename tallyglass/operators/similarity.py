@@ -8,7 +8,9 @@ Links are counted and followed, but the pairs of rows are never listed:
 3. Classes are compared by a prefix-filtered join (Xiao, Wang, Lin and Yu, WWW 2008). With items in
    order of rarity, two sets that are similar enough share one of their first few, so a common item
    brings together only sets that have little else. No link is missed.
-4. The links between classes are merged into connected components.
+4. Among *crowded* classes, such as every take of every night of one song, even that would be
+   quadratic. Those are not compared with each other: ``overlaps`` counts their links from subsets.
+5. The links between classes are merged into connected components.
 """
 
 from fractions import Fraction
@@ -18,13 +20,20 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import or_zero
 from tallyglass.operators.components import connected_components
+from tallyglass.operators.overlaps import links_by_subsets, reaches, subset_count
 from tallyglass.operators.skew import salted_join
 from tallyglass.session import shuffle_partitions
-from tallyglass.sources.tables import stage
+from tallyglass.sources.tables import Relay, stage
 
 # The classes that share an item are compared in blocks of about this many a side.
 BLOCK_CLASSES = 512
 
+# Listing a subset costs about as much as this many comparisons.
+SUBSET_COST = 32
+
+# The subsets of a class must fit one row: at two thirds, those of any set of up to 16 items do.
+MAX_SUBSET_ITEMS = 2**17
+
 _CLASS = ["block", "shared", "size"]
 _ITEM = ["block", "item"]
 
@@ -45,9 +54,11 @@ def similar_set_groups(
     keyed = keyed.toDF("row", "id", "block", "items")
     linkable = keyed.where(F.col("block").isNotNull() & (F.size("items") > 0))
     merged = F.min("id").alias("set_id"), F.count("*").alias("copies")
-    sets = stage(_with_shared_items(stage(linkable.groupBy("block", "items").agg(*merged))))
+    passes = Relay()
+    sets = passes.stage(linkable.groupBy("block", "items").agg(*merged))
+    sets = passes.stage(_with_shared_items(sets))
 
-    can_link = _reaches(F.size("shared"), F.col("size"), threshold)
+    can_link = reaches(F.size("shared"), F.col("size"), threshold)
     merged = F.min("set_id").alias("class_id"), F.sum("copies").alias("weight")
     classes = _with_links(stage(sets.where(can_link).groupBy(_CLASS).agg(*merged)), threshold)
 
@@ -65,10 +76,6 @@ def similar_set_groups(
     )
 
 
-def _reaches(overlap: Column, union: Column, threshold: Fraction) -> Column:
-    return overlap.cast("long") * threshold.denominator >= union.cast("long") * threshold.numerator
-
-
 def _with_shared_items(sets: DataFrame) -> DataFrame:
     """Add each set's ``size``, and as ``shared`` the items that others have too, rarest first."""
     entries = sets.select("set_id", "block", F.explode("items").alias("item"))
@@ -84,49 +91,98 @@ def _with_links(classes: DataFrame, threshold: Fraction) -> DataFrame:
 
     The sets of a class without either are not linked to each other, so its group is null.
     """
-    links = stage(similar_classes(classes, threshold))
-    both_ways = links.select("a.id", "b.weight").union(links.select("b.id", "a.weight"))
-    neighbours = both_ways.groupBy("id").sum("weight").toDF("class_id", "neighbours")
-    roots = connected_components(links.select("a.id", "b.id")).toDF("class_id", "root")
-    is_clique = _reaches(F.size("shared"), 2 * F.col("size") - F.size("shared"), threshold)
+    links = _links(classes, threshold)
+    summed = links.groupBy("class_id").agg(F.sum("weight").alias("neighbours"))
+    neighbours = summed.where("neighbours > 0")
+    edges = links.select("class_id", "partner").dropna()
+    roots = connected_components(edges).toDF("class_id", "root")
+    is_clique = reaches(F.size("shared"), 2 * F.col("size") - F.size("shared"), threshold)
     group = F.when(is_clique | F.col("neighbours").isNotNull(), F.coalesce("root", "class_id"))
     linked = classes.join(neighbours, "class_id", "left").join(roots, "class_id", "left")
     return linked.withColumns({"is_clique": is_clique, "group_id": group})
 
 
-def similar_classes(classes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each linked pair of classes once, as ``a`` and ``b`` with their ``id`` and ``weight``.
+def _links(classes: DataFrame, threshold: Fraction) -> DataFrame:
+    """(class_id, partner, weight) for all links, in the form that ``links_by_subsets`` gives."""
+    crowded = _crowded(classes, threshold)
+    if crowded is None:
+        marked = classes.withColumn("is_crowded", F.lit(False))
+    else:
+        marks = crowded.select("class_id", F.lit(True).alias("is_crowded"))
+        marked = classes.join(marks, "class_id", "left").fillna(False, "is_crowded")
+    pairs = stage(similar_classes(marked, threshold))
+    both_ways = (pairs.select(f"{a}.id", f"{b}.id", f"{b}.weight") for a, b in ("ab", "ba"))
+    links = DataFrame.union(*both_ways).toDF("class_id", "partner", "weight")
+    return links if crowded is None else links.union(links_by_subsets(crowded, threshold))
+
+
+def _prefixes(classes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``item`` that can be the rarest that a class shares with a linked one.
 
     The larger of two linked sets shares ``t`` of its items or more, and the smaller ``2t / (1 +
     t)``. Their rarest shared item has at least that share of each set at or after it.
     """
-    record = F.struct("size", F.col("class_id").alias("id"), "weight", "shared").alias("record")
-    from_here = F.size("record.shared") - F.col("place")
+    from_here, size = F.size("shared") - F.col("place"), F.col("size")
+    return (
+        classes.select("*", F.posexplode("shared").alias("place", "item"))
+        .where(reaches(from_here, size, threshold))
+        .withColumn("as_smaller", reaches(from_here, size, 2 / (1 + 1 / threshold)))
+    )
+
+
+def _crowded(classes: DataFrame, threshold: Fraction) -> DataFrame | None:
+    """The classes whose subsets cost less than their comparisons would; None if there are none.
+
+    This choice decides only how a link is found, never whether.
+    """
+    entries = _prefixes(classes, threshold)
+    sizes = F.count_if("as_smaller").alias("smaller"), F.count("*").alias("members")
+    crowds = entries.groupBy(_ITEM).agg(*sizes).where(F.col("smaller") > BLOCK_CLASSES)
+    if crowds.isEmpty():
+        return None
+    met = F.sum(F.when(F.col("as_smaller"), F.col("members")).otherwise(F.col("smaller")))
+    weighed = salted_join(entries, crowds, _ITEM).groupBy(classes.columns).agg(met.alias("met"))
+    subsets = subset_count(threshold)
+    fits = subsets * F.size("shared") <= MAX_SUBSET_ITEMS
+    return stage(weighed.where(fits & (subsets * SUBSET_COST < F.col("met"))).drop("met"))
+
+
+def similar_classes(classes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each linked pair of classes once, as ``a`` and ``b`` with their ``id`` and ``weight``.
+
+    Two classes that are both marked ``is_crowded`` never meet. The smaller one, ``a``, goes to the
+    ``lane`` of its mark, and a crowded ``b`` stays out of the crowded lane.
+    """
+    record = F.struct("size", F.col("class_id").alias("id"), "weight", "shared")
+    is_crowded, lane, bucket = F.col("is_crowded"), F.col("lane"), [*_ITEM, "lane"]
+    roles = {"as_a": F.col("as_smaller") & (is_crowded == lane), "as_b": ~(is_crowded & lane)}
     entries = (
-        classes.select("block", record, F.posexplode("shared").alias("place", "item"))
-        .where(_reaches(from_here, F.col("record.size"), threshold))
-        .withColumn("as_a", _reaches(from_here, F.col("record.size"), 2 / (1 + 1 / threshold)))
+        _prefixes(classes, threshold)
+        .withColumn("lane", F.explode(F.lit([False, True])))
+        .select(*bucket, record.alias("record"), *(roles[name].alias(name) for name in roles))
     )
-    counts = entries.groupBy(_ITEM).agg(F.count_if("as_a").alias("a"), F.count("*").alias("b"))
-    counted = salted_join(entries, counts.where("a > 0 AND b > 1"), _ITEM)
-    meeting = [*_ITEM, "a_block", "b_block"]
+    counts = entries.groupBy(bucket).agg(*(F.count_if(f"as_{name}").alias(name) for name in "ab"))
+    has_pairs = (F.col("a") > 0) & (F.col("b") > F.when(lane, 0).otherwise(1))
+    counted = salted_join(entries, counts.where(has_pairs), bucket)
+    meeting = [*bucket, "a_block", "b_block"]
 
-    def side(members: DataFrame, own: str, other: str) -> DataFrame:
+    def side(own: str, other: str) -> DataFrame:
         blocks = {name: F.ceil(F.col(name) / BLOCK_CLASSES) for name in (own, other)}
-        # A fixed number of tasks: judging by its small input, Spark would run the join in few.
-        return members.select(
-            *_ITEM,
+        dealt = counted.where(f"as_{own}").select(
+            *bucket,
             F.pmod(F.xxhash64("record.id"), blocks[own]).alias(f"{own}_block"),
             F.explode(F.sequence(F.lit(0), blocks[other] - 1)).alias(f"{other}_block"),
             F.col("record").alias(own),
-        ).repartition(shuffle_partitions(classes.sparkSession), *meeting)
+        )
+        # A fixed number of tasks: judging by its small input, Spark would run the join in few.
+        return dealt.repartition(shuffle_partitions(classes.sparkSession), *meeting)
 
     a, b, common = F.col("a"), F.col("b"), F.array_intersect("a.shared", "b.shared")
     return (
-        side(counted.where("as_a"), "a", "b")
-        .join(side(counted, "b", "a"), meeting)
+        side("a", "b")
+        .join(side("b", "a"), meeting)
         .where((a.size < b.size) | ((a.size == b.size) & (a.id < b.id)))
-        .where(_reaches(F.size(common), a.size + b.size - F.size(common), threshold))
+        .where(reaches(F.size(common), a.size + b.size - F.size(common), threshold))
         .where(F.get(common, 0) == F.col("item"))
         .select(*(F.col(name).dropFields("size", "shared").alias(name) for name in "ab"))
     )

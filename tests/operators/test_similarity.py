@@ -1,5 +1,6 @@
 """Groups of similar sets, against a comparison of all pairs."""
 
+import math
 import random
 from fractions import Fraction
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyglass.operators import similarity, skew
+from tallyglass.operators.overlaps import subset_count
 from tallyglass.operators.similarity import similar_set_groups
 from tests.comparison import assert_rows
 from tests.frames import frame
@@ -30,9 +32,19 @@ def plain_groups(rows, threshold):
     return [(n, len(links[n]), groups[n]) for n in sets]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(2, 3), Fraction(2, 5), Fraction(1)])
-def test_links_and_groups_equal_brute_force(spark, monkeypatch, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "subset_cost"),
+    [
+        (Fraction(2, 3), math.inf),
+        (Fraction(2, 3), 2),
+        (Fraction(2, 5), 0),
+        (Fraction(2, 5), 8),
+        (Fraction(1), 0),
+    ],
+)
+def test_links_and_groups_equal_brute_force(spark, monkeypatch, threshold, subset_cost):
     monkeypatch.setattr(similarity, "BLOCK_CLASSES", 8)
+    monkeypatch.setattr(similarity, "SUBSET_COST", subset_cost)
     monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
     chance = random.Random(0)
     sets = [chance.choices(range(14), k=chance.randint(0, 9)) for _ in range(500)]
@@ -54,3 +66,31 @@ def test_billions_of_links_are_counted_without_listing_them(spark):
     found = similar_set_groups(named, "id", "all", "words", Fraction(2, 3))
     summary = found.groupBy(F.col("id") % 3, "link_count").agg(F.count_distinct("group_id"))
     assert_rows(summary, [(0, 39_999, 1), (1, 39_999, 1), (2, 0, 40_000)])
+
+
+def test_crowds_of_different_sets_are_never_compared(spark, monkeypatch):
+    compare, compared = similarity.similar_classes, []
+
+    def spy(classes, threshold):
+        compared.append(classes.where("NOT is_crowded").count())
+        return compare(classes, threshold)
+
+    monkeypatch.setattr(similarity, "similar_classes", spy)
+    side, long_title = 80, [*"abcdefghijklmnopqrstuvwxyz"]
+    takes = f"array('my', 'song', 'live', 'night' || id div {side}, 'take' || id % {side})"
+    crowd = spark.range(side * side).selectExpr("id", takes)
+    others = frame(spark, "id long, words array<string>", [(-1, long_title), (-2, long_title[1:])])
+    rows = others.union(crowd).withColumn("all", F.lit(0))
+    found = similar_set_groups(rows, "id", "all", "words", Fraction(2, 5))
+    summary = found.groupBy("group_id", "link_count").count()
+    assert_rows(summary, [(0, side * side - 1, side * side), (-2, 1, 2)])
+    assert compared == [2]
+
+
+def test_subsets_are_counted_before_they_are_listed(spark):
+    shapes = [(size, shared) for size in range(1, 20) for shared in range(size + 1)]
+    shapes = [(size, shared) for size, shared in shapes if 3 * shared >= 2 * size]
+    classes = frame(spark, "size int, shared array<int>", [(s, [*range(n)]) for s, n in shapes])
+    found = classes.select("size", F.size("shared"), F.round(subset_count(Fraction(2, 3))))
+    counts = [sum(math.comb(n, j) for j in range(n + 1) if 3 * j >= 2 * s) for s, n in shapes]
+    assert_rows(found, [(*shape, float(count)) for shape, count in zip(shapes, counts)])
