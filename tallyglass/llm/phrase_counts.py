@@ -45,7 +45,7 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> D
     and tabs part words, and no phrase reaches across a line break or one of ``.,;:!?``. Overlapping
     occurrences and repeated rows all count. The empty phrase counts all words of its language, and
     a null language is 'und'. Null and empty texts add nothing, and an empty table gives no rows.
-    The result is stored in the shared folder.
+    A very long text is counted whole, in passages. The result is stored in the shared folder.
     """
     if min(max_words, min_count) < 1:
         raise ValueError("max_words and min_count must be at least 1")
@@ -88,8 +88,7 @@ class Routes:
 
     def send(self, batches: tasks.Batches) -> tasks.Batches:
         """Turn documents into blocks of suffixes, each bound for one bucket."""
-        for docs in tasks.sliced(batches, "text"):
-            suffixes = Suffixes.of_texts(docs, self.max_words)
+        for suffixes in Suffixes.of_batches(batches, self.max_words):
             lengths = self.leading_words(suffixes.prefix_hashes())
             suffixes = suffixes.with_totals(np.arange(self.max_words) < lengths[:, None])
             hashes = suffixes.prefix_hashes()
@@ -107,8 +106,8 @@ class Routes:
 
 def _sightings(max_words: int, batches: tasks.Batches) -> tasks.Batches:
     """How many distinct suffixes of a slice start with each prefix. A null hash counts them all."""
-    for docs in tasks.sliced(batches, "text"):
-        hashes = Suffixes.of_texts(docs, max_words).prefix_hashes()
+    for suffixes in Suffixes.of_batches(batches, max_words):
+        hashes = suffixes.prefix_hashes()
         seen, counts = np.unique(hashes[:, 1:-1].view(np.int64), return_counts=True)
         yield pa.record_batch({"hash": seen, "count": counts})
         yield pa.record_batch({"hash": pa.nulls(1, pa.int64()), "count": [len(hashes)]})

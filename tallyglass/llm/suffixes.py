@@ -1,7 +1,9 @@
 """The suffixes of texts, cut off after a few words, as arrays that tasks can sort and exchange."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from tallyglass.llm import tasks
-from tallyglass.llm.words import cut_words
+from tallyglass.llm.words import WHITE_SPACE, cut_words
 
 # No phrase reaches across one of these characters.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -22,6 +24,7 @@ BLOCK_SCHEMA = "bucket long, lang string, words binary, weights binary"
 
 _WEIGHT_TYPE = np.dtype("<i8")
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_WORD = re.compile(b"[^%b]+" % re.escape(WHITE_SPACE + BREAKS))
 
 
 @dataclass(frozen=True)
@@ -34,8 +37,24 @@ class Suffixes:
     weights: np.ndarray
 
     @classmethod
-    def of_texts(cls, docs: pa.RecordBatch, max_words: int) -> "Suffixes":
-        """The distinct suffixes of rows with a ``lang`` and a ``text``, with A to Z lower-cased."""
+    def of_batches(cls, batches: tasks.Batches, max_words: int) -> Iterator["Suffixes"]:
+        """:meth:`of_texts` for a few megabytes at a time, even if one text is far longer."""
+        for docs in tasks.sliced(batches, "text"):
+            last = docs["text"][-1].as_buffer() if len(docs) else b""
+            if len(last) <= tasks.SLICE_SIZE:
+                yield cls.of_texts(docs, max_words)
+                continue
+            yield cls.of_texts(docs[:-1], max_words)
+            for passage, overlap in _passages(memoryview(last), max_words - 1):
+                part = {"lang": docs["lang"][-1:], "text": pa.array([passage], pa.string())}
+                yield cls.of_texts(pa.record_batch(part), max_words, overlap)
+
+    @classmethod
+    def of_texts(cls, docs: pa.RecordBatch, max_words: int, overlap: int = 0) -> "Suffixes":
+        """The distinct suffixes of rows with a ``lang`` and a ``text``, with A to Z lower-cased.
+
+        The last ``overlap`` words complete the suffixes before them, and start none of their own.
+        """
         words = cut_words(pc.ascii_lower(docs["text"]), BREAKS)
         langs, filler = docs["lang"].dictionary_encode(), len(words.vocabulary)
         columns = [langs.indices.to_numpy()[words.owners]]
@@ -43,7 +62,8 @@ class Suffixes:
             in_piece = np.append(words.pieces, np.full(depth, -1))[depth:] == words.pieces
             columns.append(np.where(in_piece, np.roll(words.ids, -depth), filler))
         vocabulary = pa.concat_arrays([words.vocabulary, pa.array([FILLER, TOTAL])])
-        return cls(langs.dictionary, vocabulary, *_add_up(columns, np.ones(len(words.ids), int)))
+        once = np.ones(len(words.ids) - overlap, int)
+        return cls(langs.dictionary, vocabulary, *_add_up([c[: len(once)] for c in columns], once))
 
     @classmethod
     def of_blocks(cls, blocks: pa.RecordBatch) -> "Suffixes":
@@ -114,6 +134,16 @@ def block_sizes(blocks: pa.RecordBatch) -> np.ndarray:
     return pc.binary_length(blocks["weights"]).to_numpy() // _WEIGHT_TYPE.itemsize
 
 
+def _passages(text: memoryview, overlap: int) -> Iterator[tuple[bytes, int]]:
+    """Cut a text between words. Each passage repeats up to ``overlap`` words of the next."""
+    start = 0
+    while start < len(text):
+        following = islice(_WORD.finditer(text, start + tasks.SLICE_SIZE), overlap + 1)
+        ends = [word.end() for word in following] or [len(text)]
+        yield bytes(text[start : ends[-1]]), len(ends) - 1
+        start = ends[0]
+
+
 def _add_up(columns: Sequence[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows that the columns form, and the sum of each one's weights."""
     names = [str(number) for number in range(len(columns))]

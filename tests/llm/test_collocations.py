@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyglass.llm import duckdb_sql, phrase_counts, queries
+from tallyglass.llm import duckdb_sql, phrase_counts, queries, tasks
 from tallyglass.llm.collocations import mine_collocations, score_phrases
 from tallyglass.llm.multikey_quicksort import frequent_prefixes
-from tallyglass.llm.suffixes import block_sizes
+from tallyglass.llm.suffixes import Suffixes, block_sizes
 from tallyglass.operators import skew
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.frames import frame
@@ -113,6 +113,31 @@ def test_odd_rows_ties_and_longer_phrases(spark, monkeypatch, broadcast_bytes):
     assert_rows(found, plain_collocations(rows, max_words=4, min_count=2, top=50))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aBé😀 \t.\n", max_size=60)), st.integers(1, 4), st.integers(1, 20))
+def test_cutting_long_texts_into_passages_changes_no_suffix(texts, max_words, slice_size):
+    def counted(parts):
+        counts = Counter()
+        for part in parts:
+            for (lang, *words), weight in zip(part.keys, part.weights):
+                counts[part.langs[lang].as_py(), *part.vocabulary.take(words).to_pylist()] += weight
+        return counts
+
+    langs = [str(n % 2) for n in range(len(texts))]
+    docs = pa.record_batch([langs, texts], pa.schema({"lang": "str", "text": "str"}))
+    whole = counted([Suffixes.of_texts(docs, max_words)])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tasks, "SLICE_SIZE", slice_size)
+        assert counted(Suffixes.of_batches(iter([docs]), max_words)) == whole
+
+
+def test_a_very_long_text_is_never_held_as_suffixes_all_at_once(monkeypatch):
+    monkeypatch.setattr(tasks, "SLICE_SIZE", 6000)
+    docs = pa.record_batch({"lang": ["en"], "text": [" ".join(map(str, range(10_000, 60_000)))]})
+    sizes = [part.weights.sum() for part in Suffixes.of_batches(iter([docs]), 3)]
+    assert sum(sizes) == 50_000 and max(sizes) <= 1001
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a = 10**15
     counts = [("en", "", 9 * a), ("en", "x", a + 1), ("en", "y", a), ("en", "x y", a)]
