@@ -12,8 +12,13 @@ from tallyglass.llm.words import WHITE_SPACE, Words, cut_words
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 3
 
+# About this many different windows are compared at once, however long a text is.
+WINDOWS_AT_ONCE = 2**20
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_ODD_FACTOR = np.uint32(0x9E3779B1)
+
 
 def measure(docs: DataFrame) -> DataFrame:
     """Add exact counts over each row's whole ``text``, and ``text_hash`` to tell copies by.
@@ -63,15 +68,28 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _is_in_repeated_window(words: Words) -> np.ndarray:
-    """Windows are told apart one word at a time, and dropped as soon as they are unique."""
+    """Windows are dealt into shares by their words, so that equal ones fall into the same share."""
     last_owners = words.owners[WINDOW_WORDS - 1 :]
-    starts = np.flatnonzero(last_owners == words.owners[: len(last_owners)])
+    is_window = last_owners == words.owners[: len(last_owners)]
+    share_count = len(is_window) // WINDOWS_AT_ONCE + 1
+    hashes = np.zeros(len(is_window), np.uint32)
+    for place in range(WINDOW_WORDS):
+        hashes += words.ids[place : place + len(is_window)].view(np.uint32)
+        hashes *= _ODD_FACTOR
+    shares, is_covered = (hashes >> 16) % share_count, np.zeros(len(words.ids), bool)
+    for share in range(share_count):
+        starts = _repeated_among(words, np.flatnonzero(is_window & (shares == share)))
+        for place in range(WINDOW_WORDS):
+            is_covered[starts + place] = True
+    return is_covered
+
+
+def _repeated_among(words: Words, starts: np.ndarray) -> np.ndarray:
+    """Windows are told apart one word at a time, and dropped as soon as they are unique."""
     kinds = words.owners[starts]
     for place in range(WINDOW_WORDS):
         longer = pa.array(kinds.astype(np.int64) << 32 | words.ids[starts + place])
         kinds = longer.dictionary_encode().indices.to_numpy()
         is_repeated = np.bincount(kinds)[kinds] > 1
         starts, kinds = starts[is_repeated], kinds[is_repeated]
-    is_covered = np.zeros(len(words.ids), bool)
-    is_covered[starts[:, None] + np.arange(WINDOW_WORDS)] = True
-    return is_covered
+    return starts
