@@ -23,7 +23,7 @@ from tallyglass.operators.skew import salted_join
 from tallyglass.session import shuffle_partitions
 from tallyglass.sources.tables import Relay
 
-# Subsets are compared whole, as text. The hash only comes first because sorts then seldom need more.
+# Subsets are compared whole, as text. The hash comes first so that sorts seldom need more.
 _SUBSET = ["hash", "block", "subset"]
 
 

@@ -64,8 +64,8 @@ def read_csv(
     files that end lines with CR LF and must keep CR LF inside values too. If no value spans lines,
     turn ``multi_line`` off so that Spark can split large files itself, in a single pass.
 
-    ``split`` hands the files to :func:`read_split_csv`, which always keeps CR LF and refuses a quote
-    that is never closed. By default that happens if a file is too large for one task.
+    ``split`` hands the files to :func:`read_split_csv`, which always keeps CR LF and refuses a
+    quote that is never closed. By default that happens if a file is too large for one task.
     """
     if split is None:
         ends_in_lf = (line_separator or "\n").endswith("\n")
